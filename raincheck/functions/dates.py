@@ -4,21 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from raincheck.functions import ColumnOrName, as_column
-from raincheck.functions.text import strip
+from raincheck.functions.text import matches_stripped, strip
 
-# English weekday and month names, in calendar order.
-DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
-MONTH_NAMES = "January February March April May June July August September October November December".split()
-
-_COMPACT_DATE = r"\A(?!0000)\d{8}\z"
+_COMPACT_DATE = r"(?!0000)\d{8}"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 
 def parse_compact_date(text: ColumnOrName) -> Column:
     """The day that stripped ``yyyyMMdd`` text names, or null if it names none."""
-    digits = strip(text)
-    dashed = F.overlay(F.overlay(digits, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
-    return F.when(digits.rlike(_COMPACT_DATE), dashed.try_cast("date"))
+    dashed = F.overlay(F.overlay(strip(text), F.lit("-"), 7, 0), F.lit("-"), 5, 0)
+    return F.when(matches_stripped(text, _COMPACT_DATE), dashed.try_cast("date"))
 
 
 def timestamp_to_day(text: ColumnOrName) -> Column:
@@ -55,8 +50,8 @@ def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:
         "month": F.month(day),
         "day": F.dayofmonth(day),
         "day_of_week": F.weekday(day),
-        "day_name": F.get(F.lit(DAY_NAMES), F.weekday(day)),
-        "month_name": F.get(F.lit(MONTH_NAMES), F.month(day) - 1),
+        "day_name": F.date_format(day, "EEEE"),
+        "month_name": F.date_format(day, "MMMM"),
         "quarter": F.quarter(day),
         "is_weekend": is_weekend(day),
     }

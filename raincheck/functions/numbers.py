@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from raincheck.functions import ColumnOrName, as_column
-from raincheck.functions.text import strip
+from raincheck.functions.text import matches_stripped, strip
 
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def is_finite(number: ColumnOrName) -> Column:
@@ -21,9 +21,8 @@ def parse_number(text: ColumnOrName) -> Column:
 
     A plain cast is too lenient: it reads ``72F`` as 72 and ``NaN`` as a value above all others.
     """
-    digits = strip(text)
-    number = digits.try_cast("double")
-    return F.when(digits.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    number = strip(text).try_cast("double")
+    return F.when(matches_stripped(text, _DECIMAL) & (F.abs(number) < math.inf), number)
 
 
 def round_tenths(number: ColumnOrName) -> Column:

@@ -18,7 +18,14 @@ _JSON_STRING_ARRAY = rf"\A{_JSON_SPACE}\[(?:{_JSON_STRING}(?:,{_JSON_STRING})*+|
 
 def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most text starts and ends with visible ASCII, which is much quicker to see than to trim.
+    bare = as_column(text).between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(bare, as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def matches_stripped(text: ColumnOrName, pattern: str) -> Column:
+    """Whether a regular expression matches the whole of the stripped text."""
+    return as_column(text).rlike(rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z")
 
 
 def normalize(text: ColumnOrName) -> Column:
@@ -28,7 +35,7 @@ def normalize(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text holds nothing but white space."""
-    return strip(text) == ""
+    return matches_stripped(text, "")
 
 
 def or_empty(text: ColumnOrName) -> Column:

@@ -61,9 +61,10 @@ def delivered_businesses(spark: SparkSession, data: str) -> DataFrame:
 
 def local_facts(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     """The restaurant reviews of all cities with their local weather, and the station weather used."""
+    businesses, stations = read_table(spark, data, "businesses"), read_table(spark, data, "stations")
     restaurants, weather = concurrently(
         spark,
-        lambda: materialize(located_restaurants(*(read_table(spark, data, name) for name in ("businesses", "stations")))),
+        lambda: materialize(located_restaurants(businesses, stations)),
         lambda: materialize(station_weather(spark, data)),
     )
     return local_weather_facts(all_reviews(spark, data), restaurants, weather), weather

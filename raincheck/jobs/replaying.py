@@ -40,7 +40,7 @@ def stream_weather_report(
     """Keep ratings by weekend, rain and temperature band current while the reviews stream in."""
     live, staged = LiveWeatherReport(spark, common.output_folder(spark, output)), common.staged(spark, data, selection)
     _backfill(spark, data, live.root, ["reviews"], lambda rows, how: live.start(rows, staged, how))
-    return live.report.read()
+    return live.report()
 
 
 def stream_weekly_ratings(spark: SparkSession, data: str, output: str | None = None, grace_days: int = 7) -> DataFrame:

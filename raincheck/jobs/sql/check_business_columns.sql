@@ -8,7 +8,8 @@ FROM (
            count(*) FILTER (is_local) AS in_place,
            count(*) FILTER (is_local AND regexp_matches(categories, '(?i)restaurant|food')) AS in_category
     FROM (
-        SELECT *, state = 'NV' AND lower(regexp_replace(city, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) = 'reno' AS is_local
+        SELECT *, state = 'NV'
+               AND lower(regexp_replace(city, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) = 'reno' AS is_local
         FROM business_lines LEFT JOIN read_business_jsonl USING (line_no, file_name)
     )
     GROUP BY file_name

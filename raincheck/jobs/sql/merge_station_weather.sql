@@ -21,8 +21,10 @@ WITH parsed AS (
     GROUP BY 1, 2
 ), merged AS (
     SELECT station_id, date, s AS old,
-           coalesce(if(isfinite(low), round_even((low - 32) * 5 / 9 * 10, 0) / 10 + 0, NULL), s.min_temp_c) AS min_temp_c,
-           coalesce(if(isfinite(high), round_even((high - 32) * 5 / 9 * 10, 0) / 10 + 0, NULL), s.max_temp_c) AS max_temp_c,
+           coalesce(if(isfinite(low), round_even((low - 32) * 5 / 9 * 10, 0) / 10 + 0, NULL), s.min_temp_c)
+               AS min_temp_c,
+           coalesce(if(isfinite(high), round_even((high - 32) * 5 / 9 * 10, 0) / 10 + 0, NULL), s.max_temp_c)
+               AS max_temp_c,
            coalesce(if(isfinite(inches), round_even(inches * 25.4 * 10, 0) / 10 + 0, NULL), s.precipitation_mm, 0)
                AS precipitation_mm
     FROM clean_station_weather s

@@ -81,9 +81,9 @@ def merge_station_weather(spark: SparkSession, data: str, output: str | None = N
 def refresh_monthly_ratings(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Build the monthly ratings per business load by load, one for each year in which reviews arrived."""
     root = common.output_folder(spark, output)
-    load_id = F.coalesce(F.year("received_at").cast("string"), F.lit("undated"))
+    load_id = F.coalesce(F.year("received_at").cast("string"), F.lit("undated")).alias("load_id")
     loads = StoredTable(spark, f"{root}/review_loads", partition_by=["load_id"])
-    _ensure(loads, lambda: common.all_reviews(spark, data).select("business_id", "date", "rating", load_id.alias("load_id")))
+    _ensure(loads, lambda: common.all_reviews(spark, data).select("business_id", "date", "rating", load_id))
 
     reviews, table = loads.read(), merges.monthly_rating_table(spark, root)
     for (name,) in sorted(reviews.select("load_id").distinct().collect()) or [("empty",)]:

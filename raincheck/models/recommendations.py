@@ -12,11 +12,11 @@ a shelf that they like.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from raincheck.operators.checkpoints import counting, materialize, observing
-from raincheck.operators.frames import one_row_each
+from raincheck.operators.frames import one_row_each, union_all
 from raincheck.operators.joins import lookup
 from raincheck.operators.ordering import number_rows, top_per_group
 from raincheck.plans.star import Star
@@ -30,7 +30,7 @@ _QUALITY_PRIOR = 5
 _WEATHER_PRIOR = 50
 _LENIENCY_PRIOR = 5
 _LIKING_PRIOR = 20
-_SLOTS_PER_REQUEST = 1000
+_SLOTS_PER_ROW = 1000
 
 
 @dataclass(frozen=True)
@@ -63,12 +63,13 @@ def learn_tastes(star: Star) -> Tastes:
     visits, seen = observing(materialize, visits, mean=F.try_divide(F.sum("total"), F.sum(n)))
     restaurants, count = counting(materialize, _score_restaurants(star.dim_restaurant, visits, seen["mean"] or 0.0))
 
-    shelf = F.explode("shelves")
+    shelf, surplus = F.explode("shelves"), F.sum(F.col("total") - n * F.col("quality"))
+    qualities = restaurants.select("restaurant_key", "quality", "shelves")
     experience = materialize(
-        lookup(visits, restaurants.select("restaurant_key", "quality", "shelves"), ["restaurant_key"], sample_from=visits)
+        lookup(visits, qualities, ["restaurant_key"], sample_from=visits)
         .withColumn("shelf", shelf)
         .groupBy("user_key", "shelf")
-        .agg(F.sum(n).alias("n"), F.sum(F.col("total") - n * F.col("quality")).alias("surplus"), F.count("*").alias("visited"))
+        .agg(F.sum(n).alias("n"), surplus.alias("surplus"), F.count("*").alias("visited"))
     )
     is_general = F.col("shelf") == GENERAL_SHELF
     leniency = F.coalesce(F.col("surplus") / (n + _LENIENCY_PRIOR), F.lit(0.0)).alias("leniency")
@@ -118,29 +119,62 @@ def recommend(tastes: Tastes, count: int = 10) -> DataFrame:
     shelved = tastes.scores.withColumn("shelf", F.explode("shelves")).drop("shelves")
     shelved = number_rows(shelved, ["shelf", "weather", F.desc("score"), "business_id"], "slot")
     extents = shelved.groupBy("shelf", "weather").agg(F.min("slot").alias("top"), F.max("slot").alias("bottom"))
+    extents = materialize(extents.withColumn("best", F.sequence("top", F.least("bottom", F.col("top") + count - 1))))
+    detours = materialize(_slots_past_visits(tastes, shelved, extents, count))
 
-    # Reading as many slots further as the user has visits on the shelf leaves enough unvisited ones.
-    # The reads of a very active user are cut into requests that spread over the tasks.
-    last = F.least("bottom", F.col("top") + F.col("visited") + count - 1)
+    wanted = extents.select(F.explode("best").alias("slot")).union(detours.select(F.explode("unvisited")))
+    on_offer = shelved.join(wanted.distinct(), "slot", "left_semi").select("slot", "business_id", "score")
+    # From here on a user has at most `count` rows per shelf, so all of them can share a task.
     requests = (
         lookup(tastes.likings, extents, ["shelf"], sample_from=tastes.likings)
-        .withColumn("start", F.explode(F.sequence("top", last, F.lit(_SLOTS_PER_REQUEST))))
-        .repartition(shuffle_partitions(shelved.sparkSession), "user_key", "start")
-        .withColumn("slot", F.explode(F.sequence("start", F.least(last, F.col("start") + _SLOTS_PER_REQUEST - 1))))
-        .select("user_key", "user_id", "leniency", "liking", "slot")
+        .join(detours, ["user_key", "top"], "left")
+        .select("user_id", "weather", "shelf", "leniency", "liking", F.coalesce("unvisited", "best").alias("slots"))
+        .repartition(shuffle_partitions(shelved.sparkSession), "user_id")
+        .withColumn("slot", F.explode("slots"))
+        .drop("slots")
     )
-    offer = F.struct((F.col("score") + F.col("leniency") + F.col("liking")).alias("rating"), "shelf")
     offers = (
-        lookup(requests, shelved, ["slot"], sample_from=requests)
-        .join(tastes.visits, ["user_key", "restaurant_key"], "left_anti")
-        .groupBy("user_id", "weather", "business_id")
-        .agg(F.max(offer).alias("best"))
+        lookup(requests, on_offer, ["slot"], sample_from=requests)
+        .withColumn("predicted_rating", F.col("score") + F.col("leniency") + F.col("liking"))
+        .withColumn("preference", F.row_number().over(_by_liking()))
+        .where(F.col("preference") == 1)
     )
-    return top_per_group(offers, ["user_id", "weather"], [F.desc("best.rating"), "business_id"], count).select(
-        "user_id",
-        "weather",
-        "position",
-        "business_id",
-        F.col("best.rating").alias("predicted_rating"),
-        F.nullif("best.shelf", F.lit(GENERAL_SHELF)).alias("liked_category"),
+    best = top_per_group(offers, ["user_id", "weather"], [F.desc("predicted_rating"), "business_id"], count)
+    liked_category = F.nullif("shelf", F.lit(GENERAL_SHELF)).alias("liked_category")
+    return best.select("user_id", "weather", "position", "business_id", "predicted_rating", liked_category)
+
+
+def _by_liking() -> WindowSpec:
+    """The shelves on which one restaurant is offered to one user, the best liked first."""
+    return Window.partitionBy("user_id", "weather", "business_id").orderBy(F.desc("liking"), "shelf")
+
+
+def _slots_past_visits(tastes: Tastes, shelved: DataFrame, extents: DataFrame, count: int) -> DataFrame:
+    """The first ``unvisited`` slots of a shelf, for the few users who have visited some near its top.
+
+    A visit is in the way only within ``count`` slots of the top plus one for each of the user's visits.
+    """
+    reader = ["user_key", "top"]
+    activity = tastes.likings.where(F.col("shelf") == GENERAL_SHELF).select("user_key", "visited")
+    slots = lookup(shelved, extents.drop("best"), ["shelf", "weather"], sample_from=shelved)
+    slots = slots.select("restaurant_key", "slot", "top", "bottom")
+    visits = lookup(tastes.visits, activity, ["user_key"], sample_from=tastes.visits)
+    visits = lookup(visits, slots, ["restaurant_key"], sample_from=tastes.visits)
+    in_the_way = visits.where(F.col("slot") < F.col("top") + F.col("visited") + count)
+    in_the_way = materialize(in_the_way.select(*reader, "bottom", "slot"))
+
+    last = F.least(F.max("bottom"), F.col("top") + F.count("*") + count - 1)
+    end = F.least("last", F.col("start") + _SLOTS_PER_ROW - 1)
+    free = (
+        in_the_way.groupBy(*reader)
+        .agg(last.alias("last"))
+        # A very active user's long range of slots is cut up and spread before it is listed.
+        .withColumn("start", F.explode(F.sequence("top", "last", F.lit(_SLOTS_PER_ROW))))
+        .repartition("user_key", "start")
+        .select(*reader, F.explode(F.sequence("start", end)).alias("slot"))
+        .join(in_the_way, ["user_key", "slot"], "left_anti")
     )
+    nearest = top_per_group(free, reader, ["slot"], count).drop("position")
+    # The visits are added back without a slot, so that a shelf visited to its end gives an empty list.
+    listed = union_all([nearest, in_the_way.select(*reader).distinct()])
+    return listed.groupBy(*reader).agg(F.collect_list("slot").alias("unvisited"))

@@ -41,7 +41,8 @@ def fit_rating_regression(star: Star) -> DataFrame:
         covariance = (covariance + np.triu(covariance, 1).T) * np.outer(varying, varying)
         estimates = _estimates(count, np.array(means), covariance)
         rows = [(term, *estimate, count) for term, estimate in zip(("intercept", *TERMS), estimates)]
-    return small_frame(facts.sparkSession, rows, "term string, coefficient double, std_error double, num_reviews bigint")
+    schema = "term string, coefficient double, std_error double, num_reviews bigint"
+    return small_frame(facts.sparkSession, rows, schema)
 
 
 def _estimates(count: int, means: np.ndarray, covariance: np.ndarray) -> list[tuple[float, float]]:

@@ -113,7 +113,8 @@ def _with_nearby_clues(days: DataFrame, stations: DataFrame) -> DataFrame:
     days = lookup(days, regions, ["station_id"], "left", sample_from=days)
     shared = ("high_surprise", "low_surprise")
     totals = days.groupBy("region", "date").agg(
-        *(F.sum(name).alias(f"{name}_sum") for name in shared), *(F.count(name).alias(f"{name}_count") for name in shared)
+        *(F.sum(name).alias(f"{name}_sum") for name in shared),
+        *(F.count(name).alias(f"{name}_count") for name in shared),
     )
     nearby = (
         _mean_of_others(F.col(name), F.col(f"{name}_sum"), F.col(f"{name}_count")).alias(f"nearby_{name}")
@@ -132,6 +133,7 @@ def _clipped(difference: Column) -> Column:
 
 def _learn_correction(days: DataFrame, clues: list[str]) -> Column:
     """Regress the high's surprise on the clues. The prediction is null where a clue is."""
-    examples = VectorAssembler(inputCols=clues, outputCol="features").transform(days.dropna(subset=["high_surprise", *clues]))
+    complete = days.dropna(subset=["high_surprise", *clues])
+    examples = VectorAssembler(inputCols=clues, outputCol="features").transform(complete)
     fitted = LinearRegression(labelCol="high_surprise", solver="normal", regParam=1e-3).fit(examples)
-    return sum((F.col(name) * float(weight) for name, weight in zip(clues, fitted.coefficients)), F.lit(fitted.intercept))
+    return sum(F.col(name) * float(weight) for name, weight in zip(clues, fitted.coefficients)) + fitted.intercept

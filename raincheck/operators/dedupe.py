@@ -4,20 +4,20 @@ The choice is an aggregation, not a window: each task reduces its own copies of
 shuffle, and columns that nothing downstream reads are pruned from it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
     """Each key's row with the lowest ``order``, which must be unique within a key."""
-    return _pick(rows, key, order, F.min_by)
+    return _pick(rows, key, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
     """Each key's row with the highest ``order``, which must be unique within a key."""
-    return _pick(rows, key, order, F.max_by)
+    return _pick(rows, key, order, "max_by")
 
 
 def other_lines(rows: DataFrame, kept: DataFrame) -> DataFrame:
@@ -25,6 +25,6 @@ def other_lines(rows: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.join(kept.select("line_no"), "line_no", "left_anti")
 
 
-def _pick(rows: DataFrame, key: Sequence[str], order: str, by: Callable[[str, str], Column]) -> DataFrame:
-    values = [by(name, order).alias(name) for name in rows.columns if name not in key]
+def _pick(rows: DataFrame, key: Sequence[str], order: str, aggregate: str) -> DataFrame:
+    values = [F.expr(f"{aggregate}(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*values).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from raincheck.functions.dates import timestamp_to_day
 from raincheck.functions.numbers import is_finite
 from raincheck.operators.dedupe import first_per_key, other_lines
-from raincheck.operators.frames import union_all
+from raincheck.operators.frames import union_all, with_costly_column
 from raincheck.operators.joins import lookup
 
 REVIEW_COLUMNS = ("line_no", "review_id", "user_id", "business_id", "stars", "date")
@@ -28,19 +28,21 @@ def line_defect() -> Column:
     return F.when(F.col("malformed"), "malformed").otherwise(defect())
 
 
+def with_day(reviews: DataFrame) -> DataFrame:
+    """The reviews that have a valid date, with ``date`` cut to the day."""
+    return with_costly_column(reviews, "date", timestamp_to_day("date")).where(F.col("date").isNotNull())
+
+
 def select_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """The reviews of these businesses that have a valid date, cut to the day. Repeats stay."""
     ids = businesses.select("business_id").distinct()
-    rows = reviews.select(*REVIEW_COLUMNS).withColumn("date", timestamp_to_day("date"))
-    rows = rows.where(F.col("date").isNotNull())
-    return lookup(rows, ids, ["business_id"], "left_semi", sample_from=reviews).select(*REVIEW_COLUMNS)
+    return with_day(lookup(reviews, ids, ["business_id"], "left_semi", sample_from=reviews).select(*REVIEW_COLUMNS))
 
 
 def usable_reviews(reviews: DataFrame, *extra: str) -> DataFrame:
     """The complete reviews with a valid date, with ``rating`` and the day. Repeats stay."""
-    rating, day = F.col("stars").alias("rating"), timestamp_to_day("date").alias("date")
-    rows = reviews.where(is_complete()).select("review_id", "line_no", "user_id", "business_id", rating, day, *extra)
-    return rows.where(F.col("date").isNotNull())
+    complete = reviews.where(is_complete()).withColumnRenamed("stars", "rating")
+    return with_day(complete.select("review_id", "line_no", "user_id", "business_id", "rating", "date", *extra))
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:

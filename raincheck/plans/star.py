@@ -95,16 +95,19 @@ def stage(inputs: Inputs, selection: Selection = DEFAULT_SELECTION, reuse: bool
         reviews=first_lines(inputs.reviews, selection.review_line_limit),
     )
     businesses = inputs.businesses.where(selection.matches())
-    days = union_all(dated(series).select("date") for series in (inputs.temperature, inputs.precipitation))
+    series = inputs.temperature, inputs.precipitation
 
     def selected_reviews() -> DataFrame:
         rows = select_reviews(inputs.reviews, businesses)
         return snapshot(rows) if reuse else rows
 
-    reviews, (start, end) = concurrently(
-        days.sparkSession, selected_reviews, days.agg(F.min("date"), F.max("date")).first
+    def weather_range() -> tuple[date | None, date | None]:
+        days = dated(union_all(rows.select("date") for rows in series))
+        return days.agg(F.min("date"), F.max("date")).first()
+
+    reviews, (start, end), weather = concurrently(
+        businesses.sparkSession, selected_reviews, weather_range, lambda: clean_weather(*series)
     )
-    weather = clean_weather(inputs.temperature, inputs.precipitation)
     return Staged(inputs, selection, weather, businesses, reviews, start, end)
 
 
@@ -158,10 +161,8 @@ def user_rows(reviews: DataFrame) -> DataFrame:
 
 def fact_candidates(staged: Staged) -> DataFrame:
     """The selected lines that could become a fact, repeats included."""
-    usable = staged.reviews.where(staged.in_range() & is_complete())
-    return usable.select(
-        "line_no", "review_id", date_key("date").alias("date_key"), "business_id", "user_id", F.col("stars").alias("rating")
-    )
+    usable = staged.reviews.where(staged.in_range() & is_complete()).withColumnRenamed("stars", "rating")
+    return usable.withColumn("date_key", date_key("date")).drop("date")
 
 
 def fact_rows(staged: Staged) -> DataFrame:

@@ -1,12 +1,12 @@
 """Cleaning temperature and precipitation series, either one series or one per station."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from raincheck.functions.dates import days_between, parse_compact_date
 from raincheck.functions.weather import celsius, millimetres
 from raincheck.operators.dedupe import other_lines
-from raincheck.operators.frames import union_all
+from raincheck.operators.frames import union_all, with_costly_column
 
 MEASURES = ("min_temp_c", "max_temp_c", "precipitation_mm")
 STATION_DAY = ("station_id", "date")
@@ -19,7 +19,7 @@ def day_key(series: DataFrame) -> list[str]:
 
 def dated(series: DataFrame) -> DataFrame:
     """The rows of a raw series that identify a day, with ``date`` parsed."""
-    return series.withColumn("date", parse_compact_date("date")).dropna(subset=day_key(series))
+    return with_costly_column(series, "date", parse_compact_date("date")).dropna(subset=day_key(series))
 
 
 def observed_weather(temperature: DataFrame, precipitation: DataFrame, latest: bool = False) -> DataFrame:
@@ -66,7 +66,7 @@ def repeated_lines(temperature: DataFrame, precipitation: DataFrame) -> DataFram
     return both.withColumn("reason", F.lit("repeated_day"))
 
 
-def station_timeline() -> Window:
+def station_timeline() -> WindowSpec:
     """A station's days in order.
 
     For cleaned rows only. Those have one row per station and day, so the calendar bounds a partition

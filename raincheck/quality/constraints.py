@@ -1,5 +1,7 @@
 """Not-null, unique and foreign-key checks, which Parquet does not make by itself."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from raincheck.plans.reviews import is_complete
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS, TABLES, TableSpec
 from raincheck.plans.star import Staged, Star, date_overlap, dim_date
 from raincheck.plans.weather import clean_weather, dated
+from raincheck.session import concurrently
 from raincheck.sources.inputs import INPUT_TABLES, Inputs
 
 # The source columns that feed a required warehouse column.
@@ -21,37 +24,47 @@ _REQUIRED_AT_SOURCE = {
 }
 
 
-def constraint_violations(star: Star) -> DataFrame:
-    """One row ``(table_name, column_name, constraint, violations)`` per broken constraint of a star.
+def broken_constraints(star: Star) -> list[str]:
+    """A sentence for each not-null, unique or foreign-key constraint that a star breaks."""
+    tables = dict(zip(TABLES, star))
+    checks = [partial(_null_values, spec, rows) for spec, rows in tables.items()]
+    checks += [partial(_key_faults, tables, "primary_key"), partial(_key_faults, tables, "natural_key")]
+    return [fault for faults in concurrently(star.fact_reviews.sparkSession, *checks) for fault in faults]
 
-    All checks share one scan of each table and one pre-aggregated shuffle. Every key value becomes a
-    row that counts how often its table holds it and how often a fact refers to it.
-    """
 
-    def mention(spec: TableSpec, name: str, value: Column, role: str) -> dict:
-        counts = {kind: int(kind == role) for kind in ("held", "referred", "missing")}
-        return {"column": F.lit(columns.index((spec.name, name))), "value": value.cast("string"), **counts}
-
-    def mentions(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        found = [mention(spec, name, F.col(name), "held") for name in (spec.primary_key, spec.natural_key)]
-        found += [mention(dim, dim.primary_key, F.col(dim.primary_key), "referred") for dim in spec.references]
-        found += [mention(spec, name, F.when(F.col(name).isNull(), ""), "missing") for name in spec.required]
-        return rows.select(one_row_each(found)).where(F.col("value").isNotNull())
-
-    columns = [(spec.name, name) for spec in TABLES for name in spec.required]
-    values = union_all(mentions(spec, rows) for spec, rows in zip(TABLES, star)).groupBy("column", "value")
-    values = values.agg(*(F.sum(kind).alias(kind) for kind in ("held", "referred", "missing")))
-    totals = values.groupBy("column").agg(
-        F.sum("missing").alias("not_null"),
-        F.sum(F.greatest(F.col("held") - 1, F.lit(0))).alias("unique"),
-        F.sum(F.when(F.col("held") == 0, F.col("referred"))).alias("foreign_key"),
-    )
-    table, column = (F.get(F.lit(list(names)), F.col("column")) for names in zip(*columns))
-    broken = one_row_each(
-        {"table_name": owner, "column_name": column, "constraint": constraint, "violations": F.col(constraint)}
-        for constraint, owner in (("not_null", table), ("unique", table), ("foreign_key", FACT_REVIEWS.name))
+def _null_values(spec: TableSpec, rows: DataFrame) -> list[str]:
+    total, *filled = rows.agg(*map(F.count, ["*", *spec.required])).first()
+    missing = ((name, total - count) for name, count in zip(spec.required, filled))
+    return [f"{spec.name}.{name} is null in {count} rows" for name, count in missing if count]
+
+
+def _key_faults(tables: dict[TableSpec, DataFrame], kind: str) -> list[str]:
+    """Check one kind of key of all tables, and the references to it, in one pre-aggregated shuffle."""
+
+    def mentions(rows: DataFrame, spec: TableSpec, held: bool) -> DataFrame:
+        value = F.col(getattr(spec, kind)).cast("bigint" if kind == "primary_key" else "string")
+        return rows.select(F.lit(TABLES.index(spec)), value, F.lit(held)).toDF("table", "value", "held")
+
+    values = [mentions(rows, spec, held=True) for spec, rows in tables.items()]
+    if kind == "primary_key":
+        values += [mentions(tables[FACT_REVIEWS], spec, held=False) for spec in FACT_REVIEWS.references]
+    holders, referrers = F.col("holders"), F.col("referrers")
+    totals = (
+        union_all(values)
+        .where(F.col("value").isNotNull())
+        .groupBy("table", "value")
+        .agg(F.count_if("held").alias("holders"), F.count_if(~F.col("held")).alias("referrers"))
+        .groupBy("table")
+        .agg(F.count_if(holders > 1), F.sum(F.when(holders == 0, referrers)))
     )
-    return totals.select(broken).where(F.col("violations") > 0)
+    faults = []
+    for table, repeated, orphans in sorted(totals.collect()):
+        column = f"{TABLES[table].name}.{getattr(TABLES[table], kind)}"
+        if repeated:
+            faults.append(f"{column} has {repeated} repeated values")
+        if orphans:
+            faults.append(f"{orphans} facts refer to a missing {column}")
+    return faults
 
 
 def candidate_violations(staged: Staged) -> DataFrame:

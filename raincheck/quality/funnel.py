@@ -55,7 +55,8 @@ def rejected_reviews(staged: Staged) -> DataFrame:
         .when(~is_complete(), "missing_value")
     )
     judged = lookup(reviews, businesses, ["business_id"], "left", sample_from=reviews)
-    judged = snapshot(judged.withColumn("day", timestamp_to_day("date")).select(*REVIEW_COLUMNS, reason.alias("reason")))
+    judged = judged.withColumn("day", timestamp_to_day("date"))
+    judged = snapshot(judged.select(*REVIEW_COLUMNS, reason.alias("reason")))
 
     candidates = judged.where(F.col("reason").isNull())
     contested = candidates.groupBy("review_id").agg(F.min("line_no").alias("kept_line_no"), F.count("*").alias("lines"))

@@ -36,7 +36,9 @@ def rating_by_temperature_anomaly(facts: DataFrame, station_weather: DataFrame,
     """Ratings per month on days colder or warmer than the station's normal by more than the margin."""
     # In whole tenths and with the division multiplied out, a gap of exactly the margin stays exact.
     tenths, month = F.rint(F.col("max_temp_c") * 10), F.month("date").alias("month")
-    normals = station_weather.groupBy("station_id", month).agg(F.sum(tenths).alias("total"), F.count(tenths).alias("days"))
+    normals = station_weather.groupBy("station_id", month).agg(
+        F.sum(tenths).alias("total"), F.count(tenths).alias("days")
+    )
     gap, margin = tenths * F.col("days") - F.col("total"), round(margin_c * 10) * F.col("days")
     anomaly = F.when(gap < -margin, "colder").when(gap > margin, "warmer").otherwise("usual")
     return (

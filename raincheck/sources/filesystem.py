@@ -1,10 +1,16 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path in the form in which Spark's readers do not take any part of it for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A local, HDFS or object-store path."""
 

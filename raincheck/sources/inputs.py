@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from raincheck.session import concurrently
 from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS, read_export
 from raincheck.sources.tables import read_table
-from raincheck.sources.weather_csv import read_series, write_series
+from raincheck.sources.weather_csv import PRECIPITATION_COLUMNS, TEMPERATURE_COLUMNS, read_series, write_series
 
 
 class Inputs(NamedTuple):
@@ -48,8 +48,8 @@ class ExportFiles:
         return Inputs(
             *concurrently(
                 spark,
-                lambda: read_series(spark, self.temperature, ["date", "min", "max"], self.numbered),
-                lambda: read_series(spark, self.precipitation, ["date", "precipitation"], self.numbered),
+                lambda: read_series(spark, self.temperature, TEMPERATURE_COLUMNS, self.numbered),
+                lambda: read_series(spark, self.precipitation, PRECIPITATION_COLUMNS, self.numbered),
                 lambda: read_export(spark, self.businesses, BUSINESS_FIELDS, self.numbered),
                 lambda: read_export(spark, self.reviews, REVIEW_FIELDS, self.numbered),
             )

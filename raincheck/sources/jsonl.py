@@ -5,10 +5,8 @@ top-level arrays and ignores whatever follows the first value. Reading each fiel
 its JSON type, so that it can be checked.
 """
 
-import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,22 +84,17 @@ def judge_lines(lines: DataFrame, fields: Fields) -> DataFrame:
     document = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
     members = ", ".join(f"`{name}` variant" for name in [*fields, "_seal"])
     parsed = F.from_json(document, f"items array<struct<{members}>>, corrupt string", _STANDARD_JSON)
-
     items = F.col("_parsed.items")
-    record = F.get(items, 0)
-    checks = [
-        F.col("_parsed.corrupt").isNull(),
-        record.isNotNull(),
-        F.size(items) == 2,
-        F.get(items, 1)["_seal"].try_cast("bigint").eqNullSafe(seal),
-    ]
-    for name, kind in fields.items():
-        checks.append(record[name].isNull() | F.is_variant_null(record[name]) | kind.accepts(record[name]))
+    sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"].try_cast("bigint") == seal)
+    sealed &= F.col("_parsed.corrupt").isNull()
+    objects = lines.withColumn("_parsed", parsed)
+    objects = objects.withColumn("_record", F.explode_outer(F.when(sealed, F.slice(items, 1, 1))))
 
-    judged = with_costly_column(lines, "_parsed", parsed)
-    judged = with_costly_column(judged, "_sound", reduce(operator.and_, checks).eqNullSafe(True))
-    sound = F.col("_sound")
-    return judged.select(
+    record, sound = F.col("_record"), F.col("_sound")
+    well_typed = record.isNotNull()
+    for name, kind in fields.items():
+        well_typed &= record[name].isNull() | F.is_variant_null(record[name]) | kind.accepts(record[name])
+    return with_costly_column(objects, "_sound", well_typed).select(
         *lines.columns,
         (~sound & is_blank("line")).alias("blank"),
         (~sound & ~is_blank("line")).alias("malformed"),

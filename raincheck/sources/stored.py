@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from raincheck.errors import MissingTable
 from raincheck.operators.checkpoints import observing
 from raincheck.operators.dedupe import last_per_key
-from raincheck.sources.filesystem import Location
+from raincheck.sources.filesystem import Location, literal
 
 _MARKER = "_COMPLETE"
 _FOLDER = re.compile(r"version=(\d+)\.(replace|append|upsert|drop)\.([\w-]*)", re.ASCII)
@@ -163,7 +163,7 @@ class StoredTable:
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         schema = self._schema(versions[-1]).add("version", "string")
-        folders = [f"{self.location.path}/{version.folder}" for version in versions]
+        folders = [literal(f"{self.location.path}/{version.folder}") for version in versions]
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*folders).select(*schema.names)
 

@@ -13,8 +13,11 @@ from raincheck.functions.text import WHITE_SPACE, is_blank, strip
 from raincheck.operators.checkpoints import materialize, observing
 from raincheck.operators.frames import union_all, with_costly_column
 from raincheck.operators.joins import lookup
+from raincheck.sources.filesystem import literal
 from raincheck.sources.lines import read_lines, scan_lines
 
+TEMPERATURE_COLUMNS = ("date", "min", "max")
+PRECIPITATION_COLUMNS = ("date", "precipitation")
 READING_COLUMNS = ("date", "min", "max", "precipitation")
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -44,25 +47,29 @@ def write_series(rows: DataFrame, path: str) -> None:
 
 
 def _read_file(spark: SparkSession, path: str, index: int, columns: Sequence[str], numbered: bool) -> DataFrame:
-    first = spark.read.text(path).where(F.col("value") != "").first()
+    first = spark.read.text(literal(path)).where(F.col("value") != "").first()
     header = [name.strip(WHITE_SPACE) for name in next(csv.reader([first.value]))] if first else []
     absent = [name for name in (["line_no", *columns] if numbered else columns) if name not in header]
     if absent:
         raise MalformedInput(f"{path} has no column {', '.join(absent)}")
 
-    schema = ", ".join([*(f"field_{place} string" for place in range(len(header))), "surplus string"])
+    schema = ", ".join([*(f"field_{place} string" for place in range(len(header))), "uneven string"])
     # Fields may hold line breaks, so a file is never split and its records are counted from 0.
-    records = spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(path)
-    records = records.withColumn("place", F.monotonically_increasing_id()).where(F.col("place") > 0)
+    reader = spark.read.schema(schema).options(multiLine=True, columnNameOfCorruptRecord="uneven", **_DIALECT)
+    records = reader.csv(literal(path)).withColumn("place", F.monotonically_increasing_id()).where(F.col("place") > 0)
+    # Spark goes by a file's first line end, which leaves a carriage return on lines of the other kind.
+    last = f"field_{len(header) - 1}"
+    records = records.withColumn(last, F.rtrim(last, F.lit("\r")))
 
     def field(name: str) -> Column:
         return F.col(f"field_{header.index(name)}")
 
     line_no = field("line_no").try_cast("bigint") if numbered else F.col("place") + index * _LINES_PER_FILE + 1
+    overlong = F.col("uneven").isNotNull() & (F.size(_split("uneven")) > len(header))
     return records.select(
         line_no.alias("line_no"),
         *(field(name).alias(name) for name in columns),
-        F.when(F.col("surplus").isNotNull() | line_no.isNull(), path).alias("bad_file"),
+        F.when(overlong | line_no.isNull(), path).alias("bad_file"),
     )
 
 

@@ -1,16 +1,16 @@
 """Counting each review once in a stream in which any line may come again, at any time."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from raincheck.operators.checkpoints import materialize, observing
 from raincheck.operators.joins import lookup, rows_with_keys
 from raincheck.plans.reviews import usable_reviews
+from raincheck.session import concurrently
 from raincheck.sources.stored import StoredTable
-from raincheck.streaming.runner import StreamSettings, batch_tag, start
+from raincheck.warehouse.merges import add_totals
 
 
 def fact_lines(reviews: DataFrame, restaurants: DataFrame, days: DataFrame) -> DataFrame:
@@ -49,27 +49,37 @@ def take_winners(batch: DataFrame) -> tuple[DataFrame, bool]:
     return winners, seen["replacing"] > 0
 
 
-def start_summary(
-    lines: DataFrame, update: Callable[[DataFrame, str], None], root: str, settings: StreamSettings
-) -> StreamingQuery:
-    """Call ``update`` with each batch's changes and tag: new winners with ``sign`` 1, displaced with -1.
+class RunningSummary:
+    """Stored totals per group over the winners of a stream.
 
-    A ledger remembers what has been counted. It is read only to take back a displaced line, and it is
-    written last, so a replayed batch still finds it as it was.
+    A batch normally just adds its own totals. Extremes and floating-point sums cannot have a line taken
+    out again, so a ledger keeps the counted lines, and a batch that displaces some recounts its groups.
     """
-    ledger = StoredTable(lines.sparkSession, f"{root}/counted_reviews", key=["review_id"])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        winners, any_replaces = take_winners(batch)
-        tag = batch_tag(batch_id)
-        if ledger.holds(tag):
-            return
-        changes = winners.withColumn("sign", F.lit(1))
-        if any_replaces:
-            displaced = rows_with_keys(ledger.read(), winners.where("replaces").select("review_id"))
-            changes = changes.unionByName(materialize(displaced).withColumn("sign", F.lit(-1)))
-        update(changes, tag)
-        write = ledger.upsert if any_replaces else ledger.append
-        write(winners, tag)
 
-    return start(new_winners(lines), store, root, settings)
+    def __init__(self, spark: SparkSession, path: str, group: Sequence[str], totals: Sequence[Column]):
+        self.table = StoredTable(spark, path, key=group)
+        self._ledger = StoredTable(spark, f"{path}_ledger", key=["review_id"])
+        self._totals = totals
+
+    def add(self, winners: DataFrame, any_replaces: bool, tag: str) -> None:
+        """Count one batch of :func:`take_winners`. A group that loses all its lines has null totals."""
+        if any_replaces:
+            # The ledger is written last, so that a replay still finds the displaced lines in it.
+            self.table.upsert(self._recounted(winners), tag)
+            self._ledger.upsert(winners, tag)
+        else:
+            concurrently(
+                winners.sparkSession,
+                lambda: add_totals(self.table, self._counted(winners), tag),
+                lambda: self._ledger.append(winners, tag),
+            )
+
+    def _counted(self, lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*self.table.key).agg(*self._totals)
+
+    def _recounted(self, winners: DataFrame) -> DataFrame:
+        ledger, group = self._ledger.read(), self.table.key
+        replaced = winners.where("replaces").select("review_id")
+        touched = materialize(winners.unionByName(rows_with_keys(ledger, replaced)).select(*group).distinct())
+        kept = lookup(ledger, touched, group, "left_semi", sample_from=ledger).join(replaced, "review_id", "left_anti")
+        return touched.join(self._counted(winners.unionByName(kept)), group, "left")

@@ -8,43 +8,37 @@ from raincheck.functions.dates import week_start
 from raincheck.functions.weather import temp_range
 from raincheck.plans.reviews import usable_reviews
 from raincheck.plans.star import Staged, weather_calendar
+from raincheck.reports import rating_totals
 from raincheck.session import concurrently
 from raincheck.sources.stored import StoredTable
-from raincheck.streaming.reviews import fact_lines, start_summary
-from raincheck.streaming.runner import CATCH_UP, StreamSettings
-from raincheck.warehouse.merges import add_totals
-
-_KIND_OF_DAY = ["is_weekend", "had_precipitation", "temp_range"]
+from raincheck.streaming.reviews import RunningSummary, fact_lines, new_winners, take_winners
+from raincheck.streaming.runner import CATCH_UP, StreamSettings, batch_tag, start
 
 
 class LiveWeatherReport:
-    """Ratings by weekend, rain and temperature band, of which the standard reports are subtotals.
-
-    Behind it lies a count per kind of day and rating. Unlike a running minimum or maximum, that can
-    have a review taken out again.
-    """
+    """Ratings by weekend, rain and temperature band, of which the standard reports are subtotals."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.report = StoredTable(spark, f"{root}/weather_report")
-        self._counts = StoredTable(spark, f"{root}/rating_counts", key=[*_KIND_OF_DAY, "rating"])
+        self._group = ["is_weekend", "had_precipitation", "temp_range"]
+        totals = [*rating_totals(), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")]
+        self._summary = RunningSummary(spark, f"{root}/weather_report", self._group, totals)
 
     def start(self, reviews: DataFrame, staged: Staged, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Follow a stream of raw reviews, with the businesses and weather of ``staged``."""
         days = weather_calendar(staged).select("full_date", "is_weekend", "had_precipitation", temp_range())
         lines = fact_lines(reviews, staged.businesses.select("business_id").distinct(), days)
-        return start_summary(lines.select("review_id", "line_no", *self._counts.key), self._update, self.root, settings)
-
-    def _update(self, changes: DataFrame, tag: str) -> None:
-        add_totals(self._counts, changes.groupBy(*self._counts.key).agg(F.sum("sign").alias("reviews")), tag)
-        counts = self._counts.read().where(F.col("reviews") > 0)
-        report = counts.groupBy(*_KIND_OF_DAY).agg(
-            F.sum("reviews").alias("num_reviews"),
-            (F.sum(F.col("rating") * F.col("reviews")) / F.sum("reviews")).alias("average_rating"),
-            F.min("rating").alias("min_rating"),
-            F.max("rating").alias("max_rating"),
-        )
-        self.report.replace(report, tag)
+        winners = new_winners(lines.select("review_id", "line_no", "rating", *self._group))
+        return start(winners, self._store, self.root, settings)
+
+    def report(self) -> DataFrame:
+        """One row per kind of day that has reviews."""
+        totals = self._summary.table.read().where(F.col("num_reviews") > 0)
+        average = F.try_divide("rating_sum", "num_reviews").alias("average_rating")
+        return totals.select(*self._group, "num_reviews", average, "min_rating", "max_rating")
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        self._summary.add(*take_winners(batch), batch_tag(batch_id))
 
 
 class WeeklyRatings:
@@ -57,35 +51,39 @@ class WeeklyRatings:
     def __init__(self, spark: SparkSession, root: str, grace_days: int = 7):
         self.root = root
         self.grace_days = grace_days
-        self._totals = StoredTable(spark, f"{root}/weekly_ratings", key=["business_id", "week_start"])
+        self._group = ["business_id", "week_start"]
+        on_time = F.when(~F.col("late"), F.col("rating"))
+        totals = [
+            F.count(on_time).alias("num_reviews"),
+            F.sum(on_time).alias("rating_sum"),
+            F.count_if("late").alias("late_reviews"),
+        ]
+        self._summary = RunningSummary(spark, f"{root}/weekly_ratings", self._group, totals)
         self._late = StoredTable(spark, f"{root}/late_reviews", key=["review_id"])
 
     def start(self, reviews: DataFrame, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Follow a stream of raw reviews."""
         late = (F.datediff(F.col("received_at").cast("date"), "date") > self.grace_days).eqNullSafe(True)
         lines = usable_reviews(reviews, "received_at").withColumn("late", late).drop("user_id")
-        return start_summary(lines, self._update, self.root, settings)
+        winners = new_winners(lines).withColumn("week_start", week_start("date"))
+        return start(winners, self._store, self.root, settings)
 
     def summary(self) -> DataFrame:
         """One row per business and week that has a review. The average is over those on time."""
-        totals = self._totals.read().where(F.col("num_reviews") + F.col("late_reviews") > 0)
+        totals = self._summary.table.read().where(F.col("num_reviews") + F.col("late_reviews") > 0)
         average = F.try_divide("rating_sum", "num_reviews").alias("average_rating")
-        return totals.select(*self._totals.key, "num_reviews", average, "late_reviews")
+        return totals.select(*self._group, "num_reviews", average, "late_reviews")
 
     def late_reviews(self) -> DataFrame:
         """The reviews that were set aside."""
         return self._late.read().where("late").drop("late")
 
-    def _update(self, changes: DataFrame, tag: str) -> None:
-        late, sign = F.col("late"), F.col("sign")
-        on_time = F.when(late, 0).otherwise(sign)
-        totals = changes.groupBy("business_id", week_start("date").alias("week_start")).agg(
-            F.sum(on_time).alias("num_reviews"),
-            F.sum(on_time * F.col("rating")).alias("rating_sum"),
-            F.sum(sign - on_time).alias("late_reviews"),
-        )
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        (winners, any_replaces), tag = take_winners(batch), batch_tag(batch_id)
         # A replacing line is written even when on time, in case the line that it displaces was late.
-        set_aside = changes.where((sign > 0) & (late | F.col("replaces"))).drop("sign", "replaces")
+        set_aside = winners.where(F.col("late") | F.col("replaces")).drop("replaces")
         concurrently(
-            changes.sparkSession, lambda: add_totals(self._totals, totals, tag), lambda: self._late.upsert(set_aside, tag)
+            batch.sparkSession,
+            lambda: self._summary.add(winners, any_replaces, tag),
+            lambda: self._late.upsert(set_aside, tag),
         )

@@ -15,7 +15,7 @@ from raincheck.plans.schema import DIMENSIONS, FACT_REVIEWS, TABLES, TableSpec
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.star import Staged, Star, dimension, fact_reviews, restaurant_rows, stage
 from raincheck.plans.weather import repeated_lines
-from raincheck.quality.constraints import candidate_violations, constraint_violations
+from raincheck.quality.constraints import broken_constraints, candidate_violations
 from raincheck.quality.funnel import stage_counts
 from raincheck.session import concurrently, for_each
 from raincheck.sources.inputs import Inputs
@@ -119,18 +119,17 @@ class Load:
 
     def _validate(self, staged: Staged, star: Star) -> DataFrame:
         """Refuse an empty stage or a broken constraint; return the stage counts."""
-        counts, violations = concurrently(
+        counts, broken = concurrently(
             self.spark,
             lambda: materialize(stage_counts(staged, star).coalesce(1)),
-            lambda: constraint_violations(star).collect(),
+            lambda: broken_constraints(star),
         )
         for row in sorted(counts.collect(), key=lambda row: row.position):
             log.info("%s: %d rows", row.stage, row.row_count)
             if row.is_empty:
                 hint = "; no selected review lies in the weather's range" if row.stage == "reviews_in_range" else ""
                 raise EmptyLoad(f"stage {row.stage} is empty{hint}")
-        if violations:
-            broken = (f"{row.table_name}.{row.column_name} breaks {row.constraint}" for row in violations)
+        if broken:
             raise LoadRefused("; ".join(broken))
         return counts
 
