@@ -15,6 +15,7 @@ from raincheck.plans.schema import DIM_RESTAURANT, DIM_USER, TABLES
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.weather import clean_weather
 from raincheck.quality.constraints import broken_constraints
+from raincheck.quality.deliveries import selection_for_export
 from raincheck.reports.ratings import weather_reports
 from raincheck.session import build_session
 from raincheck.sources.inputs import ExportFiles
@@ -54,7 +55,8 @@ def _load(args: Namespace) -> None:
     """Load the warehouse from CSV and JSON Lines files, or finish a load that was stopped."""
     warehouse = _warehouse(args)
     files = ExportFiles(args.temperature, args.precipitation, args.businesses, args.reviews, args.numbered)
-    load = Load(warehouse, files.read(warehouse.spark), _selection(args), args.load_id)
+    inputs = files.read(warehouse.spark)
+    load = Load(warehouse, inputs, selection_for_export(inputs.businesses, _selection(args)), args.load_id)
     if args.strict:
         load.run_strict()
     else:

@@ -1,4 +1,4 @@
-"""Column expressions. All are built from Spark built-ins and take a column or its name."""
+"""Column expressions, all built from Spark built-ins."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

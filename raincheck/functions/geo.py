@@ -2,17 +2,16 @@
 
 A *point* is a struct ``(x, y, z)`` in kilometres from the Earth's centre. A grid of cubes over points
 has no seam at the date line and no crowding at the poles, and the straight line between two points
-grows with their great-circle distance.
+grows with their great-circle distance. The functions here take the names of columns.
 """
 
 import math
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from raincheck.functions import ColumnOrName, as_column
-
 EARTH_RADIUS_KM = 6371.0
 _AXES = ("x", "y", "z")
 
@@ -23,7 +22,7 @@ def has_position() -> Column:
 
 
 def great_circle_km(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> Column:
-    """The haversine distance between two positions, given as names of columns in degrees."""
+    """The haversine distance between two positions in degrees."""
     north = F.sin(F.radians(F.col(latitude_b) - F.col(latitude_a)) / 2)
     east = F.sin(F.radians(F.col(longitude_b) - F.col(longitude_a)) / 2)
     haversine = north**2 + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east**2
@@ -42,44 +41,43 @@ def to_point() -> Column:
     return F.struct(*((EARTH_RADIUS_KM * part).alias(axis) for part, axis in zip(unit, _AXES)))
 
 
-def straight_km(point_a: ColumnOrName, point_b: ColumnOrName) -> Column:
+def straight_km(point_a: str, point_b: str) -> Column:
     """The straight-line distance between two points."""
-    return F.sqrt(sum((as_column(point_a)[axis] - as_column(point_b)[axis]) ** 2 for axis in _AXES))
+    return _length(f"{point_a}.{axis} - {point_b}.{axis}" for axis in _AXES)
 
 
-def cell_of(point: ColumnOrName, side_km: float) -> Column:
+def cell_of(point: str, side_km: float) -> Column:
     """The grid cube that holds the point."""
-    return F.struct(*(F.floor(as_column(point)[axis] / side_km).alias(axis) for axis in _AXES))
+    return F.expr(_vector(f"floor({point}.{axis} / {side_km!r}D)" for axis in _AXES))
 
 
-def cells_around(point: ColumnOrName, side_km: float) -> Column:
+def cells_around(point: str, side_km: float) -> Column:
     """The eight grid cubes that together hold everything within half a side of the point."""
-    corner = [F.floor(as_column(point)[axis] / side_km - 0.5) for axis in _AXES]
-    return F.array(
-        *(
-            F.struct(*((index + step).alias(axis) for index, step, axis in zip(corner, steps, _AXES)))
-            for steps in product((0, 1), repeat=3)
-        )
-    )
+    choices = ([f"floor({point}.{axis} / {side_km!r}D - 0.5D) + {step}" for step in (0, 1)] for axis in _AXES)
+    return F.expr(f"array({', '.join(map(_vector, product(*choices)))})")
 
 
-def bounding_box(point: ColumnOrName) -> Column:
+def bounding_box(point: str) -> Column:
     """Aggregate: the smallest box around the points, as a struct of corners ``low`` and ``high``."""
-    low = F.struct(*(F.min(as_column(point)[axis]).alias(axis) for axis in _AXES))
-    high = F.struct(*(F.max(as_column(point)[axis]).alias(axis) for axis in _AXES))
-    return F.struct(low.alias("low"), high.alias("high"))
+    low, high = (_vector(f"{extreme}({point}.{axis})" for axis in _AXES) for extreme in ("min", "max"))
+    return F.expr(f"struct({low} AS low, {high} AS high)")
 
 
-def box_of(point: ColumnOrName) -> Column:
+def box_of(point: str) -> Column:
     """The box that holds just this point."""
-    return F.struct(as_column(point).alias("low"), as_column(point).alias("high"))
+    return F.expr(f"struct({point} AS low, {point} AS high)")
 
 
-def box_gap_km(box_a: ColumnOrName, box_b: ColumnOrName) -> Column:
+def box_gap_km(a: str, b: str) -> Column:
     """The distance that no point of one box can undercut to a point of the other."""
-    a, b = as_column(box_a), as_column(box_b)
-    gaps = (
-        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
-        for axis in _AXES
+    return _length(
+        f"greatest({a}.low.{axis} - {b}.high.{axis}, {b}.low.{axis} - {a}.high.{axis}, 0D)" for axis in _AXES
     )
-    return F.sqrt(sum(gap**2 for gap in gaps))
+
+
+def _vector(parts: Iterable[str]) -> str:
+    return "struct({} AS x, {} AS y, {} AS z)".format(*parts)
+
+
+def _length(parts: Iterable[str]) -> Column:
+    return F.expr("sqrt(pow({}, 2) + pow({}, 2) + pow({}, 2))".format(*parts))

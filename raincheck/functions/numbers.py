@@ -21,8 +21,9 @@ def parse_number(text: ColumnOrName) -> Column:
 
     A plain cast is too lenient: it reads ``72F`` as 72 and ``NaN`` as a value above all others.
     """
-    number = strip(text).try_cast("double")
-    return F.when(matches_stripped(text, _DECIMAL) & (F.abs(number) < math.inf), number)
+    number = F.when(matches_stripped(text, _DECIMAL), strip(text).try_cast("double"))
+    # Text like 1e999 overflows to infinity, and zero times infinity is NaN.
+    return F.nanvl(number + 0 * number, F.lit(None))
 
 
 def round_tenths(number: ColumnOrName) -> Column:

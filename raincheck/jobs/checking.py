@@ -79,6 +79,11 @@ def find_weather_gaps(spark: SparkSession, data: str) -> DataFrame:
     return weather.reading_gaps(*common.station_series(spark, data))
 
 
+def check_weather_plausibility(spark: SparkSession, data: str, spike_c: float = 8.0) -> DataFrame:
+    """List the station readings that are numeric but hard to believe."""
+    return weather.implausible_readings(common.station_weather(spark, data), spike_c)
+
+
 def weather_series_mismatch(spark: SparkSession, data: str) -> DataFrame:
     """Measure how far the warehouse's single weather series is from each station's."""
     series = clean_weather(*common.daily_series(spark, data))
@@ -100,6 +105,11 @@ def category_counts(spark: SparkSession, data: str, selection: Selection = DEFAU
     return profiles.category_counts(read_table(spark, data, "businesses"), selection)
 
 
+def review_arrival_delays(spark: SparkSession, data: str) -> DataFrame:
+    """Show how many reviews each grace period would set aside as late, to choose one."""
+    return profiles.arrival_delays(common.all_reviews(spark, data))
+
+
 def approx_dominant_ids(spark: SparkSession, data: str, share: float = 0.005) -> DataFrame:
     """Find the businesses and users with so many reviews that they dominate per-review averages."""
     return profiles.dominant_ids(read_table(spark, data, "reviews"), share)

@@ -5,13 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.errors import EmptyLoad
-from raincheck.operators.checkpoints import fresh_folder, materialize
-from raincheck.plans.local_weather import local_weather_facts, located_restaurants
+from raincheck.operators.checkpoints import fresh_folder
+from raincheck.plans.local_weather import local_weather_facts
 from raincheck.plans.reviews import clean_reviews
 from raincheck.plans.selection import Selection
 from raincheck.plans.star import Staged, Star, draft_star, stage
 from raincheck.plans.weather import clean_weather
-from raincheck.session import concurrently
 from raincheck.sources.inputs import read_inputs
 from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS, parse_lines
 from raincheck.sources.tables import read_table
@@ -59,15 +58,11 @@ def delivered_businesses(spark: SparkSession, data: str) -> DataFrame:
     return parse_lines(read_table(spark, data, "business_lines"), BUSINESS_FIELDS)
 
 
-def local_facts(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
-    """The restaurant reviews of all cities with their local weather, and the station weather used."""
+def local_facts(spark: SparkSession, data: str, weather: DataFrame | None = None) -> DataFrame:
+    """The restaurant reviews of all cities with their local weather, which may be given ready cleaned."""
     businesses, stations = read_table(spark, data, "businesses"), read_table(spark, data, "stations")
-    restaurants, weather = concurrently(
-        spark,
-        lambda: materialize(located_restaurants(businesses, stations)),
-        lambda: materialize(station_weather(spark, data)),
-    )
-    return local_weather_facts(all_reviews(spark, data), restaurants, weather), weather
+    weather = station_weather(spark, data) if weather is None else weather
+    return local_weather_facts(all_reviews(spark, data), businesses, stations, weather)
 
 
 def staged(spark: SparkSession, data: str, selection: Selection, reuse: bool = False) -> Staged:

@@ -103,5 +103,5 @@ def nearest_station(spark: SparkSession, data: str, radius_km: float = local_wea
 
 def build_local_weather_facts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Store the restaurant reviews of all cities, each with the weather of its nearest station."""
-    facts, _ = common.local_facts(spark, data)
+    facts = common.local_facts(spark, data)
     return StoredTable(spark, f"{common.output_folder(spark, output)}/local_weather_facts").replace(facts).read()

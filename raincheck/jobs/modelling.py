@@ -9,7 +9,7 @@ from raincheck.operators.ordering import first_lines
 from raincheck.plans import businesses, reviews, star
 from raincheck.plans.schema import DIM_RESTAURANT, DIM_USER, FACT_REVIEWS
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
-from raincheck.session import for_each
+from raincheck.session import concurrently, for_each
 from raincheck.sources.stored import quarantine_table
 from raincheck.sources.tables import read_table
 from raincheck.warehouse.load import refused_businesses, refused_reviews
@@ -57,8 +57,13 @@ def build_dim_restaurant(
 ) -> DataFrame:
     """Build the restaurant dimension in source order, and quarantine null and repeated ids."""
     selected = select_businesses(spark, data, selection)
-    quarantine_table(spark, common.output_folder(spark, output), "businesses").replace(refused_businesses(selected))
-    return DIM_RESTAURANT.shape(star.keyed(star.restaurant_rows(selected), DIM_RESTAURANT))
+    quarantine = quarantine_table(spark, common.output_folder(spark, output), "businesses")
+    restaurants, _ = concurrently(
+        spark,
+        lambda: star.keyed(star.restaurant_rows(selected), DIM_RESTAURANT),
+        lambda: quarantine.replace(refused_businesses(selected)),
+    )
+    return DIM_RESTAURANT.shape(restaurants)
 
 
 def build_dim_user(spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION) -> DataFrame:

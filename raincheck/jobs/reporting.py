@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.jobs import common
+from raincheck.operators.checkpoints import materialize
 from raincheck.plans.schema import DIM_RESTAURANT, FACT_REVIEWS
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.star import draft_star
+from raincheck.plans.weather import clean_weather
 from raincheck.reports import breakdowns, comparisons, local, ratings
 from raincheck.sources.stored import StoredTable
 
@@ -73,6 +75,11 @@ def within_user_rain_effect(spark: SparkSession, data: str, selection: Selection
     return comparisons.within_user_rain_effect(common.rated_days(spark, data, selection))
 
 
+def matched_rain_effect(spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
+    """Measure the rain effect within restaurant, month and type of day, so that season does not distort it."""
+    return comparisons.matched_rain_effect(common.rated_days(spark, data, selection))
+
+
 def lagged_weather_correlation(
     spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION, max_lag_days: int = 7
 ) -> DataFrame:
@@ -99,30 +106,35 @@ def sample_facts_by_band(
 
 def rating_by_local_weather(spark: SparkSession, data: str) -> DataFrame:
     """Report ratings by band, rain and weekend for every city, using each restaurant's own weather."""
-    facts, _ = common.local_facts(spark, data)
-    return local.rating_by_local_weather(facts)
+    return local.rating_by_local_weather(common.local_facts(spark, data))
+
+
+def weather_source_impact(spark: SparkSession, data: str) -> DataFrame:
+    """Show for every city how far the single weather series would bend its reports."""
+    series = clean_weather(*common.daily_series(spark, data))
+    return local.weather_source_impact(common.local_facts(spark, data), series)
 
 
 def rating_by_temperature_anomaly(spark: SparkSession, data: str, margin_c: float = 5.0) -> DataFrame:
     """Compare ratings on days that were unusually warm or cold for their place and season."""
-    return local.rating_by_temperature_anomaly(*common.local_facts(spark, data), margin_c)
+    weather = materialize(common.station_weather(spark, data))
+    return local.rating_by_temperature_anomaly(common.local_facts(spark, data, weather), weather, margin_c)
 
 
 def rating_by_wet_spell(spark: SparkSession, data: str) -> DataFrame:
     """Show whether ratings change as rain goes on for several days."""
-    return local.rating_by_wet_spell(*common.local_facts(spark, data))
+    weather = materialize(common.station_weather(spark, data))
+    return local.rating_by_wet_spell(common.local_facts(spark, data, weather), weather)
 
 
 def top_restaurants_by_weather(spark: SparkSession, data: str, places: int = 10, min_reviews: int = 5) -> DataFrame:
     """Rank each city's best-rated restaurants in each temperature band."""
-    facts, _ = common.local_facts(spark, data)
-    return local.top_restaurants_by_weather(facts, places, min_reviews)
+    return local.top_restaurants_by_weather(common.local_facts(spark, data), places, min_reviews)
 
 
 def approx_reviewers_by_weather(spark: SparkSession, data: str) -> DataFrame:
     """Estimate the distinct reviewers per state and temperature band, with totals."""
-    facts, _ = common.local_facts(spark, data)
-    return local.approx_reviewers(facts)
+    return local.approx_reviewers(common.local_facts(spark, data))
 
 
 def approx_weather_quantiles(spark: SparkSession, data: str) -> DataFrame:
@@ -132,5 +144,4 @@ def approx_weather_quantiles(spark: SparkSession, data: str) -> DataFrame:
 
 def bootstrap_rain_effect(spark: SparkSession, data: str, resamples: int = 2000, seed: int = 0) -> DataFrame:
     """Give each city's wet-minus-dry difference an interval, resampling whole station-days."""
-    facts, _ = common.local_facts(spark, data)
-    return local.bootstrap_rain_effect(facts, resamples, seed)
+    return local.bootstrap_rain_effect(common.local_facts(spark, data), resamples, seed)

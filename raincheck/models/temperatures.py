@@ -107,9 +107,8 @@ def _own_clues(station_weather: DataFrame) -> DataFrame:
 
 def _with_nearby_clues(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the mean surprises of the region's other stations, from one total per region and day."""
-    regions = stations.where(geo.has_position()).select(
-        "station_id", F.xxhash64(geo.cell_of(geo.to_point(), _REGION_KM)).alias("region")
-    )
+    located = stations.where(geo.has_position()).withColumn("point", geo.to_point())
+    regions = located.select("station_id", F.xxhash64(geo.cell_of("point", _REGION_KM)).alias("region"))
     days = lookup(days, regions, ["station_id"], "left", sample_from=days)
     shared = ("high_surprise", "low_surprise")
     totals = days.groupBy("region", "date").agg(

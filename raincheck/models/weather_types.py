@@ -13,7 +13,7 @@ from raincheck.operators.checkpoints import counting, materialize, observing
 from raincheck.operators.frames import small_frame
 from raincheck.plans.weather import MEASURES
 
-_DAYS_PER_PARTITION = 20_000_000
+_DAYS_PER_PARTITION = 2_000_000
 _ATTEMPTS = 20
 
 

@@ -1,9 +1,10 @@
 """Intermediate results kept in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from raincheck.errors import RaincheckError
 from raincheck.sources.filesystem import Location
 
-Result = TypeVar("Result")
+# Computes rows in one pass and returns them as read back, like materialize and snapshot.
+Store = Callable[[DataFrame], DataFrame]
+
+_OBSERVATION_WAIT_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,16 +56,24 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def observing(
-    action: Callable[[DataFrame], Result], rows: DataFrame, **aggregates: Column
-) -> tuple[Result, dict[str, Any]]:
-    """Run an action that passes over all rows once, and get aggregates from that same pass."""
-    observation = Observation()
-    result = action(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return result, observation.get
-
+def observing(store: Store, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store rows, and get numeric or text aggregates of them from that same pass.
 
-def counting(action: Callable[[DataFrame], Result], rows: DataFrame) -> tuple[Result, int]:
-    """Run an action that passes over all rows once, and count them on the way."""
-    result, seen = observing(action, rows, count=F.count("*"))
-    return result, seen["count"]
+    Observed values travel on Spark's event queue, which drops events when it is full. If they do not
+    arrive, the stored rows are aggregated instead.
+    """
+    named = [value.alias(name) for name, value in aggregates.items()]
+    observation = Observation()
+    stored = store(rows.observe(observation, *named))
+    deadline, arrival = time.monotonic() + _OBSERVATION_WAIT_SECONDS, observation._jo.future()
+    while time.monotonic() < deadline:
+        if arrival.isCompleted():
+            return stored, observation.get
+        time.sleep(0.005)
+    return stored, stored.agg(*named).first().asDict()
+
+
+def counting(store: Store, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store rows, and count them on the way."""
+    stored, seen = observing(store, rows, count=F.count("*"))
+    return stored, seen["count"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from raincheck.operators.checkpoints import counting, snapshot
 from raincheck.operators.frames import one_row_each
-from raincheck.operators.joins import lookup
+from raincheck.operators.joins import Measured, lookup, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges, remaining = counting(snapshot, edges.select("a", "b"))
     while remaining:
-        leaders = snapshot(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
+        leaders = measure(_choose_leaders(edges, seed=len(passes)))
+        passes.append(leaders.table)
         edges, remaining = counting(snapshot, _contract(edges, leaders))
     if not passes:
         return edges.toDF("node", "component")
@@ -44,10 +44,10 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: Measured) -> DataFrame:
     moved = edges
     for end in "ab":
-        moved = lookup(moved, leaders.toDF(end, f"leader_{end}"), [end], sample_from=edges)
+        moved = lookup(moved, leaders.renamed(end, f"leader_{end}"), [end], sample_from=edges)
     ends = ("leader_a", "leader_b")
     merged = moved.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return merged.where(F.col("a") != F.col("b")).distinct()

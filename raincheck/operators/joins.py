@@ -6,24 +6,35 @@ downstream reuses the partitioning. The joins here do not depend on that.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from raincheck.operators.checkpoints import materialize, observing
 from raincheck.operators.frames import small_frame
 from raincheck.session import broadcast_limit, shuffle_partitions
 
-_WORD_BYTES = 8
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
 _STREAM_PIECES = 16
 
 
+class Measured(NamedTuple):
+    """A checkpointed table, and whether it is within the broadcast limit."""
+
+    table: DataFrame
+    is_small: bool
+
+    def renamed(self, *names: str) -> "Measured":
+        """The same table with other column names, for joining it a second time."""
+        return Measured(self.table.toDF(*names), self.is_small)
+
+
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
     *,
@@ -31,14 +42,14 @@ def lookup(
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` to a table with few rows per key.
 
-    The table is computed once and measured. It is broadcast if it is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold``; otherwise the join is a :class:`SaltedJoin`.
+    The table is computed once and measured, unless the caller has done so. It is broadcast if it is
+    within :func:`~raincheck.session.broadcast_limit`; otherwise the join is a :class:`SaltedJoin`.
 
     Salting needs a look at the keys first. ``sample_from`` names a frame with about the same keys
     as ``rows`` that is cheap to read, such as a plain scan. Without one, ``rows`` is checkpointed so
     that it is not computed twice.
     """
-    table, is_small = measure(table)
+    table, is_small = table if isinstance(table, Measured) else measure(table)
     if is_small:
         return rows.join(F.broadcast(table), list(on), how)
     if sample_from is None and not rows.isStreaming:
@@ -56,11 +67,11 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys.hint("broadcast" if is_small else "merge"), keys.columns, "left_semi")
 
 
-def measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint a table, and tell from the same pass whether it is within the broadcast limit."""
-    size = F.sum(_value_bytes(F.struct(*table.columns), table.schema))
+def measure(table: DataFrame) -> Measured:
+    """Checkpoint a table and take its size in the same pass."""
+    size = F.sum(F.expr(" + ".join(["8L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)])))
     table, seen = observing(materialize, table, size=size)
-    return table, (seen["size"] or 0) <= broadcast_limit(table.sparkSession)
+    return Measured(table, (seen["size"] or 0) <= broadcast_limit(table.sparkSession))
 
 
 class SaltedJoin:
@@ -73,9 +84,11 @@ class SaltedJoin:
 
     def __init__(self, rows: DataFrame, on: Sequence[str], sample_from: DataFrame | None = None):
         self._on = list(on)
+        # Equal keys hash alike only if their types are the same.
+        self._key_hash = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in on))
         self._hot_keys = None
         if not rows.isStreaming:
-            self._hot_keys = _hot_keys(rows if sample_from is None else sample_from, self._on)
+            self._hot_keys = _hot_keys(rows if sample_from is None else sample_from, self._key_hash)
         identity = ["line_no"] if "line_no" in rows.columns else rows.columns
         piece = F.pmod(F.xxhash64(*identity), "_pieces").cast("int")
         self._rows = self._with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
@@ -91,21 +104,21 @@ class SaltedJoin:
             # A stream cannot be sampled ahead, so every key is treated as hot.
             return frame.withColumn("_pieces", F.lit(_STREAM_PIECES))
         return (
-            frame.withColumn("_key", F.xxhash64(*self._on))
+            frame.withColumn("_key", self._key_hash)
             .join(F.broadcast(self._hot_keys), "_key", "left")
             .fillna({"_pieces": 1})
             .drop("_key")
         )
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The hashes of keys too large for one piece, with the number of pieces each needs.
 
     A piece is a quarter of an average partition. So however large the data, fewer keys than four
     times the number of partitions can be hot.
     """
     pieces = 4 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("key"))
+    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key"))
     largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(pieces + 1))
     total = largest.pop(None, 0)
     hot = [
@@ -116,14 +129,12 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return small_frame(rows.sparkSession, hot, "_key bigint, _pieces int")
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    """Roughly the memory that a value takes in a row."""
-    word = F.lit(_WORD_BYTES).cast("bigint")
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for roughly the memory that a value takes in a row: a word, plus any content of its own."""
     if isinstance(kind, StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
+        return " + ".join(["8L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
     if isinstance(kind, ArrayType):
-        total = F.aggregate(value, word, lambda size, item: size + _value_bytes(item, kind.elementType))
-        return F.coalesce(total, word)
-    if isinstance(kind, StringType):
-        return F.coalesce(word + F.octet_length(value), word)
-    return word
+        return f"coalesce(aggregate({value}, 8L, (size, item) -> size + {_bytes_of('item', kind.elementType)}), 8L)"
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    return "8L"

@@ -73,7 +73,7 @@ def _follow_parts(searches: DataFrame, sites: DataFrame, reach: float) -> DataFr
     seen = F.min(geo.straight_km("point", "witness")).over(Window.partitionBy("place"))
     return (
         lookup(searches, parts, ["cell"], sample_from=searches)
-        .withColumn("bound", F.least(seen + _SLACK_KM, F.lit(reach)))
-        .where(geo.box_gap_km(geo.box_of("point"), "box") <= F.col("bound"))
+        .withColumns({"bound": F.least(seen + _SLACK_KM, F.lit(reach)), "spot": geo.box_of("point")})
+        .where(geo.box_gap_km("spot", "box") <= F.col("bound"))
         .select("place", "latitude", "longitude", "point", F.col("part").alias("cell"))
     )

@@ -4,14 +4,14 @@ As in grid-based DBSCAN (Gan and Tao, SIGMOD 2015), cells are so small that ever
 linked, so a pile of points is a single node. What remains is to decide which neighbouring cells touch.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions import geo
 from raincheck.operators.checkpoints import counting, materialize, observing, snapshot
 from raincheck.operators.components import connected_components
 from raincheck.operators.frames import union_all
-from raincheck.operators.joins import lookup
+from raincheck.operators.joins import lookup, measure
 
 # A little more than the square root of 3, so that a cell's diagonal is shorter than the radius.
 _CELLS_PER_RADIUS = 1.75
@@ -24,12 +24,13 @@ def proximity_groups(points: DataFrame, radius_km: float) -> DataFrame:
     """Group points of equal ``label`` that are connected by steps of at most the radius.
 
     ``points`` has a unique ``id``, a non-null ``label`` and a valid ``latitude`` and ``longitude``.
-    Returns ``(id, group_id, group_size)``, where ``group_id`` is the smallest id of the group.
+    Returns ``(id, group_id, group_size)``, where ``group_id`` is the smallest id of the group. The
+    points are read several times, so they should be stored or checkpointed.
     """
     reach = geo.chord_km(radius_km)
     side = reach / _CELLS_PER_RADIUS
     located = points.select("id", "label", geo.to_point().alias("point"))
-    located = materialize(located.withColumn("cell", geo.cell_of("point", side)))
+    located = located.withColumn("cell", geo.cell_of("point", side))
     cells = materialize(
         located.groupBy("label", "cell").agg(F.min("id").alias("node"), F.count("*").alias("size"), *_outline())
     )
@@ -42,20 +43,22 @@ def proximity_groups(points: DataFrame, radius_km: float) -> DataFrame:
     return lookup(located, grouped, ["label", "cell"], sample_from=located).select("id", "group_id", "group_size")
 
 
-def _outline() -> list:
+def _outline() -> list[Column]:
     """Aggregates that stand in for a cell's points: the box around them and one of them."""
     return [geo.bounding_box("point").alias("box"), F.min("point").alias("witness")]
 
 
-def _side(cells: DataFrame, end: str) -> DataFrame:
-    return cells.withColumnsRenamed({name: f"{name}_{end}" for name in cells.columns if name != "label"})
+def _names_at(end: str, cells: DataFrame) -> list[str]:
+    """The names that the columns of a cell have at one end of a pair."""
+    return [name if name == "label" else f"{name}_{end}" for name in cells.columns]
 
 
 def _neighbours(cells: DataFrame, side: float) -> DataFrame:
     """Pair each cell with those around it. The grid bounds their number, however dense the points."""
     block = 4 * side
-    around = _side(cells, "a").withColumn("block", F.explode(geo.cells_around("witness_a", block)))
-    home = _side(cells, "b").withColumn("block", geo.cell_of("witness_b", block))
+    around, home = (cells.toDF(*_names_at(end, cells)) for end in "ab")
+    around = around.withColumn("block", F.explode(geo.cells_around("witness_a", block)))
+    home = home.withColumn("block", geo.cell_of("witness_b", block))
     pairs = around.join(home, ["label", "block"]).withColumnsRenamed({"node_a": "a", "node_b": "b"})
     return pairs.where(F.col("a") < F.col("b"))
 
@@ -89,8 +92,8 @@ def _split(pairs: DataFrame, points: DataFrame, side: float) -> tuple[DataFrame,
     cells = pairs.select("label", F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
     points = lookup(points, cells, ["label", "cell"], "left_semi", sample_from=points)
     points = snapshot(points.withColumn("part", geo.cell_of("point", side)))
-    parts = points.groupBy("label", "cell", "part").agg(*_outline())
+    parts = measure(points.groupBy("label", "cell", "part").agg(*_outline()))
     for end in "ab":
-        pairs = lookup(pairs, _side(parts, end), ["label", f"cell_{end}"])
+        pairs = lookup(pairs, parts.renamed(*_names_at(end, parts.table)), ["label", f"cell_{end}"])
         pairs = pairs.drop(f"cell_{end}").withColumnRenamed(f"part_{end}", f"cell_{end}")
     return pairs, points.drop("cell").withColumnRenamed("part", "cell")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.weather import is_wet, temp_range
-from raincheck.operators.joins import lookup
+from raincheck.operators.joins import lookup, measure
 from raincheck.operators.nearest import nearest_site
 from raincheck.plans.businesses import first_listings, town
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.weather import STATION_DAY
+from raincheck.session import concurrently
 
 MAX_STATION_KM = 50.0
 
@@ -32,13 +33,23 @@ def located_restaurants(
     return with_nearest_station(restaurants, stations).select("business_id", *town(), "station_id")
 
 
-def local_weather_facts(reviews: DataFrame, restaurants: DataFrame, station_weather: DataFrame) -> DataFrame:
-    """Join cleaned reviews to located restaurants and cleaned station weather.
+def local_weather_facts(
+    reviews: DataFrame,
+    businesses: DataFrame,
+    stations: DataFrame,
+    station_weather: DataFrame,
+    selection: Selection = DEFAULT_SELECTION,
+) -> DataFrame:
+    """The cleaned reviews of :func:`located_restaurants`, with the cleaned weather of their station.
 
     The weather columns are null where the restaurant has no station or its station has no row for
     the day; no other station stands in.
     """
-    weather = station_weather.select(*STATION_DAY, "max_temp_c", "precipitation_mm")
+    restaurants, weather = concurrently(
+        reviews.sparkSession,
+        lambda: measure(located_restaurants(businesses, stations, selection)),
+        lambda: measure(station_weather.select(*STATION_DAY, "max_temp_c", "precipitation_mm")),
+    )
     reviews = reviews.select("line_no", "review_id", "business_id", "user_id", "date", "rating")
     return lookup(lookup(reviews, restaurants, ["business_id"]), weather, STATION_DAY, "left").select(
         "review_id",

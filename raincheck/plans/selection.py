@@ -12,13 +12,15 @@ from raincheck.functions.text import contains_pattern, normalize
 class Selection:
     """The target state, city and kind of business. A null fails any of the three tests.
 
+    Without a ``category_pattern`` there is no third test.
+
     ``line_limit`` makes a trial run that reads only the first lines of each export; for reviews it is
     rounded up to whole chunks of ``chunk_size`` lines.
     """
 
     state: str = "NV"
     city: str = "Reno"
-    category_pattern: str = "Restaurant|Food"
+    category_pattern: str | None = "Restaurant|Food"
     line_limit: int | None = None
     chunk_size: int = 50_000
 
@@ -36,6 +38,8 @@ class Selection:
 
     def in_category(self, categories: str = "categories") -> Column:
         """Whether the pattern occurs anywhere in the text, so that Seafood counts as Food."""
+        if self.category_pattern is None:
+            return F.lit(True)
         return contains_pattern(categories, self.category_pattern)
 
     def matches(self) -> Column:

@@ -1,6 +1,6 @@
 """Modelling one city's reviews and one weather series as a star schema."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -14,14 +14,14 @@ from raincheck.functions.weather import is_wet
 from raincheck.operators.checkpoints import materialize, snapshot
 from raincheck.operators.dedupe import first_per_key
 from raincheck.operators.frames import small_frame, union_all
-from raincheck.operators.joins import lookup
+from raincheck.operators.joins import Measured, lookup, measure
 from raincheck.operators.ordering import first_lines, number_rows
 from raincheck.plans.businesses import first_listings
 from raincheck.plans.reviews import is_complete, select_reviews
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS, TABLES, TableSpec
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.weather import clean_weather, dated
-from raincheck.session import concurrently
+from raincheck.session import concurrently, for_each
 from raincheck.sources.inputs import Inputs
 
 UNKNOWN_NAME = "N/A"
@@ -105,9 +105,11 @@ def stage(inputs: Inputs, selection: Selection = DEFAULT_SELECTION, reuse: bool
         days = dated(union_all(rows.select("date") for rows in series))
         return days.agg(F.min("date"), F.max("date")).first()
 
-    reviews, (start, end), weather = concurrently(
-        businesses.sparkSession, selected_reviews, weather_range, lambda: clean_weather(*series)
-    )
+    def cleaned_weather() -> DataFrame:
+        return materialize(clean_weather(*series)) if reuse else clean_weather(*series)
+
+    spark = businesses.sparkSession
+    reviews, (start, end), weather = concurrently(spark, selected_reviews, weather_range, cleaned_weather)
     return Staged(inputs, selection, weather, businesses, reviews, start, end)
 
 
@@ -175,16 +177,21 @@ def keyed(rows: DataFrame, table: TableSpec, after: int = 0) -> DataFrame:
     return number_rows(rows, ["line_no"], table.primary_key, after)
 
 
-def with_key_of(facts: DataFrame, dimension: DataFrame, table: TableSpec, sample_from: DataFrame) -> DataFrame:
-    """Swap the facts' natural key of a dimension for its surrogate key."""
-    keys = dimension.select(table.natural_key, table.primary_key)
-    return lookup(facts, keys, [table.natural_key], sample_from=sample_from).drop(table.natural_key)
+def with_keys(facts: DataFrame, dimensions: Mapping[TableSpec, DataFrame], sample_from: DataFrame) -> DataFrame:
+    """Swap the facts' natural keys of some dimensions for their surrogate keys."""
+
+    def keys_of(table: TableSpec) -> Measured:
+        return measure(dimensions[table].select(table.natural_key, table.primary_key))
+
+    for table, keys in zip(dimensions, for_each(facts.sparkSession, dimensions, keys_of)):
+        facts = lookup(facts, keys, [table.natural_key], sample_from=sample_from).drop(table.natural_key)
+    return facts
 
 
 def fact_reviews(staged: Staged, dim_restaurant: DataFrame, dim_user: DataFrame) -> DataFrame:
     """The fact table with all its keys, and the ``line_no`` that each fact came from."""
-    facts = with_key_of(fact_rows(staged), dim_restaurant, DIM_RESTAURANT, staged.reviews)
-    return keyed(with_key_of(facts, dim_user, DIM_USER, staged.reviews), FACT_REVIEWS)
+    dimensions = {DIM_RESTAURANT: dim_restaurant, DIM_USER: dim_user}
+    return keyed(with_keys(fact_rows(staged), dimensions, staged.reviews), FACT_REVIEWS)
 
 
 def dimension(staged: Staged, table: TableSpec) -> DataFrame:
@@ -208,7 +215,7 @@ def draft_star(staged: Staged, numbered: Collection[TableSpec] = (), all_weather
     for table, rows in ((DIM_RESTAURANT, restaurant_rows(staged.businesses)), (DIM_USER, user_rows(staged.reviews))):
         if table in numbered:
             rows = keyed(rows, table)
-            facts = with_key_of(facts, rows, table, staged.inputs.reviews)
+            facts = with_keys(facts, {table: rows}, staged.inputs.reviews)
         else:
             rows = rows.withColumn(table.primary_key, F.col(table.natural_key))
             facts = facts.withColumnRenamed(table.natural_key, table.primary_key)

@@ -1,14 +1,22 @@
 """Checks to run on delivered files before they are merged."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raincheck.errors import MalformedInput
 from raincheck.functions.numbers import is_finite
 from raincheck.operators.changes import with_stored_row
 from raincheck.operators.checkpoints import materialize
 from raincheck.operators.joins import lookup
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 
+log = logging.getLogger(__name__)
+
+_FILTERED_FIELDS = ("state", "city", "categories")
+
 
 def file_verdicts(judged: DataFrame) -> DataFrame:
     """Accept each JSON Lines file that has a record and no malformed line.
@@ -39,7 +47,7 @@ def business_file_columns(judged: DataFrame, selection: Selection = DEFAULT_SELE
     """
     files = judged.groupBy("file_name").agg(
         F.count_if(~F.col("blank") & ~F.col("malformed")).alias("records"),
-        *((F.count(name) > 0).alias(f"has_{name}") for name in ("state", "city", "categories")),
+        *((F.count(name) > 0).alias(f"has_{name}") for name in _FILTERED_FIELDS),
         F.count_if(selection.in_state() & selection.in_city()).alias("in_place"),
         F.count_if(selection.matches()).alias("in_category"),
     )
@@ -52,6 +60,18 @@ def business_file_columns(judged: DataFrame, selection: Selection = DEFAULT_SELE
     return files.withColumns({"verdict": verdict, "selected": selected}).drop("in_place", "in_category")
 
 
+def selection_for_export(businesses: DataFrame, selection: Selection) -> Selection:
+    """Apply the rules of :func:`business_file_columns` to a whole export that is about to be loaded."""
+    filled = businesses.agg(*(F.count(name).alias(name) for name in _FILTERED_FIELDS)).first()
+    for name in ("state", "city"):
+        if not filled[name]:
+            raise MalformedInput(f"the business export has no field {name}")
+    if not filled["categories"]:
+        log.warning("the business export has no categories; selecting by state and city alone")
+        return replace(selection, category_pattern=None)
+    return selection
+
+
 def batch_conflicts(delivered: DataFrame, facts: DataFrame) -> DataFrame:
     """The review ids that repeat within parsed lines or are among the facts, and whether ratings differ."""
     stars = F.when(is_finite("stars"), F.col("stars"))

@@ -1,5 +1,7 @@
 """Profiles of the business and review exports, for choosing what to load and how far to trust it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from raincheck.operators.frames import small_frame
 from raincheck.operators.joins import lookup
 from raincheck.plans.businesses import first_listings, town
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
+from raincheck.reports import rating_totals
 from raincheck.session import for_each
 
 
@@ -84,3 +87,20 @@ def dominant_ids(reviews: DataFrame, share: float = 0.005) -> DataFrame:
     businesses, users = for_each(reviews.sparkSession, ("business", "user"), find)
     schema = "kind string, id string, total_rows bigint, approx_rows bigint"
     return small_frame(reviews.sparkSession, businesses + users, schema)
+
+
+def arrival_delays(reviews: DataFrame, grace_days: Sequence[int] = (0, 1, 7, 14, 30, 60, 90)) -> DataFrame:
+    """For each possible grace period, the cleaned reviews that would be late and how they rate."""
+    delay = F.coalesce(F.datediff(F.col("received_at").cast("date"), "date"), F.lit(0))
+    late = F.col("delay") > F.col("grace_days")
+    totals = []
+    for name, side in (("on_time", ~late), ("late", late)):
+        count, ratings = (F.sum(F.when(side, F.col(total)).otherwise(0)) for total in ("num_reviews", "rating_sum"))
+        totals += [count.alias(f"{name}_reviews"), F.try_divide(ratings, count).alias(f"{name}_rating")]
+    return (
+        reviews.groupBy(delay.alias("delay"))
+        .agg(*rating_totals())
+        .withColumn("grace_days", F.explode(F.lit(list(grace_days))))
+        .groupBy("grace_days")
+        .agg(*totals)
+    )

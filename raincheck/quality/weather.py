@@ -1,16 +1,21 @@
 """What is missing from, or wrong with, the weather."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from raincheck.functions.numbers import correlation, parse_number
+from raincheck.functions.numbers import correlation, parse_number, round_tenths
 from raincheck.functions.text import or_empty, strip
 from raincheck.functions.weather import is_wet
 from raincheck.operators.frames import one_row_each, union_all
-from raincheck.plans.weather import MEASURES, observed_weather, station_timeline
+from raincheck.plans.weather import MEASURES, STATION_DAY, observed_weather, station_timeline
 
 # The raw field behind each of the cleaned measures, in the same order.
 _FIELDS = ("min", "max", "precipitation")
+# The range of each measure, from the world records rounded outwards.
+_RECORDS = {"min_temp_c": (-90, 57), "max_temp_c": (-90, 57), "precipitation_mm": (0, 1825)}
 
 
 def unreadable_values(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
@@ -62,3 +67,27 @@ def series_mismatch(weather: DataFrame, station_weather: DataFrame) -> DataFrame
             correlation("max_temp_c", "series_max_c").alias("correlation"),
         )
     )
+
+
+def implausible_readings(station_weather: DataFrame, spike_c: float = 8.0) -> DataFrame:
+    """One row per cleaned station-day and ``issue``. Cleaning itself makes no range check.
+
+    A ``spike`` is a high that lies more than ``spike_c`` above both adjacent days, or as far below
+    both. A sensor is ``stuck`` if it gives the same low and high for the third day running.
+    """
+    low, high = F.col("min_temp_c"), F.col("max_temp_c")
+
+    def days_away(value: Column, days: int) -> Column:
+        adjacent = F.lead("date", days).over(station_timeline()) == F.date_add("date", days)
+        return F.when(adjacent, F.lead(value, days).over(station_timeline()))
+
+    rises = [round_tenths(high - days_away(high, days)) for days in (-1, 1)]
+    unchanged = [value == days_away(value, days) for value in (low, high) for days in (-1, -2)]
+    issues = {
+        "out_of_range": reduce(or_, (~F.col(name).between(*limits) for name, limits in _RECORDS.items())),
+        "low_above_high": low > high,
+        "spike": (rises[0] * rises[1] > 0) & (F.least(*map(F.abs, rises)) > spike_c),
+        "stuck": reduce(and_, unchanged),
+    }
+    flagged = station_weather.withColumns(issues).unpivot([*STATION_DAY, *MEASURES], list(issues), "issue", "found")
+    return flagged.where("found").select(*STATION_DAY, "issue", *MEASURES)

@@ -76,11 +76,11 @@ def rating_confidence_by_band(star: Star, bands: Bands = TEMPERATURE_BANDS) -> D
     )
 
 
-def _wet_against_dry(star: Star, key: str) -> DataFrame:
+def _wet_against_dry(star: Star, *group: str) -> DataFrame:
     wet, dry = (F.when(F.col("had_precipitation") == flag, F.col("rating")) for flag in (True, False))
     return (
         star.facts_with_days()
-        .groupBy(key)
+        .groupBy(*group)
         .agg(
             F.count(wet).alias("wet_reviews"),
             F.count(dry).alias("dry_reviews"),
@@ -110,6 +110,27 @@ def within_user_rain_effect(star: Star) -> DataFrame:
     )
 
 
+def matched_rain_effect(star: Star) -> DataFrame:
+    """Per year, wet minus dry among reviews of the same restaurant, month and type of day.
+
+    Rain has its seasons and restaurants their good and bad times; comparing only within such strata
+    removes both. Each stratum weighs by the precision of its difference, as in a fixed-effects model.
+    """
+    wet, dry = F.col("wet_reviews"), F.col("dry_reviews")
+    precision = wet / (wet + dry) * dry
+    return (
+        _wet_against_dry(star, "restaurant_key", "year", "month", "is_weekend")
+        .where(F.col("difference").isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("strata"),
+            F.sum(wet).alias("wet_reviews"),
+            F.sum(dry).alias("dry_reviews"),
+            (F.sum(precision * F.col("difference")) / F.sum(precision)).alias("difference"),
+        )
+    )
+
+
 def lagged_weather_correlation(star: Star, weather: DataFrame, max_lag_days: int = 7) -> DataFrame:
     """Pearson's correlation of ratings with each measure of the cleaned weather some days earlier.
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.dates import is_weekend
-from raincheck.functions.weather import is_wet
+from raincheck.functions.weather import is_wet, temp_range
 from raincheck.operators.bootstrap import resampled_means
 from raincheck.operators.checkpoints import materialize
 from raincheck.operators.frames import one_row_each
@@ -32,6 +32,32 @@ def rating_by_local_weather(facts: DataFrame) -> DataFrame:
     )
 
 
+def weather_source_impact(facts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per city, what using one cleaned series for everywhere does to the reports.
+
+    Over the reviews that have both kinds of weather: how many get another rain flag or band from the
+    series than from their station, and the wet-minus-dry rating by either source.
+    """
+
+    def rain_effect(wet: Column) -> Column:
+        return F.avg(F.when(wet, F.col("rating"))) - F.avg(F.when(~wet, F.col("rating")))
+
+    station_wet, series_wet = F.col("had_precipitation"), F.col("series_wet")
+    one_row_per_day = weather.select("date", is_wet().alias("series_wet"), temp_range().alias("series_band"))
+    return (
+        facts.where(station_wet.isNotNull())
+        .join(F.broadcast(one_row_per_day), "date")
+        .groupBy(*_TOWN)
+        .agg(
+            F.count("*").alias("num_reviews"),
+            F.count_if(station_wet != series_wet).alias("other_rain"),
+            F.count_if(F.col("temp_range") != F.col("series_band")).alias("other_band"),
+            rain_effect(station_wet).alias("station_rain_effect"),
+            rain_effect(series_wet).alias("series_rain_effect"),
+        )
+    )
+
+
 def rating_by_temperature_anomaly(facts: DataFrame, station_weather: DataFrame, margin_c: float = 5) -> DataFrame:
     """Ratings per month on days colder or warmer than the station's normal by more than the margin."""
     # In whole tenths and with the division multiplied out, a gap of exactly the margin stays exact.

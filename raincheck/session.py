@@ -34,8 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session lets a join broadcast; negative if it lets none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """The most measured bytes that a join may broadcast; negative if it may broadcast none.
+
+    This is the session's threshold where one is set. Spark's own default is lower than the one here
+    because it is applied to estimates from compressed files.
+    """
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "64m").strip().lower()
     number, unit = re.match(r"(-?\d+)([kmgt]?)", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
 

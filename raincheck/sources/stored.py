@@ -140,8 +140,12 @@ class StoredTable:
         def save(frame: DataFrame) -> None:
             frame.write.partitionBy(*self.partition_by).parquet(folder.path)
 
+        def save_and_open(frame: DataFrame) -> DataFrame:
+            save(frame)
+            return self.spark.read.schema(frame.schema).parquet(literal(folder.path))
+
         if self.counter:
-            _, seen = observing(save, rows, highest=F.max(self.counter))
+            _, seen = observing(save_and_open, rows, highest=F.max(self.counter))
             highest = max(highest, seen["highest"] or 0)
         else:
             save(rows)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from raincheck.errors import LoadRefused
 from raincheck.session import for_each, overridden
+from raincheck.sources.filesystem import Location
 from raincheck.sources.lines import with_origin
 from raincheck.sources.tables import INPUT_SCHEMAS, expecting
 
@@ -83,10 +85,13 @@ def batch_tag(batch_id: int) -> str:
 def replay(tables: Mapping[str, DataFrame], run: Callable[[], StreamingQuery], deliveries: int) -> None:
     """Backfill a stream: deliver each table to its inbox in parts, and run the stream after each part.
 
-    ``tables`` maps inbox folders to rows, which are cut by ``line_no``. ``run`` starts a stream that
+    ``tables`` maps new inbox folders to rows, which are cut by ``line_no``. ``run`` starts a stream that
     ends once it has caught up.
     """
     spark = next(iter(tables.values())).sparkSession
+    for inbox in tables:
+        if Location(spark, inbox).exists():
+            raise LoadRefused(f"{inbox} has been delivered to before; a backfill needs a new inbox")
     parts = for_each(spark, tables.values(), lambda rows: _cut(rows, deliveries))
     for delivery in zip(*parts):
         for_each(spark, zip(delivery, tables), lambda part: part[0].write.mode("append").parquet(part[1]))

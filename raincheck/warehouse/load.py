@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,17 @@ from raincheck.errors import EmptyLoad, LoadRefused
 from raincheck.operators.checkpoints import materialize
 from raincheck.operators.dedupe import other_lines
 from raincheck.operators.frames import fingerprint
+from raincheck.plans.businesses import first_listings
 from raincheck.plans.reviews import REVIEW_COLUMNS, is_complete
 from raincheck.plans.schema import DIMENSIONS, FACT_REVIEWS, TABLES, TableSpec
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
-from raincheck.plans.star import Staged, Star, dimension, fact_reviews, restaurant_rows, stage
+from raincheck.plans.star import Staged, Star, dimension, fact_reviews, stage
 from raincheck.plans.weather import repeated_lines
 from raincheck.quality.constraints import broken_constraints, candidate_violations
 from raincheck.quality.funnel import stage_counts
 from raincheck.session import concurrently, for_each
 from raincheck.sources.inputs import Inputs
+from raincheck.sources.stored import StoredTable
 from raincheck.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,7 +57,12 @@ class Load:
         self.warehouse = warehouse
         self.inputs = inputs._replace(reviews=inputs.reviews.select(*REVIEW_COLUMNS))
         self.selection = selection
-        self.tag = f"load-{load_id or fingerprint(*self.inputs, salt=repr(selection))}"
+        self.load_id = load_id
+
+    @cached_property
+    def tag(self) -> str:
+        """The tag of this load's writes."""
+        return f"load-{self.load_id or fingerprint(*self.inputs, salt=repr(self.selection))}"
 
     def run(self) -> None:
         """Do whatever is left of the load."""
@@ -77,24 +85,28 @@ class Load:
 
     def steps(self, staged: Staged | None = None) -> Iterator[str]:
         """Do the load step by step, yielding ``dimensions`` and then ``facts`` as each is stored."""
-        pending = [spec for spec in TABLES if not self.warehouse[spec].holds(self.tag)]
+        present = [spec for spec in TABLES if self.warehouse[spec].exists()]
+        pending = [spec for spec in TABLES if spec not in present or not self.warehouse[spec].holds(self.tag)]
         if not pending:
             return
-        self._require_empty(pending)
-        staged = staged or self._stage()
-        star = self._model(staged, pending)
-        counts = self._validate(staged, star)
+        for spec in pending:
+            if spec in present and not self.warehouse[spec].read().isEmpty():
+                raise LoadRefused(f"{spec.name} already holds rows of another load; reset the warehouse first")
 
-        writes = [(self.warehouse[spec], spec.shape(rows)) for spec, rows in zip(DIMENSIONS, star)]
-        writes += [(self.warehouse.quarantine(name), rows) for name, rows in _refused_rows(staged, star).items()]
-        writes += [(self.warehouse.side_table("stage_counts"), counts)]
+        tag, (staged, star) = concurrently(self.spark, lambda: self.tag, lambda: self._model(staged, pending))
+        counts, side_tables = concurrently(
+            self.spark, lambda: self._validate(staged, star), lambda: self._quarantines(staged, star)
+        )
+        side_tables[self.warehouse.side_table("stage_counts")] = counts
         if len(pending) == len(TABLES):
             # Side tables outlive a reset, and with them the tags of earlier loads.
-            for table, _ in writes[len(DIMENSIONS) :]:
+            for table in side_tables:
                 table.drop()
-        for_each(self.spark, writes, lambda write: write[0].replace(write[1], self.tag))
+
+        writes = {self.warehouse[spec]: spec.shape(rows) for spec, rows in zip(DIMENSIONS, star)} | side_tables
+        for_each(self.spark, writes, lambda table: table.replace(writes[table], tag))
         yield "dimensions"
-        self.warehouse[FACT_REVIEWS].replace(FACT_REVIEWS.shape(star.fact_reviews), self.tag)
+        self.warehouse[FACT_REVIEWS].replace(FACT_REVIEWS.shape(star.fact_reviews), tag)
         yield "facts"
 
     def _finish(self, steps: Iterator[str]) -> None:
@@ -104,51 +116,45 @@ class Load:
     def _stage(self) -> Staged:
         return stage(self.inputs, self.selection, reuse=True)
 
-    def _require_empty(self, pending: list[TableSpec]) -> None:
-        for spec in pending:
-            table = self.warehouse[spec]
-            if table.exists() and not table.read().isEmpty():
-                raise LoadRefused(f"{spec.name} already holds rows of another load; reset the warehouse first")
+    def _model(self, staged: Staged | None, pending: list[TableSpec]) -> tuple[Staged, Star]:
+        staged = staged or self._stage()
 
-    def _model(self, staged: Staged, pending: list[TableSpec]) -> Star:
         def built_or_kept(spec: TableSpec) -> DataFrame:
             return dimension(staged, spec) if spec in pending else self.warehouse[spec].read()
 
         days, restaurants, users = for_each(self.spark, DIMENSIONS, built_or_kept)
-        return Star(days, restaurants, users, fact_reviews(staged, restaurants, users))
+        return staged, Star(days, restaurants, users, fact_reviews(staged, restaurants, users))
+
+    def _quarantines(self, staged: Staged, star: Star) -> dict[StoredTable, DataFrame]:
+        quarantine = self.warehouse.quarantine
+        return {
+            quarantine("weather"): repeated_lines(staged.inputs.temperature, staged.inputs.precipitation),
+            quarantine("businesses"): refused_businesses(staged.businesses),
+            quarantine("reviews"): refused_reviews(staged, star.fact_reviews),
+        }
 
     def _validate(self, staged: Staged, star: Star) -> DataFrame:
         """Refuse an empty stage or a broken constraint; return the stage counts."""
         counts, broken = concurrently(
-            self.spark,
-            lambda: materialize(stage_counts(staged, star).coalesce(1)),
-            lambda: broken_constraints(star),
+            self.spark, lambda: stage_counts(staged, star).toArrow(), lambda: broken_constraints(star)
         )
-        for row in sorted(counts.collect(), key=lambda row: row.position):
+        for row in counts.sort_by("position").to_pandas().itertuples():
             log.info("%s: %d rows", row.stage, row.row_count)
             if row.is_empty:
                 hint = "; no selected review lies in the weather's range" if row.stage == "reviews_in_range" else ""
                 raise EmptyLoad(f"stage {row.stage} is empty{hint}")
         if broken:
             raise LoadRefused("; ".join(broken))
-        return counts
+        return self.spark.createDataFrame(counts).hint("rebalance")
 
 
 def refused_businesses(selected: DataFrame) -> DataFrame:
     """The selected business lines that do not become a restaurant, each with its ``reason``."""
     reason = F.when(F.col("business_id").isNull(), "missing_value").otherwise("repeated_id")
-    return other_lines(selected, restaurant_rows(selected)).withColumn("reason", reason)
+    return other_lines(selected, first_listings(selected)).withColumn("reason", reason)
 
 
 def refused_reviews(staged: Staged, facts: DataFrame) -> DataFrame:
     """The selected review lines that are not among the facts' lines, each with its ``reason``."""
     reason = F.when(~staged.in_range(), "outside_range").when(~is_complete(), "missing_value")
     return other_lines(staged.reviews, facts).withColumn("reason", reason.otherwise("repeated_id"))
-
-
-def _refused_rows(staged: Staged, star: Star) -> dict[str, DataFrame]:
-    return {
-        "weather": repeated_lines(staged.inputs.temperature, staged.inputs.precipitation),
-        "businesses": refused_businesses(staged.businesses),
-        "reviews": refused_reviews(staged, star.fact_reviews),
-    }

@@ -82,9 +82,9 @@ def merge_station_readings(table: StoredTable, readings: DataFrame) -> DataFrame
     The last numeric reading of each station, day and field wins; a missing one overwrites nothing.
     """
     metric = dict(zip(MEASURES, (celsius("min"), celsius("max"), millimetres("precipitation"))))
-    measured = dated(readings).withColumns(metric).dropna(how="all", subset=MEASURES)
+    measured = dated(readings).withColumns(metric)
     last = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name) for name in MEASURES)
-    newest = materialize(measured.groupBy(*table.key).agg(*last))
+    newest = materialize(measured.groupBy(*table.key).agg(*last).dropna(how="all", subset=MEASURES))
 
     merged = with_stored_row(newest, table.read(), table.key)
     merged = merged.withColumns({name: F.coalesce(name, F.col("before")[name]) for name in MEASURES})

@@ -17,7 +17,7 @@ from raincheck.operators.joins import lookup, rows_with_keys
 from raincheck.plans.reviews import line_defect
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
-from raincheck.plans.star import as_restaurants, keyed, user_rows, with_key_of, with_weather
+from raincheck.plans.star import as_restaurants, keyed, user_rows, with_keys, with_weather
 from raincheck.plans.weather import MEASURES
 from raincheck.session import concurrently
 from raincheck.warehouse.merges import apply_changes
@@ -58,7 +58,7 @@ def with_stored_users(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     known = materialize(rows_with_keys(table.read(), users.select("user_id")))
     new = DIM_USER.shape(keyed(users.join(known, "user_id", "left_anti"), DIM_USER, table.highest()))
     table.append(new)
-    return with_key_of(reviews, new.unionByName(known), DIM_USER, sample_from=reviews)
+    return with_keys(reviews, {DIM_USER: new.unionByName(known)}, sample_from=reviews)
 
 
 def _judge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

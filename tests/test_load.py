@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from raincheck.errors import EmptyLoad, LoadRefused, MalformedInput, MissingInput, MissingTable
 from raincheck.jobs import loading
+from raincheck.plans.businesses import select_businesses
 from raincheck.plans.schema import DIM_USER, DIMENSIONS, FACT_REVIEWS, TABLES
 from raincheck.plans.selection import Selection
 from raincheck.plans.star import stage
 from raincheck.quality.constraints import broken_constraints
+from raincheck.quality.deliveries import selection_for_export
 from raincheck.reports import ratings
 from raincheck.warehouse.load import Load, StrictLoadRefused
 from raincheck.warehouse.store import Warehouse
@@ -119,6 +121,18 @@ def test_an_empty_stage_stops_before_any_write(spark, city_inputs, tmp_path, sou
     assert not files_under(tmp_path)
 
 
+def test_an_export_needs_state_and_city_but_not_categories(city_inputs):
+    def without(name):
+        return city_inputs.businesses.withColumn(name, F.lit(None).cast("string"))
+
+    for name in ("state", "city"):
+        with pytest.raises(MalformedInput, match=name):
+            selection_for_export(without(name), Selection())
+    assert selection_for_export(city_inputs.businesses, Selection()) == Selection()
+    selected = select_businesses(without("categories"), selection_for_export(without("categories"), Selection()))
+    assert rows_of(selected, "business_id") == [("b1",), ("b2",), ("b3",), ("b6",), ("b7",)]
+
+
 def test_a_strict_load_takes_clean_input_and_refuses_repeats(spark, city_inputs, loaded_city, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(StrictLoadRefused, match="dim_date .* 7 repeated keys"):

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from raincheck.operators.checkpoints import fresh_folder, snapshot
+from raincheck.operators.checkpoints import fresh_folder, observing, snapshot
 from raincheck.operators.components import connected_components
 from raincheck.operators.dedupe import first_per_key, last_per_key
 from raincheck.operators.frames import fingerprint, small_frame
@@ -32,6 +32,11 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_salted_lookup_matches_a_hot_key_of_another_integer_type(spark, as_if_large):
+    rows, table = skewed(spark, 6000), labels(spark).withColumn("key", F.col("key").cast("int"))
+    assert lookup(rows, table, ["key"]).count() == rows.join(table, "key").count()
+
+
 def test_salted_lookup_spreads_a_hot_key(spark, as_if_large):
     with overridden(spark, {"spark.sql.shuffle.partitions": "32"}):
         joined = lookup(skewed(spark, 200_000), labels(spark), ["key"], "left")
@@ -107,6 +112,11 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
             assert all(str(tmp_path) in name for name in snapshot(spark.range(3)).inputFiles())
 
 
+def test_aggregates_are_computed_if_the_observed_ones_never_arrive(spark, monkeypatch):
+    monkeypatch.setattr("raincheck.operators.checkpoints._OBSERVATION_WAIT_SECONDS", -1)
+    assert observing(snapshot, spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+
+
 def test_a_failed_concurrent_action_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
