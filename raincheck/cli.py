@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from raincheck.errors import RaincheckError
@@ -36,13 +37,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("raincheck").setLevel(logging.INFO)
     try:
         result = args.command(args)
-    except RaincheckError as error:
-        print(f"error: {error}", file=sys.stderr)
+        if result is not None and args.save:
+            result.write.parquet(args.save)
+        elif result is not None:
+            result.show(args.show, truncate=False)
+    except (RaincheckError, PySparkException) as error:
+        print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
-    if result is not None and args.save:
-        result.write.parquet(args.save)
-    elif result is not None:
-        result.show(args.show, truncate=False)
     return 0
 
 
@@ -123,6 +124,13 @@ def _export(args: Namespace) -> None:
     Database(warehouse.spark, args.uri, connections=args.connections).append(warehouse.star())
 
 
+def _compact(args: Namespace) -> None:
+    """Rewrite each of the four tables as one set of files, after many appends."""
+    warehouse = _warehouse(args)
+    for table in TABLES:
+        warehouse[table].compact()
+
+
 def _retired(args: Namespace) -> None:
     """List the folders of the four tables whose Parquet files are no longer read."""
     warehouse = _warehouse(args)
@@ -211,6 +219,7 @@ def _parser() -> ArgumentParser:
     export = command("export", _export, stored)
     export.add_argument("uri", help="JDBC URI")
     export.add_argument("--connections", type=int, default=8)
+    command("compact", _compact, stored)
     command("retired", _retired, stored)
     land = command("land", _land)
     land.add_argument("inbox")

@@ -80,4 +80,4 @@ def _vector(parts: Iterable[str]) -> str:
 
 
 def _length(parts: Iterable[str]) -> Column:
-    return F.expr("sqrt(pow({}, 2) + pow({}, 2) + pow({}, 2))".format(*parts))
+    return F.sqrt(F.expr(" + ".join(f"({part}) * ({part})" for part in parts)))

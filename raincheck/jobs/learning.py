@@ -10,7 +10,9 @@ from raincheck.jobs import common
 from raincheck.models import effects, low_ratings, recommendations, regression, temperatures, weather_types
 from raincheck.operators.checkpoints import materialize
 from raincheck.operators.frames import small_frame
+from raincheck.plans.schema import DIM_RESTAURANT, DIM_USER
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
+from raincheck.plans.star import draft_star
 from raincheck.sources.stored import StoredTable
 from raincheck.sources.tables import read_table
 
@@ -26,7 +28,8 @@ def fit_rating_effects(
     spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION, penalty: float = 5.0
 ) -> DataFrame:
     """Separate reviewer strictness, restaurant quality and rain, giving each an adjusted rating."""
-    return effects.fit_rating_effects(common.rated_days(spark, data, selection), penalty)
+    star = draft_star(common.staged(spark, data, selection), [DIM_RESTAURANT, DIM_USER], all_weather_days=True)
+    return effects.fit_rating_effects(star, penalty)
 
 
 def predict_low_rating(

@@ -1,66 +1,76 @@
-"""Ratings as the overall mean plus an effect each for the reviewer, the restaurant and the rain."""
+"""Ratings as the overall mean plus an effect each for the reviewer, the restaurant and the rain.
 
-from pyspark.sql import Column, DataFrame
+Given the other effects, a user's has a closed form. Substituting it leaves a much smaller and better
+conditioned system over the *items*, meaning the restaurants and the two kinds of weather, which
+conjugate gradients solve in a dozen or so passes.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.functions.weather import rain_label
 from raincheck.operators.checkpoints import observing, snapshot
 from raincheck.operators.frames import union_all
 from raincheck.operators.joins import lookup
 from raincheck.operators.solver import solve
 from raincheck.plans.star import Star
 
+# A restaurant's item is its key. Keys are positive, which leaves these numbers for the weather.
+_DRY, _WET = 0, -1
+
 
 def fit_rating_effects(star: Star, penalty: float = 5.0) -> DataFrame:
     """The ridge estimate of all effects, as each member's ``adjusted_rating``.
 
-    Given the other effects, a user's has a closed form. Substituting it leaves a much smaller and
-    better conditioned system over the *items*, meaning the restaurants and the two kinds of weather,
-    which conjugate gradients solve in a dozen or so passes.
+    The star's restaurants and users must have their numeric keys.
     """
-    n, restaurant = F.col("n"), _restaurant_item()
-    cells = star.facts_with_days().groupBy("user_key", restaurant.alias("restaurant"), rain_label().alias("weather"))
+    n, weather = F.col("n"), F.when(F.col("had_precipitation"), _WET).otherwise(_DRY).alias("weather")
+    cells = star.facts_with_days().groupBy("user_key", "restaurant_key", weather)
     cells = cells.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     cells, seen = observing(snapshot, cells, mean=F.try_divide(F.sum("total"), F.sum(n)))
     mean = seen["mean"] or 0.0
-    both_items = F.explode(F.array("restaurant", "weather"))
-    surplus = F.sum(F.col("total") - n * mean)
-
-    users = cells.groupBy("user_key").agg(F.sum(n).alias("num_reviews"), surplus.alias("user_surplus"))
-    visits = cells.withColumn("item", both_items).groupBy("user_key", "item")
-    visits = visits.agg(F.sum(n).alias("n"), surplus.alias("surplus"))
-    visits = snapshot(lookup(visits, users, ["user_key"], sample_from=cells))
-    shrink = 1 / (F.col("num_reviews") + penalty)
+    visits = _visits(cells, mean, penalty)
 
-    together = cells.groupBy("restaurant", "weather").agg(F.sum(n).cast("double").alias("scale"))
-    together = together.select(
-        F.concat("weather", "restaurant").alias("group"), both_items.alias("item"), F.lit(1).alias("weight"), "scale"
-    )
-    explained_by_users = visits.select(
-        F.concat(F.lit("u:"), "user_key").alias("group"), "item", n.alias("weight"), (-shrink).alias("scale")
-    )
-    target = F.sum(F.col("surplus") - n * F.col("user_surplus") * shrink)
+    target = F.sum(F.col("surplus") - n * F.col("user_surplus") * F.col("shrink"))
     items = visits.groupBy("item").agg(F.sum(n).alias("num_reviews"), target.alias("target"))
-    solution = solve(together.unionByName(explained_by_users), items, penalty)
+    solution = solve(_reduced_system(cells, visits), items, penalty)
 
     user_effects = (
         lookup(visits, solution, ["item"], sample_from=visits)
-        .groupBy("user_key", "num_reviews", "user_surplus")
-        .agg(((F.col("user_surplus") - F.sum(n * F.col("x"))) * shrink).alias("x"))
+        .groupBy("user_key", "num_reviews", "user_surplus", "shrink")
+        .agg(((F.col("user_surplus") - F.sum(n * F.col("x"))) * F.col("shrink")).alias("x"))
     )
-    item_effects = items.join(solution, "item")
+    item, item_effects = F.col("item"), items.join(solution, "item")
     members = [
-        ("user", "user_id", user_effects.join(star.dim_user, "user_key")),
-        ("restaurant", "business_id", item_effects.join(star.dim_restaurant.withColumn("item", restaurant), "item")),
-        ("weather", "item", item_effects.where(F.col("item").isin("wet", "dry"))),
+        ("user", F.col("user_id"), user_effects.join(star.dim_user, "user_key")),
+        ("restaurant", F.col("business_id"), item_effects.join(star.dim_restaurant, item == F.col("restaurant_key"))),
+        ("weather", F.when(item == _WET, "wet").otherwise("dry"), item_effects.where(item.isin(_DRY, _WET))),
     ]
     adjusted = (F.col("x") + mean).alias("adjusted_rating")
     return union_all(
-        effects.select(F.lit(factor).alias("factor"), F.col(name).alias("member"), "num_reviews", adjusted)
-        for factor, name, effects in members
+        effects.select(F.lit(factor).alias("factor"), member.alias("member"), "num_reviews", adjusted)
+        for factor, member, effects in members
     )
 
 
-def _restaurant_item() -> Column:
-    """A restaurant's name among the items. The prefix keeps it apart from wet and dry."""
-    return F.concat(F.lit("r:"), "restaurant_key")
+def _visits(cells: DataFrame, mean: float, penalty: float) -> DataFrame:
+    """Per user and item: their ``n`` reviews and ``surplus`` over the mean, beside the user's own totals."""
+    count, surplus = F.sum("n"), F.sum(F.col("total") - F.col("n") * mean)
+    users = cells.groupBy("user_key").agg(
+        count.alias("num_reviews"), surplus.alias("user_surplus"), (1 / (count + penalty)).alias("shrink")
+    )
+    visits = _per_item(cells).groupBy("user_key", "item").agg(count.alias("n"), surplus.alias("surplus"))
+    return snapshot(lookup(visits, users, ["user_key"], sample_from=cells))
+
+
+def _reduced_system(cells: DataFrame, visits: DataFrame) -> DataFrame:
+    """How often items occur together, less the part of that which the users' own effects absorb."""
+    pairs = cells.groupBy("restaurant_key", "weather").agg(F.sum("n").cast("double").alias("scale"))
+    # Negative, so that a pair's group is never a user's.
+    pair_group = F.col("weather") - 2 * F.col("restaurant_key")
+    together = _per_item(pairs).select(pair_group, "item", F.lit(1), "scale")
+    absorbed = visits.select("user_key", "item", "n", -F.col("shrink"))
+    return together.union(absorbed).toDF("group", "item", "weight", "scale")
+
+
+def _per_item(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("item", F.explode(F.array("restaurant_key", "weather")))

@@ -106,7 +106,9 @@ def _fit_weights(examples: DataFrame) -> dict[str, float]:
     rows = examples.withColumns(features).select(*features, F.col("is_low").cast("double").alias("label"))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(materialize(rows))
     fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5).fit(vectors)
-    return {"intercept": fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))}
+    weights = zip(["intercept", *features], [fitted.intercept, *fitted.coefficients])
+    # The last digits depend on the order in which tasks finish; without them a seed gives one model.
+    return {name: round(float(weight), 6) for name, weight in weights}
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.functions import geo
+from raincheck.functions.numbers import round_tenths
 from raincheck.functions.weather import is_wet
 from raincheck.operators.checkpoints import materialize, observing
 from raincheck.operators.joins import lookup
@@ -22,7 +23,7 @@ _NEARBY_HIGH = "nearby_high_surprise"
 
 
 def estimate_missing_highs(station_weather: DataFrame, stations: DataFrame) -> DataFrame:
-    """``(station_id, date, estimate_c)`` for every cleaned station-day without a high.
+    """``(station_id, date, estimate_c)`` for every cleaned station-day without a high, in tenths like a reading.
 
     The first guess interpolates between the station's surrounding highs. A linear model, learned on
     the days whose high is known, corrects it by how much the day's low, its rain and the stations
@@ -49,7 +50,7 @@ def estimate_missing_highs(station_weather: DataFrame, stations: DataFrame) -> D
         F.col("min_temp_c") + F.lit(overall["range"]),
         F.lit(overall["high"]),
     )
-    return days.where(high.isNull()).select(*STATION_DAY, estimate.alias("estimate_c"))
+    return days.where(high.isNull()).select(*STATION_DAY, round_tenths(estimate).alias("estimate_c"))
 
 
 def backtest(station_weather: DataFrame, stations: DataFrame, hide: Column) -> DataFrame:

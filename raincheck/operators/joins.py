@@ -5,7 +5,8 @@ downstream reuses the partitioning. The joins here do not depend on that.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -99,6 +100,21 @@ class SaltedJoin:
         copies = self._with_pieces(table).withColumn("_piece", every_piece).drop("_pieces")
         return self._rows.join(copies.hint("merge"), [*self._on, "_piece"], how).drop("_piece")
 
+    @contextmanager
+    def pinned(self) -> Iterator["SaltedJoin"]:
+        """Keep the rows partitioned and sorted inside a ``with`` block, so that joins shuffle only the tables.
+
+        This is a cache, not a checkpoint: what a lost executor held is computed again.
+        """
+        loose, key = self._rows, [*self._on, "_piece"]
+        placed = loose.repartition(shuffle_partitions(loose.sparkSession), *key).sortWithinPartitions(*key)
+        self._rows = placed.persist()
+        try:
+            yield self
+        finally:
+            self._rows = loose
+            placed.unpersist()
+
     def _with_pieces(self, frame: DataFrame) -> DataFrame:
         if self._hot_keys is None:
             # A stream cannot be sampled ahead, so every key is treated as hot.

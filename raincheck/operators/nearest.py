@@ -1,12 +1,12 @@
 """Exact nearest-neighbour join on the Earth's surface."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions import geo
 from raincheck.operators.checkpoints import counting, materialize, snapshot
 from raincheck.operators.frames import union_all
-from raincheck.operators.joins import lookup
+from raincheck.operators.joins import lookup, measure
 
 _SPLIT = 4
 # After this many splits a cell is finer than doubles can tell positions apart.
@@ -29,7 +29,7 @@ def nearest_site(places: DataFrame, sites: DataFrame, radius_km: float, crowd: i
     side = 2 * reach
     searches = (
         places.where(geo.has_position())
-        .select("place", "latitude", "longitude", geo.to_point().alias("point"))
+        .select("place", "latitude", "longitude", geo.to_point().alias("point"), F.lit(reach).alias("bound"))
         .withColumn("cell", F.explode(geo.cells_around("point", side)))
     )
     sites = (
@@ -50,7 +50,7 @@ def nearest_site(places: DataFrame, sites: DataFrame, radius_km: float, crowd: i
         side /= _SPLIT
         dense = lookup(sites, crowded, ["cell"], "left_semi")
         dense = snapshot(dense.withColumn("part", geo.cell_of("site_point", side)))
-        searches = snapshot(_follow_parts(searches, dense, reach))
+        searches = snapshot(_follow_parts(searches, dense))
         sites = dense.drop("cell").withColumnRenamed("part", "cell")
     candidates.append(_distances(searches, sites))
 
@@ -61,19 +61,24 @@ def nearest_site(places: DataFrame, sites: DataFrame, radius_km: float, crowd: i
 
 def _distances(searches: DataFrame, sites: DataFrame) -> DataFrame:
     distance = geo.great_circle_km("latitude", "longitude", "site_latitude", "site_longitude")
-    met = lookup(searches, sites.drop("site_point"), ["cell"], sample_from=searches)
-    return met.select("place", "site", distance.alias("distance_km"))
+    met = lookup(searches, sites, ["cell"], sample_from=searches)
+    close = met.where(geo.straight_km("point", "site_point") <= F.col("bound"))
+    return close.select("place", "site", distance.alias("distance_km"))
 
 
-def _follow_parts(searches: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
-    """Move searches from split cells into the parts that are no farther than a site already seen."""
-    parts = sites.groupBy("cell", "part").agg(
-        geo.bounding_box("site_point").alias("box"), F.min("site_point").alias("witness")
-    )
-    seen = F.min(geo.straight_km("point", "witness")).over(Window.partitionBy("place"))
+def _follow_parts(searches: DataFrame, sites: DataFrame) -> DataFrame:
+    """Move searches from split cells into their parts.
+
+    One site of each part tightens the place's ``bound``, and parts that lie wholly beyond it are dropped.
+    """
+    outline = geo.bounding_box("site_point").alias("box"), F.min_by("site_point", "site").alias("witness")
+    parts = measure(sites.groupBy("cell", "part").agg(*outline))
+    seen = F.least("bound", geo.straight_km("point", "witness") + _SLACK_KM)
+    bounds = lookup(searches, parts, ["cell"], sample_from=searches).groupBy("place").agg(F.min(seen).alias("bound"))
+    narrowed = searches.drop("bound").join(bounds, "place").withColumn("spot", geo.box_of("point"))
     return (
-        lookup(searches, parts, ["cell"], sample_from=searches)
-        .withColumns({"bound": F.least(seen + _SLACK_KM, F.lit(reach)), "spot": geo.box_of("point")})
+        lookup(narrowed, parts, ["cell"], sample_from=searches)
         .where(geo.box_gap_km("spot", "box") <= F.col("bound"))
-        .select("place", "latitude", "longitude", "point", F.col("part").alias("cell"))
+        .withColumn("cell", F.col("part"))
+        .select(*searches.columns)
     )

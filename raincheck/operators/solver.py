@@ -4,7 +4,8 @@ The recurrences are those of Chronopoulos and Gear (1989), which need both inner
 moment. A step is therefore a single Spark action, and only three numbers return from it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from raincheck.operators.frames import union_all
 from raincheck.operators.joins import SaltedJoin, measure
 from raincheck.session import for_each
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def solve(
     entries: DataFrame, targets: DataFrame, penalty: float, tolerance: float = 1e-10, max_steps: int = 500
@@ -26,38 +29,53 @@ def solve(
     item's residual, divided by its diagonal entry, exceeds the tolerance.
     """
     entries = snapshot(entries)
-    by_item, by_group = for_each(entries.sparkSession, ("item", "group"), lambda key: _joiner(entries, key))
-    weight, scale, value = F.col("weight"), F.col("scale"), F.col("value")
     x, residual, direction, bend = F.col("x"), F.col("residual"), F.col("direction"), F.col("bend")
+    # The residual after Jacobi preconditioning, and the matrix times that. `bend` is the matrix times
+    # the search direction.
     guess = residual / F.col("diagonal")
     image = F.col("product") + penalty * guess
+    progress = {"norm": F.sum(residual * guess), "curvature": F.sum(image * guess), "worst": F.max(F.abs(guess))}
 
-    diagonal = entries.groupBy("item").agg((F.sum(scale * weight**2) + penalty).alias("diagonal"))
+    diagonal = entries.groupBy("item").agg((F.sum(F.col("scale") * F.col("weight") ** 2) + penalty).alias("diagonal"))
     state = diagonal.join(targets.select("item", F.col("target").alias("residual")), "item")
     state = snapshot(state.withColumns({name: F.lit(0.0) for name in ("x", "direction", "bend")}))
+    # Summing the state together with the product's terms joins them without a shuffle of its own.
+    sums = [F.sum(name).alias(name) for name in (*state.columns, "product") if name != "item"]
     norm = step = None
-    for _ in range(max_steps):
-        scattered = by_item(state.select("item", guess.alias("value")))
-        per_group = scattered.groupBy("group").agg(F.sum(scale * weight * value).alias("value"))
-        gathered = union_all([state, by_group(per_group).select("item", (weight * value).alias("product"))])
-        summed = gathered.groupBy("item").agg(*(F.sum(name).alias(name) for name in gathered.columns[1:]))
-        state, seen = observing(
-            snapshot, summed, norm=F.sum(residual * guess), curvature=F.sum(image * guess), worst=F.max(F.abs(guess))
-        )
-        if (seen["worst"] or 0.0) <= tolerance:
-            return state.select("item", "x")
-
-        carry = seen["norm"] / norm if norm else 0.0
-        norm = seen["norm"]
-        step = norm / (seen["curvature"] - (carry * norm / step if carry else 0.0))
-        state = state.withColumns({"direction": guess + carry * direction, "bend": image + carry * bend})
-        state = state.withColumns({"x": x + step * direction, "residual": residual - step * bend}).drop("product")
+    with _multiplier(entries) as product_terms:
+        for _ in range(max_steps):
+            terms = product_terms(state.select("item", guess.alias("value")))
+            state, seen = observing(snapshot, union_all([state, terms]).groupBy("item").agg(*sums), **progress)
+            if (seen["worst"] or 0.0) <= tolerance:
+                return state.select("item", "x")
+
+            carry = seen["norm"] / norm if norm else 0.0
+            norm = seen["norm"]
+            step = norm / (seen["curvature"] - (carry * norm / step if carry else 0.0))
+            state = state.withColumns({"direction": guess + carry * direction, "bend": image + carry * bend})
+            state = state.withColumns({"x": x + step * direction, "residual": residual - step * bend}).drop("product")
     raise RaincheckError(f"conjugate gradients did not converge in {max_steps} steps")
 
 
-def _joiner(entries: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """Choose once how to join the entries to vectors over one key, which all have the same size."""
-    _, is_small = measure(entries.groupBy(key).agg(F.lit(0.0).alias("value")))
-    if is_small:
-        return lambda vector: entries.join(F.broadcast(vector), key)
-    return SaltedJoin(entries, [key]).join
+@contextmanager
+def _multiplier(entries: DataFrame) -> Iterator[Transform]:
+    """A function from a vector ``(item, value)`` to the terms ``(item, product)`` of the matrix times it.
+
+    All vectors over items have one size, as have those over groups, so each join is chosen once. The
+    entries stay where they are either way.
+    """
+    with ExitStack() as pins:
+
+        def joiner(key: str) -> Transform:
+            if measure(entries.groupBy(key).agg(F.lit(0.0).alias("value"))).is_small:
+                return lambda vector: entries.join(F.broadcast(vector), key)
+            return pins.enter_context(SaltedJoin(entries, [key]).pinned()).join
+
+        by_item, by_group = for_each(entries.sparkSession, ("item", "group"), joiner)
+        term = F.col("weight") * F.col("value")
+
+        def product_terms(vector: DataFrame) -> DataFrame:
+            per_group = by_item(vector).groupBy("group").agg(F.sum(F.col("scale") * term).alias("value"))
+            return by_group(per_group).select("item", term.alias("product"))
+
+        yield product_terms

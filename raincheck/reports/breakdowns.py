@@ -10,6 +10,7 @@ from raincheck.operators.dedupe import first_per_key
 from raincheck.plans.star import Star
 from raincheck.plans.weather import dated
 from raincheck.reports import rating_totals, summary_of_totals
+from raincheck.session import shuffle_partitions
 
 
 def days_with_totals(star: Star) -> DataFrame:
@@ -26,19 +27,21 @@ def restaurant_categories() -> Column:
 def rating_cube(star: Star) -> DataFrame:
     """Totals for every combination of year, day type, rain and band; ``all`` marks a subtotal.
 
-    Facts are first reduced to one row per cell and user, so only those are copied into the 16 groupings.
+    Spark's ``cube`` would shuffle every user 16 times over to count them exactly. Here the facts are
+    reduced to a few cells per user, and those are multiplied only once each user is in one partition.
     """
     axes = {"year": F.col("year").cast("string"), "day_type": day_type_label(), "rain": rain_label()}
     axes["temp_range"] = temp_range()
+    cells = star.facts_with_days().withColumns(axes).groupBy(*axes, "user_key").agg(*rating_totals())
+    cells = cells.repartition(shuffle_partitions(cells.sparkSession), "user_key")
+    for axis in axes:
+        cells = cells.withColumn(axis, F.explode(F.array(axis, F.lit("all"))))
     num_reviews, average_rating = summary_of_totals()
     return (
-        star.facts_with_days()
-        .withColumns(axes)
-        .groupBy(*axes, "user_key")
-        .agg(*rating_totals())
-        .cube(*axes)
-        .agg(num_reviews, F.count_distinct("user_key").alias("reviewers"), average_rating)
-        .fillna("all", list(axes))
+        cells.groupBy(*axes, "user_key")
+        .agg(F.sum("num_reviews").alias("num_reviews"), F.sum("rating_sum").alias("rating_sum"))
+        .groupBy(*axes)
+        .agg(num_reviews, F.count("*").alias("reviewers"), average_rating)
     )
 
 

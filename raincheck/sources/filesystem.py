@@ -5,6 +5,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from raincheck.errors import MissingInput
+
+
+def existing(spark: SparkSession, path: str) -> str:
+    """An input's path, which may hold wildcards, after making sure that something is there."""
+    location = Location(spark, path)
+    if not location.has_matches():
+        raise MissingInput(f"input not found: {path}")
+    return location.path
+
 
 def literal(path: str) -> str:
     """A path in the form in which Spark's readers do not take any part of it for a wildcard."""
@@ -27,11 +37,19 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether any file or folder matches this path when it is read as a pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined on the Java side, since fetching a long listing entry by entry takes seconds.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def size(self) -> int:
         """The bytes stored at or below this path."""

@@ -1,8 +1,8 @@
 """Strict JSON Lines reading with declared fields.
 
 Spark's JSON reader forgives what a load should not: it turns numbers and objects into text, unpacks
-top-level arrays and ignores whatever follows the first value. Reading each field as a variant keeps
-its JSON type, so that it can be checked.
+top-level arrays and ignores whatever follows the first value. So each field is also read as a variant,
+which keeps its JSON type for checking.
 """
 
 from collections.abc import Callable, Mapping
@@ -26,34 +26,19 @@ _STANDARD_JSON = {
 
 @dataclass(frozen=True)
 class FieldType:
-    """Which non-null JSON values a field accepts, and how they become a column."""
+    """A field's Spark type, and a test of a non-null value given the name of its JSON type."""
 
-    accepts: Callable[[Column], Column]
-    decode: Callable[[Column], Column]
+    sql_type: str
+    accepts: Callable[[Column, Column], Column]
 
 
-def _text(value: Column) -> Column:
-    return value.try_cast("string")
-
-
-def _is_text(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
-TEXT = FieldType(_is_text, _text)
-INTEGER = FieldType(lambda value: F.schema_of_variant(value) == "BIGINT", lambda value: value.try_cast("bigint"))
-NUMBER = FieldType(
-    lambda value: F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"),
-    lambda value: value.try_cast("double"),
-)
-# JSON has no literal for these three values, so writers such as Spark's put them in quotes.
-EXPORTED_NUMBER = FieldType(
-    lambda value: NUMBER.accepts(value) | _text(value).isin("NaN", "Infinity", "-Infinity"), NUMBER.decode
-)
-TEXT_OR_LIST = FieldType(
-    lambda value: _is_text(value) | is_string_array(_text(value)),
-    lambda value: F.when(_is_text(value), _text(value)).otherwise(flatten_list(_text(value))),
-)
+TEXT = FieldType("string", lambda json_type, value: json_type == "STRING")
+TEXT_OR_LIST = FieldType("string", lambda json_type, value: (json_type == "STRING") | is_string_array(value))
+INTEGER = FieldType("bigint", lambda json_type, value: json_type == "BIGINT")
+NUMBER = FieldType("double", lambda json_type, value: _is_number(json_type))
+# JSON has no literal for NaN or infinity, so writers such as Spark's put them in quotes. Those are the
+# only texts that Spark's parser reads as a double.
+EXPORTED_NUMBER = FieldType("double", lambda json_type, value: value.isNotNull())
 
 Fields = Mapping[str, FieldType]
 
@@ -78,28 +63,41 @@ def judge_lines(lines: DataFrame, fields: Fields) -> DataFrame:
     A line is malformed unless it is blank, or exactly one standard JSON object whose declared fields
     are absent, null or of their type. The fields of a malformed line are all null.
     """
-    # The line is parsed as the first item of a list that ends with the line's own hash. The hash is
-    # reached, as the second and last item, only if the line is exactly one value.
+    # The values are parsed apart from the variants, which decode text in the JVM's default charset.
+    schema = ", ".join(f"`{name}` {kind.sql_type}" for name, kind in fields.items())
+    parsed = with_costly_column(_with_variants(lines, fields), "_values", F.from_json("line", schema))
+
+    sound, well_typed, values = F.col("_sound"), F.col("_variants").isNotNull(), []
+    for name, kind in fields.items():
+        variant, value = F.col(f"_variants.`{name}`"), F.col(f"_values.`{name}`")
+        json_type = F.schema_of_variant(variant)
+        well_typed &= variant.isNull() | F.is_variant_null(variant) | kind.accepts(json_type, value)
+        if kind is TEXT_OR_LIST:
+            value = F.when(json_type == "STRING", value).otherwise(flatten_list(value))
+        values.append(F.when(sound, value).alias(name))
+    blank = is_blank("line")
+    judged = with_costly_column(parsed, "_sound", well_typed)
+    return judged.select(*lines.columns, (~sound & blank).alias("blank"), (~sound & ~blank).alias("malformed"), *values)
+
+
+def _with_variants(lines: DataFrame, fields: Fields) -> DataFrame:
+    """Add ``_variants``: the declared fields as variants, or null unless the line is one JSON object.
+
+    The line is parsed as the first item of a list that ends with the line's own hash. The hash is
+    reached, as the second and last item, only if the line is exactly one value.
+    """
     seal = F.xxhash64("line")
     document = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
     members = ", ".join(f"`{name}` variant" for name in [*fields, "_seal"])
     parsed = F.from_json(document, f"items array<struct<{members}>>, corrupt string", _STANDARD_JSON)
     items = F.col("_parsed.items")
     sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"].try_cast("bigint") == seal)
-    sealed &= F.col("_parsed.corrupt").isNull()
-    objects = lines.withColumn("_parsed", parsed)
-    objects = objects.withColumn("_record", F.explode_outer(F.when(sealed, F.slice(items, 1, 1))))
+    record = F.when(sealed & F.col("_parsed.corrupt").isNull(), F.slice(items, 1, 1))
+    return lines.withColumn("_parsed", parsed).withColumn("_variants", F.explode_outer(record)).drop("_parsed")
 
-    record, sound = F.col("_record"), F.col("_sound")
-    well_typed = record.isNotNull()
-    for name, kind in fields.items():
-        well_typed &= record[name].isNull() | F.is_variant_null(record[name]) | kind.accepts(record[name])
-    return with_costly_column(objects, "_sound", well_typed).select(
-        *lines.columns,
-        (~sound & is_blank("line")).alias("blank"),
-        (~sound & ~is_blank("line")).alias("malformed"),
-        *(F.when(sound, kind.decode(record[name])).alias(name) for name, kind in fields.items()),
-    )
+
+def _is_number(json_type: Column) -> Column:
+    return json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
 
 
 def parse_lines(lines: DataFrame, fields: Fields) -> DataFrame:

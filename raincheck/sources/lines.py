@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from raincheck.operators.checkpoints import snapshot
 from raincheck.operators.frames import small_frame
 from raincheck.operators.joins import lookup
-from raincheck.sources.tables import expecting
+from raincheck.sources.filesystem import existing
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -16,8 +16,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or of all files below a folder, with their origin but no numbers yet."""
-    with expecting(path):
-        return with_origin(spark.read.text(str(path), recursiveFileLookup=True))
+    return with_origin(spark.read.text(existing(spark, path), recursiveFileLookup=True))
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 ``mode("overwrite")`` deletes the old rows before the new ones are safe, and ``mode("append")`` leaves
 half a batch visible after a crash. So every write here goes to a folder of its own::
 
-    fact_reviews/version=00000001.replace.load-3f2a/
-    fact_reviews/version=00000002.append.batch-7/
+    fact_reviews/version=00000001.replace_load-3f2a/
+    fact_reviews/version=00000002.append_batch-7/
 
 A folder counts once its marker file exists, and is never changed or deleted afterwards. A write may
 carry a *tag*; a second write with the same tag is skipped, which makes retries safe. A table takes
@@ -13,20 +13,22 @@ one writer at a time and any number of readers.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from raincheck.errors import MissingTable
+from raincheck.errors import MissingTable, RaincheckError
 from raincheck.operators.checkpoints import observing
 from raincheck.operators.dedupe import last_per_key
 from raincheck.sources.filesystem import Location, literal
 
 _MARKER = "_COMPLETE"
-_FOLDER = re.compile(r"version=(\d+)\.(replace|append|upsert|drop)\.([\w-]*)", re.ASCII)
+_TAG = "[A-Za-z0-9_-]*"
+_FOLDER = re.compile(rf"version=(\d+)\.(replace|append|upsert|drop)_({_TAG})")
 _COMPACT_EVERY = 16
 
 
@@ -61,20 +63,20 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether a finished write has not been dropped since."""
-        return bool(self._history())
+        return self._latest() is not None
 
     def holds(self, tag: str) -> bool:
         """Whether a write with this tag has finished since the table was last dropped."""
-        return any(version.tag == tag for version in self._history())
+        return any(version.tag == tag and self._is_finished(version) for version in self._since_drop())
 
     def revision(self) -> int:
-        """A number that rises with every finished write."""
-        return max((version.number for version in self._finished()), default=0)
+        """A number that rises with every finished write or drop."""
+        return next((version.number for version in self._versions() if self._is_finished(version)), 0)
 
     def highest(self) -> int:
         """The highest value of the counter column, or 0 if there is none."""
-        history = self._history()
-        return self._marker(history[-1])["highest"] if history else 0
+        latest = self._latest()
+        return self._marker(latest)["highest"] if latest else 0
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
@@ -116,7 +118,7 @@ class StoredTable:
 
     def compact(self) -> "StoredTable":
         """Rewrite the table as a single version."""
-        return self.replace(self.read())
+        return self.replace(self.read()) if len(self._live()) > 1 else self
 
     def drop(self) -> None:
         """Make the table absent and forget its tags. An absent table is no error."""
@@ -153,17 +155,14 @@ class StoredTable:
         return self
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        stored = self._schema(self._history()[-1])
+        stored = self._schema(self._latest())
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
             raise ValueError(f"{self.location.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
         return rows.select(*stored.names)
 
     def _next_folder(self, kind: str, tag: str) -> Location:
         number = max((version.number for version in self._versions()), default=0) + 1
-        name = f"version={number:08d}.{kind}.{tag}"
-        if not _FOLDER.fullmatch(name):
-            raise ValueError(f"a tag may hold only letters, digits, '_' and '-', not {tag!r}")
-        return self.location / name
+        return self.location / f"version={number:08d}.{kind}_{valid_tag(tag)}"
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         schema = self._schema(versions[-1]).add("version", "string")
@@ -182,24 +181,35 @@ class StoredTable:
             self._markers[version.folder] = json.loads(marker.read_text())
         return self._markers[version.folder]
 
+    def _is_finished(self, version: _Version) -> bool:
+        return self._marker(version) is not None
+
     def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_FOLDER.fullmatch, self.location.names()))
+        """Every write that was begun, newest first."""
+        matches = filter(None, map(_FOLDER.fullmatch, reversed(self.location.names())))
         return [_Version(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
-    def _finished(self) -> list[_Version]:
-        return [version for version in self._versions() if self._marker(version) is not None]
+    def _since_drop(self) -> Iterator[_Version]:
+        return takewhile(lambda version: version.kind != "drop" or not self._is_finished(version), self._versions())
 
-    def _history(self) -> list[_Version]:
-        """The finished versions since the last drop."""
-        finished = self._finished()
-        start = max((place + 1 for place, version in enumerate(finished) if version.kind == "drop"), default=0)
-        return finished[start:]
+    def _latest(self) -> _Version | None:
+        return next(filter(self._is_finished, self._since_drop()), None)
 
     def _live(self) -> list[_Version]:
-        """The versions that make up the table now."""
-        history = self._history()
-        start = max((place for place, version in enumerate(history) if version.kind == "replace"), default=0)
-        return history[start:]
+        """The versions that make up the table now, oldest first."""
+        live = []
+        for version in filter(self._is_finished, self._since_drop()):
+            live.append(version)
+            if version.kind == "replace":
+                break
+        return live[::-1]
+
+
+def valid_tag(tag: str) -> str:
+    """The tag, after making sure that it can be part of a folder name."""
+    if not re.fullmatch(_TAG, tag):
+        raise RaincheckError(f"{tag!r} may hold only letters, digits, '_' and '-'")
+    return tag
 
 
 def quarantine_table(spark: SparkSession, root: str, name: str) -> StoredTable:

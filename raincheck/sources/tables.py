@@ -4,13 +4,9 @@
 anything, except that ``stations.station_id`` is unique too.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from raincheck.errors import MissingInput
+from raincheck.sources.filesystem import existing
 
 INPUT_SCHEMAS = {
     "reviews": """line_no bigint, review_id string, user_id string, business_id string, stars double,
@@ -32,17 +28,4 @@ INPUT_SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open one input table with its declared schema."""
-    path = f"{folder}/{name}.parquet"
-    with expecting(path):
-        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-
-
-@contextmanager
-def expecting(path: str) -> Iterator[None]:
-    """Turn Spark's complaint about a path that does not exist into :class:`MissingInput`."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInput(f"input not found: {path}") from error
-        raise
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(existing(spark, f"{folder}/{name}.parquet"))

@@ -59,7 +59,7 @@ def _read_file(spark: SparkSession, path: str, index: int, columns: Sequence[str
     records = reader.csv(literal(path)).withColumn("place", F.monotonically_increasing_id()).where(F.col("place") > 0)
     # Spark goes by a file's first line end, which leaves a carriage return on lines of the other kind.
     last = f"field_{len(header) - 1}"
-    records = records.withColumn(last, F.rtrim(last, F.lit("\r")))
+    records = records.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
 
     def field(name: str) -> Column:
         return F.col(f"field_{header.index(name)}")

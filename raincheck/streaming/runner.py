@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from raincheck.errors import LoadRefused
 from raincheck.session import for_each, overridden
-from raincheck.sources.filesystem import Location
+from raincheck.sources.filesystem import Location, existing
 from raincheck.sources.lines import with_origin
-from raincheck.sources.tables import INPUT_SCHEMAS, expecting
+from raincheck.sources.tables import INPUT_SCHEMAS
 
 # State has an entry per review or station-day and never expires, so it has to live on disk.
 _STATE_ON_DISK = {
@@ -41,14 +41,12 @@ CATCH_UP = StreamSettings()
 
 def follow_table(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of an input table."""
-    with expecting(inbox):
-        return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(str(inbox))
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(existing(spark, inbox))
 
 
 def follow_text(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """Stream the lines of the text files that land in a folder."""
-    with expecting(inbox):
-        return with_origin(spark.readStream.options(**options).text(str(inbox)))
+    return with_origin(spark.readStream.options(**options).text(existing(spark, inbox)))
 
 
 def start(

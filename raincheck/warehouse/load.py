@@ -21,7 +21,7 @@ from raincheck.quality.constraints import broken_constraints, candidate_violatio
 from raincheck.quality.funnel import stage_counts
 from raincheck.session import concurrently, for_each
 from raincheck.sources.inputs import Inputs
-from raincheck.sources.stored import StoredTable
+from raincheck.sources.stored import StoredTable, valid_tag
 from raincheck.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ class Load:
         self.warehouse = warehouse
         self.inputs = inputs._replace(reviews=inputs.reviews.select(*REVIEW_COLUMNS))
         self.selection = selection
-        self.load_id = load_id
+        self.load_id = load_id and valid_tag(load_id)
 
     @cached_property
     def tag(self) -> str:

@@ -111,15 +111,14 @@ def restate_weather(warehouse: Warehouse, weather: DataFrame) -> DataFrame:
     Returns the days that changed, with old and new readings and the number of facts on each.
     """
     table = warehouse[DIM_DATE]
-    stored = table.read()
+    stored, facts = table.read(), warehouse[FACT_REVIEWS].read()
     restated = materialize(with_weather(stored.drop(*MEASURES, "had_precipitation"), weather))
     changes = apply_changes(table, find_changes(stored, restated, ["date_key"], MEASURES))
 
-    facts_per_day = warehouse[FACT_REVIEWS].read().groupBy("date_key").count()
     readings = []
     for name in MEASURES:
         readings += [F.col("before")[name].alias(f"old_{name}"), F.col(name).alias(f"new_{name}")]
-    return changes.join(facts_per_day, "date_key", "left").select(
+    return changes.join(facts.groupBy("date_key").count(), "date_key", "left").select(
         "date_key",
         *readings,
         (F.col("had_precipitation") != F.col("before.had_precipitation")).alias("flag_changed"),

@@ -11,10 +11,11 @@ from tests import awkward, tiny_city
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any date arithmetic that goes through timestamps.
+    # The time zone and the charset show up any result that depends on a machine's own.
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
