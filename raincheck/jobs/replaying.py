@@ -31,7 +31,7 @@ def stream_fact_reviews(
     warehouse = Warehouse(spark, common.output_folder(spark, output))
     prepare_warehouse(warehouse, common.staged(spark, data, selection))
     _backfill(spark, data, warehouse.location, ["reviews"], lambda rows, how: start_fact_load(rows, warehouse, how))
-    return warehouse.star().joined([], ["user_id"]).select(*FACT_REVIEWS.columns, "user_id")
+    return warehouse.star().joined(user=["user_id"]).select(*FACT_REVIEWS.columns, "user_id")
 
 
 def stream_weather_report(

@@ -25,7 +25,7 @@ def append_review_batch(
     warehouse = common.loaded_warehouse(spark, data, output, selection)
     appended = (F.col("review_fact_key") > warehouse[FACT_REVIEWS].highest()).alias("appended")
     updates.append_reviews(warehouse, common.delivered_reviews(spark, data))
-    return warehouse.star().joined([], ["user_id"]).select(*FACT_REVIEWS.columns, "user_id", appended)
+    return warehouse.star().joined(user=["user_id"]).select(*FACT_REVIEWS.columns, "user_id", appended)
 
 
 def upsert_dim_restaurant(

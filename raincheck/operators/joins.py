@@ -70,8 +70,8 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def measure(table: DataFrame) -> Measured:
     """Checkpoint a table and take its size in the same pass."""
-    size = F.sum(F.expr(" + ".join(["8L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)])))
-    table, seen = observing(materialize, table, size=size)
+    row_bytes = " + ".join(["8L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)])
+    table, seen = observing(materialize, table, size=F.sum(F.expr(row_bytes)))
     return Measured(table, (seen["size"] or 0) <= broadcast_limit(table.sparkSession))
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,10 +43,10 @@ class Star(NamedTuple):
         """Each fact beside its day. The calendar bounds the date dimension, so it is broadcast."""
         return self.fact_reviews.join(F.broadcast(self.dim_date), "date_key")
 
-    def joined(self, restaurant_columns: Sequence[str], user_columns: Sequence[str]) -> DataFrame:
+    def joined(self, *, restaurant: Sequence[str] = (), user: Sequence[str] = ()) -> DataFrame:
         """Each fact beside its day and the named columns of its restaurant and its user."""
         rows = self.fact_reviews
-        wanted = (self.dim_user, "user_key", user_columns), (self.dim_restaurant, "restaurant_key", restaurant_columns)
+        wanted = (self.dim_user, "user_key", user), (self.dim_restaurant, "restaurant_key", restaurant)
         for members, key, columns in wanted:
             if columns:
                 rows = lookup(rows, members.select(key, *columns), [key], sample_from=self.fact_reviews)
@@ -69,15 +68,18 @@ class Star(NamedTuple):
 
 @dataclass(frozen=True)
 class Staged:
-    """The inputs as read, and the cleaned weather, businesses and reviews selected from them."""
+    """The inputs as read, and the cleaned weather, businesses and reviews selected from them.
+
+    The ends of the weather's range are date constants, null if there is no weather.
+    """
 
     inputs: Inputs
     selection: Selection
     weather: DataFrame
     businesses: DataFrame
     reviews: DataFrame
-    weather_start: date | None
-    weather_end: date | None
+    weather_start: Column
+    weather_end: Column
 
     def in_range(self, day: str = "date") -> Column:
         """Whether a selected review's day lies in the overlap.
@@ -101,9 +103,10 @@ def stage(inputs: Inputs, selection: Selection = DEFAULT_SELECTION, reuse: bool
         rows = select_reviews(inputs.reviews, businesses)
         return snapshot(rows) if reuse else rows
 
-    def weather_range() -> tuple[date | None, date | None]:
+    def weather_range() -> list[Column]:
         days = dated(union_all(rows.select("date") for rows in series))
-        return days.agg(F.min("date"), F.max("date")).first()
+        ends = days.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
+        return [F.lit(day).cast("date") for day in ends]
 
     def cleaned_weather() -> DataFrame:
         return materialize(clean_weather(*series)) if reuse else clean_weather(*series)
@@ -118,8 +121,8 @@ def date_overlap(staged: Staged) -> DataFrame:
     bounds = staged.reviews.agg(
         F.min("date").alias("review_start"),
         F.max("date").alias("review_end"),
-        F.lit(staged.weather_start).cast("date").alias("weather_start"),
-        F.lit(staged.weather_end).cast("date").alias("weather_end"),
+        staged.weather_start.alias("weather_start"),
+        staged.weather_end.alias("weather_end"),
     )
     overlap = (F.col("review_start") <= F.col("weather_end")) & (F.col("weather_start") <= F.col("review_end"))
     return bounds.withColumns(
@@ -161,15 +164,10 @@ def user_rows(reviews: DataFrame) -> DataFrame:
     return users.agg(F.min("line_no").alias("line_no"), F.lit(UNKNOWN_NAME).alias("name"))
 
 
-def fact_candidates(staged: Staged) -> DataFrame:
-    """The selected lines that could become a fact, repeats included."""
-    usable = staged.reviews.where(staged.in_range() & is_complete()).withColumnRenamed("stars", "rating")
-    return usable.withColumn("date_key", date_key("date")).drop("date")
-
-
 def fact_rows(staged: Staged) -> DataFrame:
     """One row per usable review, from its first usable line, not yet keyed."""
-    return first_per_key(fact_candidates(staged), ["review_id"])
+    usable = staged.reviews.where(staged.in_range() & is_complete()).withColumnRenamed("stars", "rating")
+    return first_per_key(usable.withColumn("date_key", date_key("date")).drop("date"), ["review_id"])
 
 
 def keyed(rows: DataFrame, table: TableSpec, after: int = 0) -> DataFrame:
@@ -230,6 +228,6 @@ def draft_star(staged: Staged, numbered: Collection[TableSpec] = (), all_weather
 
 def weather_calendar(staged: Staged) -> DataFrame:
     """The date dimension over the whole range of the weather."""
-    ends = {"start_date": staged.weather_start, "end_date": staged.weather_end}
-    period = staged.weather.sparkSession.range(0, 1, 1, 1)
-    return dim_date(period.withColumns({name: F.lit(day).cast("date") for name, day in ends.items()}), staged.weather)
+    one_row = staged.weather.sparkSession.range(1, numPartitions=1)
+    period = one_row.select(staged.weather_start.alias("start_date"), staged.weather_end.alias("end_date"))
+    return dim_date(period, staged.weather)

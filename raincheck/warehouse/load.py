@@ -64,88 +64,95 @@ class Load:
         """The tag of this load's writes."""
         return f"load-{self.load_id or fingerprint(*self.inputs, salt=repr(self.selection))}"
 
+    @cached_property
+    def staged(self) -> Staged:
+        """The cleaned and selected inputs, computed once."""
+        return stage(self.inputs, self.selection, reuse=True)
+
     def run(self) -> None:
         """Do whatever is left of the load."""
-        self._finish(self.steps())
+        for step in self.steps():
+            log.info("stored the %s in %s", step, self.warehouse.location)
 
     def run_strict(self) -> DataFrame:
         """Load only if no row needs quarantine. Returns each table's candidates and violations."""
-        staged = self._stage()
-        report = materialize(candidate_violations(staged))
-        faulty = report.where((F.col("candidate_rows") == 0) | (F.col("null_rows") + F.col("repeated_keys") > 0))
+        report = materialize(candidate_violations(self.staged))
         problems = [
-            f"{row.table_name} has {row.candidate_rows} rows, {row.null_rows} with a missing value "
-            f"and {row.repeated_keys} repeated keys"
-            for row in faulty.collect()
+            f"{table} has {candidates} rows, {nulls} with a missing value and {repeats} repeated keys"
+            for table, candidates, nulls, repeats in report.collect()
+            if not candidates or nulls or repeats
         ]
         if problems:
             raise StrictLoadRefused("; ".join(problems), report)
-        self._finish(self.steps(staged))
+        self.run()
         return report
 
-    def steps(self, staged: Staged | None = None) -> Iterator[str]:
+    def steps(self) -> Iterator[str]:
         """Do the load step by step, yielding ``dimensions`` and then ``facts`` as each is stored."""
-        present = [spec for spec in TABLES if self.warehouse[spec].exists()]
-        pending = [spec for spec in TABLES if spec not in present or not self.warehouse[spec].holds(self.tag)]
+        pending = [spec for spec in TABLES if self._is_pending(spec)]
         if not pending:
             return
-        for spec in pending:
-            if spec in present and not self.warehouse[spec].read().isEmpty():
-                raise LoadRefused(f"{spec.name} already holds rows of another load; reset the warehouse first")
-
-        tag, (staged, star) = concurrently(self.spark, lambda: self.tag, lambda: self._model(staged, pending))
-        counts, side_tables = concurrently(
-            self.spark, lambda: self._validate(staged, star), lambda: self._quarantines(staged, star)
-        )
-        side_tables[self.warehouse.side_table("stage_counts")] = counts
+        star = self._model(pending)
+        side_tables = self._side_tables(star, self._validate(star))
         if len(pending) == len(TABLES):
             # Side tables outlive a reset, and with them the tags of earlier loads.
             for table in side_tables:
                 table.drop()
 
-        writes = {self.warehouse[spec]: spec.shape(rows) for spec, rows in zip(DIMENSIONS, star)} | side_tables
-        for_each(self.spark, writes, lambda table: table.replace(writes[table], tag))
+        dimensions = {self.warehouse[spec]: spec.shape(rows) for spec, rows in zip(DIMENSIONS, star)}
+        self._store(dimensions | side_tables)
         yield "dimensions"
-        self.warehouse[FACT_REVIEWS].replace(FACT_REVIEWS.shape(star.fact_reviews), tag)
+        self._store({self.warehouse[FACT_REVIEWS]: FACT_REVIEWS.shape(star.fact_reviews)})
         yield "facts"
 
-    def _finish(self, steps: Iterator[str]) -> None:
-        for step in steps:
-            log.info("stored the %s in %s", step, self.warehouse.location)
-
-    def _stage(self) -> Staged:
-        return stage(self.inputs, self.selection, reuse=True)
+    def _is_pending(self, spec: TableSpec) -> bool:
+        table = self.warehouse[spec]
+        if not table.exists():
+            return True
+        if table.holds(self.tag):
+            return False
+        if not table.read().isEmpty():
+            raise LoadRefused(f"{spec.name} already holds rows of another load; reset the warehouse first")
+        return True
 
-    def _model(self, staged: Staged | None, pending: list[TableSpec]) -> tuple[Staged, Star]:
-        staged = staged or self._stage()
+    def _model(self, pending: list[TableSpec]) -> Star:
+        staged = self.staged
 
         def built_or_kept(spec: TableSpec) -> DataFrame:
             return dimension(staged, spec) if spec in pending else self.warehouse[spec].read()
 
         days, restaurants, users = for_each(self.spark, DIMENSIONS, built_or_kept)
-        return staged, Star(days, restaurants, users, fact_reviews(staged, restaurants, users))
+        return Star(days, restaurants, users, fact_reviews(staged, restaurants, users))
 
-    def _quarantines(self, staged: Staged, star: Star) -> dict[StoredTable, DataFrame]:
-        quarantine = self.warehouse.quarantine
-        return {
-            quarantine("weather"): repeated_lines(staged.inputs.temperature, staged.inputs.precipitation),
-            quarantine("businesses"): refused_businesses(staged.businesses),
-            quarantine("reviews"): refused_reviews(staged, star.fact_reviews),
-        }
-
-    def _validate(self, staged: Staged, star: Star) -> DataFrame:
+    def _validate(self, star: Star) -> DataFrame:
         """Refuse an empty stage or a broken constraint; return the stage counts."""
-        counts, broken = concurrently(
-            self.spark, lambda: stage_counts(staged, star).toArrow(), lambda: broken_constraints(star)
+        # The tag is not needed before the writes, but its pass can run beside the checks.
+        counts, broken, _ = concurrently(
+            self.spark,
+            lambda: stage_counts(self.staged, star).toArrow().sort_by("position"),
+            lambda: broken_constraints(star),
+            lambda: self.tag,
         )
-        for row in counts.sort_by("position").to_pandas().itertuples():
-            log.info("%s: %d rows", row.stage, row.row_count)
-            if row.is_empty:
-                hint = "; no selected review lies in the weather's range" if row.stage == "reviews_in_range" else ""
-                raise EmptyLoad(f"stage {row.stage} is empty{hint}")
+        for name, rows in zip(counts["stage"].to_pylist(), counts["row_count"].to_pylist()):
+            log.info("%s: %d rows", name, rows)
+            if not rows:
+                hint = "; no selected review lies in the weather's range" if name == "reviews_in_range" else ""
+                raise EmptyLoad(f"stage {name} is empty{hint}")
         if broken:
             raise LoadRefused("; ".join(broken))
-        return self.spark.createDataFrame(counts).hint("rebalance")
+        return self.spark.createDataFrame(counts)
+
+    def _side_tables(self, star: Star, counts: DataFrame) -> dict[StoredTable, DataFrame]:
+        quarantine = self.warehouse.quarantine
+        return {
+            quarantine("weather"): repeated_lines(self.inputs.temperature, self.inputs.precipitation),
+            quarantine("businesses"): refused_businesses(self.staged.businesses),
+            quarantine("reviews"): refused_reviews(self.staged, star.fact_reviews),
+            self.warehouse.side_table("stage_counts"): counts,
+        }
+
+    def _store(self, writes: dict[StoredTable, DataFrame]) -> None:
+        for_each(self.spark, writes, lambda table: table.replace(writes[table], self.tag))
 
 
 def refused_businesses(selected: DataFrame) -> DataFrame:

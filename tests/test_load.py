@@ -1,6 +1,7 @@
 """The full load and the three standard reports, on the tiny city."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,13 @@ from raincheck.jobs import loading
 from raincheck.plans.businesses import select_businesses
 from raincheck.plans.schema import DIM_USER, DIMENSIONS, FACT_REVIEWS, TABLES
 from raincheck.plans.selection import Selection
-from raincheck.plans.star import stage
+from raincheck.plans.star import date_overlap, stage
 from raincheck.quality.constraints import broken_constraints
 from raincheck.quality.deliveries import selection_for_export
 from raincheck.reports import ratings
 from raincheck.warehouse.load import Load, StrictLoadRefused
 from raincheck.warehouse.store import Warehouse
-from tests.support import assert_same_rows, files_under, interrupted_at, rows_of
+from tests.support import assert_same_rows, files_under, input_frame, interrupted_at, rows_of
 
 
 def contents(warehouse):
@@ -76,6 +77,12 @@ def test_reports_and_their_order(loaded_city):
     assert files_under(loaded_city.location) == before
 
 
+def test_a_mistyped_year_widens_the_weather_but_not_the_overlap(spark, city_inputs):
+    mistyped = city_inputs.temperature.union(input_frame(spark, "daily_temperature", [(99, "02020301", "1", "2")]))
+    overlap = date_overlap(stage(city_inputs._replace(temperature=mistyped)))
+    assert rows_of(overlap, "weather_start", "start_date") == [(date(202, 3, 1), date(2020, 2, 27))]
+
+
 def test_another_city_and_a_trial_run(city_inputs):
     assert rows_of(stage(city_inputs, Selection(city=" SPARKS")).reviews, "review_id") == [("r11",)]
     trial = stage(city_inputs, Selection(line_limit=3, chunk_size=2))

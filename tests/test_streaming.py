@@ -65,7 +65,7 @@ def test_fact_load_keeps_keys_when_an_earlier_line_arrives(spark, awkward_data,
 
     later = rows_of(warehouse[FACT_REVIEWS].read())[: len(earlier)]
     assert later != earlier and [fact[:2] for fact in later] == [fact[:2] for fact in earlier]
-    assert_facts_match(warehouse.star().joined([], ["user_id"]), awkward_data)
+    assert_facts_match(warehouse.star().joined(user=["user_id"]), awkward_data)
     assert broken_constraints(warehouse.star()) == []
 
 
@@ -132,6 +132,7 @@ def test_landing_picks_up_text_files_while_running_and_after_a_crash(spark, tmp_
         (tmp_path / name).write_text("\n".join(lines))
         (tmp_path / name).rename(inbox / name)
 
+    # The lines are made up, and one is cut off on purpose.
     running = landing.start(follow_text(spark, inbox), StreamSettings(interval="100 milliseconds"))
     try:
         send("a.jsonl", REVIEWS[0], "", "{cut off")

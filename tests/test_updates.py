@@ -16,6 +16,7 @@ from raincheck.warehouse import merges, updates
 from tests.support import delivery, files_under, input_frame, interrupted_at, rows_of
 from tests.tiny_city import BUSINESSES, business, review
 
+# A made-up delivery: three new reviews, then one line for each reason to refuse one.
 LATER_REVIEWS = [
     review("n2", "zoe", "b3", 1, "2020-03-01"),
     review("n1", "abe", "b1", 2, "2020-03-02"),
