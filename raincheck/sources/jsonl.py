@@ -1,8 +1,10 @@
-"""Strict JSON Lines reading with declared fields.
+"""JSON Lines reading with declared fields.
 
-Spark's JSON reader forgives what a load should not: it turns numbers and objects into text, unpacks
-top-level arrays and ignores whatever follows the first value. So each field is also read as a variant,
-which keeps its JSON type for checking.
+Spark's JSON reader forgives what a load should not: it unpacks top-level arrays and ignores whatever
+follows the first value, so two records on one line become one. Here a line must be exactly one object.
+
+An *export* must be sound throughout and is read with a single parse. A *delivery* is judged line by
+line, down to the JSON type of each field.
 """
 
 from collections.abc import Callable, Mapping
@@ -17,28 +19,19 @@ from raincheck.operators.checkpoints import observing, snapshot
 from raincheck.operators.frames import with_costly_column
 from raincheck.sources.lines import number_lines, read_lines, scan_lines, with_place
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
 
 @dataclass(frozen=True)
 class FieldType:
-    """A field's Spark type, and a test of a non-null value given the name of its JSON type."""
+    """A field's Spark type, and a test of a non-null value given the name of its variant type."""
 
     sql_type: str
     accepts: Callable[[Column, Column], Column]
 
 
-TEXT = FieldType("string", lambda json_type, value: json_type == "STRING")
-TEXT_OR_LIST = FieldType("string", lambda json_type, value: (json_type == "STRING") | is_string_array(value))
-INTEGER = FieldType("bigint", lambda json_type, value: json_type == "BIGINT")
-NUMBER = FieldType("double", lambda json_type, value: _is_number(json_type))
-# JSON has no literal for NaN or infinity, so writers such as Spark's put them in quotes. Those are the
-# only texts that Spark's parser reads as a double.
-EXPORTED_NUMBER = FieldType("double", lambda json_type, value: value.isNotNull())
+TEXT = FieldType("string", lambda found, value: found == "STRING")
+TEXT_OR_LIST = FieldType("string", lambda found, value: (found == "STRING") | is_string_array(value))
+INTEGER = FieldType("bigint", lambda found, value: found == "BIGINT")
+NUMBER = FieldType("double", lambda found, value: found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL"))
 
 Fields = Mapping[str, FieldType]
 
@@ -57,81 +50,84 @@ BUSINESS_FIELDS = {
 }
 
 
+def read_export(spark: SparkSession, path: str, fields: Fields, numbered: bool = False) -> DataFrame:
+    """Read ``line_no`` and the declared fields from a file or folder, keeping nothing else.
+
+    A line that is not one object, or has something other than a number in a numeric field, is an error
+    that names its file. NaN and infinity count as numbers, and a text field keeps any other JSON value,
+    such as a list, as its text.
+
+    With ``numbered``, every record brings its own unique ``line_no``; otherwise that is its place in
+    the files.
+    """
+    lines = scan_lines(spark, path) if numbered else with_place(scan_lines(spark, path))
+    origin = [name for name in lines.columns if name != "line"]
+    schema = _schema({"line_no": INTEGER, **fields} if numbered else fields)
+    parsed = _with_record(lines.where(~is_blank("line")), schema, non_finite=True)
+    faulty = F.col("_record.line_no" if numbered else "_record").isNull()
+    records = parsed.select(*origin, "_record.*", faulty.alias("faulty")).drop("_seal")
+
+    bad_file = F.when(F.col("faulty"), F.col("file_name"))
+    records, bad = observing(snapshot, records, lines=F.count(bad_file), file=F.min(bad_file))
+    if bad["lines"]:
+        raise MalformedInput(f"malformed JSON Lines in {bad['file']} ({bad['lines']} bad lines under {path})")
+    return (records if numbered else number_lines(records)).select("line_no", *fields)
+
+
+def read_delivery(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
+    """Parse a file or folder line by line, flagging malformed lines rather than failing."""
+    return parse_lines(read_lines(spark, path), fields)
+
+
+def parse_lines(lines: DataFrame, fields: Fields) -> DataFrame:
+    """The lines that are not blank, with ``malformed`` and the declared fields."""
+    return judge_lines(lines, fields).where(~F.col("blank")).drop("blank")
+
+
 def judge_lines(lines: DataFrame, fields: Fields) -> DataFrame:
     """Add ``blank``, ``malformed`` and the declared fields to rows that have a ``line``.
 
     A line is malformed unless it is blank, or exactly one standard JSON object whose declared fields
     are absent, null or of their type. The fields of a malformed line are all null.
     """
-    # The values are parsed apart from the variants, which decode text in the JVM's default charset.
-    schema = ", ".join(f"`{name}` {kind.sql_type}" for name, kind in fields.items())
-    parsed = with_costly_column(_with_variants(lines, fields), "_values", F.from_json("line", schema))
+    # Variants keep each field's JSON type. The values are parsed apart from them, because a variant's
+    # text is decoded in the JVM's default charset.
+    parsed = _with_record(lines, ", ".join(f"`{name}` variant" for name in fields), non_finite=False)
+    parsed = with_costly_column(parsed, "_values", F.from_json("line", _schema(fields)))
 
-    sound, well_typed, values = F.col("_sound"), F.col("_variants").isNotNull(), []
+    sound, well_typed, values = F.col("_sound"), F.col("_record").isNotNull(), []
     for name, kind in fields.items():
-        variant, value = F.col(f"_variants.`{name}`"), F.col(f"_values.`{name}`")
-        json_type = F.schema_of_variant(variant)
-        well_typed &= variant.isNull() | F.is_variant_null(variant) | kind.accepts(json_type, value)
+        variant, value = F.col(f"_record.`{name}`"), F.col(f"_values.`{name}`")
+        found = F.schema_of_variant(variant)
+        well_typed &= variant.isNull() | F.is_variant_null(variant) | kind.accepts(found, value)
         if kind is TEXT_OR_LIST:
-            value = F.when(json_type == "STRING", value).otherwise(flatten_list(value))
+            value = F.when(found == "STRING", value).otherwise(flatten_list(value))
         values.append(F.when(sound, value).alias(name))
     blank = is_blank("line")
     judged = with_costly_column(parsed, "_sound", well_typed)
     return judged.select(*lines.columns, (~sound & blank).alias("blank"), (~sound & ~blank).alias("malformed"), *values)
 
 
-def _with_variants(lines: DataFrame, fields: Fields) -> DataFrame:
-    """Add ``_variants``: the declared fields as variants, or null unless the line is one JSON object.
-
-    The line is parsed as the first item of a list that ends with the line's own hash. The hash is
-    reached, as the second and last item, only if the line is exactly one value.
-    """
-    seal = F.xxhash64("line")
-    document = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    members = ", ".join(f"`{name}` variant" for name in [*fields, "_seal"])
-    parsed = F.from_json(document, f"items array<struct<{members}>>, corrupt string", _STANDARD_JSON)
-    items = F.col("_parsed.items")
-    sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"].try_cast("bigint") == seal)
-    record = F.when(sealed & F.col("_parsed.corrupt").isNull(), F.slice(items, 1, 1))
-    return lines.withColumn("_parsed", parsed).withColumn("_variants", F.explode_outer(record)).drop("_parsed")
-
-
-def _is_number(json_type: Column) -> Column:
-    return json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
-
-
-def parse_lines(lines: DataFrame, fields: Fields) -> DataFrame:
-    """The lines that are not blank, with ``malformed`` and the declared fields."""
-    return judge_lines(lines, fields).where(~F.col("blank")).drop("blank")
-
-
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The malformed lines with their file and raw text, ready for quarantine."""
     return parsed.where("malformed").select("line_no", "file_name", "line", F.lit("malformed").alias("reason"))
 
 
-def read_delivery(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
-    """Parse a file or folder line by line, flagging malformed lines rather than failing."""
-    return parse_lines(read_lines(spark, path), fields)
+def _schema(fields: Fields) -> str:
+    return ", ".join(f"`{name}` {kind.sql_type}" for name, kind in fields.items())
 
 
-def read_export(spark: SparkSession, path: str, fields: Fields, numbered: bool = False) -> DataFrame:
-    """Read ``line_no`` and the declared fields from a file or folder that must be sound throughout.
+def _with_record(lines: DataFrame, schema: str, non_finite: bool) -> DataFrame:
+    """Add ``_record``: the line as a struct, or null unless it is one JSON object that fits the schema.
 
-    The JSON is parsed once, and only the declared fields are kept. With ``numbered``, every record
-    brings its own unique ``line_no``; otherwise that is its place in the files.
+    The line is parsed as the first item of a list that ends with the line's own hash. The hash is
+    reached, as the second and last item, only if the line is exactly one value.
     """
-    fields = {name: EXPORTED_NUMBER if kind is NUMBER else kind for name, kind in fields.items()}
-    lines = scan_lines(spark, path)
-    faulty = F.col("malformed")
-    if numbered:
-        records = parse_lines(lines, {"line_no": INTEGER, **fields})
-        faulty |= F.col("line_no").isNull()
-    else:
-        records = parse_lines(with_place(lines), fields)
-
-    bad_file = F.when(faulty, F.col("file_name"))
-    records, bad = observing(snapshot, records.drop("line"), lines=F.count(bad_file), file=F.min(bad_file))
-    if bad["lines"]:
-        raise MalformedInput(f"malformed JSON Lines in {bad['file']} ({bad['lines']} bad lines under {path})")
-    return (records if numbered else number_lines(records)).select("line_no", *fields)
+    seal = F.xxhash64("line").cast("string")
+    document = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    options = {"allowSingleQuotes": False, "allowNonNumericNumbers": non_finite, "columnNameOfCorruptRecord": "corrupt"}
+    parsed = F.from_json(document, f"items array<struct<{schema}, _seal string>>, corrupt string", options)
+    items = F.col("_parsed.items")
+    sealed = F.col("_parsed.corrupt").isNull() & (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+    record = F.explode_outer(F.when(sealed, F.slice(items, 1, 1)))
+    return lines.withColumn("_parsed", parsed).withColumn("_record", record).drop("_parsed")

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import math
 import random
 
 import pytest
@@ -92,3 +93,17 @@ def test_a_malformed_line_fails_an_export_but_is_set_aside_in_a_delivery(spark,
     assert rows_of(parsed, "line_no", "malformed", "review_id") == expected
     (refused,) = quarantine_table(spark, tmp_path, "malformed_review_lines").read().collect()
     assert refused.file_name.endswith("b.jsonl") and refused.line == REVIEWS[1][:20]
+
+
+@pytest.mark.parametrize("line", [REVIEWS[0] * 2, f"[{REVIEWS[0]}]", '{"stars": "4"}', '{"stars": {"a": 1}}', "null"])
+def test_an_export_loses_no_record_silently(spark, tmp_path, line):
+    (tmp_path / "reviews.jsonl").write_text(f"{REVIEWS[1]}\n{line}\n")
+    with pytest.raises(MalformedInput, match="1 bad lines"):
+        read_export(spark, tmp_path, REVIEW_FIELDS)
+
+
+def test_an_export_keeps_lists_and_numbers_as_text(spark, tmp_path):
+    lines = [business("a", ["Café"], postal_code=89501, stars=math.inf), "", business("b", None, stars="-Infinity")]
+    (tmp_path / "businesses.jsonl").write_text("\n".join(lines))
+    found = rows_of(read_export(spark, tmp_path, BUSINESS_FIELDS), "line_no", "categories", "postal_code", "stars")
+    assert found == [(1, '["Café"]', "89501", math.inf), (3, None, None, -math.inf)]
