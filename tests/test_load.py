@@ -16,6 +16,7 @@ from raincheck.plans.star import date_overlap, stage
 from raincheck.quality.constraints import broken_constraints
 from raincheck.quality.deliveries import selection_for_export
 from raincheck.reports import ratings
+from raincheck.sources.inputs import INPUT_TABLES
 from raincheck.warehouse.load import Load, StrictLoadRefused
 from raincheck.warehouse.store import Warehouse
 from tests.support import assert_same_rows, files_under, input_frame, interrupted_at, rows_of
@@ -141,11 +142,19 @@ def test_an_export_needs_state_and_city_but_not_categories(city_inputs):
 
 
 def test_a_strict_load_takes_clean_input_and_refuses_repeats(spark, city_inputs, loaded_city, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
     with pytest.raises(StrictLoadRefused, match="dim_date .* 7 repeated keys"):
         Load(warehouse, city_inputs._replace(temperature=sent_twice(city_inputs.temperature))).run_strict()
     assert not files_under(tmp_path)
-    Load(warehouse, city_inputs).run_strict()
+
+    for name, rows in zip(INPUT_TABLES, city_inputs):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows_of(loading.load_warehouse_strict(spark, tmp_path, warehouse.location)) == [
+        ("dim_date", 9, 0, 0, 9),
+        ("dim_restaurant", 3, 0, 0, 3),
+        ("dim_user", 4, 0, 0, 4),
+        ("fact_reviews", 9, 0, 0, 9),
+    ]
     assert contents(warehouse) == contents(loaded_city)
 
 

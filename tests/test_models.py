@@ -17,9 +17,7 @@ from raincheck.plans.selection import DEFAULT_SELECTION
 from raincheck.plans.weather import MEASURES
 from raincheck.sources.stored import StoredTable
 from raincheck.sources.tables import read_table
-from tests.support import assert_same_rows, input_frame, rows_of, second_opinion, star_of
-
-STATION_WEATHER = "station_id string, date date, min_temp_c double, max_temp_c double, precipitation_mm double"
+from tests.support import STATION_WEATHER, assert_same_rows, input_frame, rows_of, second_opinion, star_of
 
 
 def test_regression_matches_least_squares(spark, awkward_data):

@@ -49,6 +49,12 @@ def test_fact_backfill(spark, awkward_data):
     assert_facts_match(replaying.stream_fact_reviews(spark, awkward_data), awkward_data)
 
 
+def test_a_backfill_never_delivers_to_a_used_inbox(spark, small_data, tmp_path):
+    (tmp_path / "inbox" / "review_lines").mkdir(parents=True)
+    with pytest.raises(LoadRefused, match="new inbox"):
+        replaying.stream_review_files(spark, small_data, output=tmp_path)
+
+
 def test_fact_load_keeps_keys_when_an_earlier_line_arrives(spark, awkward_data, tmp_path):
     warehouse, inbox = Warehouse(spark, tmp_path / "warehouse"), tmp_path / "inbox"
     prepare_warehouse(warehouse, stage(read_inputs(spark, awkward_data)))
