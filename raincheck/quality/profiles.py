@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.functions.numbers import is_finite
 from raincheck.functions.text import flatten_list, list_items
-from raincheck.operators.frames import small_frame
+from raincheck.operators.frames import union_all
 from raincheck.operators.joins import lookup
 from raincheck.plans.businesses import first_listings, town
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
@@ -76,17 +76,19 @@ def dominant_ids(reviews: DataFrame, share: float = 0.005) -> DataFrame:
     pass counts just those. So the counts are exact, yet no distinct id is ever shuffled.
     """
 
-    def find(kind: str) -> list[tuple]:
-        ids = reviews.select(F.col(f"{kind}_id").alias("id")).dropna()
+    def counted(kind: str) -> DataFrame:
+        ids = reviews.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")).dropna()
         (candidates,) = ids.freqItems(["id"], share / 2).first()
-        counts = dict(ids.groupBy(F.when(F.col("id").isin(candidates), F.col("id"))).count().collect())
-        total = sum(counts.values())
-        counts.pop(None, None)
-        return [(kind, name, total, count) for name, count in counts.items() if count / total >= share]
-
-    businesses, users = for_each(reviews.sparkSession, ("business", "user"), find)
-    schema = "kind string, id string, total_rows bigint, approx_rows bigint"
-    return small_frame(reviews.sparkSession, businesses + users, schema)
+        # All other ids are counted together, under null, for the total.
+        candidate = F.when(F.col("id").isin(candidates), F.col("id")).alias("id")
+        return ids.groupBy("kind", candidate).agg(F.count("*").alias("approx_rows"))
+
+    total = F.sum("approx_rows").over(Window.partitionBy("kind")).alias("total_rows")
+    return (
+        union_all(for_each(reviews.sparkSession, ("business", "user"), counted))
+        .select("kind", "id", total, "approx_rows")
+        .where(F.col("id").isNotNull() & (F.col("approx_rows") / F.col("total_rows") >= share))
+    )
 
 
 def arrival_delays(reviews: DataFrame, grace_days: Sequence[int] = (0, 1, 7, 14, 30, 60, 90)) -> DataFrame:
