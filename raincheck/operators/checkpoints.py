@@ -1,9 +1,13 @@
 """Intermediate results kept in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import queue
+import shutil
 import tempfile
-import time
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,13 +23,17 @@ _OBSERVATION_WAIT_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a temporary folder that goes when the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RaincheckError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="raincheck-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -36,6 +44,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/raincheck-{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under the shared folder. What is written there is removed when the application ends."""
+    return Location(spark, shared_folder(spark)).child_until_exit(f"raincheck-{purpose}").path + "/data"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path under the shared folder. What is written there is removed when the ``with`` block ends."""
+    with Location(spark, shared_folder(spark)).temporary_child(f"raincheck-{purpose}") as folder:
+        yield folder.path + "/data"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and continue from a reliable checkpoint of them."""
     shared_folder(rows.sparkSession)
@@ -50,9 +70,8 @@ def snapshot(rows: DataFrame) -> DataFrame:
     true size.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "snapshot")
+    folder = session_folder(spark, "snapshot")
     rows.write.parquet(folder)
-    Location(spark, folder).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -65,12 +84,12 @@ def observing(store: Store, rows: DataFrame, **aggregates: Column) -> tuple[Data
     named = [value.alias(name) for name, value in aggregates.items()]
     observation = Observation()
     stored = store(rows.observe(observation, *named))
-    deadline, arrival = time.monotonic() + _OBSERVATION_WAIT_SECONDS, observation._jo.future()
-    while time.monotonic() < deadline:
-        if arrival.isCompleted():
-            return stored, observation.get
-        time.sleep(0.005)
-    return stored, stored.agg(*named).first().asDict()
+    arrival = queue.SimpleQueue()
+    threading.Thread(target=lambda: arrival.put(observation.get), daemon=True).start()
+    try:
+        return stored, arrival.get(timeout=_OBSERVATION_WAIT_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(*named).first().asDict()
 
 
 def counting(store: Store, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, which means the same place in any process."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -55,25 +62,49 @@ class Location:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
     def publish_text(self, text: str) -> None:
+        """Create a small UTF-8 file that readers see either whole or not at all."""
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self.path}")
 
-    def remove_on_exit(self) -> None:
-        """Have a scratch folder that this application made removed when it ends."""
-        self._files.deleteOnExit(self._path)
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator["Location"]:
+        """Make a folder with a new name in this one, and remove it again when the ``with`` block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child
+        finally:
+            child._files.delete(child._path, True)
+
+    def child_until_exit(self, prefix: str) -> "Location":
+        """Make a folder with a new name in this one, which is removed when the application ends."""
+        child = self._new_child(prefix)
+        child._files.deleteOnExit(child._path)
+        return child
+
+    def _new_child(self, prefix: str) -> "Location":
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child._files.mkdirs(child._path)
+        return child
