@@ -18,17 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.llm.quality_views import Linear, content_view, fit_logistic, metadata_view, probability, terms_of
+from raincheck.llm.arrays import flatten
+from raincheck.llm.quality_views import Linear, content_view, family_of, fit_logistic, metadata_view, terms_of
 from raincheck.llm.runtime import Columns, Scratch, map_batches, stored, text_bytes
+from raincheck.operators.dedupe import first_per_key
 from raincheck.operators.frames import one_row_each
 from raincheck.operators.ordering import top_per_group
 
-_LABELS = ("quality", "toxic")
+_UNWANTED = {"quality": 0, "toxic": 1}
+_LABELS = tuple(_UNWANTED)
 _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
 _PENALTIES = {"content": 0.02, "metadata": 10.0}
 _CALIBRATION_FOLDS = 4
-# A word joins the lexicon if its G statistic against a label is one that chance gives one word in a million.
-_MIN_EVIDENCE = 24.0
+# The G statistic that chance gives about one word in two thousand.
+_MIN_EVIDENCE = 12.0
+# Junk shows mostly in statistics of the text, and abuse only in its words.
+_LEXICON_WORDS = {"quality": 32, "toxic": 288}
 
 Classifiers = Mapping[tuple[str, str], Linear]
 
@@ -38,16 +43,14 @@ class CoTraining(NamedTuple):
 
     The classifiers are fitted to at most ``max_labelled`` labelled documents, chosen by a hash of the id.
     In round n, a view hands over at most n times ``per_round`` documents of each class, of which it is at
-    least ``confidence`` sure, in the classes' proportions. The lexicon has at most ``lexicon_words`` words
-    per label. The metadata view uses those ``categories`` and ``sizes`` that the documents have as columns,
-    and the number of lines.
+    least ``confidence`` sure, in the classes' proportions. The metadata view uses those ``categories`` and
+    ``sizes`` that the documents have as columns, and the number of lines.
     """
 
     max_labelled: int = 20_000
     rounds: int = 3
     per_round: int = 300
     confidence: float = 0.95
-    lexicon_words: int = 48
     categories: Sequence[str] = ("source", "lang")
     sizes: Sequence[str] = ("n_chars",)
 
@@ -67,16 +70,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     pages = _pages(docs, settings)
     with Scratch() as scratch:
         present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-        sample = F.broadcast(scratch.store(present.orderBy(F.xxhash64("doc_id")).limit(settings.max_labelled)))
-        lexicon = _lexicon(pages.select("doc_id", "text").join(sample, "doc_id"), sample, settings.lexicon_words)
-        schema = "doc_id long, content array<float>, metadata array<float>"
+        drawn = present.orderBy(F.xxhash64("doc_id")).limit(settings.max_labelled)
+        calibrates = F.pmod(F.xxhash64("doc_id", F.lit("fold")), _CALIBRATION_FOLDS) == 0
+        sample = scratch.store(drawn.withColumn("calibrates", calibrates))
+        lexicon = _lexicon(pages.select("doc_id", "text").join(F.broadcast(sample.where("NOT calibrates")), "doc_id"), scratch)
+        schema = "doc_id long, content binary, metadata binary"
         views = scratch.store(map_batches(pages, partial(_views, lexicon), schema))
         widths = {
             "content": len(content_view(b"", lexicon)),
             "metadata": len(metadata_view([], [0] * (len(settings.sizes) + 1))),
         }
-        fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), _CALIBRATION_FOLDS)
-        labelled = _once_each(views.join(sample, "doc_id"), sample.columns).withColumn("calibrates", fold == 0)
+        labelled = _once_each(views.join(F.broadcast(sample), "doc_id"), sample.columns)
         learner = _Learner(labelled.toArrow().sort_by("doc_id"), widths)
 
         unlabelled = scratch.store(views.join(known, "doc_id", "left_anti"))
@@ -126,7 +130,11 @@ class _Learner:
         return fit_logistic(examples, answers, _PENALTIES[view]).calibrated(features[held_out], values[held_out])
 
     def _matrix(self, rows: pa.Table, view: str) -> np.ndarray:
-        return rows[view].combine_chunks().flatten().to_numpy().reshape(len(rows), self._widths[view])
+        return _features(rows[view].combine_chunks()).reshape(len(rows), self._widths[view])
+
+
+def _features(views: pa.Array) -> np.ndarray:
+    return flatten(views)[0].view(np.float32)
 
 
 def _agreed_labels(labels: DataFrame) -> DataFrame:
@@ -149,29 +157,38 @@ def _pages(docs: DataFrame, settings: CoTraining) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes(), categories.alias("categories"), sizes.alias("sizes"))
 
 
-def _lexicon(labelled_texts: DataFrame, sample: DataFrame, size: int) -> dict[bytes, int]:
-    """The words whose presence says most about each label, with their places among the features."""
+def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> dict[bytes, int]:
+    """The words that point most clearly to each unwanted class, with their places among the features.
+
+    A family of copies counts once, or else all the words of a much-copied text would look telling.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield [list(terms_of(text)) for text in batch["text"].to_pylist()], *(batch[label] for label in _LABELS)
+            texts = batch["text"].to_pylist()
+            terms = [b" ".join(terms_of(text)) for text in texts]
+            yield list(map(family_of, texts)), batch["doc_id"], terms, *(batch[label] for label in _LABELS)
 
+    examples = map_batches(labelled_texts, split, "family long, doc_id long, terms binary, quality int, toxic int")
+    examples = scratch.store(first_per_key(examples, ["family"], "doc_id"))
     classes = {(label, value): F.count_if(F.col(label) == value) for label, value in product(_LABELS, (0, 1))}
-    totals = dict(zip(classes, sample.agg(*classes.values()).first()))
+    totals = dict(zip(classes, examples.agg(*classes.values()).first()))
 
     def evidence(label: str) -> Column:
         """The G statistic of the table of documents by class and by whether they have the word."""
-        sizes = [F.lit(totals[label, value]) for value in (0, 1)]
-        having = [F.least(classes[label, value], sizes[value]) for value in (0, 1)]
+        values = 1 - _UNWANTED[label], _UNWANTED[label]
+        sizes, having = [F.lit(totals[label, value]) for value in values], [classes[label, value] for value in values]
         lacking = [whole - part for whole, part in zip(sizes, having)]
-        return 2 * (_log_likelihood(*having) + _log_likelihood(*lacking) - _log_likelihood(*sizes))
+        statistic = 2 * (_log_likelihood(*having) + _log_likelihood(*lacking) - _log_likelihood(*sizes))
+        return F.when(having[1] * sizes[0] > having[0] * sizes[1], statistic)
 
-    terms = map_batches(labelled_texts, split, "terms array<binary>, quality int, toxic int")
-    words = terms.select(F.explode("terms").alias("term"), *_LABELS).groupBy("term")
-    weighed = words.agg(*(evidence(label).alias(label) for label in _LABELS))
-    scored = weighed.select("term", one_row_each({"label": label, "evidence": F.col(label)} for label in _LABELS))
-    best = top_per_group(scored.where(F.col("evidence") >= _MIN_EVIDENCE), ["label"], [F.desc("evidence"), "term"], size)
-    return {term: place for place, term in enumerate(sorted({bytes(row.term) for row in best.collect()}))}
+    words = examples.select(F.explode(F.split(F.col("terms").cast("string"), " ")).alias("term"), *_LABELS)
+    weighed = words.groupBy("term").agg(*(evidence(label).alias(label) for label in _LABELS))
+    by_label = ({"label": label, "evidence": F.col(label), "room": room} for label, room in _LEXICON_WORDS.items())
+    scored = weighed.select(F.col("term").cast("binary"), one_row_each(by_label)).where(F.col("evidence") >= _MIN_EVIDENCE)
+    ranked = top_per_group(scored, ["label"], [F.desc("evidence"), "term"], max(_LEXICON_WORDS.values()))
+    chosen = sorted({bytes(row.term) for row in ranked.where("position <= room").collect()})
+    return {term: place for place, term in enumerate(chosen)}
 
 
 def _log_likelihood(negative: Column, positive: Column) -> Column:
@@ -185,7 +202,7 @@ def _views(lexicon: Mapping[bytes, int], batches: Iterator[pa.RecordBatch]) -> I
     for batch in batches:
         content = [content_view(text.as_py(), lexicon) for text in batch["text"]]
         metadata = list(map(metadata_view, batch["categories"].to_pylist(), batch["sizes"].to_pylist()))
-        yield batch["doc_id"], content, metadata
+        yield batch["doc_id"], list(map(bytes, content)), list(map(bytes, metadata))
 
 
 def _once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -196,7 +213,7 @@ def _once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def _log_odds(views: DataFrame, classifiers: Classifiers) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            features = {view: batch[view].flatten().to_numpy().reshape(len(batch), -1) for view in _OTHER_VIEW}
+            features = {view: _features(batch[view]).reshape(len(batch), -1) for view in _OTHER_VIEW}
             yield batch["doc_id"], *(np.round(model(features[view]), 6) for (_, view), model in classifiers.items())
 
     columns = ", ".join(f"{label}_by_{view} double" for label, view in classifiers)

@@ -14,6 +14,8 @@ _CLASS_OF_BYTE = np.array([[chr(byte) in members for members in _BYTE_CLASSES] f
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Added to the length of a text when shares are taken, so that a few words cannot look extreme.
 _STEADYING_WORDS = 5
+# A small value makes the weight of a single word dearer than that of a statistic of the whole text.
+_WORD_PRESENT = 0.3
 _CATEGORY_SLOTS = 64
 _NEWTON_STEPS = 50
 
@@ -23,6 +25,12 @@ def terms_of(text: bytes) -> set[bytes]:
     return set(text.lower().translate(_WITHOUT_PUNCTUATION).split())
 
 
+def family_of(text: bytes) -> int:
+    """The lowest hash of a text's word trigrams, which its copies and most near copies share."""
+    words = text.split()
+    return min(map(zlib.crc32, map(b" ".join, zip(words, words[1:], words[2:]))), default=zlib.crc32(text))
+
+
 def content_view(text: bytes, lexicon: Mapping[bytes, int]) -> np.ndarray:
     """What a text says: its kinds of characters, its repetition, and which words of the lexicon it has."""
     words = text.lower().split()
@@ -36,7 +44,7 @@ def content_view(text: bytes, lexicon: Mapping[bytes, int]) -> np.ndarray:
     ]
     shares = np.concatenate([kinds / (len(text) + 6 * _STEADYING_WORDS), np.array(repeats) / steadied])
     present = np.zeros(len(lexicon))
-    present[[lexicon[term] for term in lexicon.keys() & terms_of(text)]] = 1
+    present[[lexicon[term] for term in lexicon.keys() & terms_of(text)]] = _WORD_PRESENT
     return np.concatenate([shares, np.sqrt(shares), present], dtype=np.float32)
 
 
