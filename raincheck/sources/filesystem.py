@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -29,11 +30,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._path = self._new_path(child.path)
+        return child
 
     @property
     def uri(self) -> str:
@@ -89,6 +94,13 @@ class Location:
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self.path}")
 
+    def publish_folder(self, write: Callable[[str], None]) -> None:
+        """Have a function fill a folder that Spark's readers ignore, and then give it this name."""
+        draft = Location(self.spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+        write(draft.path)
+        if not self._files.rename(draft._path, self._path):
+            raise OSError(f"could not create {self.path}")
+
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator["Location"]:
         """Make a folder with a new name in this one, and remove it again when the ``with`` block ends."""

@@ -1,20 +1,23 @@
 """Parquet tables that a stopped job cannot damage.
 
 ``mode("overwrite")`` deletes the old rows before the new ones are safe, and ``mode("append")`` leaves
-half a batch visible after a crash. So every write here goes to a folder of its own::
+half a batch visible after a crash. So every write here goes to a folder of its own, and counts once a
+numbered manifest names it::
 
-    fact_reviews/version=00000001.replace_load-3f2a/
-    fact_reviews/version=00000002.append_batch-7/
+    fact_reviews/version=00000001.replace-3f2a91c0/
+    fact_reviews/version=00000002.append-77b0e41d/
+    fact_reviews/_manifests/2
 
-A folder counts once its marker file exists, and is never changed or deleted afterwards. A write may
-carry a *tag*; a second write with the same tag is skipped, which makes retries safe. A table takes
-one writer at a time and any number of readers.
+The newest manifest lists all folders in use, and small ones are merged as they pile up, so opening a table
+costs about the same at any age. Nothing is changed or deleted once written. A write may carry a *tag*; a
+second write with the same tag is skipped, which makes retries safe. A table takes one writer at a time and
+any number of readers.
 """
 
 import json
 import re
-from collections.abc import Iterator, Sequence
-from itertools import takewhile
+import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +29,29 @@ from raincheck.operators.checkpoints import observing
 from raincheck.operators.dedupe import last_per_key
 from raincheck.sources.filesystem import Location, literal
 
-_MARKER = "_COMPLETE"
-_TAG = "[A-Za-z0-9_-]*"
-_FOLDER = re.compile(rf"version=(\d+)\.(replace|append|upsert|drop)_({_TAG})")
-_COMPACT_EVERY = 16
+_VERSIONS_PER_TIER = 8
 
 
 class _Version(NamedTuple):
+    """A folder of rows. ``tier`` counts the merges that they have been through."""
+
     folder: str
-    number: int
-    kind: str
-    tag: str
+    overrides: bool
+    rows: int
+    highest: int
+    tier: int = 0
+
+
+class _Manifest(NamedTuple):
+    """A table after its write ``number``. ``generation`` and ``dropped`` are numbers of earlier writes."""
+
+    number: int = 0
+    tag: str = ""
+    schema: dict | None = None
+    live: Sequence[_Version] = ()
+    generation: int = 0
+    dropped: int = 0
+    highest_replaced: int = 0
 
 
 class StoredTable:
@@ -59,39 +74,41 @@ class StoredTable:
         self.key = list(key)
         self.counter = counter
         self.partition_by = list(partition_by)
-        self._markers: dict[str, dict] = {}
+        self._known = _Manifest()
 
     def exists(self) -> bool:
         """Whether a finished write has not been dropped since."""
-        return self._latest() is not None
+        return bool(self._current().live)
 
     def holds(self, tag: str) -> bool:
         """Whether a write with this tag has finished since the table was last dropped."""
-        return any(version.tag == tag and self._is_finished(version) for version in self._since_drop())
+        now = self._current()
+        attempts = map(int, filter(str.isdigit, (self.location / f"_tags/{valid_tag(tag)}").names()))
+        return any(now.dropped < number <= now.number and self._manifest(number).tag == tag for number in attempts)
 
-    def revision(self) -> int:
-        """A number that rises with every finished write or drop."""
-        return next((version.number for version in self._versions() if self._is_finished(version)), 0)
+    def generation(self) -> int:
+        """A number that stays the same for as long as rows are only appended."""
+        return self._current().generation
 
     def highest(self) -> int:
         """The highest value of the counter column, or 0 if there is none."""
-        latest = self._latest()
-        return self._marker(latest)["highest"] if latest else 0
+        return max((version.highest for version in self._current().live), default=0)
+
+    def highest_replaced(self) -> int:
+        """What :meth:`highest` was after the last :meth:`replace`."""
+        return self._current().highest_replaced
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        live = self._live()
-        if not live:
-            raise MissingTable(f"table not found: {self.location.path}")
-        kinds = [version.kind for version in live]
-        if "upsert" not in kinds[1:]:
-            return self._scan(live).drop("version")
-        first_upsert = kinds.index("upsert", 1)
-        older, newer = self._scan(live[:first_upsert]), self._scan(live[first_upsert:])
-        untouched = older.join(newer.select(*self.key), self.key, "left_anti")
-        if len(live) - first_upsert > 1:
-            newer = last_per_key(newer, self.key, "version")
-        return newer.unionByName(untouched).drop("version")
+        return self._merged(self._existing().live)
+
+    def read_after(self, highest: int) -> DataFrame:
+        """The rows whose counter is above a value. The folders from before the first such row are not opened."""
+        live = self._existing().live
+        first = next((place for place, version in enumerate(live) if version.highest > highest), None)
+        if first is None:
+            return self.read().limit(0)
+        return self._merged(live[first:]).where(F.col(self.counter) > highest)
 
     def replace(self, rows: DataFrame, tag: str = "") -> "StoredTable":
         """Make these rows the whole table."""
@@ -102,112 +119,136 @@ class StoredTable:
         return self._write(rows, "append", tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> "StoredTable":
-        """Add rows that take the place of stored rows with their key. Only these rows are written.
-
-        Reading pays for every upsert, so the table is compacted once many have piled up and they
-        weigh half as much as the rest. That keeps the rewriting proportional to the rows written.
-        """
+        """Add rows that take the place of stored rows with their key. Only these rows are written."""
         if not self.key:
             raise ValueError(f"{self.location.path} has no key to match rows on")
-        base, *later = self._write(rows, "upsert", tag)._live()
-        if later and len(later) % _COMPACT_EVERY == 0:
-            piled_up = sum((self.location / version.folder).size() for version in later)
-            if 2 * piled_up >= (self.location / base.folder).size():
-                self.compact()
-        return self
+        return self._write(rows, "upsert", tag)
 
     def compact(self) -> "StoredTable":
-        """Rewrite the table as a single version."""
-        return self.replace(self.read()) if len(self._live()) > 1 else self
+        """Rewrite the table as a single folder."""
+        if len(self._current().live) > 1:
+            self._merge_from(0)
+        return self
 
     def drop(self) -> None:
         """Make the table absent and forget its tags. An absent table is no error."""
         if self.exists():
-            (self._next_folder("drop", "") / _MARKER).publish_text("{}")
+            number = self._known.number + 1
+            self._commit(_Manifest(number, generation=number, dropped=number))
 
     def retired(self) -> list[str]:
-        """The folders whose Parquet files a retention job may delete. The markers must stay."""
-        live, newest = self._live(), self.revision()
-        old = [version for version in self._versions() if version not in live and version.number < newest]
-        return [f"{self.location.path}/{version.folder}" for version in old]
+        """The folders that are no longer read, which a retention job may delete."""
+        now = self._current()
+        live = {version.folder for version in now.live}
+        begun = filter(None, (re.fullmatch(r"version=(\d+)\..*", name) for name in self.location.names()))
+        old = (match[0] for match in begun if int(match[1]) <= now.number and match[0] not in live)
+        return [f"{self.location.path}/{folder}" for folder in old]
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> "StoredTable":
         if tag and self.holds(tag):
             return self
-        highest = 0
-        if kind != "replace" and self.exists():
-            rows, highest = self._conformed(rows), self.highest()
-        folder = self._next_folder(kind, tag)
+        now = self._current()
+        number, kept = now.number + 1, [] if kind == "replace" else now.live
+        rows = self._conformed(rows) if kept else rows
+        version = self._save(rows, kind, number)
+        after = now._replace(number=number, tag=tag, schema=rows.schema.jsonValue())
+        if version.rows or not kept:
+            after = after._replace(live=[*kept, version], generation=now.generation if kind == "append" else number)
+        if kind == "replace":
+            after = after._replace(highest_replaced=version.highest)
+        self._commit(after)
+        while (start := due_for_merging(self._known.live)) is not None:
+            self._merge_from(start)
+        return self
+
+    def _merge_from(self, start: int) -> None:
+        now = self._known
+        rows = self._merged(now.live[start:])
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        overrides = any(version.overrides for version in now.live[start:])
+        version = self._save(rows, "merge", now.number + 1)._replace(overrides=overrides, tier=now.live[-1].tier + 1)
+        self._commit(now._replace(number=now.number + 1, tag="", live=[*now.live[:start], version]))
 
-        def save(frame: DataFrame) -> None:
-            frame.write.partitionBy(*self.partition_by).parquet(folder.path)
+    def _save(self, rows: DataFrame, kind: str, number: int) -> _Version:
+        folder = f"version={number:08d}.{kind}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.location.path}/{folder}"
 
         def save_and_open(frame: DataFrame) -> DataFrame:
-            save(frame)
-            return self.spark.read.schema(frame.schema).parquet(literal(folder.path))
-
-        if self.counter:
-            _, seen = observing(save_and_open, rows, highest=F.max(self.counter))
-            highest = max(highest, seen["highest"] or 0)
-        else:
-            save(rows)
-        (folder / _MARKER).publish_text(json.dumps({"schema": rows.schema.jsonValue(), "highest": highest}))
-        return self
+            frame.write.partitionBy(*self.partition_by).parquet(path)
+            return self.spark.read.schema(frame.schema).parquet(literal(path))
+
+        _, seen = observing(save_and_open, rows, count=F.count("*"), highest=F.max(self.counter or F.lit(0)))
+        return _Version(folder, kind == "upsert", seen["count"], seen["highest"] or 0)
+
+    def _commit(self, manifest: _Manifest) -> None:
+        if manifest.tag and not (pointer := self.location / f"_tags/{manifest.tag}/{manifest.number}").exists():
+            pointer.publish_text("")
+        self._manifest_file(manifest.number).publish_text(json.dumps(manifest._asdict()))
+        self._known = manifest
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        stored = self._schema(self._latest())
+        stored = StructType.fromJson(self._known.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
             raise ValueError(f"{self.location.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
         return rows.select(*stored.names)
 
-    def _next_folder(self, kind: str, tag: str) -> Location:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        return self.location / f"version={number:08d}.{kind}_{valid_tag(tag)}"
+    def _merged(self, versions: Sequence[_Version]) -> DataFrame:
+        first_upsert = next((place for place, version in enumerate(versions) if place and version.overrides), None)
+        if first_upsert is None:
+            return self._scan(versions).drop("version")
+        older, newer = self._scan(versions[:first_upsert]), self._scan(versions[first_upsert:])
+        untouched = older.join(newer.select(*self.key), self.key, "left_anti")
+        if len(versions) - first_upsert > 1:
+            newer = last_per_key(newer, self.key, "version")
+        return newer.unionByName(untouched).drop("version")
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        schema = self._schema(versions[-1]).add("version", "string")
+        schema = StructType.fromJson(self._known.schema).add("version", "string")
         folders = [literal(f"{self.location.path}/{version.folder}") for version in versions]
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _schema(self, version: _Version) -> StructType:
-        return StructType.fromJson(self._marker(version)["schema"])
+    def _existing(self) -> _Manifest:
+        if not self.exists():
+            raise MissingTable(f"table not found: {self.location.path}")
+        return self._known
 
-    def _marker(self, version: _Version) -> dict | None:
-        if version.folder not in self._markers:
-            marker = self.location / f"{version.folder}/{_MARKER}"
-            if not marker.exists():
-                return None
-            self._markers[version.folder] = json.loads(marker.read_text())
-        return self._markers[version.folder]
+    def _current(self) -> _Manifest:
+        """The newest manifest. Their numbers have no gaps, so a galloping search finds it without a listing."""
+        number, stride = self._known.number, 1
+        while stride:
+            if self._manifest_file(number + stride).exists():
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number > self._known.number:
+            self._known = self._manifest(number)
+        return self._known
 
-    def _is_finished(self, version: _Version) -> bool:
-        return self._marker(version) is not None
+    def _manifest(self, number: int) -> _Manifest:
+        manifest = _Manifest(**json.loads(self._manifest_file(number).read_text()))
+        return manifest._replace(live=list(map(_Version._make, manifest.live)))
 
-    def _versions(self) -> list[_Version]:
-        """Every write that was begun, newest first."""
-        matches = filter(None, map(_FOLDER.fullmatch, reversed(self.location.names())))
-        return [_Version(match[0], int(match[1]), match[2], match[3]) for match in matches]
+    def _manifest_file(self, number: int) -> Location:
+        return self.location / f"_manifests/{number}"
 
-    def _since_drop(self) -> Iterator[_Version]:
-        return takewhile(lambda version: version.kind != "drop" or not self._is_finished(version), self._versions())
 
-    def _latest(self) -> _Version | None:
-        return next(filter(self._is_finished, self._since_drop()), None)
+def due_for_merging(live: Sequence[_Version]) -> int | None:
+    """The place from which the folders should become one, if enough of one tier have piled up.
 
-    def _live(self) -> list[_Version]:
-        """The versions that make up the table now, oldest first."""
-        live = []
-        for version in filter(self._is_finished, self._since_drop()):
-            live.append(version)
-            if version.kind == "replace":
-                break
-        return live[::-1]
+    A row is therefore rewritten once per tier. The first folder, usually a whole load, is included only
+    when the others hold half as many rows.
+    """
+    start = len(live) - _VERSIONS_PER_TIER
+    if start < 1 or live[start].tier > live[-1].tier:
+        return None
+    return 0 if 2 * sum(version.rows for version in live[1:]) >= live[0].rows else start
 
 
 def valid_tag(tag: str) -> str:
-    """The tag, after making sure that it can be part of a folder name."""
-    if not re.fullmatch(_TAG, tag):
+    """The tag, after making sure that it can be the name of a folder."""
+    if not re.fullmatch("[A-Za-z0-9_-]*", tag):
         raise RaincheckError(f"{tag!r} may hold only letters, digits, '_' and '-'")
     return tag
 

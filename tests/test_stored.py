@@ -1,12 +1,15 @@
 """Stored tables: what readers see after finished, repeated and interrupted writes."""
 
+import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from raincheck.errors import MissingTable
 from raincheck.operators.frames import small_frame
-from raincheck.sources.stored import StoredTable, quarantine_table
+from raincheck.sources.filesystem import Location
+from raincheck.sources.stored import StoredTable, due_for_merging, quarantine_table
 from tests.support import files_under, interrupted_at, rows_of
 
 
@@ -66,13 +69,44 @@ def test_piled_up_upserts_are_compacted_and_old_files_can_go(table, things):
     for number in range(17):
         table.upsert(things((number % 2, str(number))), f"batch-{number}")
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
-    assert len(table.retired()) == 17
+    assert len(table.retired()) == 17 + 1
     for folder in table.retired():
-        for part in Path(folder).glob("*.parquet"):
-            part.unlink()
+        shutil.rmtree(folder)
     assert rows_of(table.read()) == [(0, "16"), (1, "15")] and table.holds("batch-0")
 
 
+def test_small_writes_are_merged_without_rewriting_a_large_load(spark, table, things, monkeypatch):
+    load = set(table.replace(things(*((number, "old") for number in range(100)))).read().inputFiles())
+    for number in range(9):
+        table.upsert(things((number, "new"))) if number == 3 else table.append(things((100 + number, "new")))
+    assert load < set(table.read().inputFiles())
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+    assert rows_of(table.read().where("name = 'new'"), "id") == list(zip([3, 100, 101, 102, 104, 105, 106, 107, 108]))
+    assert load.isdisjoint(table.read_after(106).inputFiles()) and table.read_after(106).count() == 2
+
+    opened, read_text = [], Location.read_text
+    monkeypatch.setattr(Location, "read_text", lambda location: opened.append(location) or read_text(location))
+    assert StoredTable(spark, table.location.path, key=["id"]).read().count() == 108
+    assert len(opened) == 1
+
+
+def test_folders_stay_few_and_rewrites_cheap_however_long_appends_go_on():
+    live, most, rewritten = [SimpleNamespace(rows=10**9, tier=0)], 0, 0
+    for _ in range(10_000):
+        live.append(SimpleNamespace(rows=1, tier=0))
+        while (start := due_for_merging(live)) is not None:
+            live[start:] = [SimpleNamespace(rows=sum(part.rows for part in live[start:]), tier=live[-1].tier + 1)]
+            rewritten += live[-1].rows
+        most = max(most, len(live))
+    assert most <= 30 and rewritten <= 4 * 10_000
+
+
+def test_an_empty_batch_is_remembered_but_adds_nothing_to_read(table, things):
+    files, generation = table.replace(things((1, "a"))).read().inputFiles(), table.generation()
+    table.append(things(), "nothing").upsert(things())
+    assert table.holds("nothing") and (table.read().inputFiles(), table.generation()) == (files, generation)
+
+
 def test_quarantine_has_a_folder_per_reason(spark, tmp_path):
     table, schema = quarantine_table(spark, tmp_path, "lines"), "reason string, line_no bigint"
     assert rows_of(table.append(small_frame(spark, [], schema)).read()) == []
