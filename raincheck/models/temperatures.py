@@ -1,12 +1,13 @@
 """Estimating a station's missing daily highs."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.functions import geo
-from raincheck.functions.numbers import round_tenths
+from raincheck.functions.numbers import is_finite, round_tenths
 from raincheck.functions.weather import is_wet
 from raincheck.operators.checkpoints import materialize, observing
 from raincheck.operators.joins import lookup
@@ -15,9 +16,12 @@ from raincheck.session import for_each
 
 _REGION_KM = 150
 _SEASON_DAYS = 10
-# Differences beyond this come from faulty readings. They are clipped, so that they cannot steer the fit.
-_PLAUSIBLE_C = 25.0
-_MIN_EXAMPLES = 100
+# A clue of this size, or an error of that size, halves the weight of a day. Faulty readings thus fade out.
+_CLUE_SCALE_C = 25.0
+_ERROR_SCALE_C = 5.0
+_REWEIGHTINGS = 3
+# The ridge penalty is fixed while evidence adds up, so a correction grows from nothing with the examples.
+_PENALTY = 50.0
 _CLUES = ["season_gap", "range_gap", "low_surprise", "wet_surprise", "nearby_low_surprise"]
 _NEARBY_HIGH = "nearby_high_surprise"
 
@@ -28,22 +32,15 @@ def estimate_missing_highs(station_weather: DataFrame, stations: DataFrame) -> D
     The first guess interpolates between the station's surrounding highs. A linear model, learned on
     the days whose high is known, corrects it by how much the day's low, its rain and the stations
     nearby departed from their own interpolations: their *surprise*. A second model serves the days on
-    which no nearby station has a high either.
+    which no nearby station has a high either. Both are ridge fits with a robust loss, at any size.
     """
     high = F.col("max_temp_c")
     days, overall = observing(
         materialize, _own_clues(station_weather), high=F.avg(high), range=F.avg(high - F.col("min_temp_c"))
     )
-    known = F.col("high_surprise").isNotNull()
-    days, examples = observing(
-        materialize,
-        _with_nearby_clues(days, stations).fillna(0.0, _CLUES),
-        alone=F.count_if(known),
-        together=F.count_if(known & F.col(_NEARBY_HIGH).isNotNull()),
-    )
-    models = [([*_CLUES, _NEARBY_HIGH], examples["together"]), (_CLUES, examples["alone"])]
-    learnable = [clues for clues, count in models if count >= _MIN_EXAMPLES]
-    corrections = for_each(days.sparkSession, learnable, lambda clues: _learn_correction(days, clues))
+    days = materialize(_with_nearby_clues(days, stations).fillna(0.0, _CLUES))
+    models = [[*_CLUES, _NEARBY_HIGH], _CLUES]
+    corrections = for_each(days.sparkSession, models, lambda clues: _learn_correction(days, clues))
 
     estimate = F.coalesce(
         F.col("first_guess") + F.coalesce(*corrections, F.lit(0.0)),
@@ -84,7 +81,8 @@ def _own_clues(station_weather: DataFrame) -> DataFrame:
 
     def seasonal(value: Column) -> Column:
         around = station.orderBy(day).rangeBetween(-_SEASON_DAYS, _SEASON_DAYS)
-        return _mean_of_others(value, F.sum(value).over(around), F.count(value).over(around))
+        own_count = value.isNotNull().cast("int")
+        return _mean_of_others(value, own_count, F.sum(value).over(around), F.count(value).over(around))
 
     low, high, wet = F.col("min_temp_c"), F.col("max_temp_c"), is_wet().cast("double")
     guess = F.col("first_guess")
@@ -103,37 +101,55 @@ def _own_clues(station_weather: DataFrame) -> DataFrame:
         "range_gap": low + F.col("usual_range") - guess,
     }
     days = station_weather.withColumn("day_number", F.unix_date("date")).withColumns(context)
-    return days.select(*STATION_DAY, low, high, guess, *(_clipped(value).alias(name) for name, value in clues.items()))
+    finite = (F.when(is_finite(value), value).alias(name) for name, value in clues.items())
+    return days.select(*STATION_DAY, low, high, guess, *finite)
 
 
 def _with_nearby_clues(days: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the mean surprises of the region's other stations, from one total per region and day."""
+    """Add the robust mean surprises of the region's other stations, from one total per region and day.
+
+    A tenth of a station without surprise joins them, so that a lone faulty neighbour fades out too.
+    """
     located = stations.where(geo.has_position()).withColumn("point", geo.to_point())
     regions = located.select("station_id", F.xxhash64(geo.cell_of("point", _REGION_KM)).alias("region"))
     days = lookup(days, regions, ["station_id"], "left", sample_from=days)
-    shared = ("high_surprise", "low_surprise")
+    trust = {name: _root_weight(F.col(name) / _CLUE_SCALE_C) ** 2 for name in ("high_surprise", "low_surprise")}
     totals = days.groupBy("region", "date").agg(
-        *(F.sum(name).alias(f"{name}_sum") for name in shared),
-        *(F.count(name).alias(f"{name}_count") for name in shared),
+        *(F.sum(weight * F.col(name)).alias(f"{name}_sum") for name, weight in trust.items()),
+        *((F.sum(weight) + 0.1).alias(f"{name}_weight") for name, weight in trust.items()),
     )
     nearby = (
-        _mean_of_others(F.col(name), F.col(f"{name}_sum"), F.col(f"{name}_count")).alias(f"nearby_{name}")
-        for name in shared
+        _mean_of_others(F.col(name), weight, F.col(f"{name}_sum"), F.col(f"{name}_weight")).alias(f"nearby_{name}")
+        for name, weight in trust.items()
     )
     return lookup(days, totals, ["region", "date"], "left", sample_from=days).select(*days.columns, *nearby)
 
 
-def _mean_of_others(own: Column, total: Column, count: Column) -> Column:
-    return F.try_divide(total - F.coalesce(own, F.lit(0.0)), count - own.isNotNull().cast("int"))
+def _mean_of_others(own: Column, own_weight: Column, total: Column, weight: Column) -> Column:
+    return F.try_divide(total - F.zeroifnull(own * own_weight), weight - F.zeroifnull(own_weight))
 
 
-def _clipped(difference: Column) -> Column:
-    return F.when(F.abs(difference) > _PLAUSIBLE_C, F.signum(difference) * _PLAUSIBLE_C).otherwise(difference)
+def _root_weight(*scaled: Column) -> Column:
+    """The square root of the Cauchy weight of some values, each in units of its scale. It cannot overflow."""
+    return 1 / reduce(F.hypot, scaled, F.lit(1.0))
 
 
 def _learn_correction(days: DataFrame, clues: list[str]) -> Column:
-    """Regress the high's surprise on the clues. The prediction is null where a clue is."""
-    complete = days.dropna(subset=["high_surprise", *clues])
-    examples = VectorAssembler(inputCols=clues, outputCol="features").transform(complete)
-    fitted = LinearRegression(labelCol="high_surprise", solver="normal", regParam=1e-3).fit(examples)
-    return sum(F.col(name) * float(weight) for name, weight in zip(clues, fitted.coefficients)) + fitted.intercept
+    """Regress the high's surprise on the clues. The prediction is null where a clue is.
+
+    Each reweighting is one aggregation, from which only the normal equations return.
+    """
+    examples, target = days.dropna(subset=["high_surprise", *clues]), F.col("high_surprise")
+    terms, prediction = [F.lit(1.0), *map(F.col, clues)], F.lit(0.0)
+    pairs = np.triu_indices(len(terms) + 1)
+    for _ in range(_REWEIGHTINGS):
+        root = _root_weight((target - prediction) / _ERROR_SCALE_C, *(term / _CLUE_SCALE_C for term in terms[1:]))
+        columns = ((F.col("root") * value).alias(f"x{place}") for place, value in enumerate([*terms, target]))
+        weighted = examples.withColumn("root", root).select(*columns)
+        moments = np.zeros((len(terms) + 1,) * 2)
+        sums = weighted.selectExpr(*(f"zeroifnull(sum(x{row} * x{column}))" for row, column in zip(*pairs))).first()
+        moments[pairs] = moments.T[pairs] = list(sums)
+        # The last digits depend on the order in which tasks finish; without them an input gives one model.
+        weights = np.linalg.solve(moments[:-1, :-1] + _PENALTY * np.eye(len(terms)), moments[:-1, -1]).round(6)
+        prediction = sum(term * float(weight) for term, weight in zip(terms, weights))
+    return prediction

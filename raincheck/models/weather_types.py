@@ -13,7 +13,6 @@ from raincheck.operators.checkpoints import counting, materialize, observing
 from raincheck.operators.frames import small_frame
 from raincheck.plans.weather import MEASURES
 
-_DAYS_PER_PARTITION = 2_000_000
 _ATTEMPTS = 20
 
 
@@ -24,16 +23,18 @@ class WeatherTypes(NamedTuple):
     means: DataFrame
 
 
-def cluster_weather_types(station_weather: DataFrame, types: int = 5, seed: int = 0) -> WeatherTypes:
+def cluster_weather_types(
+    station_weather: DataFrame, types: int = 5, seed: int = 0, partitions: int = 16
+) -> WeatherTypes:
     """Cluster the days that have both temperatures, on standardised measures. Type 1 is the coldest.
 
     Readings come in tenths, so very many days share few distinct points. K-means iterates over those
     points, weighted by their days, and the days themselves are labelled in a single final pass.
+    The fit runs in ``partitions`` tasks at any size. Like the seed, that number decides its random start.
     """
     days, seen = observing(
         materialize,
         station_weather.dropna(subset=["min_temp_c", "max_temp_c"]),
-        count=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in MEASURES},
         **{f"spread_{name}": F.when(varies(name), F.stddev_pop(name)) for name in MEASURES},
     )
@@ -43,7 +44,7 @@ def cluster_weather_types(station_weather: DataFrame, types: int = 5, seed: int
     ]
     # K-means samples per partition, so the layout of the points must follow from the data alone.
     points = days.groupBy(*MEASURES).agg(F.count("*").alias("days"))
-    points = points.repartition(seen["count"] // _DAYS_PER_PARTITION + 1, F.xxhash64(*MEASURES))
+    points = points.repartition(partitions, F.xxhash64(*MEASURES))
     points, distinct = counting(materialize, points.sortWithinPartitions(*MEASURES))
 
     cluster, means = _fit(points, standardised, min(types, distinct), seed)

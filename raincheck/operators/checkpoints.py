@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -69,10 +69,24 @@ def snapshot(rows: DataFrame) -> DataFrame:
     the optimizer's size estimate, which repeated joins multiply without bound, while files have a
     true size.
     """
-    spark = rows.sparkSession
-    folder = session_folder(spark, "snapshot")
+    return _as_parquet(rows, session_folder(rows.sparkSession, "snapshot"))
+
+
+@contextmanager
+def rolling_snapshots(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`snapshot` for the state of a loop. Each removes the one before it, and the last goes with the block."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return _as_parquet(rows, latest.enter_context(scratch_folder(spark, "state")))
+
+        yield store
+
+
+def _as_parquet(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def observing(store: Store, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -7,6 +7,7 @@ linked, so a pile of points is a single node. What remains is to decide which ne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raincheck.errors import RaincheckError
 from raincheck.functions import geo
 from raincheck.operators.checkpoints import counting, materialize, observing, snapshot
 from raincheck.operators.components import connected_components
@@ -77,14 +78,14 @@ def _links(pairs: DataFrame, points: DataFrame, side: float, reach: float) -> Da
         possible, seen = observing(snapshot, possible, unproven=F.count_if(~F.col("proven")))
         links.append(possible.where("proven").select("a", "b").distinct())
         if not seen["unproven"]:
-            break
+            return union_all(links)
         unproven = lookup(possible, links[-1], ["a", "b"], "left_anti", sample_from=possible)
         undecided, count = counting(snapshot, unproven)
         if not count:
-            break
+            return union_all(links)
         side /= _SPLIT
         pairs, points = _split(undecided, points, side)
-    return union_all(links)
+    raise RaincheckError("some points lie so exactly at the radius that rounding decides; use another radius")
 
 
 def _split(pairs: DataFrame, points: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:

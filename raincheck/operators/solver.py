@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.errors import RaincheckError
-from raincheck.operators.checkpoints import observing, snapshot
+from raincheck.operators.checkpoints import observing, rolling_snapshots, snapshot
 from raincheck.operators.frames import union_all
 from raincheck.operators.joins import SaltedJoin, measure
 from raincheck.session import for_each
@@ -42,12 +42,12 @@ def solve(
     # Summing the state together with the product's terms joins them without a shuffle of its own.
     sums = [F.sum(name).alias(name) for name in (*state.columns, "product") if name != "item"]
     norm = step = None
-    with _multiplier(entries) as product_terms:
+    with _multiplier(entries) as product_terms, rolling_snapshots(entries.sparkSession) as keep:
         for _ in range(max_steps):
             terms = product_terms(state.select("item", guess.alias("value")))
-            state, seen = observing(snapshot, union_all([state, terms]).groupBy("item").agg(*sums), **progress)
+            state, seen = observing(keep, union_all([state, terms]).groupBy("item").agg(*sums), **progress)
             if (seen["worst"] or 0.0) <= tolerance:
-                return state.select("item", "x")
+                return snapshot(state.select("item", "x"))
 
             carry = seen["norm"] / norm if norm else 0.0
             norm = seen["norm"]
