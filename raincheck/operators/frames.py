@@ -1,5 +1,6 @@
 """Small helpers for assembling DataFrames."""
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -37,11 +38,32 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. ``xxhash64`` skips nulls, so it is also told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def digest(columns: Sequence[str]) -> Column:
+    """Aggregate: ``<count>-<hash>`` of distinct rows, whatever their order and partitioning."""
+    return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(row_hash(columns))))
+
+
+def digests(*frames: DataFrame) -> list[str]:
+    """The :func:`digest` of each frame, from one query."""
+    parts = (frame.agg(F.lit(place).alias("place"), digest(frame.columns)) for place, frame in enumerate(frames))
+    return [found for _, found in sorted(reduce(lambda left, right: left.union(right), parts).collect())]
+
+
+def rows_digested(found: str) -> int:
+    """The number of rows behind a :func:`digest`."""
+    return int(found.partition("-")[0])
+
+
 def fingerprint(*frames: DataFrame, salt: str = "") -> str:
-    """A digest of frames of distinct rows that does not depend on their order or partitioning."""
-    hashes = union_all(
-        frame.select(F.xxhash64(F.lit(f"{salt}/{position}"), *frame.columns).alias("hash"))
-        for position, frame in enumerate(frames)
-    )
-    count, digest = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
-    return f"{count:x}-{(digest or 0) % 2**64:016x}"
+    """A short name for the content of some frames of distinct rows."""
+    return short_hash(salt, *digests(*frames))
+
+
+def short_hash(*parts: str) -> str:
+    """24 hexadecimal digits that stand for some texts."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]

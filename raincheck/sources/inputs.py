@@ -5,8 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.session import concurrently
-from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS, read_export
+from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS, parse_export
 from raincheck.sources.tables import read_table
 from raincheck.sources.weather_csv import PRECIPITATION_COLUMNS, TEMPERATURE_COLUMNS, read_series, write_series
 
@@ -20,6 +21,12 @@ class Inputs(NamedTuple):
     reviews: DataFrame
 
 
+class ParsedInputs(Inputs):
+    """Inputs straight from files, with the digest of the reviews if parsing gave it. A changed copy has none."""
+
+    review_digest: str | None = None
+
+
 # The input table behind each field of Inputs, in the same order.
 INPUT_TABLES = ("daily_temperature", "daily_precipitation", "businesses", "reviews")
 
@@ -43,17 +50,18 @@ class ExportFiles:
     reviews: str
     numbered: bool = False
 
-    def read(self, spark: SparkSession) -> Inputs:
-        """Parse the files. A missing or malformed one is an error that names it."""
-        return Inputs(
-            *concurrently(
-                spark,
-                lambda: read_series(spark, self.temperature, TEMPERATURE_COLUMNS, self.numbered),
-                lambda: read_series(spark, self.precipitation, PRECIPITATION_COLUMNS, self.numbered),
-                lambda: read_export(spark, self.businesses, BUSINESS_FIELDS, self.numbered),
-                lambda: read_export(spark, self.reviews, REVIEW_FIELDS, self.numbered),
-            )
+    def read(self, spark: SparkSession, selection: Selection = DEFAULT_SELECTION) -> Inputs:
+        """Parse the files, up to the selection's line limit. A missing or malformed one is an error that names it."""
+        temperature, precipitation, businesses, reviews = concurrently(
+            spark,
+            lambda: read_series(spark, self.temperature, TEMPERATURE_COLUMNS, self.numbered),
+            lambda: read_series(spark, self.precipitation, PRECIPITATION_COLUMNS, self.numbered),
+            lambda: parse_export(spark, self.businesses, BUSINESS_FIELDS, self.numbered, selection.line_limit),
+            lambda: parse_export(spark, self.reviews, REVIEW_FIELDS, self.numbered, selection.review_line_limit),
         )
+        inputs = ParsedInputs(temperature, precipitation, businesses.rows, reviews.rows)
+        inputs.review_digest = reviews.digest
+        return inputs
 
 
 def write_exports(inputs: Inputs, folder: str) -> ExportFiles:

@@ -3,12 +3,13 @@
 Spark's JSON reader forgives what a load should not: it unpacks top-level arrays and ignores whatever
 follows the first value, so two records on one line become one. Here a line must be exactly one object.
 
-An *export* must be sound throughout and is read with a single parse. A *delivery* is judged line by
-line, down to the JSON type of each field.
+Its declared fields must be absent, null or of their JSON type. An *export* must be sound throughout, and
+nearly all its lines are parsed only once. A *delivery* is judged line by line.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from raincheck.errors import MalformedInput
 from raincheck.functions.text import flatten_list, is_blank, is_string_array
 from raincheck.operators.checkpoints import observing, snapshot
-from raincheck.operators.frames import with_costly_column
-from raincheck.sources.lines import number_lines, read_lines, scan_lines, with_place
+from raincheck.operators.frames import digest, with_costly_column
+from raincheck.sources.lines import number_lines, read_lines, scan_first_lines, scan_lines, with_place
+
+_LIKE_OTHER_JSON = r'\A(?:[\[{]|(?:true|false|"?[-+]?(?:NaN|Infinity|INF)"?|-?\d[-+.\deE]*+)\z)'
 
 
 @dataclass(frozen=True)
@@ -50,28 +53,58 @@ BUSINESS_FIELDS = {
 }
 
 
+class Export(NamedTuple):
+    """The rows of an export, and their digest if the parsing pass could tell it."""
+
+    rows: DataFrame
+    digest: str | None
+
+
 def read_export(spark: SparkSession, path: str, fields: Fields, numbered: bool = False) -> DataFrame:
     """Read ``line_no`` and the declared fields from a file or folder, keeping nothing else.
 
-    A line that is not one object, or has something other than a number in a numeric field, is an error
-    that names its file. NaN and infinity count as numbers, and a text field keeps any other JSON value,
-    such as a list, as its text.
+    A malformed line is an error that names its file. Unlike in a delivery, NaN and infinity count as
+    numbers, so that a table that holds them can be exported and read back.
 
     With ``numbered``, every record brings its own unique ``line_no``; otherwise that is its place in
     the files.
     """
-    lines = scan_lines(spark, path) if numbered else with_place(scan_lines(spark, path))
+    return parse_export(spark, path, fields, numbered).rows
+
+
+def parse_export(spark: SparkSession, path: str, fields: Fields, numbered: bool, limit: int | None = None) -> Export:
+    """:func:`read_export`, which for a trial run stops after ``limit`` records if their order is the files'."""
+    if numbered:
+        lines = scan_lines(spark, path).where(~is_blank("line"))
+    else:
+        # Blank lines stay until all are numbered, or the numbers would depend on where splits begin.
+        lines = with_place(scan_lines(spark, path)) if limit is None else scan_first_lines(spark, path, limit)
     origin = [name for name in lines.columns if name != "line"]
     schema = _schema({"line_no": INTEGER, **fields} if numbered else fields)
-    parsed = _with_record(lines.where(~is_blank("line")), schema, non_finite=True)
-    faulty = F.col("_record.line_no" if numbered else "_record").isNull()
-    records = parsed.select(*origin, "_record.*", faulty.alias("faulty")).drop("_seal")
-
-    bad_file = F.when(F.col("faulty"), F.col("file_name"))
-    records, bad = observing(snapshot, records, lines=F.count(bad_file), file=F.min(bad_file))
-    if bad["lines"]:
-        raise MalformedInput(f"malformed JSON Lines in {bad['file']} ({bad['lines']} bad lines under {path})")
-    return (records if numbered else number_lines(records)).select("line_no", *fields)
+    parsed = _with_record(lines, schema, non_finite=True)
+    faulty = F.col("_record.line_no" if numbered else "_record").isNull() | _has_mistyped_text(fields)
+    records = parsed.select(*origin, "_record.*", faulty.alias("faulty"), is_blank("line").alias("blank")).drop("_seal")
+
+    bad_file, columns = F.when(F.col("faulty") & ~F.col("blank"), F.col("file_name")), ["line_no", *fields]
+    also = {"digest": digest(columns)} if numbered else {}
+    records, seen = observing(snapshot, records, bad_lines=F.count(bad_file), bad_file=F.min(bad_file), **also)
+    if seen["bad_lines"]:
+        raise MalformedInput(f"malformed JSON Lines in {seen['bad_file']} ({seen['bad_lines']} bad lines under {path})")
+    records = records if numbered else number_lines(records).where(~F.col("blank"))
+    return Export(records.select(*columns), seen.get("digest"))
+
+
+def _has_mistyped_text(fields: Fields) -> Column:
+    """Whether a text field of ``_record`` holds a JSON value that it may not.
+
+    Spark hands over any value as its text, so a line is parsed again only where a text looks like that.
+    """
+    mistyped = F.lit(False)
+    for name, kind in fields.items():
+        if kind.sql_type == "string":
+            value, found = F.col(f"_record.`{name}`"), F.schema_of_variant(F.from_json("line", f"`{name}` variant")[name])
+            mistyped |= F.when(value.rlike(_LIKE_OTHER_JSON), ~kind.accepts(found, value).eqNullSafe(True)).otherwise(False)
+    return mistyped
 
 
 def read_delivery(spark: SparkSession, path: str, fields: Fields) -> DataFrame:

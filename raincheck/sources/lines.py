@@ -1,12 +1,14 @@
 """Text files as rows of ``(line_no, file_name, line)``, read in parallel."""
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from raincheck.operators.checkpoints import snapshot
-from raincheck.operators.frames import small_frame
+from raincheck.operators.checkpoints import counting, snapshot
+from raincheck.operators.frames import union_all
 from raincheck.operators.joins import lookup
-from raincheck.sources.filesystem import existing
+from raincheck.sources.filesystem import existing, literal
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -14,9 +16,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(snapshot(with_place(scan_lines(spark, path))))
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """The lines of a file or of all files below a folder, with their origin but no numbers yet."""
-    return with_origin(spark.read.text(existing(spark, path), recursiveFileLookup=True))
+    return with_origin(spark.read.text(existing(spark, path), wholetext=whole_files, recursiveFileLookup=True))
+
+
+def scan_first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """For a trial run, the first lines :func:`with_place`. Reading stops after them."""
+    everything = scan_lines(spark, path)
+    heads = [with_place(everything).limit(0)]
+    for file in sorted(everything.inputFiles()):
+        if count <= 0:
+            break
+        from_the_start = with_place(scan_lines(spark, literal(unquote(file)))).coalesce(1)
+        head, found = counting(snapshot, from_the_start.limit(count))
+        heads.append(head)
+        count -= found
+    return union_all(heads)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -36,16 +52,14 @@ def with_place(scanned: DataFrame) -> DataFrame:
 def number_lines(placed: DataFrame, after: int = 0) -> DataFrame:
     """Turn the places of :func:`with_place` into ``line_no``, counting on from ``after``.
 
-    Another scan may cut the files differently, so the rows must have been stored since. Only one row
-    per split returns to be added up, a list that Spark holds anyway to plan the scan.
+    Another scan may cut the files differently, so the rows must have been stored since. The running
+    total is over one row per split.
     """
     split = ["file_name", "_split"]
-    extents = placed.groupBy(*split).agg(F.min("_place"), F.max("_place")).collect()
-    shifts = []
-    for file_name, start, first, last in sorted(extents):
-        shifts.append((file_name, start, after + 1 - first))
-        after += last - first + 1
-    table = small_frame(placed.sparkSession, shifts, "file_name string, _split bigint, _shift bigint")
+    size = (F.max("_place") - F.min("_place") + 1).alias("size")
+    extents = placed.groupBy(*split).agg(F.min("_place").alias("first"), size)
+    earlier = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy(*split)) - F.col("size")
+    shifts = extents.select(*split, (earlier + after + 1 - F.col("first")).alias("_shift"))
     kept = [name for name in placed.columns if name not in ("_split", "_place")]
-    shifted = lookup(placed, table, split, sample_from=placed)
+    shifted = lookup(placed, shifts, split, sample_from=placed)
     return shifted.select((F.col("_place") + F.col("_shift")).alias("line_no"), *kept)

@@ -1,6 +1,5 @@
 """Weather CSV files, whose columns are found by stripped header name and read as text."""
 
-import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -9,36 +8,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.errors import MalformedInput
-from raincheck.functions.text import WHITE_SPACE, is_blank, strip
+from raincheck.functions.text import is_blank, strip
 from raincheck.operators.checkpoints import materialize, observing
-from raincheck.operators.frames import union_all, with_costly_column
+from raincheck.operators.frames import with_costly_column
 from raincheck.operators.joins import lookup
-from raincheck.sources.filesystem import literal
-from raincheck.sources.lines import read_lines, scan_lines
+from raincheck.sources.filesystem import Location
+from raincheck.sources.lines import number_lines, read_lines, scan_lines
 
 TEMPERATURE_COLUMNS = ("date", "min", "max")
 PRECIPITATION_COLUMNS = ("date", "precipitation")
 READING_COLUMNS = ("date", "min", "max", "precipitation")
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_LINES_PER_FILE = 10**9
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_FIELD = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+)'
+# A record and its line end, starting exactly where the one before it ended.
+_NEXT_RECORD = rf"\G{_FIELD}(?:,{_FIELD})*+(?:\r\n?|\n)"
 
 
 def read_series(spark: SparkSession, path: str, columns: Sequence[str], numbered: bool = False) -> DataFrame:
-    """Read ``line_no`` and the named columns of one daily series, from a file or a few in a folder.
+    """Read ``line_no`` and the named columns of one daily series, from a file or any number in a folder.
 
-    A missing column or a line with surplus fields is an error that names the file. With ``numbered``
-    the files have their own ``line_no`` column; otherwise it follows the order of files and lines.
+    A missing column, a line with surplus fields, or a quote that does not close at the end of its field
+    is an error that names the file. With ``numbered`` the files have their own ``line_no`` column;
+    otherwise it follows the order of files and records. Quoted fields may hold line breaks, so each file
+    is read by one task.
     """
-    files = sorted(unquote(uri) for uri in scan_lines(spark, path).inputFiles())
-    if not files:
+    files = scan_lines(spark, path, whole_files=True)
+    names = set(map(unquote, files.inputFiles()))
+    if not names:
         raise MalformedInput(f"no CSV file in {path}")
-    rows = union_all(_read_file(spark, name, index, columns, numbered) for index, name in enumerate(files))
-    rows, seen = observing(materialize, rows, bad_file=F.min("bad_file"))
-    if seen["bad_file"]:
-        raise MalformedInput(f"malformed CSV line in {seen['bad_file']}")
-    return rows.drop("bad_file")
+    complaint = F.min(F.concat("file_name", F.lit(" has "), "fault"))
+    parsed = _parse_files(files, ["line_no", *columns] if numbered else columns)
+    parsed, seen = observing(materialize, parsed, complaint=complaint, files=F.count_if("is_header"))
+    if seen["complaint"]:
+        raise MalformedInput(unquote(seen["complaint"]))
+    if seen["files"] < len(names):
+        raise MalformedInput(f"{min(name for name in names if not Location(spark, name).size())} is empty")
+    return (parsed if numbered else number_lines(parsed)).where(~F.col("is_header")).select("line_no", *columns)
 
 
 def write_series(rows: DataFrame, path: str) -> None:
@@ -46,31 +54,33 @@ def write_series(rows: DataFrame, path: str) -> None:
     rows.write.options(header=True, **_DIALECT).csv(path)
 
 
-def _read_file(spark: SparkSession, path: str, index: int, columns: Sequence[str], numbered: bool) -> DataFrame:
-    first = spark.read.text(literal(path)).where(F.col("value") != "").first()
-    header = [name.strip(WHITE_SPACE) for name in next(csv.reader([first.value]))] if first else []
-    absent = [name for name in (["line_no", *columns] if numbered else columns) if name not in header]
-    if absent:
-        raise MalformedInput(f"{path} has no column {', '.join(absent)}")
-
-    schema = ", ".join([*(f"field_{place} string" for place in range(len(header))), "uneven string"])
-    # Fields may hold line breaks, so a file is never split and its records are counted from 0.
-    reader = spark.read.schema(schema).options(multiLine=True, columnNameOfCorruptRecord="uneven", **_DIALECT)
-    records = reader.csv(literal(path)).withColumn("place", F.monotonically_increasing_id()).where(F.col("place") > 0)
-    # Spark goes by a file's first line end, which leaves a carriage return on lines of the other kind.
-    last = f"field_{len(header) - 1}"
-    records = records.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
-
-    def field(name: str) -> Column:
-        return F.col(f"field_{header.index(name)}")
-
-    line_no = field("line_no").try_cast("bigint") if numbered else F.col("place") + index * _LINES_PER_FILE + 1
-    overlong = F.col("uneven").isNotNull() & (F.size(_split("uneven")) > len(header))
-    return records.select(
-        line_no.alias("line_no"),
-        *(field(name).alias(name) for name in columns),
-        F.when(overlong | line_no.isNull(), path).alias("bad_file"),
+def _parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per header and record of whole files, with the named fields and what ``fault`` it shows."""
+    text = F.concat(F.regexp_replace("line", r"\A\uFEFF?[\r\n]*+", ""), F.lit("\n"))
+    files = with_costly_column(files.withColumn("line", text), "records", F.regexp_extract_all("line", F.lit(_NEXT_RECORD), 0))
+    header = F.transform(_split(_without_line_end(F.get("records", 0))), _header_name)
+    places = (F.array_position(header, name).cast("int").alias(name) for name in columns)
+    is_whole = F.octet_length(F.array_join("records", "")) == F.octet_length("line")
+    files = with_costly_column(files, "layout", F.struct(*places, F.size(header).alias("width"), is_whole.alias("is_whole")))
+
+    records = files.select("file_name", "_split", "layout", F.posexplode_outer("records").alias("_place", "record"))
+    records = with_costly_column(records, "fields", _split(_without_line_end(F.col("record"))))
+    layout, is_header = F.col("layout"), F.col("_place") == 0
+    values = {name: _field(layout[name]).try_cast("bigint" if name == "line_no" else "string") for name in columns}
+    absent = F.concat_ws(", ", *(F.when(layout[name] == 0, name) for name in columns))
+    fault = (
+        F.when(~layout["is_whole"], "a quote that does not close at the end of its field")
+        .when(absent != "", F.concat(F.lit("no column "), absent))
+        .when(F.size("fields") > layout["width"], "a line with too many fields")
     )
+    if "line_no" in values:
+        fault = fault.when(~is_header & values["line_no"].isNull(), "a line without a number")
+    named = (value.alias(name) for name, value in {**values, "is_header": is_header, "fault": fault}.items())
+    return records.where(~_without_line_end(F.col("record")).eqNullSafe("")).select("file_name", "_split", "_place", *named)
+
+
+def _without_line_end(record: Column) -> Column:
+    return F.rtrim(record, F.lit("\r\n"))
 
 
 @dataclass(frozen=True)
@@ -109,10 +119,7 @@ def parse_station_lines(lines: DataFrame) -> StationDelivery:
     records = records.where((F.col("line_no") > F.col("header_line_no")) & ~is_blank("line"))
     records = with_costly_column(records, "fields", _split("line"))
     overlong = F.size("fields") > F.col("width")
-    values = [
-        F.nullif(_unquote(F.get("fields", F.col(f"{name}_place") - 1)), F.lit("")).alias(name)
-        for name in READING_COLUMNS
-    ]
+    values = [_field(F.col(f"{name}_place")).alias(name) for name in READING_COLUMNS]
     origin = ["line_no", "file_name", "station_id"]
     return StationDelivery(
         readings=records.where(~overlong).select(*origin, *values),
@@ -121,7 +128,12 @@ def parse_station_lines(lines: DataFrame) -> StationDelivery:
     )
 
 
-def _split(line: str) -> Column:
+def _field(place: Column) -> Column:
+    """The value at a place of ``fields``, counted from 1; null if it is empty or absent."""
+    return F.nullif(_unquote(F.get("fields", place - 1)), F.lit(""))
+
+
+def _split(line: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
 
 

@@ -10,7 +10,7 @@ import pytest
 from raincheck.errors import MalformedInput, MissingInput
 from raincheck.jobs.ingest import read_review_jsonl
 from raincheck.session import overridden
-from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS, read_delivery, read_export
+from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS, parse_export, read_delivery, read_export
 from raincheck.sources.lines import read_lines
 from raincheck.sources.stored import quarantine_table
 from tests.support import assert_same_rows, delivery, rows_of
@@ -102,8 +102,25 @@ def test_an_export_loses_no_record_silently(spark, tmp_path, line):
         read_export(spark, tmp_path, REVIEW_FIELDS)
 
 
-def test_an_export_keeps_lists_and_numbers_as_text(spark, tmp_path):
-    lines = [business("a", ["Café"], postal_code=89501, stars=math.inf), "", business("b", None, stars="-Infinity")]
+@pytest.mark.parametrize("value", ['{"a": 1}', "[]", '["r"]', "7", "-1.5e3", "true", "NaN"])
+def test_an_export_refuses_an_id_that_is_not_text_but_not_text_that_looks_so(spark, tmp_path, value):
+    (tmp_path / "sound.jsonl").write_text(json.dumps({"review_id": value}))
+    (tmp_path / "wrong.jsonl").write_text(f'{{"review_id": {value}}}')
+    with pytest.raises(MalformedInput, match=r"wrong.jsonl \(1 bad lines"):
+        read_export(spark, tmp_path, REVIEW_FIELDS)
+
+
+def test_a_trial_run_stops_reading_at_its_limit(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text(f"{REVIEWS[0]}\n\n{REVIEWS[1]}\n")
+    (tmp_path / "b.jsonl").write_text("\n".join([*REVIEWS[2:9], "{cut off"]))
+    (tmp_path / "c.jsonl.gz").write_text("not even compressed")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
+        head = parse_export(spark, tmp_path, REVIEW_FIELDS, numbered=False, limit=6).rows
+    assert rows_of(head, "line_no", "review_id") == [(1, "r01"), *((n + 1, f"r0{n}") for n in range(2, 7))]
+
+
+def test_an_export_keeps_lists_as_text_and_numbers_that_are_not_finite(spark, tmp_path):
+    lines = [business("a", ["Café"], postal_code="89501", stars=math.inf), "", business("b", None, stars="-Infinity")]
     (tmp_path / "businesses.jsonl").write_text("\n".join(lines))
     found = rows_of(read_export(spark, tmp_path, BUSINESS_FIELDS), "line_no", "categories", "postal_code", "stars")
     assert found == [(1, '["Café"]', "89501", math.inf), (3, None, None, -math.inf)]

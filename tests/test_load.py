@@ -185,6 +185,14 @@ def test_other_inputs_need_a_reset_first(warehouse, city_inputs):
     assert rows_of(warehouse.star().dim_restaurant, "business_id") == [("b1",)]
 
 
+def test_a_reading_moved_to_another_column_makes_another_load(spark, warehouse, city_inputs):
+    def tag(low, high):
+        series = input_frame(spark, "daily_temperature", [(1, "20200301", low, high)])
+        return Load(warehouse, city_inputs._replace(temperature=series)).tag
+
+    assert tag(None, "50") != tag("50", None)
+
+
 def test_reset_gives_the_same_empty_tables_whatever_was_there(spark, small_data, tmp_path):
     described = rows_of(loading.reset_warehouse(spark, small_data))
     assert len(described) == 34 and sum(required for *_, required, _ in described) == 18

@@ -29,6 +29,14 @@ def test_a_faulty_series_file_is_named(spark, tmp_path, content):
         read_series(spark, tmp_path / "faulty.csv", TEMPERATURE_COLUMNS)
 
 
+@pytest.mark.parametrize("lines", ['"1,2,3', '1,"2,3', '1,2,"3', '1,2,"3\n4,5,"6', '1,2,"3"x'])
+def test_a_stray_quote_cannot_swallow_later_days(spark, tmp_path, lines):
+    (tmp_path / "sound.csv").write_text('date,min,max\n1,2",3\n')
+    (tmp_path / "stray.csv").write_text(f"date,min,max\n{lines}\n7,8,9\n")
+    with pytest.raises(MalformedInput, match="stray.csv has a quote"):
+        read_series(spark, tmp_path, TEMPERATURE_COLUMNS)
+
+
 def test_station_files_are_read_from_a_folder_per_station(spark, tmp_path):
     files = {
         "north 1/rain.csv": 'note, precipitation ,date\n"a, ""b""", 0.1,20200101\n\nx,1,20200102,\nshort\n',
