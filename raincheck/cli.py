@@ -11,20 +11,23 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from raincheck.errors import RaincheckError
+from raincheck.functions.weather import TEMPERATURE_BANDS, Bands
 from raincheck.jobs.catalog import JOBS
-from raincheck.plans.schema import DIM_RESTAURANT, DIM_USER, TABLES
+from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS, TABLES, TableSpec
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
+from raincheck.plans.star import Star
 from raincheck.plans.weather import clean_weather
 from raincheck.quality.constraints import broken_constraints
 from raincheck.quality.deliveries import selection_for_export
+from raincheck.reports.bands import balanced_limits, rating_by_limits
 from raincheck.reports.ratings import weather_reports
 from raincheck.session import build_session
 from raincheck.sources.inputs import ExportFiles
-from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS, read_delivery
+from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS, read_delivery, read_export
 from raincheck.sources.weather_csv import PRECIPITATION_COLUMNS, TEMPERATURE_COLUMNS, read_series
 from raincheck.streaming.ingest import ReviewLanding
 from raincheck.streaming.runner import StreamSettings, follow_text
-from raincheck.warehouse import layouts, updates
+from raincheck.warehouse import layouts, refresh, scoring, updates
 from raincheck.warehouse.database import Database
 from raincheck.warehouse.load import Load
 from raincheck.warehouse.store import Warehouse
@@ -56,7 +59,7 @@ def _load(args: Namespace) -> None:
     """Load the warehouse from CSV and JSON Lines files, or finish a load that was stopped."""
     warehouse = _warehouse(args)
     files = ExportFiles(args.temperature, args.precipitation, args.businesses, args.reviews, args.numbered)
-    inputs = files.read(warehouse.spark)
+    inputs = files.read(warehouse.spark, _selection(args))
     load = Load(warehouse, inputs, selection_for_export(inputs.businesses, _selection(args)), args.load_id)
     if args.strict:
         load.run_strict()
@@ -66,12 +69,19 @@ def _load(args: Namespace) -> None:
 
 def _report(args: Namespace) -> DataFrame:
     """Report ratings by rain, by temperature band, and by weekend and rain."""
-    return weather_reports(_warehouse(args).star())
+    bands = Bands.between(args.limits) if args.limits else TEMPERATURE_BANDS
+    return weather_reports(_star(args, DIM_DATE, FACT_REVIEWS), bands)
+
+
+def _bands(args: Namespace) -> DataFrame:
+    """Report ratings between temperature limits, or in bands of about equally many reviews."""
+    star = _star(args, DIM_DATE, FACT_REVIEWS)
+    return rating_by_limits(star, args.limits or balanced_limits(star, args.count))
 
 
 def _sql(args: Namespace) -> DataFrame:
     """Run SQL against dim_date, dim_restaurant, dim_user and fact_reviews."""
-    return _warehouse(args).sql(args.text)
+    return _star(args, *TABLES).sql(args.text)
 
 
 def _check(args: Namespace) -> None:
@@ -99,9 +109,31 @@ def _upsert_restaurants(args: Namespace) -> DataFrame:
 def _restate_weather(args: Namespace) -> DataFrame:
     """Replace the stored weather with a whole corrected series, and list the days that changed."""
     warehouse = _warehouse(args)
-    temperature = read_series(warehouse.spark, args.temperature, TEMPERATURE_COLUMNS)
-    precipitation = read_series(warehouse.spark, args.precipitation, PRECIPITATION_COLUMNS)
-    return updates.restate_weather(warehouse, clean_weather(temperature, precipitation, latest=True))
+    return updates.restate_weather(warehouse, _weather(args.temperature, args.precipitation, latest=True))
+
+
+def _extend_dates(args: Namespace) -> None:
+    """Add the days of a later weather delivery, and append the reviews that were waiting for them."""
+    count = refresh.extend_dates(_warehouse(args), _weather(args.temperature, args.precipitation))
+    print(f"appended {count} reviews")
+
+
+def _refresh(args: Namespace) -> DataFrame:
+    """Apply later businesses, weather and reviews in one run, and list the rows added to each table."""
+    warehouse = _warehouse(args)
+    deliveries = refresh.Deliveries(
+        read_delivery(warehouse.spark, args.later_businesses, BUSINESS_FIELDS),
+        read_delivery(warehouse.spark, args.later_reviews, REVIEW_FIELDS),
+        _weather(args.later_temperature, args.later_precipitation),
+    )
+    reviews = read_export(warehouse.spark, args.reviews, REVIEW_FIELDS, args.numbered)
+    weather = _weather(args.temperature, args.precipitation, numbered=args.numbered)
+    return refresh.apply_deliveries(warehouse, reviews, weather, deliveries, _selection(args))
+
+
+def _score(args: Namespace) -> DataFrame:
+    """Score the facts that a stored low-rating model did not learn from."""
+    return scoring.score_unseen_facts(_warehouse(args), args.model)
 
 
 def _sort(args: Namespace) -> None:
@@ -132,7 +164,7 @@ def _compact(args: Namespace) -> None:
 
 
 def _retired(args: Namespace) -> None:
-    """List the folders of the four tables whose Parquet files are no longer read."""
+    """List the folders of the four tables that are no longer read."""
     warehouse = _warehouse(args)
     for table in TABLES:
         for folder in warehouse[table].retired():
@@ -164,29 +196,50 @@ def _run(args: Namespace) -> DataFrame:
         if name not in settable:
             raise RaincheckError(f"{args.job} has no parameter {name}; it has {', '.join(settable) or 'none'}")
         try:
-            values[name] = text if defaults[name] is None else type(defaults[name])(text)
+            values[name] = _parsed_like(defaults[name], text)
         except ValueError as error:
             raise RaincheckError(f"bad value for {name}: {text}") from error
     return job(build_session(), args.data, **values)
 
 
+def _parsed_like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return tuple(map(float, text.split(",")))
+    return text if default is None else type(default)(text)
+
+
+def _star(args: Namespace, *needed: TableSpec) -> Star:
+    if args.warehouse.startswith("jdbc:"):
+        return Database(build_session(), args.warehouse).star(needed)
+    return _warehouse(args).star()
+
+
+def _weather(temperature: str, precipitation: str, latest: bool = False, numbered: bool = False) -> DataFrame:
+    files = (temperature, TEMPERATURE_COLUMNS), (precipitation, PRECIPITATION_COLUMNS)
+    return clean_weather(*(read_series(build_session(), path, columns, numbered) for path, columns in files), latest)
+
+
 def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
 def _selection(args: Namespace) -> Selection:
-    return Selection(args.state, args.city, args.category_pattern, args.line_limit)
+    return Selection(args.state, args.city, args.category_pattern, args.line_limit, args.chunk_size)
 
 
 def _parser() -> ArgumentParser:
-    stored, weather, selecting, showing = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, queried, weather, selecting, showing = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("warehouse", help="folder of the warehouse")
+    queried.add_argument("warehouse", help="folder of the warehouse, or JDBC URI of a database that holds it")
     weather.add_argument("--temperature", required=True, help="CSV with date, min and max in Fahrenheit")
     weather.add_argument("--precipitation", required=True, help="CSV with date and precipitation in inches")
     selecting.add_argument("--state", default=DEFAULT_SELECTION.state)
     selecting.add_argument("--city", default=DEFAULT_SELECTION.city)
     selecting.add_argument("--category-pattern", default=DEFAULT_SELECTION.category_pattern)
     selecting.add_argument("--line-limit", type=int, help="trial run: read only the first lines of each export")
+    selecting.add_argument(
+        "--chunk-size", type=int, default=DEFAULT_SELECTION.chunk_size, help="the limit on reviews is a multiple of this"
+    )
     showing.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     showing.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead")
 
@@ -205,12 +258,23 @@ def _parser() -> ArgumentParser:
     load.add_argument("--numbered", action="store_true", help="the records carry their own line_no")
     load.add_argument("--strict", action="store_true", help="refuse the load instead of quarantining rows")
     load.add_argument("--load-id", help="name of this load; by default a digest of the inputs")
-    command("report", _report, stored, showing)
-    command("sql", _sql, stored, showing).add_argument("text")
+    limits = {"nargs": "+", "type": float, "metavar": "CELSIUS", "help": "ascending limits of the temperature bands"}
+    command("report", _report, queried, showing).add_argument("--limits", **limits)
+    banding = command("bands", _bands, queried, showing).add_mutually_exclusive_group()
+    banding.add_argument("--limits", **limits)
+    banding.add_argument("--count", type=int, default=5, help="number of bands to choose")
+    command("sql", _sql, queried, showing).add_argument("text")
     command("check", _check, stored)
     command("append-reviews", _append_reviews, stored).add_argument("files")
     command("upsert-restaurants", _upsert_restaurants, stored, selecting, showing).add_argument("files")
     command("restate-weather", _restate_weather, stored, weather, showing)
+    command("extend-dates", _extend_dates, stored, weather)
+    refreshing = command("refresh", _refresh, stored, weather, selecting, showing)
+    refreshing.add_argument("--reviews", required=True, help="the review export of the first load")
+    refreshing.add_argument("--numbered", action="store_true", help="the first load's records carry their own line_no")
+    for name in ("businesses", "reviews", "temperature", "precipitation"):
+        refreshing.add_argument(f"--later-{name}", required=True, help=f"file or folder of the delivered {name}")
+    command("score", _score, stored, showing).add_argument("model", help="folder of a stored low-rating model")
     command("sort", _sort, stored)
     wanted = command("lookup", _lookup, stored, showing).add_mutually_exclusive_group(required=True)
     wanted.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))

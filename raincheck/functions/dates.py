@@ -26,6 +26,12 @@ def date_key(day: ColumnOrName) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: ColumnOrName) -> Column:
+    """The day that a :func:`date_key` stands for."""
+    number = as_column(key)
+    return F.make_date((number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100)
+
+
 def is_weekend(day: ColumnOrName) -> Column:
     """Whether the day is a Saturday or Sunday."""
     return F.weekday(day) >= 5

@@ -1,10 +1,14 @@
 """Units, flags and bands of weather readings."""
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from raincheck.errors import RaincheckError
 from raincheck.functions import ColumnOrName, as_column
 from raincheck.functions.numbers import parse_number, round_tenths
 
@@ -21,6 +25,15 @@ class Bands:
         if len(self.labels) != len(self.limits) + 1 or list(self.limits) != sorted(set(self.limits)):
             raise ValueError("bands need ascending limits and one label more than limits")
 
+    @classmethod
+    def between(cls, limits: Iterable[float]) -> "Bands":
+        """Temperature bands named after their limits in degrees Celsius, which must be finite and ascend."""
+        limits = tuple(map(float, limits))
+        ranges = list(pairwise([-math.inf, *limits, math.inf]))
+        if not all(low < high for low, high in ranges):
+            raise RaincheckError(f"band limits must ascend: {', '.join(map(str, limits))}")
+        return cls(limits, tuple(f"{low} to {high} C" for low, high in ranges), TEMPERATURE_BANDS.unknown)
+
     def label(self, measure: ColumnOrName) -> Column:
         """The label of the measure's band, or the unknown label for null."""
         value = as_column(measure)

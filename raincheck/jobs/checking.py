@@ -97,7 +97,8 @@ def reconcile_business_totals(spark: SparkSession, data: str) -> DataFrame:
 
 def city_coverage(spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Show how many restaurants and reviews every city has, to choose a target with enough data."""
-    return profiles.city_coverage(read_table(spark, data, "businesses"), common.all_reviews(spark, data), selection)
+    businesses, raw_reviews = read_table(spark, data, "businesses"), read_table(spark, data, "reviews")
+    return profiles.city_coverage(businesses, common.all_reviews(spark, data), raw_reviews, selection)
 
 
 def category_counts(spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from raincheck.errors import EmptyLoad
 from raincheck.operators.checkpoints import fresh_folder
 from raincheck.plans.local_weather import local_weather_facts
-from raincheck.plans.reviews import clean_reviews
+from raincheck.plans.reviews import clean_reviews, with_day
+from raincheck.plans.schema import FACT_REVIEWS
 from raincheck.plans.selection import Selection
 from raincheck.plans.star import Staged, Star, draft_star, stage
 from raincheck.plans.weather import clean_weather
@@ -33,6 +34,11 @@ def daily_series(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data, "daily_temperature"), read_table(spark, data, "daily_precipitation")
 
 
+def later_weather(spark: SparkSession, data: str) -> DataFrame:
+    """The cleaned later delivery of the single series."""
+    return clean_weather(read_table(spark, data, "later_temperature"), read_table(spark, data, "later_precipitation"))
+
+
 def station_series(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     """The raw temperature and precipitation of all stations."""
     return read_table(spark, data, "station_temperature"), read_table(spark, data, "station_precipitation")
@@ -62,7 +68,8 @@ def local_facts(spark: SparkSession, data: str, weather: DataFrame | None = None
     """The restaurant reviews of all cities with their local weather, which may be given ready cleaned."""
     businesses, stations = read_table(spark, data, "businesses"), read_table(spark, data, "stations")
     weather = station_weather(spark, data) if weather is None else weather
-    return local_weather_facts(all_reviews(spark, data), businesses, stations, weather)
+    lines = read_table(spark, data, "reviews")
+    return local_weather_facts(clean_reviews(lines), businesses, stations, weather, sample_from=with_day(lines))
 
 
 def staged(spark: SparkSession, data: str, selection: Selection, reuse: bool = False) -> Staged:
@@ -72,7 +79,7 @@ def staged(spark: SparkSession, data: str, selection: Selection, reuse: bool = F
 
 def rated_days(spark: SparkSession, data: str, selection: Selection) -> Star:
     """A draft of the star for jobs that look only at days with facts and show no surrogate key."""
-    return draft_star(staged(spark, data, selection), all_weather_days=True)
+    return draft_star(staged(spark, data, selection), calendar=False)
 
 
 def loaded_warehouse(spark: SparkSession, data: str, output: str | None, selection: Selection) -> Warehouse:
@@ -84,3 +91,10 @@ def loaded_warehouse(spark: SparkSession, data: str, output: str | None, selecti
         log.error("nothing was loaded: %s", reason)
         warehouse.create()
     return warehouse
+
+
+def described_facts(star: Star, *restaurant: str) -> DataFrame:
+    """Each fact with its natural keys, its day's weather, and any further columns of its restaurant."""
+    day = ("full_date", "is_weekend", "max_temp_c", "min_temp_c", "precipitation_mm", "had_precipitation")
+    joined = star.joined(restaurant=["business_id", *restaurant], user=["user_id"])
+    return joined.select(*FACT_REVIEWS.columns, "business_id", "user_id", *day, *restaurant)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from raincheck.jobs import common
 from raincheck.models import effects, low_ratings, recommendations, regression, temperatures, weather_types
-from raincheck.operators.checkpoints import materialize
+from raincheck.operators.checkpoints import materialize, snapshot
 from raincheck.operators.frames import small_frame
 from raincheck.plans.schema import DIM_RESTAURANT, DIM_USER
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
-from raincheck.plans.star import draft_star
+from raincheck.plans.star import draft_star, stage
+from raincheck.sources.inputs import read_inputs
 from raincheck.sources.stored import StoredTable
 from raincheck.sources.tables import read_table
+from raincheck.warehouse import scoring, updates
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +30,7 @@ def fit_rating_effects(
     spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION, penalty: float = 5.0
 ) -> DataFrame:
     """Separate reviewer strictness, restaurant quality and rain, giving each an adjusted rating."""
-    star = draft_star(common.staged(spark, data, selection), [DIM_RESTAURANT, DIM_USER], all_weather_days=True)
+    star = draft_star(common.staged(spark, data, selection), [DIM_RESTAURANT, DIM_USER], calendar=False)
     return effects.fit_rating_effects(star, penalty)
 
 
@@ -45,11 +47,9 @@ def predict_low_rating(
     Stores the model, and its area under the ROC curve on the scored reviews.
     """
     root = common.output_folder(spark, output)
-    facts = materialize(common.rated_days(spark, data, selection).facts_with_days().select(*low_ratings.COLUMNS))
-    is_later = F.col("full_date") >= date.fromisoformat(score_from)
-    trained = low_ratings.LowRatingModel.train(facts.where(~is_later), seed)
-    stored = StoredTable(spark, f"{root}/low_rating_model").replace(trained.parameters)
-    scored = materialize(low_ratings.LowRatingModel(stored.read()).score(facts.where(is_later)))
+    facts = _facts_with_ids(spark, data, selection)
+    model = _train_low_ratings(facts, root, score_from, seed)
+    scored = materialize(model.score(facts.where(model.is_later())))
 
     area = low_ratings.area_under_roc(scored)
     log.info("area under the ROC curve: %s", area)
@@ -57,18 +57,77 @@ def predict_low_rating(
     return scored
 
 
+def score_stored_reviews(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    selection: Selection = DEFAULT_SELECTION,
+    score_from: str = "2021-01-01",
+    seed: int = 0,
+) -> DataFrame:
+    """Score the stored facts that the stored low-rating model did not learn from, later deliveries included.
+
+    A model and a warehouse that ``output`` lacks are stored first. A model that is there is not trained again.
+    """
+    warehouse = common.loaded_warehouse(spark, data, output, selection)
+    updates.append_reviews(warehouse, common.delivered_reviews(spark, data))
+    model = _low_rating_table(spark, warehouse.location)
+    if not model.exists():
+        _train_low_ratings(_facts_with_ids(spark, data, selection), warehouse.location, score_from, seed)
+    return scoring.score_unseen_facts(warehouse, model.location.path)
+
+
+def _facts_with_ids(spark: SparkSession, data: str, selection: Selection) -> DataFrame:
+    """In a draft of the star, the natural ids stand in for the keys."""
+    facts = common.rated_days(spark, data, selection).facts_with_days()
+    named = facts.withColumnsRenamed({"restaurant_key": "business_id", "user_key": "user_id"})
+    return materialize(named.select(*low_ratings.COLUMNS))
+
+
+def _low_rating_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, f"{root}/low_rating_model")
+
+
+def _train_low_ratings(facts: DataFrame, root: str, before: str, seed: int) -> low_ratings.LowRatingModel:
+    trained = low_ratings.LowRatingModel.train(facts, seed, date.fromisoformat(before))
+    return low_ratings.LowRatingModel(_low_rating_table(facts.sparkSession, root).replace(trained.parameters).read())
+
+
 def recommend_restaurants(
-    spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION, count: int = 10
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    selection: Selection = DEFAULT_SELECTION,
+    count: int = 10,
+    reviews: str = "reviews",
+) -> DataFrame:
+    """Suggest to each reviewer the best restaurants they have not reviewed, for wet and for dry days.
+
+    Held-out ratings decide how far likings for categories are trusted. Their errors are stored, beside
+    those of a baseline without likings.
+    """
+    inputs = read_inputs(spark, data)._replace(reviews=read_table(spark, data, reviews))
+    star = draft_star(stage(inputs, selection, reuse=True), calendar=False)
+    star = star._replace(fact_reviews=snapshot(star.fact_reviews))
+    accuracy = StoredTable(spark, f"{common.output_folder(spark, output)}/recommendation_accuracy")
+    errors = accuracy.replace(recommendations.held_out_errors(star)).read().collect()
+    best = min(errors, key=lambda row: (round(row.tuning_rmse or 0, 9), -row.liking_prior))
+    log.info("chosen on held-out ratings: %s", best)
+    return recommendations.recommend(recommendations.learn_tastes(star, best.liking_prior), count)
+
+
+def recommend_to_regulars(
+    spark: SparkSession, data: str, output: str | None = None, selection: Selection = DEFAULT_SELECTION, count: int = 10
 ) -> DataFrame:
-    """Suggest to each reviewer the best restaurants they have not reviewed, for wet and for dry days."""
-    return recommendations.recommend(recommendations.learn_tastes(common.rated_days(spark, data, selection)), count)
+    """Suggest restaurants to the frequent diners, whose many reviews reveal which kinds of food they like."""
+    return recommend_restaurants(spark, data, output, selection, count, reviews="regular_reviews")
 
 
 def cluster_weather_types(
-    spark: SparkSession, data: str, output: str | None = None, types: int = 5, seed: int = 0
+    spark: SparkSession, data: str, output: str | None = None, types: int = 5, seed: int = 0, partitions: int = 16
 ) -> DataFrame:
     """Group station-days into kinds of weather found in the data, and store each kind's means."""
-    found = weather_types.cluster_weather_types(common.station_weather(spark, data), types, seed)
+    found = weather_types.cluster_weather_types(common.station_weather(spark, data), types, seed, partitions)
     StoredTable(spark, f"{common.output_folder(spark, output)}/weather_types").replace(found.means)
     return found.days
 

@@ -1,7 +1,8 @@
 """Jobs that backfill a stream from the input tables.
 
 The rows are delivered to an inbox under ``output`` in several parts. The stream is started for each
-part and stops when it has caught up, so every part but the first resumes from the checkpoint.
+part and stops when it has caught up, so every part but the first resumes from the checkpoint. A job that
+was itself stopped goes on from there when it is given the same ``output`` again.
 """
 
 from collections.abc import Callable, Sequence
@@ -75,7 +76,8 @@ def _backfill(
     inboxes = {name: f"{root}/inbox/{name}" for name in names}
     tables = {inbox: read_table(spark, data, name) for name, inbox in inboxes.items()}
     needed = sum(rows.count() for rows in tables.values()) // _ROWS_PER_STATE_PARTITION
-    settings = StreamSettings(state_partitions=max(needed, spark.sparkContext.defaultParallelism))
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    settings = StreamSettings(state_partitions=partitions, typical_rows=tables[inboxes[names[0]]])
 
     def run() -> StreamingQuery:
         return start(*(follow_table(spark, inbox, name) for name, inbox in inboxes.items()), settings)

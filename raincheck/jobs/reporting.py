@@ -1,7 +1,10 @@
 """Jobs that report on ratings straight from the inputs, without loading a warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from raincheck.functions.weather import TEMPERATURE_BANDS, Bands
 from raincheck.jobs import common
 from raincheck.operators.checkpoints import materialize
 from raincheck.plans.schema import DIM_RESTAURANT, FACT_REVIEWS
@@ -17,9 +20,12 @@ def rating_by_precipitation(spark: SparkSession, data: str, selection: Selection
     return ratings.rating_by_precipitation(common.rated_days(spark, data, selection))
 
 
-def rating_by_temperature(spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
-    """Compare ratings across five bands of the day's highest temperature."""
-    return ratings.rating_by_temperature(common.rated_days(spark, data, selection))
+def rating_by_temperature(
+    spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION, limits: Sequence[float] = ()
+) -> DataFrame:
+    """Compare ratings across five bands of the day's highest temperature, or between the given ``limits``."""
+    bands = Bands.between(limits) if limits else TEMPERATURE_BANDS
+    return ratings.rating_by_temperature(common.rated_days(spark, data, selection), bands)
 
 
 def rating_by_weekend_precipitation(
@@ -92,7 +98,7 @@ def rating_against_recent_baseline(
     spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION, days: int = 90
 ) -> DataFrame:
     """Set each review against its restaurant's recent ratings, beside that day's weather."""
-    star = draft_star(common.staged(spark, data, selection), [DIM_RESTAURANT], all_weather_days=True)
+    star = draft_star(common.staged(spark, data, selection), [DIM_RESTAURANT], calendar=False)
     return comparisons.rating_against_recent_baseline(star, days)
 
 
@@ -100,7 +106,7 @@ def sample_facts_by_band(
     spark: SparkSession, data: str, selection: Selection = DEFAULT_SELECTION, size: int = 200, seed: int = 0
 ) -> DataFrame:
     """Draw an equally large random sample of reviews from each temperature band."""
-    star = draft_star(common.staged(spark, data, selection), [FACT_REVIEWS], all_weather_days=True)
+    star = draft_star(common.staged(spark, data, selection), [FACT_REVIEWS], calendar=False)
     return comparisons.sample_by_band(star, size, seed)
 
 

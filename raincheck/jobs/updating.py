@@ -11,21 +11,47 @@ from raincheck.operators.checkpoints import materialize
 from raincheck.plans.schema import DIM_RESTAURANT, DIM_USER, FACT_REVIEWS
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.weather import clean_weather
+from raincheck.reports import rating_summary
 from raincheck.sources.stored import StoredTable, quarantine_table
 from raincheck.sources.tables import read_table
 from raincheck.sources.weather_csv import parse_station_lines
-from raincheck.warehouse import merges, updates
+from raincheck.warehouse import merges, refresh, updates
 from raincheck.warehouse.store import Warehouse
 
 
 def append_review_batch(
     spark: SparkSession, data: str, output: str | None = None, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
-    """Append the delivered reviews and their new users; return all facts, the new ones ``appended``."""
+    """Append the delivered reviews and their new users; return all facts, delivered ones ``appended``."""
     warehouse = common.loaded_warehouse(spark, data, output, selection)
-    appended = (F.col("review_fact_key") > warehouse[FACT_REVIEWS].highest()).alias("appended")
     updates.append_reviews(warehouse, common.delivered_reviews(spark, data))
-    return warehouse.star().joined(user=["user_id"]).select(*FACT_REVIEWS.columns, "user_id", appended)
+    facts = refresh.with_origin(warehouse, warehouse.star().joined(user=["user_id"]))
+    return facts.select(*FACT_REVIEWS.columns, "user_id", (F.col("origin") == "delivery").alias("appended"))
+
+
+def extend_dim_date(
+    spark: SparkSession, data: str, output: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    """Add the days of the later weather and the reviews that waited for them; return every day with its facts."""
+    warehouse = common.loaded_warehouse(spark, data, output, selection)
+    if warehouse[FACT_REVIEWS].highest():
+        refresh.extend_dates(warehouse, common.later_weather(spark, data))
+    keys = F.min("review_fact_key").alias("min_fact_key"), F.max("review_fact_key").alias("max_fact_key")
+    totals = warehouse[FACT_REVIEWS].read().groupBy("date_key").agg(*rating_summary(), *keys)
+    return refresh.days_with_origin(warehouse).join(totals, "date_key", "left").fillna({"num_reviews": 0})
+
+
+def refresh_warehouse(
+    spark: SparkSession, data: str, output: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    """Apply the later businesses, weather and reviews in one run; return every fact with its ``origin``."""
+    warehouse = common.loaded_warehouse(spark, data, output, selection)
+    if warehouse[FACT_REVIEWS].highest():
+        readers = common.delivered_businesses, common.delivered_reviews, common.later_weather
+        deliveries = refresh.Deliveries(*(read(spark, data) for read in readers))
+        weather = clean_weather(*common.daily_series(spark, data))
+        refresh.apply_deliveries(warehouse, read_table(spark, data, "reviews"), weather, deliveries, selection)
+    return refresh.with_origin(warehouse, common.described_facts(warehouse.star(), "name"))
 
 
 def upsert_dim_restaurant(
@@ -79,15 +105,8 @@ def merge_station_weather(spark: SparkSession, data: str, output: str | None = N
 
 
 def refresh_monthly_ratings(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Build the monthly ratings per business load by load, one for each year in which reviews arrived."""
-    root = common.output_folder(spark, output)
-    load_id = F.coalesce(F.year("received_at").cast("string"), F.lit("undated")).alias("load_id")
-    loads = StoredTable(spark, f"{root}/review_loads", partition_by=["load_id"])
-    _ensure(loads, lambda: common.all_reviews(spark, data).select("business_id", "date", "rating", load_id))
-
-    reviews, table = loads.read(), merges.monthly_rating_table(spark, root)
-    for (name,) in sorted(reviews.select("load_id").distinct().collect()) or [("empty",)]:
-        merges.add_monthly_ratings(table, reviews.where(F.col("load_id") == name), name)
+    """Bring the monthly ratings per business up to date load by load, one for each year in which reviews arrived."""
+    table = merges.refresh_monthly_ratings(spark, common.output_folder(spark, output), common.all_reviews(spark, data))
     return merges.monthly_ratings(table)
 
 

@@ -1,6 +1,7 @@
 """The chance that a review is a low one, from its restaurant, its reviewer and its day."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -14,7 +15,7 @@ from raincheck.operators.joins import lookup
 
 LOW_RATING = 2
 
-_KEYS = ("restaurant_key", "user_key")
+_KEYS = ("business_id", "user_id")
 _DAY = ("full_date", "max_temp_c", "precipitation_mm", "had_precipitation", "is_weekend")
 # What the model reads of a fact and its day.
 COLUMNS = ("review_id", "rating", *_KEYS, *_DAY)
@@ -49,21 +50,22 @@ class LowRatingModel:
     """A logistic regression on the weather and on each restaurant's and user's record of low ratings.
 
     The whole model is one table of ``(part, member, value)``, so storing ``parameters`` saves it and
-    wrapping the stored table restores it. It scores facts keyed like those that it learned from.
+    wrapping the stored table restores it. It knows restaurants and users by their own ids, so it can
+    score any warehouse, whatever its surrogate keys.
     """
 
     parameters: DataFrame
 
     @classmethod
-    def train(cls, facts: DataFrame, seed: int = 0) -> "LowRatingModel":
-        """Learn from facts joined with their days.
+    def train(cls, facts: DataFrame, seed: int = 0, before: date = date.max) -> "LowRatingModel":
+        """Learn from the facts dated before a day, joined with their days and natural keys.
 
         While the weights are fitted, a review sees only the records made from the other folds.
         Otherwise its own rating would leak into its inputs and the records would be trusted too much.
         """
         spark = facts.sparkSession
         fold = F.pmod(F.xxhash64(F.lit(seed), "review_id"), _FOLDS).alias("fold")
-        history = facts.select(*COLUMNS, _is_low(), fold)
+        history = facts.where(F.col("full_date") < before).select(*COLUMNS, _is_low(), fold)
         history, seen = observing(materialize, history, count=F.count("*"), low=F.count_if("is_low"))
         if not seen["count"]:
             return cls(small_frame(spark, [], _SCHEMA))
@@ -84,18 +86,23 @@ class LowRatingModel:
             parts.append(members.agg(lift(F.sum("low"), F.sum("other")).alias("value")))
 
         weights = [("weight", name, value) for name, value in _fit_weights(examples).items()]
-        return cls(union_all([small_frame(spark, weights, _SCHEMA), *parts]))
+        return cls(union_all([small_frame(spark, [*weights, ("before", before.isoformat(), None)], _SCHEMA), *parts]))
 
-    def score(self, facts: DataFrame) -> DataFrame:
-        """``(review_id, is_low, low_probability)`` of facts joined with their days; none if untrained."""
+    def is_later(self) -> Column:
+        """Whether a fact's ``full_date`` lies after the days that the model learned from."""
+        before = self._part("before").first()
+        return F.col("full_date") >= F.lit(before and before.member).cast("date")
+
+    def score(self, facts: DataFrame, *kept: str) -> DataFrame:
+        """``review_id``, the ``kept`` columns, ``is_low`` and ``low_probability`` of facts; none if untrained."""
         weights = dict(self._part("weight").collect())
-        scored = facts = facts.withColumns({key: F.col(key).cast("string") for key in _KEYS})
+        scored = facts
         for key in _KEYS:
             scored = lookup(scored, self._part(key).toDF(key, f"{key}_lift"), [key], "left", sample_from=facts)
         terms = {"intercept": F.lit(1.0), **_features()}
         log_odds = sum((terms[name] * weight for name, weight in sorted(weights.items())), F.lit(0.0))
         probability = (1 / (1 + F.exp(-log_odds))).alias("low_probability")
-        return scored.where(F.lit(bool(weights))).select("review_id", _is_low(), probability)
+        return scored.where(F.lit(bool(weights))).select("review_id", *kept, _is_low(), probability)
 
     def _part(self, name: str) -> DataFrame:
         return self.parameters.where(F.col("part") == name).select("member", "value")

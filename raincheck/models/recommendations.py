@@ -10,11 +10,13 @@ never negative, so a user's best unvisited restaurants are all near the top of t
 a shelf that they like.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from raincheck.functions.weather import rain_label
 from raincheck.operators.checkpoints import counting, materialize, observing
 from raincheck.operators.frames import one_row_each, union_all
 from raincheck.operators.joins import lookup
@@ -29,7 +31,8 @@ GENERAL_SHELF = ""
 _QUALITY_PRIOR = 5
 _WEATHER_PRIOR = 50
 _LENIENCY_PRIOR = 5
-_LIKING_PRIOR = 20
+# The ones that are tried for likings. With the last there are none, which is the baseline.
+LIKING_PRIORS = (2.0, 5.0, 10.0, 20.0, 50.0, 200.0, math.inf)
 _SLOTS_PER_ROW = 1000
 
 
@@ -38,7 +41,8 @@ class Tastes:
     """What was learned from a star.
 
     ``scores``: ``(restaurant_key, business_id, shelves, weather, score)``.
-    ``likings``: ``(user_key, user_id, leniency, shelf, liking, visited)``; every user has the general shelf.
+    ``likings``: ``(user_key, user_id, leniency, shelf, liking, reviews, visited)``; every user has the
+    general shelf.
     ``visits``: the distinct ``(user_key, restaurant_key)`` pairs that have a review.
     """
 
@@ -47,7 +51,7 @@ class Tastes:
     visits: DataFrame
 
 
-def learn_tastes(star: Star) -> Tastes:
+def learn_tastes(star: Star, liking_prior: float = 20.0) -> Tastes:
     """Learn restaurant scores and user tastes from the facts."""
     n, wet = F.col("n"), F.col("had_precipitation")
     visits = (
@@ -75,15 +79,15 @@ def learn_tastes(star: Star) -> Tastes:
     leniency = F.coalesce(F.col("surplus") / (n + _LENIENCY_PRIOR), F.lit(0.0)).alias("leniency")
     users = star.dim_user.join(experience.where(is_general), "user_key", "left").fillna({"visited": 0})
     users = users.select("user_key", "user_id", leniency, "visited")
-    general = users.withColumns({"shelf": F.lit(GENERAL_SHELF), "liking": F.lit(0.0)})
+    general = users.withColumns({"shelf": F.lit(GENERAL_SHELF), "liking": F.lit(0.0), "reviews": F.lit(0)})
 
     # A category that nearly all restaurants have says little about taste.
     rarity = restaurants.select(shelf.alias("shelf")).groupBy("shelf").agg((1 - F.count("*") / count).alias("rarity"))
-    liking = F.col("rarity") * (F.col("surplus") - n * F.col("leniency")) / (n + _LIKING_PRIOR)
+    liking = F.col("rarity") * (F.col("surplus") - n * F.col("leniency")) / (n + liking_prior)
     liked = (
         lookup(experience.where(~is_general), rarity, ["shelf"], sample_from=experience)
         .join(users.drop("visited"), "user_key")
-        .withColumn("liking", liking)
+        .withColumns({"liking": liking, "reviews": n})
         .where(F.col("liking") > 0)
     )
     by_weather = one_row_each({"weather": kind, "score": F.col(f"{kind}_score")} for kind in ("wet", "dry"))
@@ -94,6 +98,37 @@ def learn_tastes(star: Star) -> Tastes:
     )
 
 
+def held_out_errors(star: Star) -> DataFrame:
+    """For each of :data:`LIKING_PRIORS`, the root mean squared error on ratings that were not learned from.
+
+    A fifth of the (user, restaurant) pairs is held out. ``tuning_rmse`` on one half of them is for choosing
+    the prior, and ``test_rmse`` on the other for judging it. Both are null without such ratings.
+    """
+    tenth = F.pmod(F.xxhash64("user_key", "restaurant_key"), 10)
+    # With a prior of 1, any other follows from a liking's number of reviews.
+    tastes = learn_tastes(star._replace(fact_reviews=star.fact_reviews.where(tenth > 1)), liking_prior=1.0)
+    days = star.with_days(star.fact_reviews.where(tenth <= 1)).withColumn("weather", rain_label())
+    visit = ["user_key", "restaurant_key", "weather", "rating", "copies"]
+    held_out = materialize(days.groupBy(*visit[:-1]).agg(F.count("*").alias("copies")))
+    scored = lookup(held_out, tastes.scores, ["restaurant_key", "weather"], sample_from=held_out)
+    shelved = scored.select(*visit, "score", F.explode("shelves").alias("shelf"))
+    reviews = F.col("reviews")
+    liking = F.col("liking") * (reviews + 1) / (reviews + F.col("liking_prior"))
+    errors = (
+        lookup(shelved, tastes.likings, ["user_key", "shelf"])
+        .withColumn("liking_prior", F.explode(F.lit(list(LIKING_PRIORS))))
+        .groupBy(*visit, "liking_prior")
+        .agg((F.max(F.col("score") + F.col("leniency") + liking) - F.col("rating")).alias("error"))
+    )
+
+    def rmse(prior: float, half: int) -> Column:
+        copies = F.when((F.col("liking_prior") == prior) & (tenth == half), F.col("copies"))
+        return F.sqrt(F.sum(copies * F.col("error") ** 2) / F.sum(copies))
+
+    rows = ({"liking_prior": prior, "tuning_rmse": rmse(prior, 0), "test_rmse": rmse(prior, 1)} for prior in LIKING_PRIORS)
+    return errors.agg(one_row_each(rows))
+
+
 def _score_restaurants(restaurants: DataFrame, visits: DataFrame, mean: float) -> DataFrame:
     names = ["n", "total", "wet_n", "wet_total"]
     n, total, wet_n, wet_total = map(F.col, names)

@@ -5,13 +5,13 @@ downstream reuses the partitioning. The joins here do not depend on that.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
 from raincheck.operators.checkpoints import materialize, observing
 from raincheck.operators.frames import small_frame
@@ -19,7 +19,6 @@ from raincheck.session import broadcast_limit, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
-_STREAM_PIECES = 16
 
 
 class Measured(NamedTuple):
@@ -28,6 +27,11 @@ class Measured(NamedTuple):
     table: DataFrame
     is_small: bool
 
+    @classmethod
+    def of(cls, table: DataFrame, size: int | None) -> "Measured":
+        """A stored table whose :func:`total_bytes` are known."""
+        return cls(table, (size or 0) <= broadcast_limit(table.sparkSession))
+
     def renamed(self, *names: str) -> "Measured":
         """The same table with other column names, for joining it a second time."""
         return Measured(self.table.toDF(*names), self.is_small)
@@ -48,12 +52,14 @@ def lookup(
 
     Salting needs a look at the keys first. ``sample_from`` names a frame with about the same keys
     as ``rows`` that is cheap to read, such as a plain scan. Without one, ``rows`` is checkpointed so
-    that it is not computed twice.
+    that it is not computed twice. A stream cannot be looked at ahead, so without one it is not salted.
     """
     table, is_small = table if isinstance(table, Measured) else measure(table)
     if is_small:
         return rows.join(F.broadcast(table), list(on), how)
-    if sample_from is None and not rows.isStreaming:
+    if sample_from is None and rows.isStreaming:
+        return rows.join(table.hint("merge"), list(on), how)
+    if sample_from is None:
         rows = materialize(rows)
     return SaltedJoin(rows, on, sample_from).join(table, how)
 
@@ -70,9 +76,13 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def measure(table: DataFrame) -> Measured:
     """Checkpoint a table and take its size in the same pass."""
-    row_bytes = " + ".join(["8L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)])
-    table, seen = observing(materialize, table, size=F.sum(F.expr(row_bytes)))
-    return Measured(table, (seen["size"] or 0) <= broadcast_limit(table.sparkSession))
+    table, seen = observing(materialize, table, size=total_bytes(table.schema))
+    return Measured.of(table, seen["size"])
+
+
+def total_bytes(fields: Iterable[StructField]) -> Column:
+    """Aggregate: roughly the memory that some columns of all rows take."""
+    return F.sum(F.expr(" + ".join(["8L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in fields)])))
 
 
 class SaltedJoin:
@@ -87,9 +97,7 @@ class SaltedJoin:
         self._on = list(on)
         # Equal keys hash alike only if their types are the same.
         self._key_hash = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in on))
-        self._hot_keys = None
-        if not rows.isStreaming:
-            self._hot_keys = _hot_keys(rows if sample_from is None else sample_from, self._key_hash)
+        self._hot_keys = _hot_keys(rows if sample_from is None else sample_from, self._key_hash)
         identity = ["line_no"] if "line_no" in rows.columns else rows.columns
         piece = F.pmod(F.xxhash64(*identity), "_pieces").cast("int")
         self._rows = self._with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
@@ -116,9 +124,6 @@ class SaltedJoin:
             placed.unpersist()
 
     def _with_pieces(self, frame: DataFrame) -> DataFrame:
-        if self._hot_keys is None:
-            # A stream cannot be sampled ahead, so every key is treated as hot.
-            return frame.withColumn("_pieces", F.lit(_STREAM_PIECES))
         return (
             frame.withColumn("_key", self._key_hash)
             .join(F.broadcast(self._hot_keys), "_key", "left")

@@ -1,15 +1,19 @@
 """Numbering and cutting rows by an order, without moving them to a single task."""
 
+import math
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.functions import ColumnOrName
 from raincheck.operators.checkpoints import materialize, observing
+from raincheck.session import shuffle_partitions
 
 _HISTOGRAM_BINS = 4096
 _RANKING_PIECES = 64
+_MIN_RANGE_ROWS = 250_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
@@ -19,9 +23,16 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after
     be added up. Range limits come from a sample, so the sorted rows are checkpointed: the numbers
     stay the same however often the result is read and whichever executors are lost.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_ranges(rows.repartitionByRange(*order), order, name, after)[0]
+
+
+def number_ranges(
+    ranges: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`number_rows` for rows whose partitions are ranges of the order, with aggregates from the same pass."""
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed, seen = observing(materialize, ranges.withColumns(places), last_range=F.max("_range"))
+    ordered = ranges.sortWithinPartitions(*order).withColumns(places)
+    placed, seen = observing(materialize, ordered, last_range=F.max("_range"), **aggregates)
 
     shifts = [after + 1] * ((seen["last_range"] or 0) + 1)
     if len(shifts) > 1:
@@ -29,8 +40,34 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after
         for index, first_place, size in sorted(sizes):
             shifts[index] = after + 1 - first_place
             after += size
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col("_range"))
-    return placed.withColumn(name, F.col("_place") + shift).drop(*places)
+    return placed.withColumn(name, F.col("_place") + F.get(_constants(shifts), F.col("_range"))).drop(*places), seen
+
+
+def in_line_ranges(rows: DataFrame, source: DataFrame, source_rows: int) -> DataFrame:
+    """Partition rows into ranges of ``line_no`` whose limits come from the stored lines they were made of.
+
+    ``repartitionByRange`` would compute the rows a second time, just to sample them.
+    """
+    parts = min(shuffle_partitions(rows.sparkSession), math.ceil(source_rows / _MIN_RANGE_ROWS))
+    if parts <= 1:
+        return rows.repartition(1)
+    limits = source.approxQuantile("line_no", [part / parts for part in range(1, parts)], 0.1 / parts)
+    return rows.repartitionById(parts, count_below([min(int(limit), 2**63 - 1) for limit in limits], F.col("line_no")))
+
+
+def count_below(ascending: Sequence[int], value: Column) -> Column:
+    """How many of some constants lie below a value, by binary search."""
+    steps = F.array(*(F.lit(1 << power) for power in range(len(ascending).bit_length(), -1, -1)))
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(_constants(ascending), count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _constants(numbers: Sequence[int]) -> Column:
+    """A constant array as one literal, however long it is."""
+    return F.from_json(F.lit(str(list(numbers))), "array<bigint>")
 
 
 def first_lines(rows: DataFrame, count: int | None) -> DataFrame:

@@ -16,6 +16,8 @@ from raincheck.session import concurrently
 
 MAX_STATION_KM = 50.0
 
+_LOCATED_SAMPLE = 0.1
+
 
 def with_nearest_station(listings: DataFrame, stations: DataFrame, radius_km: float = MAX_STATION_KM) -> DataFrame:
     """Add ``station_id`` and ``distance_km`` to one row per business; null if none is in reach."""
@@ -38,12 +40,14 @@ def local_weather_facts(
     businesses: DataFrame,
     stations: DataFrame,
     station_weather: DataFrame,
+    sample_from: DataFrame,
     selection: Selection = DEFAULT_SELECTION,
 ) -> DataFrame:
     """The cleaned reviews of :func:`located_restaurants`, with the cleaned weather of their station.
 
     The weather columns are null where the restaurant has no station or its station has no row for
-    the day; no other station stands in.
+    the day; no other station stands in. ``sample_from`` is a plain scan with about the businesses and
+    days of the reviews, from which the joins learn their hot keys if they need to.
     """
     restaurants, weather = concurrently(
         reviews.sparkSession,
@@ -51,7 +55,9 @@ def local_weather_facts(
         lambda: measure(station_weather.select(*STATION_DAY, "max_temp_c", "precipitation_mm")),
     )
     reviews = reviews.select("line_no", "review_id", "business_id", "user_id", "date", "rating")
-    return lookup(lookup(reviews, restaurants, ["business_id"]), weather, STATION_DAY, "left").select(
+    some = sample_from.select("line_no", "business_id", "date").sample(_LOCATED_SAMPLE, seed=0)
+    located, some = (lookup(rows, restaurants, ["business_id"], sample_from=sample_from) for rows in (reviews, some))
+    return lookup(located, weather, STATION_DAY, "left", sample_from=some).select(
         "review_id",
         "business_id",
         "user_id",

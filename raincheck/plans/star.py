@@ -7,14 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raincheck.functions.dates import calendar_attributes, date_key, days_between
+from raincheck.functions.dates import calendar_attributes, date_key, day_of_key, days_between
 from raincheck.functions.text import flatten_list
 from raincheck.functions.weather import is_wet
-from raincheck.operators.checkpoints import materialize, snapshot
+from raincheck.operators.checkpoints import counting, materialize, snapshot
 from raincheck.operators.dedupe import first_per_key
 from raincheck.operators.frames import small_frame, union_all
-from raincheck.operators.joins import Measured, lookup, measure
-from raincheck.operators.ordering import first_lines, number_rows
+from raincheck.operators.joins import Measured, lookup, measure, total_bytes
+from raincheck.operators.ordering import first_lines, in_line_ranges, number_ranges, number_rows
 from raincheck.plans.businesses import first_listings
 from raincheck.plans.reviews import is_complete, select_reviews
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS, TABLES, TableSpec
@@ -39,9 +39,19 @@ class Star(NamedTuple):
         """The four tables without rows."""
         return cls(*(small_frame(spark, [], table.ddl) for table in TABLES))
 
+    def with_days(self, rows: DataFrame) -> DataFrame:
+        """Rows that have a ``date_key``, each beside its day. Spark broadcasts the days if they are few enough."""
+        return rows.join(self.dim_date, "date_key")
+
     def facts_with_days(self) -> DataFrame:
-        """Each fact beside its day. The calendar bounds the date dimension, so it is broadcast."""
-        return self.fact_reviews.join(F.broadcast(self.dim_date), "date_key")
+        """Each fact beside its day."""
+        return self.with_days(self.fact_reviews)
+
+    def sql(self, text: str) -> DataFrame:
+        """Run Spark SQL against the tables, which become temporary views under their own names."""
+        for name, rows in self._asdict().items():
+            rows.createOrReplaceTempView(name)
+        return self.fact_reviews.sparkSession.sql(text)
 
     def joined(self, *, restaurant: Sequence[str] = (), user: Sequence[str] = ()) -> DataFrame:
         """Each fact beside its day and the named columns of its restaurant and its user."""
@@ -50,7 +60,7 @@ class Star(NamedTuple):
         for members, key, columns in wanted:
             if columns:
                 rows = lookup(rows, members.select(key, *columns), [key], sample_from=self.fact_reviews)
-        return self._replace(fact_reviews=rows).facts_with_days()
+        return self.with_days(rows)
 
     def summary(self) -> DataFrame:
         """One row per table: its rows, its distinct natural keys and the range of its own key."""
@@ -66,11 +76,20 @@ class Star(NamedTuple):
         )
 
 
+class _StarWithoutCalendar(Star):
+    """A star whose ``dim_date`` is just the cleaned weather. A day's other columns follow from its key."""
+
+    def with_days(self, rows: DataFrame) -> DataFrame:
+        dated_rows = rows.withColumn("full_date", day_of_key("date_key"))
+        return beside_weather(dated_rows.withColumns(calendar_attributes("full_date")), self.dim_date)
+
+
 @dataclass(frozen=True)
 class Staged:
     """The inputs as read, and the cleaned weather, businesses and reviews selected from them.
 
-    The ends of the weather's range are date constants, null if there is no weather.
+    ``weather_days`` is the weather's range, in days since 1970. ``stored_reviews`` is the number of
+    selected reviews if they are stored, and None if they are computed when read.
     """
 
     inputs: Inputs
@@ -78,8 +97,24 @@ class Staged:
     weather: DataFrame
     businesses: DataFrame
     reviews: DataFrame
-    weather_start: Column
-    weather_end: Column
+    weather_days: range
+    stored_reviews: int | None
+
+    @property
+    def weather_start(self) -> Column:
+        """The weather's first day, or null if there is no weather."""
+        return F.date_from_unix_date(F.lit(self.weather_days[0] if self.weather_days else None))
+
+    @property
+    def weather_end(self) -> Column:
+        """The weather's last day, or null if there is no weather."""
+        return F.date_from_unix_date(F.lit(self.weather_days[-1] if self.weather_days else None))
+
+    def in_review_order(self, rows: DataFrame) -> DataFrame:
+        """Rows made of the selected reviews, partitioned into ranges of their ``line_no``."""
+        if self.stored_reviews is None:
+            return rows.repartitionByRange("line_no")
+        return in_line_ranges(rows, self.reviews, self.stored_reviews)
 
     def in_range(self, day: str = "date") -> Column:
         """Whether a selected review's day lies in the overlap.
@@ -99,21 +134,21 @@ def stage(inputs: Inputs, selection: Selection = DEFAULT_SELECTION, reuse: bool
     businesses = inputs.businesses.where(selection.matches())
     series = inputs.temperature, inputs.precipitation
 
-    def selected_reviews() -> DataFrame:
+    def selected_reviews() -> tuple[DataFrame, int | None]:
         rows = select_reviews(inputs.reviews, businesses)
-        return snapshot(rows) if reuse else rows
+        return counting(snapshot, rows) if reuse else (rows, None)
 
-    def weather_range() -> list[Column]:
+    def weather_range() -> range:
         days = dated(union_all(rows.select("date") for rows in series))
-        ends = days.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
-        return [F.lit(day).cast("date") for day in ends]
+        first, last = days.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
+        return range(0) if first is None else range(first, last + 1)
 
     def cleaned_weather() -> DataFrame:
         return materialize(clean_weather(*series)) if reuse else clean_weather(*series)
 
     spark = businesses.sparkSession
-    reviews, (start, end), weather = concurrently(spark, selected_reviews, weather_range, cleaned_weather)
-    return Staged(inputs, selection, weather, businesses, reviews, start, end)
+    (reviews, count), days, weather = concurrently(spark, selected_reviews, weather_range, cleaned_weather)
+    return Staged(inputs, selection, weather, businesses, reviews, days, count)
 
 
 def date_overlap(staged: Staged) -> DataFrame:
@@ -141,10 +176,15 @@ def dim_date(period: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def with_weather(calendar: DataFrame, weather: DataFrame) -> DataFrame:
-    """Complete calendar rows to date dimension rows. A day without a weather row counts as dry."""
-    days = calendar.join(weather.withColumnRenamed("date", "full_date"), "full_date", "left")
-    days = days.withColumn("precipitation_mm", F.coalesce("precipitation_mm", F.lit(0.0)))
-    return DIM_DATE.shape(days.withColumn("had_precipitation", is_wet()))
+    """Complete calendar rows to date dimension rows."""
+    return DIM_DATE.shape(beside_weather(calendar, weather))
+
+
+def beside_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the cleaned weather of each row's ``full_date``. A day without a weather row counts as dry."""
+    joined = rows.join(weather.withColumnRenamed("date", "full_date"), "full_date", "left")
+    precipitation = F.coalesce("precipitation_mm", F.lit(0.0))
+    return joined.withColumns({"precipitation_mm": precipitation, "had_precipitation": is_wet(precipitation)})
 
 
 def as_restaurants(businesses: DataFrame) -> DataFrame:
@@ -164,10 +204,10 @@ def user_rows(reviews: DataFrame) -> DataFrame:
     return users.agg(F.min("line_no").alias("line_no"), F.lit(UNKNOWN_NAME).alias("name"))
 
 
-def fact_rows(staged: Staged) -> DataFrame:
-    """One row per usable review, from its first usable line, not yet keyed."""
+def fact_lines(staged: Staged) -> DataFrame:
+    """The selected lines that could become a fact, with natural keys. A review's first one does."""
     usable = staged.reviews.where(staged.in_range() & is_complete()).withColumnRenamed("stars", "rating")
-    return first_per_key(usable.withColumn("date_key", date_key("date")).drop("date"), ["review_id"])
+    return usable.withColumn("date_key", date_key("date")).drop("date")
 
 
 def keyed(rows: DataFrame, table: TableSpec, after: int = 0) -> DataFrame:
@@ -175,45 +215,60 @@ def keyed(rows: DataFrame, table: TableSpec, after: int = 0) -> DataFrame:
     return number_rows(rows, ["line_no"], table.primary_key, after)
 
 
-def with_keys(facts: DataFrame, dimensions: Mapping[TableSpec, DataFrame], sample_from: DataFrame) -> DataFrame:
+def with_keys(
+    facts: DataFrame, dimensions: Mapping[TableSpec, DataFrame | Measured], sample_from: DataFrame
+) -> DataFrame:
     """Swap the facts' natural keys of some dimensions for their surrogate keys."""
 
     def keys_of(table: TableSpec) -> Measured:
-        return measure(dimensions[table].select(table.natural_key, table.primary_key))
+        members, keys = dimensions[table], (table.natural_key, table.primary_key)
+        if isinstance(members, Measured):
+            return members._replace(table=members.table.select(*keys))
+        return measure(members.select(*keys))
 
     for table, keys in zip(dimensions, for_each(facts.sparkSession, dimensions, keys_of)):
         facts = lookup(facts, keys, [table.natural_key], sample_from=sample_from).drop(table.natural_key)
     return facts
 
 
-def fact_reviews(staged: Staged, dim_restaurant: DataFrame, dim_user: DataFrame) -> DataFrame:
-    """The fact table with all its keys, and the ``line_no`` that each fact came from."""
-    dimensions = {DIM_RESTAURANT: dim_restaurant, DIM_USER: dim_user}
-    return keyed(with_keys(fact_rows(staged), dimensions, staged.reviews), FACT_REVIEWS)
+def fact_reviews(staged: Staged, dim_restaurant: DataFrame | Measured, dim_user: DataFrame | Measured) -> DataFrame:
+    """The fact table with all its keys, and the ``line_no`` that each fact came from.
+
+    Keys are looked up first, so that choosing among repeats shuffles only numbers and needs no sort.
+    """
+    lines = with_keys(fact_lines(staged), {DIM_RESTAURANT: dim_restaurant, DIM_USER: dim_user}, staged.reviews)
+    ranges = staged.in_review_order(first_per_key(lines, ["review_id"]))
+    return number_ranges(ranges, ["line_no"], FACT_REVIEWS.primary_key)[0]
 
 
-def dimension(staged: Staged, table: TableSpec) -> DataFrame:
-    """Compute one dimension with its keys. Restaurants and users keep their ``line_no``."""
+def dimension(staged: Staged, table: TableSpec) -> Measured:
+    """Compute one dimension, and measure its keys in the same pass. Restaurants and users keep their ``line_no``."""
     if table is DIM_DATE:
-        return materialize(dim_date(date_overlap(staged), staged.weather))
-    return keyed(restaurant_rows(staged.businesses) if table is DIM_RESTAURANT else user_rows(staged.reviews), table)
+        return measure(dim_date(date_overlap(staged), staged.weather))
+    if table is DIM_RESTAURANT:
+        ranges = restaurant_rows(staged.businesses).repartitionByRange("line_no")
+    else:
+        ranges = staged.in_review_order(user_rows(staged.reviews))
+    size = total_bytes(ranges.schema[name] for name in ("line_no", table.natural_key))
+    members, seen = number_ranges(ranges, ["line_no"], table.primary_key, size=size)
+    return Measured.of(members, seen["size"])
 
 
-def draft_star(staged: Staged, numbered: Collection[TableSpec] = (), all_weather_days: bool = False) -> Star:
+def draft_star(staged: Staged, numbered: Collection[TableSpec] = (), calendar: bool = True) -> Star:
     """The star for analysing raw inputs without loading them first.
 
     Numbering is most of the work of a load, and few analyses show a key. So only the ``numbered``
     tables get their surrogate keys; in the others the natural key stands in for it.
 
-    With ``all_weather_days`` the date dimension is not cut to the range of the reviews. That saves
-    a pass over them and changes nothing for an analysis that looks only at days with facts.
+    An analysis that reaches days only through its facts needs no ``calendar``. That saves a pass over
+    the reviews, and a mistyped year in the weather costs it nothing.
     """
-    facts = fact_rows(staged)
+    facts = first_per_key(fact_lines(staged), ["review_id"])
     dimensions = []
     for table, rows in ((DIM_RESTAURANT, restaurant_rows(staged.businesses)), (DIM_USER, user_rows(staged.reviews))):
         if table in numbered:
-            rows = keyed(rows, table)
-            facts = with_keys(facts, {table: rows}, staged.inputs.reviews)
+            members = dimension(staged, table)
+            rows, facts = members.table, with_keys(facts, {table: members}, staged.inputs.reviews)
         else:
             rows = rows.withColumn(table.primary_key, F.col(table.natural_key))
             facts = facts.withColumnRenamed(table.natural_key, table.primary_key)
@@ -222,12 +277,13 @@ def draft_star(staged: Staged, numbered: Collection[TableSpec] = (), all_weather
         facts = keyed(facts, FACT_REVIEWS)
     else:
         facts = facts.withColumn(FACT_REVIEWS.primary_key, F.col(FACT_REVIEWS.natural_key))
-    days = weather_calendar(staged) if all_weather_days else dim_date(date_overlap(staged), staged.weather)
-    return Star(days, *dimensions, FACT_REVIEWS.shape(facts))
+    if not calendar:
+        return _StarWithoutCalendar(staged.weather, *dimensions, FACT_REVIEWS.shape(facts))
+    return Star(dim_date(date_overlap(staged), staged.weather), *dimensions, FACT_REVIEWS.shape(facts))
 
 
 def weather_calendar(staged: Staged) -> DataFrame:
     """The date dimension over the whole range of the weather."""
-    one_row = staged.weather.sparkSession.range(1, numPartitions=1)
-    period = one_row.select(staged.weather_start.alias("start_date"), staged.weather_end.alias("end_date"))
-    return dim_date(period, staged.weather)
+    numbers = staged.weather.sparkSession.range(staged.weather_days.start, staged.weather_days.stop)
+    days = numbers.select(F.date_from_unix_date(F.col("id").cast("int")).alias("full_date"))
+    return with_weather(days.withColumns(calendar_attributes("full_date")), staged.weather)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raincheck.functions.dates import date_key, timestamp_to_day
 from raincheck.functions.numbers import is_finite
 from raincheck.operators.frames import one_row_each, union_all
+from raincheck.operators.joins import measure
 from raincheck.plans.reviews import is_complete
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS, TABLES, TableSpec
 from raincheck.plans.star import Staged, Star, date_overlap, dim_date
@@ -141,7 +142,11 @@ def repeated_keys(inputs: Inputs) -> DataFrame:
     def by_day(series: DataFrame) -> DataFrame:
         return dated(series).withColumn("date", F.lpad(date_key("date").cast("string"), 8, "0"))
 
-    sources = (by_day(inputs.temperature), by_day(inputs.precipitation), inputs.businesses, inputs.reviews)
+    # Few ids repeat, so normally only their texts need hashing. A shuffle join would cost more than it saves.
+    counts = inputs.reviews.groupBy("review_id").count()
+    repeated, is_small = measure(counts.where(F.col("count") > 1).select("review_id"))
+    reviews = inputs.reviews.join(F.broadcast(repeated), "review_id", "left_semi") if is_small else inputs.reviews
+    sources = (by_day(inputs.temperature), by_day(inputs.precipitation), inputs.businesses, reviews)
     keys = union_all(map(repeats, INPUT_TABLES, sources, ("date", "date", "business_id", "review_id")))
     return (
         keys.groupBy("table_name", "key_value")
@@ -157,20 +162,19 @@ def repeated_keys(inputs: Inputs) -> DataFrame:
 
 def dangling_references(inputs: Inputs, reviewers: DataFrame) -> DataFrame:
     """The businesses, users and days that reviews refer to but their own sources lack."""
-
-    def missing(relation: str, value: Column, known: DataFrame) -> DataFrame:
-        uses = inputs.reviews.groupBy(value.alias("value")).agg(
-            F.count("*").alias("review_rows"), F.min("line_no").alias("first_line_no")
-        )
-        unknown = uses.dropna(subset="value").join(known.toDF("value").distinct(), "value", "left_anti")
-        named = F.lit(relation).alias("relation"), F.col("value").cast("string").alias("missing_value")
-        return unknown.select(*named, "review_rows", "first_line_no")
-
-    days = clean_weather(inputs.temperature, inputs.precipitation).select("date")
-    return union_all(
-        [
-            missing("business", F.col("business_id"), inputs.businesses.select("business_id")),
-            missing("user", F.col("user_id"), reviewers.select("user_id")),
-            missing("day", timestamp_to_day("date"), days),
-        ]
+    days = clean_weather(inputs.temperature, inputs.precipitation).select(F.col("date").cast("string"))
+    relations = {
+        "business": (F.col("business_id"), inputs.businesses.select("business_id")),
+        "user": (F.col("user_id"), reviewers.select("user_id")),
+        "day": (timestamp_to_day("date").cast("string"), days),
+    }
+    key = ["relation", "missing_value"]
+    references = one_row_each(dict(zip(key, (name, value))) for name, (value, _) in relations.items())
+    known = union_all(source.select(F.lit(name), "*").toDF(*key) for name, (_, source) in relations.items())
+    return (
+        inputs.reviews.select("line_no", references)
+        .dropna(subset="missing_value")
+        .groupBy(*key)
+        .agg(F.count("*").alias("review_rows"), F.min("line_no").alias("first_line_no"))
+        .join(known.distinct(), key, "left_anti")
     )

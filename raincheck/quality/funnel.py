@@ -11,8 +11,11 @@ from raincheck.plans.reviews import REVIEW_COLUMNS, is_complete
 from raincheck.plans.star import Staged, Star
 
 
-def stage_counts(staged: Staged, star: Star) -> DataFrame:
-    """The rows left after each of the twelve filter and build steps, and whether that is none."""
+def stage_counts(staged: Staged, star: Star, reviews_read: int | None = None) -> DataFrame:
+    """The rows left after each of the twelve filter and build steps, and whether that is none.
+
+    A caller that knows ``reviews_read`` saves a pass over the raw reviews.
+    """
     selection, everything = staged.selection, F.count("*")
     business_tests = {
         "businesses_read": everything,
@@ -20,11 +23,12 @@ def stage_counts(staged: Staged, star: Star) -> DataFrame:
         "in_city": F.count_if(selection.in_state() & selection.in_city()),
         "in_category": F.count_if(selection.matches()),
     }
+    known = {} if reviews_read is None else {"reviews_read": F.lit(reviews_read).cast("bigint")}
     scans = [
         (staged.weather, {"weather_days": everything}),
         (staged.inputs.businesses, business_tests),
-        (staged.inputs.reviews, {"reviews_read": everything}),
-        (staged.reviews, {"reviews_selected": everything, "reviews_in_range": F.count_if(staged.in_range())}),
+        *([] if known else [(staged.inputs.reviews, {"reviews_read": everything})]),
+        (staged.reviews, {**known, "reviews_selected": everything, "reviews_in_range": F.count_if(staged.in_range())}),
         *((rows, {name: everything}) for name, rows in star._asdict().items()),
     ]
     order = [name for _, counts in scans for name in counts]

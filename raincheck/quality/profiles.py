@@ -35,15 +35,20 @@ def reconcile_business_totals(businesses: DataFrame, reviews: DataFrame) -> Data
     )
 
 
-def city_coverage(businesses: DataFrame, reviews: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
-    """Per city: its businesses, its restaurants, and the extent of their cleaned reviews."""
+def city_coverage(
+    businesses: DataFrame, reviews: DataFrame, sample_from: DataFrame, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    """Per city: its businesses, its restaurants, and the extent of their cleaned reviews.
+
+    ``sample_from`` is the raw reviews, from which the join learns its hot keys if it needs to.
+    """
     listings = first_listings(businesses).select("business_id", *town(), selection.in_category().alias("is_restaurant"))
     supply = listings.groupBy("state", "city").agg(
         F.count("*").alias("businesses"), F.count_if("is_restaurant").alias("restaurants")
     )
     visits = reviews.select("line_no", "business_id", "user_id", "date")
     demand = (
-        lookup(visits, listings.where("is_restaurant").drop("is_restaurant"), ["business_id"])
+        lookup(visits, listings.where("is_restaurant").drop("is_restaurant"), ["business_id"], sample_from=sample_from)
         .groupBy("state", "city")
         .agg(
             F.count("*").alias("num_reviews"),

@@ -55,9 +55,8 @@ def series_mismatch(weather: DataFrame, station_weather: DataFrame) -> DataFrame
     """How well one cleaned series agrees with each station; a poor fit nearby means the wrong place."""
     series = weather.select("date", F.col("max_temp_c").alias("series_max_c"), is_wet().alias("series_wet"))
     difference = F.abs(F.col("max_temp_c") - F.col("series_max_c"))
-    # The single series has one row per calendar day, which bounds the broadcast.
     return (
-        station_weather.join(F.broadcast(series), "date")
+        station_weather.join(series, "date")
         .groupBy("station_id")
         .agg(
             F.count("*").alias("shared_days"),

@@ -18,3 +18,13 @@ def summary_of_totals() -> list[Column]:
     """:func:`rating_summary` over rows of :func:`rating_totals`."""
     count = F.coalesce(F.sum("num_reviews"), F.lit(0))
     return [count.alias("num_reviews"), F.try_divide(F.sum("rating_sum"), count).alias("average_rating")]
+
+
+def rating_extremes() -> list[Column]:
+    """The lowest and the highest rating."""
+    return [F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")]
+
+
+def extremes_of_totals() -> list[Column]:
+    """:func:`rating_extremes` over rows that have their own."""
+    return [F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating")]

@@ -46,7 +46,7 @@ def weather_source_impact(facts: DataFrame, weather: DataFrame) -> DataFrame:
     one_row_per_day = weather.select("date", is_wet().alias("series_wet"), temp_range().alias("series_band"))
     return (
         facts.where(station_wet.isNotNull())
-        .join(F.broadcast(one_row_per_day), "date")
+        .join(one_row_per_day, "date")
         .groupBy(*_TOWN)
         .agg(
             F.count("*").alias("num_reviews"),

@@ -23,6 +23,10 @@ INPUT_SCHEMAS = {
     "review_lines": "line_no bigint, file_name string, line string",
     "business_lines": "line_no bigint, file_name string, line string",
     "weather_lines": "line_no bigint, file_name string, station_id string, line string",
+    "regular_reviews": """line_no bigint, review_id string, user_id string, business_id string, stars double,
+        date string""",
+    "later_temperature": "line_no bigint, date string, min string, max string",
+    "later_precipitation": "line_no bigint, date string, precipitation string",
 }
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from raincheck.errors import LoadRefused
+from raincheck.functions.dates import date_key
 from raincheck.operators.changes import with_stored_row
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, FACT_REVIEWS
 from raincheck.plans.star import Staged, dimension, keyed, weather_calendar
@@ -26,7 +27,7 @@ def prepare_warehouse(warehouse: Warehouse, staged: Staged) -> None:
     _require_own_facts(warehouse)
 
     def store_restaurants() -> None:
-        warehouse[DIM_RESTAURANT].replace(DIM_RESTAURANT.shape(dimension(staged, DIM_RESTAURANT)), _PREPARED)
+        warehouse[DIM_RESTAURANT].replace(DIM_RESTAURANT.shape(dimension(staged, DIM_RESTAURANT).table), _PREPARED)
 
     concurrently(
         warehouse.spark, store_restaurants, lambda: warehouse[DIM_DATE].replace(weather_calendar(staged), _PREPARED)
@@ -42,7 +43,9 @@ def start_fact_load(reviews: DataFrame, warehouse: Warehouse, settings: StreamSe
     _require_own_facts(warehouse)
     table = warehouse[FACT_REVIEWS]
     restaurants = warehouse[DIM_RESTAURANT].read().select("business_id", "restaurant_key")
-    lines = fact_lines(reviews, restaurants, warehouse[DIM_DATE].read().select("full_date", "date_key"))
+    first, last = warehouse[DIM_DATE].read().agg(F.min("date_key"), F.max("date_key")).first()
+    day = date_key("date")
+    lines = fact_lines(reviews, restaurants, day.between(first or 0, last or 0), settings).withColumn("date_key", day)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         winners, any_replaces = take_winners(batch)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from raincheck.operators.checkpoints import materialize
+from raincheck.errors import LoadRefused
+from raincheck.operators.checkpoints import counting, materialize
 from raincheck.operators.frames import union_all
 from raincheck.plans.reviews import line_defect, usable_reviews
 from raincheck.plans.weather import clean_weather
@@ -41,7 +42,10 @@ class ReviewLanding:
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
         if "line_no" not in lines.columns:
-            lines = number_lines(materialize(with_place(lines)), after=batch_id * _LINES_PER_BATCH)
+            placed, count = counting(materialize, with_place(lines))
+            if count > _LINES_PER_BATCH:
+                raise LoadRefused(f"a batch of {count} lines cannot be numbered; set maxBytesPerTrigger on its source")
+            lines = number_lines(placed, after=batch_id * _LINES_PER_BATCH)
         parsed = materialize(parse_lines(lines, REVIEW_FIELDS).withColumn("reason", line_defect()))
         refused = parsed.where(F.col("reason").isNotNull()).select("line_no", "file_name", "line", "reason")
         concurrently(

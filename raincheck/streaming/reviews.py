@@ -5,38 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raincheck.functions.dates import week_start
 from raincheck.operators.checkpoints import materialize, observing
+from raincheck.operators.frames import union_all
 from raincheck.operators.joins import lookup, rows_with_keys
 from raincheck.plans.reviews import usable_reviews
 from raincheck.session import concurrently
 from raincheck.sources.stored import StoredTable
-from raincheck.warehouse.merges import add_totals
+from raincheck.streaming.runner import StreamSettings
 
 
-def fact_lines(reviews: DataFrame, restaurants: DataFrame, days: DataFrame) -> DataFrame:
-    """The usable lines of a stream, joined to static restaurants by id and to static days by date."""
-    days = F.broadcast(materialize(days.withColumnRenamed("full_date", "date")))
-    return lookup(usable_reviews(reviews).join(days, "date"), restaurants, ["business_id"])
+def fact_lines(reviews: DataFrame, restaurants: DataFrame, in_range: Column, settings: StreamSettings) -> DataFrame:
+    """The usable lines of a stream whose day is in range, joined to static restaurants by id."""
+    lines = usable_reviews(reviews).where(in_range)
+    return lookup(lines, restaurants, ["business_id"], sample_from=settings.typical_rows)
+
+
+def with_period(lines: DataFrame) -> DataFrame:
+    """Add the ``period`` by which a :class:`RunningSummary` is stored: the month in which a line's week starts."""
+    monday = week_start("date")
+    return lines.withColumn("period", F.year(monday) * 100 + F.month(monday))
 
 
 def new_winners(lines: DataFrame) -> DataFrame:
     """The lines that, in their batch, become the lowest ``line_no`` seen for their ``review_id``.
 
     ``replaces`` marks those that displace a winner of an earlier batch, which takes lines arriving out
-    of order. The winners are kept in Spark's state store, so a batch costs lookups for its own ids and
-    no scan of the past. In a stream, ``current_timestamp`` is one value per batch, kept across replays.
+    of order. Lines :func:`with_period` also get ``periods``, in one of which the displaced line lies.
+
+    The winners are kept in Spark's state store, so a batch costs lookups for its own ids and no scan of
+    the past. In a stream, ``current_timestamp`` is one value per batch, kept across replays.
     """
     values = [name for name in lines.columns if name not in ("review_id", "line_no")]
+    history = {"periods": F.collect_set("period")} if "period" in values else {}
     seen = (
         lines.withColumn("batch", F.current_timestamp())
         .groupBy("review_id")
-        .agg(F.min(F.struct("line_no", "batch", *values)).alias("winner"), F.min("batch"), F.max("batch"))
-        .toDF("review_id", "winner", "earliest", "latest")
+        .agg(F.min(F.struct("line_no", "batch", *values)), F.min("batch"), F.max("batch"), *history.values())
+        .toDF("review_id", "winner", "earliest", "latest", *history)
     )
     return seen.where(F.col("winner.batch") == F.current_timestamp()).select(
         "review_id",
         *(F.col("winner")[name].alias(name) for name in ["line_no", *values]),
         (F.col("earliest") != F.col("latest")).alias("replaces"),
+        *history,
     )
 
 
@@ -50,36 +62,66 @@ def take_winners(batch: DataFrame) -> tuple[DataFrame, bool]:
 
 
 class RunningSummary:
-    """Stored totals per group over the winners of a stream.
+    """Stored totals per period and group over the winners of a stream.
 
-    A batch normally just adds its own totals. Extremes and floating-point sums cannot have a line taken
-    out again, so a ledger keeps the counted lines, and a batch that displaces some recounts its groups.
+    A batch normally just adds its own totals: those named ``min_*`` and ``max_*`` keep their extreme, and
+    the others add up. Extremes and floating-point sums cannot have a line taken out again, so a ledger
+    keeps the counted lines, and a batch that displaces some recounts the groups that lose one. Both tables
+    have a folder per period, and a batch reads only those that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, group: Sequence[str], totals: Sequence[Column]):
-        self.table = StoredTable(spark, path, key=group)
-        self._ledger = StoredTable(spark, f"{path}_ledger", key=["review_id"])
+        self.table = StoredTable(spark, path, key=["period", *group], partition_by=["period"])
+        self.ledger = StoredTable(spark, f"{path}_ledger", key=["period", "review_id"], partition_by=["period"])
         self._totals = totals
 
     def add(self, winners: DataFrame, any_replaces: bool, tag: str) -> None:
         """Count one batch of :func:`take_winners`. A group that loses all its lines has null totals."""
-        if any_replaces:
-            # The ledger is written last, so that a replay still finds the displaced lines in it.
-            self.table.upsert(self._recounted(winners), tag)
-            self._ledger.upsert(winners, tag)
-        else:
+        lines = winners.drop("replaces", "periods")
+        if not any_replaces:
             concurrently(
                 winners.sparkSession,
-                lambda: add_totals(self.table, self._counted(winners), tag),
-                lambda: self._ledger.append(winners, tag),
+                lambda: self._fold(lines, tag),
+                lambda: self.ledger.append(_by_period(lines), tag),
             )
+            return
+        # The ledger is written last, so that a replay still finds the displaced lines in it.
+        wanted = winners.where("replaces").select(F.explode("periods").alias("period"), "review_id")
+        displaced = materialize(rows_with_keys(_in_periods(self.ledger, wanted), wanted))
+        self._fold(lines, tag, displaced)
+        vacated = displaced.select(*self.ledger.key).join(lines, self.ledger.key, "left_anti")
+        self.ledger.upsert(_by_period(union_all([lines, vacated])), tag)
+
+    def _fold(self, lines: DataFrame, tag: str, displaced: DataFrame | None = None) -> None:
+        if self.table.holds(tag):
+            return
+        key, totals = self.table.key, self._counted(lines)
+        if self.table.exists():
+            totals = materialize(totals)
+            before = rows_with_keys(_in_periods(self.table, totals), totals.select(*key))
+            if displaced is not None:
+                before = before.join(displaced, key, "left_anti").unionByName(self._recounted(displaced))
+            measures = [name for name in totals.columns if name not in key]
+            folded = ({"min_": F.min, "max_": F.max}.get(name[:4], F.sum)(name).alias(name) for name in measures)
+            totals = totals.unionByName(before).groupBy(*key).agg(*folded)
+        self.table.upsert(_by_period(totals), tag)
 
     def _counted(self, lines: DataFrame) -> DataFrame:
         return lines.groupBy(*self.table.key).agg(*self._totals)
 
-    def _recounted(self, winners: DataFrame) -> DataFrame:
-        ledger, group = self._ledger.read(), self.table.key
-        replaced = winners.where("replaces").select("review_id")
-        touched = materialize(winners.unionByName(rows_with_keys(ledger, replaced)).select(*group).distinct())
-        kept = lookup(ledger, touched, group, "left_semi", sample_from=ledger).join(replaced, "review_id", "left_anti")
-        return touched.join(self._counted(winners.unionByName(kept)), group, "left")
+    def _recounted(self, displaced: DataFrame) -> DataFrame:
+        """The totals that the groups of some counted lines have without them."""
+        key, ledger = self.table.key, _in_periods(self.ledger, displaced)
+        touched = materialize(displaced.select(*key).dropna().distinct())
+        members = lookup(ledger, touched, key, "left_semi", sample_from=ledger)
+        return touched.join(self._counted(members.join(displaced, "review_id", "left_anti")), key, "left")
+
+
+def _in_periods(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """A table's folders for the periods of some rows. The calendar bounds how many those are."""
+    periods = [row.period for row in rows.select("period").distinct().collect()]
+    return table.read().where(F.col("period").isin(periods))
+
+
+def _by_period(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "period")

@@ -1,7 +1,10 @@
 """Starting streams, and replaying a stored table through one."""
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +32,22 @@ class StreamSettings:
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it takes what has
     arrived and ends. ``state_partitions`` is fixed by a stream's first run and defaults to the
-    session's shuffle partitions.
+    session's shuffle partitions. ``typical_rows`` are earlier rows like the stream's, by which a join
+    too large to broadcast sizes the pieces of its hot keys.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    typical_rows: DataFrame | None = None
 
 
 CATCH_UP = StreamSettings()
 
 
 def follow_table(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the declared schema of an input table."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(existing(spark, inbox))
+    """Stream the Parquet files that land in or below a folder, with the declared schema of an input table."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(recursiveFileLookup=True, **options)
+    return reader.parquet(existing(spark, inbox))
 
 
 def follow_text(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
@@ -83,21 +89,37 @@ def batch_tag(batch_id: int) -> str:
 def replay(tables: Mapping[str, DataFrame], run: Callable[[], StreamingQuery], deliveries: int) -> None:
     """Backfill a stream: deliver each table to its inbox in parts, and run the stream after each part.
 
-    ``tables`` maps new inbox folders to rows, which are cut by ``line_no``. ``run`` starts a stream that
-    ends once it has caught up.
+    ``tables`` maps inbox folders to rows, which are cut by ``line_no``. ``run`` starts a stream that ends
+    once it has caught up. A part appears whole, in a folder named after its last line. So a backfill that
+    was stopped, or whose tables have grown, goes on after the last part that is there.
     """
     spark = next(iter(tables.values())).sparkSession
-    for inbox in tables:
-        if Location(spark, inbox).exists():
-            raise LoadRefused(f"{inbox} has been delivered to before; a backfill needs a new inbox")
-    parts = for_each(spark, tables.values(), lambda rows: _cut(rows, deliveries))
-    for delivery in zip(*parts):
-        for_each(spark, zip(delivery, tables), lambda part: part[0].write.mode("append").parquet(part[1]))
+    parts = for_each(spark, tables, lambda inbox: _undelivered(tables[inbox], Location(spark, inbox), deliveries))
+    for delivery in list(zip_longest(*parts)) or [()]:
+        for_each(spark, filter(None, delivery), lambda part: part.folder.publish_folder(part.rows.write.parquet))
         run().awaitTermination()
 
 
-def _cut(rows: DataFrame, parts: int) -> list[DataFrame]:
-    shares = [part / parts for part in range(1, parts)]
-    limits = [int(limit) for limit in rows.approxQuantile("line_no", shares, 0.01)] or [0] * len(shares)
-    above = [F.lit(True), *(F.col("line_no") > limit for limit in limits), F.lit(False)]
-    return [rows.where(above[part] & ~above[part + 1]) for part in range(parts)]
+class _Part(NamedTuple):
+    folder: Location
+    rows: DataFrame
+
+
+def _undelivered(rows: DataFrame, inbox: Location, deliveries: int) -> list[_Part]:
+    names = [name for name in inbox.names() if not name.startswith(("_", "."))]
+    if not all(re.fullmatch(r"empty|through_-?\d+", name) for name in names):
+        raise LoadRefused(f"{inbox.path} holds files of another sender; a backfill needs a new inbox")
+    line = F.col("line_no")
+    if delivered := [int(name.removeprefix("through_")) for name in names if name != "empty"]:
+        rows = rows.where(line > max(delivered))
+    count = max(deliveries - len(delivered), 1)
+    shares = [part / count for part in range(1, count + 1)]
+    quantiles, last = rows.agg(F.percentile_approx(line, shares, 100), F.max(line)).first()
+    if last is None:
+        # Even a stream without rows needs one batch, which creates its tables.
+        return [] if names else [_Part(inbox / "empty", rows)]
+    parts = []
+    for limit in sorted({last, *(limit for limit in quantiles[:-1] if limit < last)}):
+        parts.append(_Part(inbox / f"through_{limit}", rows.where(line <= limit)))
+        rows = rows.where(line > limit)
+    return parts

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from raincheck.functions.dates import week_start
+from raincheck.functions.dates import is_weekend, week_start
 from raincheck.functions.weather import temp_range
+from raincheck.operators.checkpoints import snapshot
 from raincheck.plans.reviews import usable_reviews
-from raincheck.plans.star import Staged, weather_calendar
-from raincheck.reports import rating_totals
+from raincheck.plans.star import Staged, beside_weather
+from raincheck.reports import extremes_of_totals, rating_extremes, rating_totals, summary_of_totals
 from raincheck.session import concurrently
 from raincheck.sources.stored import StoredTable
-from raincheck.streaming.reviews import RunningSummary, fact_lines, new_winners, take_winners
+from raincheck.streaming.reviews import RunningSummary, fact_lines, new_winners, take_winners, with_period
 from raincheck.streaming.runner import CATCH_UP, StreamSettings, batch_tag, start
 
 
@@ -21,21 +22,21 @@ class LiveWeatherReport:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self._group = ["is_weekend", "had_precipitation", "temp_range"]
-        totals = [*rating_totals(), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")]
+        totals = [*rating_totals(), *rating_extremes()]
         self._summary = RunningSummary(spark, f"{root}/weather_report", self._group, totals)
 
     def start(self, reviews: DataFrame, staged: Staged, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Follow a stream of raw reviews, with the businesses and weather of ``staged``."""
-        days = weather_calendar(staged).select("full_date", "is_weekend", "had_precipitation", temp_range())
-        lines = fact_lines(reviews, staged.businesses.select("business_id").distinct(), days)
-        winners = new_winners(lines.select("review_id", "line_no", "rating", *self._group))
+        lines = fact_lines(reviews, staged.businesses.select("business_id").distinct(), staged.in_range(), settings)
+        days = with_period(lines).withColumns({"full_date": F.col("date"), "is_weekend": is_weekend("date")})
+        described = beside_weather(days, snapshot(staged.weather))
+        winners = new_winners(described.select("review_id", "line_no", "rating", "period", *self._group))
         return start(winners, self._store, self.root, settings)
 
     def report(self) -> DataFrame:
         """One row per kind of day that has reviews."""
         totals = self._summary.table.read().where(F.col("num_reviews") > 0)
-        average = F.try_divide("rating_sum", "num_reviews").alias("average_rating")
-        return totals.select(*self._group, "num_reviews", average, "min_rating", "max_rating")
+        return totals.groupBy(*self._group).agg(*summary_of_totals(), *extremes_of_totals())
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self._summary.add(*take_winners(batch), batch_tag(batch_id))
@@ -65,7 +66,7 @@ class WeeklyRatings:
         """Follow a stream of raw reviews."""
         late = (F.datediff(F.col("received_at").cast("date"), "date") > self.grace_days).eqNullSafe(True)
         lines = usable_reviews(reviews, "received_at").withColumn("late", late).drop("user_id")
-        winners = new_winners(lines).withColumn("week_start", week_start("date"))
+        winners = new_winners(with_period(lines)).withColumn("week_start", week_start("date"))
         return start(winners, self._store, self.root, settings)
 
     def summary(self) -> DataFrame:
@@ -81,7 +82,7 @@ class WeeklyRatings:
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         (winners, any_replaces), tag = take_winners(batch), batch_tag(batch_id)
         # A replacing line is written even when on time, in case the line that it displaces was late.
-        set_aside = winners.where(F.col("late") | F.col("replaces")).drop("replaces")
+        set_aside = winners.where(F.col("late") | F.col("replaces")).drop("replaces", "period", "periods")
         concurrently(
             batch.sparkSession,
             lambda: self._summary.add(winners, any_replaces, tag),

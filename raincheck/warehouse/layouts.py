@@ -1,7 +1,8 @@
 """Sorted copies of the facts, which do the work of a database's indexes.
 
 Parquet keeps the lowest and highest value of every row group and page. In a copy sorted by a key, a
-filter on that key therefore reads only the few pages that hold it.
+filter on that key therefore reads only the few pages that hold it. Facts appended since a copy was
+written have higher keys than any in it, and are read from their own folders of the fact table.
 """
 
 import logging
@@ -22,12 +23,12 @@ log = logging.getLogger(__name__)
 
 def layout(warehouse: Warehouse, dimension: TableSpec) -> StoredTable:
     """The copy of the facts that is sorted by a dimension's key."""
-    return warehouse.side_table(f"layouts/{dimension.primary_key}")
+    return warehouse.side_table(f"layouts/{dimension.primary_key}", counter=FACT_REVIEWS.primary_key)
 
 
 def write_layouts(warehouse: Warehouse) -> None:
     """Replace the three copies with the current facts, unless they hold those already."""
-    tag, facts = _current_tag(warehouse), warehouse[FACT_REVIEWS].read()
+    tag, facts = _tag(warehouse, warehouse[FACT_REVIEWS]), warehouse[FACT_REVIEWS].read()
 
     def write(dimension: TableSpec) -> None:
         # The fact's own key breaks ties, so that a very frequent key spreads over several files.
@@ -37,6 +38,12 @@ def write_layouts(warehouse: Warehouse) -> None:
     for_each(warehouse.spark, DIMENSIONS, write)
 
 
+def ensure_layouts(warehouse: Warehouse) -> None:
+    """Write the copies only if lookups could not use them. Appends alone never make that necessary."""
+    if not all(_is_usable(warehouse, layout(warehouse, dimension)) for dimension in DIMENSIONS):
+        write_layouts(warehouse)
+
+
 def reviews_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The stored reviews from one day to another, both included."""
     in_range = F.col("date_key").between(date_key(F.lit(first)), date_key(F.lit(last)))
@@ -51,20 +58,24 @@ def reviews_of(warehouse: Warehouse, dimension: TableSpec, natural_key: str | No
 
 
 def sorted_facts(warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
-    """The facts from their sorted copy, or from the fact table if the copy is out of date."""
+    """The sorted copy and the facts appended since; or the fact table, if stored facts have changed."""
     copy = layout(warehouse, dimension)
-    if copy.holds(_current_tag(warehouse)):
-        return copy.read()
+    if _is_usable(warehouse, copy):
+        return copy.read().unionByName(warehouse[FACT_REVIEWS].read_after(copy.highest()))
     log.warning("the layout by %s is missing or stale; scanning all facts", dimension.primary_key)
     return warehouse[FACT_REVIEWS].read()
 
 
-def _current_tag(warehouse: Warehouse) -> str:
-    return f"facts-{warehouse[FACT_REVIEWS].revision()}"
+def _is_usable(warehouse: Warehouse, copy: StoredTable) -> bool:
+    return copy.holds(_tag(warehouse, copy))
+
+
+def _tag(warehouse: Warehouse, up_to: StoredTable) -> str:
+    return f"facts-{warehouse[FACT_REVIEWS].generation()}-{up_to.highest()}"
 
 
 def _with_natural_keys(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    named = facts.join(F.broadcast(warehouse[DIM_DATE].read().select("date_key", "full_date")), "date_key")
+    named = facts.join(warehouse[DIM_DATE].read().select("date_key", "full_date"), "date_key")
     for dimension in (DIM_RESTAURANT, DIM_USER):
         key = dimension.primary_key
         members = warehouse[dimension].read().select(key, dimension.natural_key)

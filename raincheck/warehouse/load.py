@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from raincheck.errors import EmptyLoad, LoadRefused
 from raincheck.operators.checkpoints import materialize
 from raincheck.operators.dedupe import other_lines
-from raincheck.operators.frames import fingerprint
+from raincheck.operators.frames import digests, rows_digested, short_hash
+from raincheck.operators.joins import Measured
 from raincheck.plans.businesses import first_listings
 from raincheck.plans.reviews import REVIEW_COLUMNS, is_complete
 from raincheck.plans.schema import DIMENSIONS, FACT_REVIEWS, TABLES, TableSpec
@@ -20,7 +21,8 @@ from raincheck.plans.weather import repeated_lines
 from raincheck.quality.constraints import broken_constraints, candidate_violations
 from raincheck.quality.funnel import stage_counts
 from raincheck.session import concurrently, for_each
-from raincheck.sources.inputs import Inputs
+from raincheck.sources.inputs import Inputs, ParsedInputs
+from raincheck.sources.jsonl import BUSINESS_FIELDS
 from raincheck.sources.stored import StoredTable, valid_tag
 from raincheck.warehouse.store import Warehouse
 
@@ -58,11 +60,23 @@ class Load:
         self.inputs = inputs._replace(reviews=inputs.reviews.select(*REVIEW_COLUMNS))
         self.selection = selection
         self.load_id = load_id and valid_tag(load_id)
+        self._review_digest = inputs.review_digest if isinstance(inputs, ParsedInputs) else None
 
     @cached_property
     def tag(self) -> str:
         """The tag of this load's writes."""
-        return f"load-{self.load_id or fingerprint(*self.inputs, salt=repr(self.selection))}"
+        return f"load-{self.load_id or short_hash(repr(self.selection), *self._digests)}"
+
+    @cached_property
+    def _digests(self) -> list[str]:
+        """Of what the load reads of each input, the reviews last. They are the same for tables and for files."""
+        *series, businesses, reviews = self.inputs
+        others = [*(rows.replace("", None) for rows in series), businesses.select("line_no", *BUSINESS_FIELDS)]
+        return [*digests(*others), self._review_digest] if self._review_digest else digests(*others, reviews)
+
+    def _reviews_read(self) -> int | None:
+        """The number of raw reviews, if the digest has to count them anyway."""
+        return None if self.load_id or self.selection.line_limit is not None else rows_digested(self._digests[-1])
 
     @cached_property
     def staged(self) -> Staged:
@@ -92,12 +106,11 @@ class Load:
         pending = [spec for spec in TABLES if self._is_pending(spec)]
         if not pending:
             return
-        star = self._model(pending)
-        side_tables = self._side_tables(star, self._validate(star))
+        star, reviews_read = concurrently(self.spark, lambda: self._model(pending), self._reviews_read)
+        side_tables = self._side_tables(star, self._validate(star, reviews_read))
         if len(pending) == len(TABLES):
-            # Side tables outlive a reset, and with them the tags of earlier loads.
-            for table in side_tables:
-                table.drop()
+            # A reset that was stopped may have left some.
+            self.warehouse.drop_side_tables()
 
         dimensions = {self.warehouse[spec]: spec.shape(rows) for spec, rows in zip(DIMENSIONS, star)}
         self._store(dimensions | side_tables)
@@ -118,20 +131,19 @@ class Load:
     def _model(self, pending: list[TableSpec]) -> Star:
         staged = self.staged
 
-        def built_or_kept(spec: TableSpec) -> DataFrame:
+        def built_or_kept(spec: TableSpec) -> DataFrame | Measured:
             return dimension(staged, spec) if spec in pending else self.warehouse[spec].read()
 
-        days, restaurants, users = for_each(self.spark, DIMENSIONS, built_or_kept)
-        return Star(days, restaurants, users, fact_reviews(staged, restaurants, users))
+        dimensions = for_each(self.spark, DIMENSIONS, built_or_kept)
+        tables = (members.table if isinstance(members, Measured) else members for members in dimensions)
+        return Star(*tables, fact_reviews(staged, *dimensions[1:]))
 
-    def _validate(self, star: Star) -> DataFrame:
+    def _validate(self, star: Star, reviews_read: int | None) -> DataFrame:
         """Refuse an empty stage or a broken constraint; return the stage counts."""
-        # The tag is not needed before the writes, but its pass can run beside the checks.
-        counts, broken, _ = concurrently(
+        counts, broken = concurrently(
             self.spark,
-            lambda: stage_counts(self.staged, star).toArrow().sort_by("position"),
+            lambda: stage_counts(self.staged, star, reviews_read).toArrow().sort_by("position"),
             lambda: broken_constraints(star),
-            lambda: self.tag,
         )
         for name, rows in zip(counts["stage"].to_pylist(), counts["row_count"].to_pylist()):
             log.info("%s: %d rows", name, rows)

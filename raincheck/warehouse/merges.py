@@ -1,16 +1,17 @@
 """Keeping the tables of all cities current: reviews, station weather and monthly ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.functions.weather import celsius, millimetres
 from raincheck.operators.changes import find_changes, keep_changed, with_stored_row
 from raincheck.operators.checkpoints import counting, materialize, snapshot
 from raincheck.operators.dedupe import last_per_key
-from raincheck.operators.frames import fingerprint
+from raincheck.operators.frames import fingerprint, row_hash
 from raincheck.operators.joins import rows_with_keys
 from raincheck.plans.reviews import line_defect, usable_reviews
 from raincheck.plans.weather import MEASURES, STATION_DAY, dated
+from raincheck.reports import extremes_of_totals, rating_extremes, rating_totals, summary_of_totals
 from raincheck.session import concurrently
 from raincheck.sources.stored import StoredTable
 
@@ -26,8 +27,8 @@ def station_weather_table(spark: SparkSession, root: str) -> StoredTable:
 
 
 def monthly_rating_table(spark: SparkSession, root: str) -> StoredTable:
-    """Rating totals per business and month, in a form that later loads can be added to."""
-    return StoredTable(spark, f"{root}/monthly_ratings", key=["business_id", "month_start"])
+    """Rating totals per business, month and load, so that a load can be added or corrected by itself."""
+    return StoredTable(spark, f"{root}/monthly_ratings", key=["business_id", "month_start", "load_id"])
 
 
 def apply_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
@@ -38,23 +39,6 @@ def apply_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
     return changes
 
 
-def add_totals(table: StoredTable, totals: DataFrame, tag: str) -> None:
-    """Fold one load's totals, one row per key, into a stored summary, once per tag.
-
-    Columns named ``min_*`` and ``max_*`` keep their extreme; all others add up. Only the groups that
-    the load touches are written.
-    """
-    if table.holds(tag):
-        return
-    if table.exists():
-        totals = materialize(totals)
-        stored = rows_with_keys(table.read(), totals.select(*table.key))
-        measures = [name for name in totals.columns if name not in table.key]
-        folded = ({"min_": F.min, "max_": F.max}.get(name[:4], F.sum)(name).alias(name) for name in measures)
-        totals = totals.unionByName(stored).groupBy(*table.key).agg(*folded)
-    table.upsert(totals, tag)
-
-
 def merge_review_edits(table: StoredTable, delivered: DataFrame, quarantine: StoredTable) -> DataFrame:
     """Merge the last usable line of each review among parsed lines, and return the changes.
 
@@ -91,25 +75,49 @@ def merge_station_readings(table: StoredTable, readings: DataFrame) -> DataFrame
     return apply_changes(table, keep_changed(merged.fillna({"precipitation_mm": 0.0}), MEASURES))
 
 
+def refresh_monthly_ratings(spark: SparkSession, root: str, reviews: DataFrame) -> StoredTable:
+    """Bring the monthly totals under a root up to date with cleaned reviews, some of which may be loaded already.
+
+    There is a load for each year of arrival. A ledger keeps the loaded reviews, of which an earlier line
+    displaces a later one, and the loads whose content differs from what was merged are merged in turn.
+    """
+    table = monthly_rating_table(spark, root)
+    ledger = StoredTable(spark, f"{root}/review_loads", key=["review_id"], partition_by=["load_id"])
+    load_id = F.coalesce(F.year("received_at").cast("string"), F.lit("undated")).alias("load_id")
+    arrived = reviews.select("review_id", "line_no", "business_id", "date", "rating", load_id)
+    if ledger.exists():
+        loaded = ledger.read().select("review_id", F.col("line_no").alias("loaded_line"))
+        paired = arrived.join(loaded, "review_id", "left")
+        arrived = paired.where("loaded_line IS NULL OR line_no < loaded_line").drop("loaded_line")
+    loads = ledger.upsert(arrived).read()
+
+    wanted = dict(loads.groupBy("load_id").agg(_content()).collect())
+    merged = dict(table.read().groupBy("load_id").agg(F.bit_xor("content")).collect()) if table.exists() else {}
+    for name in sorted(wanted | merged) or ["empty"]:
+        if wanted.get(name) != merged.get(name) or not table.exists():
+            add_monthly_ratings(table, loads.where(F.col("load_id") == name), name)
+    return table
+
+
 def add_monthly_ratings(table: StoredTable, reviews: DataFrame, load_id: str) -> None:
-    """Add one load of cleaned reviews, each to the month it was written in. A repeated id is skipped."""
-    totals = reviews.groupBy("business_id", F.trunc("date", "month").alias("month_start")).agg(
-        F.count("*").alias("num_reviews"),
-        F.sum("rating").alias("rating_sum"),
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
-        F.lit(1).cast("bigint").alias("loads"),
-    )
-    add_totals(table, totals, f"load-{load_id}")
+    """Merge one load of cleaned reviews, each into the month it was written in.
+
+    A load that comes again takes the place of its earlier self, and only the months that differ are written.
+    """
+    month_start = F.trunc("date", "month").alias("month_start")
+    months = reviews.groupBy("business_id", month_start, F.lit(load_id).alias("load_id"))
+    totals = months.agg(*rating_totals(), *rating_extremes(), _content())
+    if table.exists():
+        before = table.read().where(F.col("load_id") == load_id).select(*table.key, F.col("content").alias("before"))
+        totals = totals.join(before, table.key, "full").where("content IS DISTINCT FROM before").drop("before")
+    table.upsert(totals)
+
+
+def _content() -> Column:
+    return F.bit_xor(row_hash(["review_id", "business_id", "date", "rating"])).alias("content")
 
 
 def monthly_ratings(table: StoredTable) -> DataFrame:
     """The stored monthly totals as a report."""
-    return table.read().select(
-        *table.key,
-        "num_reviews",
-        (F.col("rating_sum") / F.col("num_reviews")).alias("average_rating"),
-        "min_rating",
-        "max_rating",
-        F.col("loads").cast("int"),
-    )
+    months = table.read().where(F.col("num_reviews") > 0).groupBy("business_id", "month_start")
+    return months.agg(*summary_of_totals(), *extremes_of_totals(), F.count("*").cast("int").alias("loads"))

@@ -1,14 +1,26 @@
 """The warehouse as a folder of stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.operators.frames import one_row_each, small_frame, union_all
-from raincheck.plans.schema import DIM_DATE, TABLES, TableSpec
+from raincheck.plans.schema import DIM_DATE, DIMENSIONS, TABLES, TableSpec
 from raincheck.plans.star import Star
 from raincheck.session import for_each
 from raincheck.sources.stored import StoredTable, quarantine_table
 
+# What is kept beside the star and speaks of its rows, so that it must not outlive them.
+_SIDE_TABLES = (
+    "stage_counts",
+    "refresh_log",
+    "added_days",
+    "recovered_facts",
+    *(f"layouts/{dimension.primary_key}" for dimension in DIMENSIONS),
+    *(f"quarantine/{source}" for source in ("weather", "businesses", "reviews", "business_lines", "review_lines")),
+)
+
 
 class Warehouse:
     """The four tables of the star schema under one location, with their side tables."""
@@ -29,9 +41,9 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> StoredTable:
         return self._tables[spec]
 
-    def side_table(self, name: str) -> StoredTable:
+    def side_table(self, name: str, key: Sequence[str] = (), counter: str | None = None) -> StoredTable:
         """A table kept beside the star, such as a log or a summary."""
-        return StoredTable(self.spark, f"{self.location}/{name}")
+        return StoredTable(self.spark, f"{self.location}/{name}", key, counter)
 
     def quarantine(self, name: str) -> StoredTable:
         """The rows of one source that were refused, by reason."""
@@ -44,12 +56,6 @@ class Warehouse:
         """
         return Star(**{spec.name: self[spec].read() for spec in reversed(TABLES)})
 
-    def sql(self, text: str) -> DataFrame:
-        """Run Spark SQL against the tables, which become temporary views under their own names."""
-        for name, rows in self.star()._asdict().items():
-            rows.createOrReplaceTempView(name)
-        return self.spark.sql(text)
-
     def create(self) -> None:
         """Create those tables that do not exist, empty."""
         absent = [spec for spec in TABLES if not self[spec].exists()]
@@ -59,8 +65,14 @@ class Warehouse:
         """Drop the tables, facts first so that none is ever orphaned, and create them empty."""
         for spec in reversed(TABLES):
             self[spec].drop()
+        self.drop_side_tables()
         self.create()
 
+    def drop_side_tables(self) -> None:
+        """Drop the quarantines, logs and sorted copies, and with them the tags of earlier deliveries."""
+        for name in _SIDE_TABLES:
+            self.side_table(name).drop()
+
     def describe(self) -> DataFrame:
         """One row per stored column: its place, type, whether it is required, and the table's size."""
 

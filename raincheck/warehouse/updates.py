@@ -17,12 +17,15 @@ from raincheck.operators.joins import lookup, rows_with_keys
 from raincheck.plans.reviews import line_defect
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
-from raincheck.plans.star import as_restaurants, keyed, user_rows, with_keys, with_weather
+from raincheck.plans.star import Star, as_restaurants, keyed, user_rows, with_keys, with_weather
 from raincheck.plans.weather import MEASURES
 from raincheck.session import concurrently
+from raincheck.sources.stored import StoredTable
 from raincheck.warehouse.merges import apply_changes
 from raincheck.warehouse.store import Warehouse
 
+_RAW_LINE = ("line_no", "file_name", "line")
+
 
 def append_reviews(warehouse: Warehouse, delivered: DataFrame) -> int:
     """Append the new, usable reviews among parsed lines, and return how many there were.
@@ -30,15 +33,11 @@ def append_reviews(warehouse: Warehouse, delivered: DataFrame) -> int:
     Keys continue from the highest stored ones. Every other line goes to the ``review_lines``
     quarantine with its reason.
     """
-    lines = snapshot(_judge_delivery(warehouse, snapshot(delivered)))
-    usable = lines.where(F.col("reason").isNull()).withColumnRenamed("stars", "rating")
-    usable = usable.select("line_no", "review_id", "date_key", "restaurant_key", "user_id", "rating")
-    accepted, count = counting(materialize, first_per_key(usable, ["review_id"]))
+    lines = snapshot(judge_reviews(warehouse.star(), snapshot(delivered)))
+    accepted, count = counting(materialize, first_usable(lines))
 
     def quarantine() -> None:
-        raw = ["line_no", "file_name", "line"]
-        refused = other_lines(lines.select(*raw, "reason"), accepted).fillna({"reason": "repeated_id"})
-        warehouse.quarantine("review_lines").append(refused, f"delivery-{fingerprint(lines.select(*raw))}")
+        quarantine_delivery(warehouse, lines, other_lines(lines, accepted).fillna({"reason": "repeated_id"}))
 
     def new_facts() -> DataFrame | None:
         highest = warehouse[FACT_REVIEWS].highest()
@@ -51,32 +50,60 @@ def append_reviews(warehouse: Warehouse, delivered: DataFrame) -> int:
     return count
 
 
+def first_usable(judged: DataFrame) -> DataFrame:
+    """Of the lines of :func:`judge_reviews`, each review's first that can be appended, as a fact without keys."""
+    usable = judged.where(F.col("reason").isNull()).withColumnRenamed("stars", "rating")
+    facts = usable.select("line_no", "review_id", "date_key", "restaurant_key", "user_id", "rating")
+    return first_per_key(facts, ["review_id"])
+
+
+def delivery_tag(lines: DataFrame) -> str:
+    """The tag of what is written about a delivery, by its content."""
+    return f"delivery-{fingerprint(lines.select(*_RAW_LINE))}"
+
+
+def quarantine_delivery(warehouse: Warehouse, lines: DataFrame, refused: DataFrame) -> None:
+    """Store the refused ones among a delivery's review lines, once."""
+    warehouse.quarantine("review_lines").append(refused.select(*_RAW_LINE, "reason"), delivery_tag(lines))
+
+
+def append_any(table: StoredTable, stored_rows: DataFrame) -> None:
+    """Append checkpointed rows, and leave the table untouched if there are none."""
+    if not stored_rows.isEmpty():
+        table.append(stored_rows)
+
+
 def with_stored_users(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Swap ``user_id`` for ``user_key``, first storing the users that the dimension lacks."""
+    new, facts = with_user_keys(warehouse, reviews)
+    append_any(warehouse[DIM_USER], new)
+    return facts
+
+
+def with_user_keys(warehouse: Warehouse, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users that the dimension lacks, with their keys, and the reviews with ``user_key`` for ``user_id``."""
     table = warehouse[DIM_USER]
     users = user_rows(reviews)
     known = materialize(rows_with_keys(table.read(), users.select("user_id")))
     new = DIM_USER.shape(keyed(users.join(known, "user_id", "left_anti"), DIM_USER, table.highest()))
-    table.append(new)
-    return with_keys(reviews, {DIM_USER: new.unionByName(known)}, sample_from=reviews)
+    return new, with_keys(reviews, {DIM_USER: new.unionByName(known)}, sample_from=reviews)
 
 
-def _judge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Add the keys of each line's day and restaurant, and the ``reason`` if it cannot be appended."""
-    star = warehouse.star()
+def judge_reviews(star: Star, lines: DataFrame) -> DataFrame:
+    """Add the keys of each parsed line's day and restaurant, and the ``reason`` if it cannot be appended."""
 
     def stored(table: DataFrame, key: str) -> DataFrame:
         return rows_with_keys(table, lines.select(key).distinct())
 
     restaurants, facts = concurrently(
-        warehouse.spark,
+        lines.sparkSession,
         lambda: stored(star.dim_restaurant.select("business_id", "restaurant_key"), "business_id"),
         lambda: stored(star.fact_reviews.select("review_id", "review_fact_key"), "review_id"),
     )
     judged = lookup(lines, restaurants, ["business_id"], "left", sample_from=lines)
     judged = lookup(judged, facts, ["review_id"], "left", sample_from=lines)
     judged = judged.withColumn("full_date", timestamp_to_day("date"))
-    judged = judged.join(F.broadcast(star.dim_date.select("full_date", "date_key")), "full_date", "left")
+    judged = judged.join(star.dim_date.select("full_date", "date_key"), "full_date", "left")
     conflict = (
         F.when(F.col("review_fact_key").isNotNull(), "already_stored")
         .when(F.col("restaurant_key").isNull(), "unknown_restaurant")
@@ -93,6 +120,11 @@ def upsert_restaurants(
     A record replaces all attributes of a known business. Nothing is deleted, since facts may refer
     to a restaurant that no longer matches the selection.
     """
+    return apply_changes(warehouse[DIM_RESTAURANT], restaurant_changes(warehouse, delivered, selection))
+
+
+def restaurant_changes(warehouse: Warehouse, delivered: DataFrame, selection: Selection) -> DataFrame:
+    """The rows that :func:`upsert_restaurants` would write, each with its ``change``."""
     table = warehouse[DIM_RESTAURANT]
     selected = delivered.where(F.col("business_id").isNotNull() & selection.matches())
     newest = materialize(last_per_key(as_restaurants(selected), ["business_id"]))
@@ -102,7 +134,7 @@ def upsert_restaurants(
     is_new = F.col("change") == "inserted"
     updated = changes.where(~is_new).withColumn("restaurant_key", F.col("before.restaurant_key"))
     inserted = keyed(changes.where(is_new), DIM_RESTAURANT, table.highest())
-    return apply_changes(table, updated.unionByName(inserted))
+    return updated.unionByName(inserted)
 
 
 def restate_weather(warehouse: Warehouse, weather: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ _ROWS = {
     ]
     + [{"file_name": "headless.csv", "line": line} for line in ("", "date,precipitation")],
 }
-for _table in ("daily_temperature", "daily_precipitation", "station_temperature", "station_precipitation"):
+_ROWS["regular_reviews"] = _ROWS["reviews"]
+for _table in (name for name in INPUT_SCHEMAS if name.endswith(("temperature", "precipitation"))):
     _ROWS[_table] = [
         {"station_id": "", "date": f"\t202006{day:02d}\r\n", "min": text, "max": text, "precipitation": text}
         for day, text in enumerate(_READINGS, 3)

@@ -32,6 +32,14 @@ def test_reset_load_update_and_query(run, city_files, tmp_path):
     assert "appended 1" in run("append-reviews", folder, tmp_path / "review.jsonl")
     assert "u9" in run("lookup", folder, "--business-id", "b9")
     assert "|10 " in run("sql", folder, "SELECT count(*) FROM fact_reviews")
+    assert "20.0 to inf C" in run("report", folder, "--limits", 0, 20)
+    assert "ascend" in run("bands", folder, "--limits", 20, 0, status=1)
+
+    (tmp_path / "later.csv").write_text("date,min,max,precipitation\n20200307,32,50,1\n")
+    later = [f"--later-{name}={tmp_path}/later.csv" for name in ("temperature", "precipitation")]
+    later += [f"--later-businesses={tmp_path}/business.jsonl", f"--later-reviews={tmp_path}/review.jsonl"]
+    first = [argument for argument in inputs if not argument.startswith("--businesses")]
+    assert "|fact_reviews  |1 " in run("refresh", folder, *first, *later)
     assert "hold" in run("check", folder)
 
 

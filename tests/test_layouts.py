@@ -8,10 +8,10 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 
 from raincheck.jobs.loading import write_clustered_facts
-from raincheck.plans.schema import DIM_RESTAURANT, DIM_USER
+from raincheck.plans.schema import DIM_RESTAURANT, DIM_USER, FACT_REVIEWS
 from raincheck.sources.jsonl import REVIEW_FIELDS
 from raincheck.warehouse import layouts, updates
-from tests.support import assert_same_rows, delivery, rows_of, second_opinion
+from tests.support import assert_same_rows, delivery, files_under, rows_of, second_opinion
 from tests.tiny_city import review
 
 
@@ -41,6 +41,16 @@ def test_lookups_use_a_current_copy_and_never_a_stale_one(spark, warehouse):
     assert layouts.reviews_of(warehouse, DIM_RESTAURANT, "unknown").isEmpty()
 
     updates.append_reviews(warehouse, delivery(spark, [review("new", "u1", "b3", 1, "2020-03-01")], REVIEW_FIELDS))
-    assert rows_of(layouts.reviews_of(warehouse, DIM_RESTAURANT, "b3"), "review_id") == [("new",)]
+    copies = files_under(f"{warehouse.location}/layouts")
+    layouts.ensure_layouts(warehouse)
+    assert files_under(f"{warehouse.location}/layouts") == copies
+    of_restaurant = layouts.reviews_of(warehouse, DIM_RESTAURANT, "b3")
+    assert rows_of(of_restaurant, "review_id") == [("new",)]
+    (fact_file,) = [name for name in of_restaurant.inputFiles() if "/fact_reviews/" in name]
+    assert ".append-" in fact_file
     layouts.write_layouts(warehouse)
     assert layouts.layout(warehouse, DIM_USER).read().count() == 10
+
+    facts = warehouse[FACT_REVIEWS]
+    facts.upsert(facts.read().where("review_id = 'new'").replace(1.0, 5.0, "rating"))
+    assert rows_of(layouts.reviews_of(warehouse, DIM_RESTAURANT, "b3"), "rating") == [(5.0,)]

@@ -1,6 +1,6 @@
 """Models, against dense linear algebra or by their accuracy on held-out rows."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,11 +12,12 @@ from raincheck.models.low_ratings import LowRatingModel, area_under_roc
 from raincheck.models.regression import TERMS, fit_rating_regression
 from raincheck.models.temperatures import backtest, estimate_missing_highs
 from raincheck.models.weather_types import cluster_weather_types
+from raincheck.operators.checkpoints import materialize
 from raincheck.operators.frames import small_frame
-from raincheck.plans.selection import DEFAULT_SELECTION
 from raincheck.plans.weather import MEASURES
 from raincheck.sources.stored import StoredTable
 from raincheck.sources.tables import read_table
+from raincheck.warehouse.store import Warehouse
 from tests.support import STATION_WEATHER, assert_same_rows, input_frame, rows_of, second_opinion, star_of
 
 
@@ -94,7 +95,14 @@ def test_low_ratings_are_predicted_and_the_stored_model_scores_alike(spark, medi
     assert area >= 0.62 and abs(scored.low_probability.mean() - scored.is_low.mean()) <= 0.05
     assert StoredTable(spark, tmp_path / "low_rating_accuracy").read().first()[0] == pytest.approx(area, abs=1e-3)
 
-    facts = common.rated_days(spark, medium_data, DEFAULT_SELECTION).facts_with_days().where("year >= 2021")
+    from_warehouse = materialize(learning.score_stored_reviews(spark, medium_data, output=tmp_path))
+    assert_same_rows(rows_of(from_warehouse.where("NOT appended").drop("appended")), rows_of(found))
+    delivered = second_opinion(medium_data, "append_review_batch").df().query("appended")
+    assert rows_of(from_warehouse.where("appended"), "review_id") == sorted(zip(delivered.review_id))
+    assert area_under_roc(from_warehouse.where("appended")) >= 0.62
+
+    facts = Warehouse(spark, tmp_path).star().joined(restaurant=["business_id"], user=["user_id"])
+    facts = facts.join(found, "review_id", "left_semi")
     model = LowRatingModel(StoredTable(spark, tmp_path / "low_rating_model").read())
     unrated = model.score(facts.withColumn("rating", F.lit(None).cast("double")))
     assert_same_rows(rows_of(unrated.drop("is_low")), rows_of(found.drop("is_low")))
@@ -104,11 +112,11 @@ def test_low_ratings_are_predicted_and_the_stored_model_scores_alike(spark, medi
 def test_strangers_get_a_probability_however_little_was_learned(spark, ratings):
     def facts(owner, values):
         day = {"date_key": 1, "precipitation_mm": 0.0, "had_precipitation": False, "is_weekend": False}
-        keys = {"date_key": 1, "user_key": owner, "restaurant_key": owner}
-        rows = [{**keys, "review_id": str(number), "rating": value} for number, value in enumerate(values)]
-        return star_of(spark, dim_date=[day], fact_reviews=rows).facts_with_days()
+        ids = {"user_id": F.lit(owner), "business_id": F.lit(owner)}
+        rows = [{"date_key": 1, "review_id": str(number), "rating": value} for number, value in enumerate(values)]
+        return star_of(spark, dim_date=[day], fact_reviews=rows).facts_with_days().withColumns(ids)
 
-    scored = LowRatingModel.train(facts(1, ratings)).score(facts(2, [3.0]))
+    scored = LowRatingModel.train(facts("known", ratings)).score(facts("stranger", [3.0]))
     assert [0 <= row.low_probability <= 1 for row in scored.collect()] == ([True] if ratings else [])
     assert area_under_roc(scored) is None
 
@@ -147,3 +155,17 @@ def test_highs_of_stations_with_little_to_go_on(spark):
 
     assert estimates(known + missing) == [12.0, 9.0, 14.0]
     assert estimates(missing) == [None, None, None]
+
+
+def test_corrections_grow_smoothly_with_the_examples_and_ignore_a_faulty_reading(spark):
+    def estimate(days, faulty=False):
+        """The high is always 10 above the low, and the one to estimate is 19."""
+        lows = [0.0, 9.0, 0.0, *np.random.default_rng(0).integers(0, 10, days).astype(float)][:days]
+        highs = [None if day == 1 else -9999.0 if faulty and day == 60 else low + 10 for day, low in enumerate(lows)]
+        rows = [("s", date(2020, 1, 1) + timedelta(day), lows[day], highs[day], 0.0) for day in range(days)]
+        return estimate_missing_highs(small_frame(spark, rows, STATION_WEATHER), input_frame(spark, "stations", [])).first()[-1]
+
+    few, ninety_nine, hundred_and_one = map(estimate, (11, 100, 102))
+    assert 12 < few < ninety_nine == pytest.approx(19, abs=0.6)
+    assert hundred_and_one == pytest.approx(ninety_nine, abs=0.11)
+    assert estimate(102, faulty=True) == pytest.approx(hundred_and_one, abs=1.0)

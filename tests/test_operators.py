@@ -11,7 +11,7 @@ from raincheck.operators.components import connected_components
 from raincheck.operators.dedupe import first_per_key, last_per_key
 from raincheck.operators.frames import fingerprint, small_frame
 from raincheck.operators.joins import lookup
-from raincheck.operators.ordering import first_lines, number_rows, top_per_group
+from raincheck.operators.ordering import first_lines, in_line_ranges, number_ranges, number_rows, top_per_group
 from raincheck.session import broadcast_limit, concurrently, overridden
 from tests.support import physical_plan, rows_of
 
@@ -120,3 +120,11 @@ def test_aggregates_are_computed_if_the_observed_ones_never_arrive(spark, monkey
 def test_a_failed_concurrent_action_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_ranges_from_stored_lines_are_balanced_and_number_in_order(spark):
+    lines = spark.range(-500, 500).select((F.col("id") ** 5).cast("bigint").alias("line_no"), "id")
+    numbered, _ = number_ranges(in_line_ranges(lines.repartition(3), lines, 10**9), ["line_no"], "key")
+    assert rows_of(numbered, "id", "key") == [(number, number + 501) for number in range(-500, 500)]
+    sizes = rows_of(numbered.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 4 and max(sizes) < (350,)

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from raincheck.jobs import modelling, reporting
+from raincheck.jobs import checking, loading, modelling, reporting
 from raincheck.plans.schema import DIM_USER
-from raincheck.reports.ratings import weather_reports
+from raincheck.plans.star import draft_star, stage
+from raincheck.reports.ratings import rating_by_precipitation, weather_reports
 from raincheck.session import overridden
 from raincheck.warehouse import layouts
-from tests.support import physical_plan
+from tests.support import input_frame, physical_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +44,20 @@ def test_all_three_reports_share_one_scan_of_two_columns(loaded_city):
 def test_a_lookup_filters_at_the_scan(warehouse):
     layouts.write_layouts(warehouse)
     assert "EqualTo(user_key,2)" in physical_plan(layouts.reviews_of(warehouse, DIM_USER, "u1"))
+
+
+def test_the_default_sql_scans_the_facts_once(loaded_city):
+    plan = physical_plan(loaded_city.star().sql(loading.QUARTERLY_RATINGS_BY_POSTAL_CODE))
+    assert sum("/fact_reviews/" in line for line in plan.splitlines()) == 1
+
+
+def test_all_foreign_keys_are_checked_in_one_scan(spark, small_data):
+    assert physical_plan(checking.check_foreign_keys(spark, small_data)).count("/reviews.parquet") == 1
+
+
+def test_mistyped_years_add_only_their_own_rows_to_a_report(spark, city_inputs):
+    mistyped = input_frame(spark, "daily_temperature", [(98, "02020301", "1", "2"), (99, "99991231", "1", "2")])
+    star = draft_star(stage(city_inputs._replace(temperature=city_inputs.temperature.union(mistyped))), calendar=False)
+    assert star.dim_date.count() == 8 + 2
+    assert not re.search(r"sequence\(|Range \(", physical_plan(weather_reports(star)))
+    assert rows_of(rating_by_precipitation(star), "had_precipitation", "num_reviews") == [(False, 7), (True, 3)]

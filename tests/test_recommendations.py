@@ -1,10 +1,13 @@
 """Suggestions are the exact best of the model, and the model finds tastes that are really there."""
 
+import math
+
 import numpy as np
 import pytest
 
-from raincheck.jobs.learning import recommend_restaurants
+from raincheck.jobs.learning import recommend_restaurants, recommend_to_regulars
 from raincheck.models.recommendations import learn_tastes, recommend
+from raincheck.sources.stored import StoredTable
 from tests.support import assert_same_rows, rows_of, second_opinion, star_of
 
 CUISINES = ("Pizza", "Tacos", "Noodles", "Salads")
@@ -61,3 +64,10 @@ def test_every_reviewer_gets_only_new_restaurants(spark, awkward_data):
     assert suggested.merge(facts, on=["user_id", "business_id"]).empty
     counts = suggested.user_id.value_counts().reindex(users, fill_value=0)
     assert counts.tolist() == (2 * unvisited.reindex(users, fill_value=10).clip(upper=10)).tolist()
+
+
+def test_the_likings_of_regulars_beat_the_baseline_on_held_out_ratings(spark, medium_data, tmp_path):
+    suggested = recommend_to_regulars(spark, medium_data, output=tmp_path)
+    assert not suggested.where("liked_category IS NOT NULL").isEmpty()
+    errors = {row.liking_prior: row for row in StoredTable(spark, tmp_path / "recommendation_accuracy").read().collect()}
+    assert min(errors.values(), key=lambda row: row.tuning_rmse).test_rmse < errors[math.inf].test_rmse

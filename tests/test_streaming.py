@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from raincheck.errors import LoadRefused
 from raincheck.jobs import replaying
+from raincheck.jobs.catalog import JOBS
 from raincheck.plans.schema import FACT_REVIEWS
 from raincheck.plans.star import stage
 from raincheck.quality.constraints import broken_constraints
@@ -49,8 +50,19 @@ def test_fact_backfill(spark, awkward_data):
     assert_facts_match(replaying.stream_fact_reviews(spark, awkward_data), awkward_data)
 
 
-def test_a_backfill_never_delivers_to_a_used_inbox(spark, small_data, tmp_path):
-    (tmp_path / "inbox" / "review_lines").mkdir(parents=True)
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_job_stopped_in_its_second_delivery_resumes(spark, small_data, tmp_path, name):
+    with interrupted_at("batch-1"):
+        JOBS[name](spark, small_data, output=tmp_path)
+    result = JOBS[name](spark, small_data, output=tmp_path)
+    if name == "stream_fact_reviews":
+        assert_facts_match(result, small_data)
+    else:
+        assert_matches_sql(result, small_data, name)
+
+
+def test_a_backfill_never_delivers_to_the_inbox_of_another_sender(spark, small_data, tmp_path):
+    (tmp_path / "inbox" / "review_lines" / "monday").mkdir(parents=True)
     with pytest.raises(LoadRefused, match="new inbox"):
         replaying.stream_review_files(spark, small_data, output=tmp_path)
 
@@ -106,11 +118,19 @@ def test_weekly_ratings_move_a_review_to_the_week_of_its_first_line(spark, tmp_p
         return weekly.start(follow_table(spark, inbox, "reviews"))
 
     send((5, "edited", 1.0, "2020-01-01"), (6, "late", 2.0, "2020-03-02"), (7, "wild", 1e30, "2020-03-04"))
+    send((8, "elsewhen", 5.0, "2020-07-06"))
     start().awaitTermination()
     assert rows_of(weekly.late_reviews(), "review_id") == [("edited",), ("late",)]
+    # The files of a period that the next batch has no business with are made unreadable for a while.
+    untouched = {file: file.read_bytes() for file in tmp_path.glob("weekly_ratings*/*/period=202007/*.parquet")}
+    assert len(untouched) == 2
+    for file in untouched:
+        file.write_bytes(b"unreadable")
     send((1, "edited", 4.0, "2020-03-03"), (2, "wild", 3.0, "2020-03-04"), (9, "late", 5.0, "2020-03-09"))
     crash_then_finish(start, "late_reviews")
-    assert rows_of(weekly.summary()) == [("b", date(2020, 3, 2), 2, 3.5, 1)]
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert rows_of(weekly.summary()) == [("b", date(2020, 3, 2), 2, 3.5, 1), ("b", date(2020, 7, 6), 1, 5.0, 0)]
     assert rows_of(weekly.late_reviews(), "review_id") == [("late",)]
 
 
