@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from raincheck.llm import parcels
 from raincheck.llm.arrays import (
@@ -33,7 +34,7 @@ _CHUNK_BYTES = 8 << 20
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_MASK = np.uint64((1 << 16) - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_HOT_BUCKET = -1
+_HOT_SLOTS = 1 << 26
 
 _SIGHTING = np.dtype([("tag", "<i4"), ("doc_id", "<i8"), ("occurrences", "<i4"), ("is_shared", "?")])
 _SHARED = np.dtype([("tag", "<i4"), ("doc_id", "<i8")])
@@ -53,6 +54,11 @@ class Anchors(NamedTuple):
     def tag(self) -> np.ndarray:
         return self.hash.astype(np.int32)
 
+    def is_hot(self, hot: np.ndarray) -> np.ndarray:
+        """Whether each anchor's bit is set in the bitmap of :func:`shared_anchors`."""
+        slots = self.tag & (_HOT_SLOTS - 1)
+        return (hot[slots >> 6] >> (slots & 63)) & 1 == 1
+
     def select(self, which: np.ndarray) -> "Anchors":
         return Anchors(*(column[which] for column in self))
 
@@ -76,15 +82,22 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator
 def shared_anchors(
     texts: DataFrame, length: int, buckets: int, hot_occurrences: int, scratch: Scratch
 ) -> tuple[DataFrame, np.ndarray]:
-    """The ``tags`` of the anchors that each ``doc_id`` shares with another, and the tags of hot anchors.
+    """The ``tags`` of the anchors that each ``doc_id`` shares with another, and a bitmap of the hot anchors.
 
-    A hot anchor occurs at least ``hot_occurrences`` times, so there is at most one for so many anchors.
+    A hot anchor occurs at least ``hot_occurrences`` times. The bitmap is 8 MiB at any size; an anchor that
+    shares its bit with a hot one only costs more work. Sightings are stored before they are shuffled,
+    because their destinations depend on how a task cut its rows, which a second attempt may do otherwise.
     """
-    sightings = map_batches(texts, partial(_sightings, length, buckets), _PARCELS)
-    shared = scratch.store(map_groups(sightings, ["bucket"], partial(_shared, buckets, hot_occurrences), _PARCELS))
-    hot = parcels.unpack_all((row.parcel for row in shared.where(shared.bucket == _HOT_BUCKET).collect()), _SHARED)
-    tags = map_groups(shared.where(shared.bucket != _HOT_BUCKET), ["bucket"], _tags, "doc_id long, tags array<int>")
-    return tags, np.unique(hot["tag"])
+    sightings = scratch.store(map_batches(texts, partial(_sightings, length, buckets), _PARCELS))
+    judge = partial(_shared, buckets, hot_occurrences)
+    shared = scratch.store(map_groups(sightings, ["bucket"], judge, f"{_PARCELS}, hot_slots array<int>"))
+    scratch.discard(sightings)
+
+    slots = shared.select(F.explode("hot_slots").alias("slot"))
+    words = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).toArrow()
+    hot = np.zeros(_HOT_SLOTS // 64, np.int64)
+    hot[words[0].to_numpy()] = words[1].to_numpy()
+    return map_groups(shared.drop("hot_slots"), ["bucket"], _tags, "doc_id long, tags array<int>"), hot
 
 
 def document_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
@@ -140,11 +153,11 @@ def _shared(buckets: int, hot_occurrences: int, group: pa.Table) -> Columns:
     sightings = sightings.take(sort_order(sightings["tag"]))
     bounds = run_offsets(sightings["tag"])
     shared = np.flatnonzero(sightings["is_shared"] | np.repeat(np.diff(bounds) > 1, np.diff(bounds)))
-    hot = bounds[:-1][np.add.reduceat(sightings["occurrences"].astype(np.int64), bounds[:-1]) >= hot_occurrences]
-    chosen = sightings.take(np.concatenate([hot, shared]))
-    bucket = document_bucket(chosen["doc_id"], buckets)
-    bucket[: len(hot)] = _HOT_BUCKET
-    return parcels.scatter(bucket, parcels.records(_SHARED, chosen["tag"], chosen["doc_id"]))
+    is_hot = np.add.reduceat(sightings["occurrences"].astype(np.int64), bounds[:-1]) >= hot_occurrences
+    hot_slots = sightings["tag"][bounds[:-1][is_hot]] & (_HOT_SLOTS - 1)
+    tags, doc_ids = sightings["tag"][shared], sightings["doc_id"][shared]
+    destinations, replies = parcels.scatter(document_bucket(doc_ids, buckets), parcels.records(_SHARED, tags, doc_ids))
+    return destinations, replies, [None if row else hot_slots for row in range(len(replies))]
 
 
 def _tags(group: pa.Table) -> Columns:

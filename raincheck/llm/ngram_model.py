@@ -46,8 +46,9 @@ from raincheck.sources.filesystem import Location, existing
 
 _BYTES_PER_TOKEN = 6
 _BLOCKS_PER_BUCKET = 4
-# A prefix is split if it has more than this share of a shard's tokens.
-_SPLIT_SHARE = 1 / 4
+# A prefix is split if it has more than these shares of a shard's tokens and of all tokens.
+_SPLIT_SHARE_OF_SHARD = 1 / 4
+_SPLIT_SHARE_OF_ALL = 2**-22
 _QUESTION_BYTES = 5 << 20
 
 _SHARDS = "shard long, n_ngrams long, n_bytes long, split_keys array<long>, split_children array<long>"
@@ -104,10 +105,11 @@ def train_ngram_model(
         blocks = scratch.store(vocabulary.with_word_ids(split, words))
         scratch.discard(split)
 
-        tokens, distinct, last_id = (value or 0 for value in words.agg(F.sum("count"), F.count("*"), F.max("word_id")).first())
+        tokens, distinct, last_id = words.agg(F.sum("count"), F.count("*"), F.max("word_id")).fillna(0).first()
         shards, id_type = parts_of(tokens, shard_tokens), "<i4" if last_id < 2**31 else "<i8"
         model = NgramModel(location.uri, order, discount, buckets, shards, block_bytes, tokens, distinct, id_type)
-        frequent = scratch.store(_frequent_prefixes(blocks, order, shard_tokens * _SPLIT_SHARE))
+        threshold = max(shard_tokens * _SPLIT_SHARE_OF_SHARD, tokens * _SPLIT_SHARE_OF_ALL)
+        frequent = scratch.store(_frequent_prefixes(blocks, order, threshold))
         _store_split_prefixes(frequent, _build_tries(blocks, frequent, model), model)
     (location / "model.json").publish_text(json.dumps(model._asdict()))
     return model
@@ -141,7 +143,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
 class _SplitPrefixes(NamedTuple):
     """The prefixes that are spread over shards, by ascending 64-bit key.
 
-    Each holds a fixed share of a shard, so there are at most four per shard and level.
+    Each holds a fixed share of all tokens, so a level has fewer than 2 ** 22 of them at any size.
     """
 
     keys: np.ndarray
@@ -265,7 +267,8 @@ def _store_split_prefixes(frequent: DataFrame, shards: DataFrame, model: NgramMo
     parents = frequent.select(F.col("key").alias("parent"), F.col("count").alias("parent_count"))
     joined = frequent.join(children, "key").join(parents, "parent", "left")
     share = (F.col("count") - model.discount) / F.coalesce("parent_count", F.lit(model.tokens))
-    weights = joined.select("key", share.alias("share"), (model.discount * F.col("n") / F.col("count")).alias("backoff"))
+    backoff = model.discount * F.col("n") / F.col("count")
+    weights = joined.select("key", share.alias("share"), backoff.alias("backoff"))
     run_phase(weights, f"{model.folder}/split_prefixes")
 
 

@@ -39,7 +39,7 @@ Classifiers = Mapping[tuple[str, str], Linear]
 
 
 class CoTraining(NamedTuple):
-    """The settings, which also bound all that the driver sees.
+    """The settings, which also bound all that is collected.
 
     The classifiers are fitted to at most ``max_labelled`` labelled documents, chosen by a hash of the id.
     In round n, a view hands over at most n times ``per_round`` documents of each class, of which it is at
@@ -73,7 +73,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
         drawn = present.orderBy(F.xxhash64("doc_id")).limit(settings.max_labelled)
         calibrates = F.pmod(F.xxhash64("doc_id", F.lit("fold")), _CALIBRATION_FOLDS) == 0
         sample = scratch.store(drawn.withColumn("calibrates", calibrates))
-        lexicon = _lexicon(pages.select("doc_id", "text").join(F.broadcast(sample.where("NOT calibrates")), "doc_id"), scratch)
+        fitting = F.broadcast(sample.where("NOT calibrates"))
+        lexicon = _lexicon(pages.select("doc_id", "text").join(fitting, "doc_id"), scratch)
         schema = "doc_id long, content binary, metadata binary"
         views = scratch.store(map_batches(pages, partial(_views, lexicon), schema))
         widths = {
@@ -185,7 +186,8 @@ def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> dict[bytes, int]:
     words = examples.select(F.explode(F.split(F.col("terms").cast("string"), " ")).alias("term"), *_LABELS)
     weighed = words.groupBy("term").agg(*(evidence(label).alias(label) for label in _LABELS))
     by_label = ({"label": label, "evidence": F.col(label), "room": room} for label, room in _LEXICON_WORDS.items())
-    scored = weighed.select(F.col("term").cast("binary"), one_row_each(by_label)).where(F.col("evidence") >= _MIN_EVIDENCE)
+    scored = weighed.select(F.col("term").cast("binary"), one_row_each(by_label))
+    scored = scored.where(F.col("evidence") >= _MIN_EVIDENCE)
     ranked = top_per_group(scored, ["label"], [F.desc("evidence"), "term"], max(_LEXICON_WORDS.values()))
     chosen = sorted({bytes(row.term) for row in ranked.where("position <= room").collect()})
     return {term: place for place, term in enumerate(chosen)}
@@ -206,7 +208,7 @@ def _views(lexicon: Mapping[bytes, int], batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One pair of views for each key, so that repeated ids cannot enlarge what the driver fetches."""
+    """One pair of views for each key, so that repeated ids cannot enlarge what is collected."""
     return rows.groupBy(*key).agg(F.min(F.struct(*_OTHER_VIEW)).alias("views")).select(*key, "views.*")
 
 

@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", ".,", "!?", "'\"()-:;", "#$%&*+<=>^_|~")
+_PUNCTUATION_CLASSES = (".,", "!?", "'\"()-:;", "#$%&*+<=>^_|~")
+_BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", *_PUNCTUATION_CLASSES)
 _CLASS_OF_BYTE = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)], float)
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Added to the length of a text when shares are taken, so that a few words cannot look extreme.

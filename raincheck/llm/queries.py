@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.errors import RaincheckError
-from raincheck.llm import byte_bpe, decontamination, line_dedup, ngram_model, quality, simhash, suffix_dedup, token_files
+from raincheck.llm import (
+    byte_bpe,
+    decontamination,
+    line_dedup,
+    ngram_model,
+    quality,
+    simhash,
+    suffix_dedup,
+    token_files,
+)
 from raincheck.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from raincheck.operators.checkpoints import session_folder
 from raincheck.sources.filesystem import existing

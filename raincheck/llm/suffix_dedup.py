@@ -16,6 +16,7 @@ of no interest.
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,26 @@ from pyspark.sql import functions as F
 
 from raincheck.llm import parcels
 from raincheck.llm.anchors import Anchors, document_bucket, find_anchors, shared_anchors
-from raincheck.llm.arrays import across_runs, as_lists, chunks, flatten, opens_run, ranges, run_offsets, sort_order
+from raincheck.llm.arrays import (
+    across_runs,
+    as_binary,
+    as_lists,
+    chunks,
+    flatten,
+    opens_run,
+    ranges,
+    run_offsets,
+    sort_order,
+)
 from raincheck.llm.expressions import bind
 from raincheck.llm.runtime import Columns, Scratch, id_and_bytes, map_batches, map_groups, parts_of, stored, total
 from raincheck.llm.structures.string_merge import as_strings, common_prefixes, front_code, merge_runs
+from raincheck.llm.words import hash_words
 
 _CHUNK_BYTES = 16 << 20
 _TEXT_BYTES_PER_BUCKET = 12 << 20
 _SAMPLES_PER_RANGE = 64
+_MAX_SPLITTERS = 1 << 16
 
 # Where a suffix starts, which windows before it are its own, and its common prefix within a part of a run.
 _ORIGIN = np.dtype(
@@ -91,7 +104,6 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def _repeated_spans(texts: DataFrame, length: int, range_size: int) -> DataFrame:
-    """Hot anchors and splitters pass through the driver; there is at most one of each per range."""
     broadcast = texts.sparkSession.sparkContext.broadcast
     buckets = parts_of(total(texts, F.length("text")), _TEXT_BYTES_PER_BUCKET)
     with Scratch() as scratch:
@@ -99,18 +111,33 @@ def _repeated_spans(texts: DataFrame, length: int, range_size: int) -> DataFrame
         sort = partial(_sorted_runs, length, range_size, buckets, broadcast(hot))
         runs = scratch.store(map_batches(texts.join(tags, "doc_id"), sort, _RUNS))
 
-        cut = partial(_front_coded_parts, length, broadcast(_splitters(runs, length, range_size)))
+        cut = partial(_front_coded_parts, length, broadcast(_Ranges.sample(runs, length, range_size)))
         parts = map_batches(runs.select("surroundings", "origins"), cut, _PARTS)
         merged = map_groups(parts, ["range"], partial(_merge_range, length, buckets), "bucket long, parcel binary")
         marks = merged.unionByName(runs.select(F.inline("marks")))
         return stored(map_groups(marks, ["bucket"], _spans, f"doc_id long, text_hash int, spans {_SPANS}"))
 
 
-def _splitters(runs: DataFrame, length: int, range_size: int) -> np.ndarray:
-    samples = runs.select(F.explode("samples").alias("key"))
-    ranged = samples.repartitionByRange(parts_of(total(runs, "size"), range_size), "key")
-    lowest = ranged.groupBy(F.spark_partition_id()).agg(F.min("key").alias("key")).collect()
-    return np.array(sorted(bytes(row.key) for row in lowest)[1:], f"S{length}")
+class _Ranges(NamedTuple):
+    """Where suffixes go. The splitters are broadcast, so their number is bounded; a hash divides further."""
+
+    splitters: np.ndarray
+    divisions: int
+
+    @classmethod
+    def sample(cls, runs: DataFrame, length: int, range_size: int) -> "_Ranges":
+        wanted = parts_of(total(runs, "size"), range_size)
+        samples = runs.select(F.explode("samples").alias("key")).repartitionByRange(min(wanted, _MAX_SPLITTERS), "key")
+        lowest = samples.groupBy(F.spark_partition_id()).agg(F.min("key").alias("key")).collect()
+        splitters = np.array(sorted(bytes(row.key) for row in lowest)[1:], f"S{length}")
+        return cls(splitters, parts_of(wanted, _MAX_SPLITTERS))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        between = np.searchsorted(self.splitters, keys, "right")
+        if self.divisions == 1:
+            return between
+        hashes = hash_words(as_binary(keys, np.arange(len(keys) + 1)))
+        return between * self.divisions + (hashes % self.divisions).view(np.int64)
 
 
 def _sorted_runs(
@@ -125,7 +152,8 @@ def _sorted_runs(
             sampled = slice(zlib.crc32(surroundings[-1]) % stride, None, stride)
             samples = _routing_keys(surroundings[sampled], origins[sampled], length).tolist()
             addressed = list(zip(*parcels.scatter(document_bucket(marks["doc_id"], buckets), marks)))
-            yield [len(origins)], [samples], [parcels.compress(surroundings.ravel())], [parcels.pack(origins)], [addressed]
+            run = len(origins), samples, parcels.compress(surroundings.ravel()), parcels.pack(origins), addressed
+            yield [[value] for value in run]
 
 
 def _suffixes(
@@ -145,7 +173,7 @@ def _suffixes(
         suffix = following[found.position] * (np.arange(length) < length - found.nearest[:, None])
         before = preceding[found.position] * (np.arange(reach) < found.farthest[:, None])
         place = doc_ids[found.row], text_hashes[found.row], found.position - offsets[found.row]
-        windows = found.nearest, found.farthest, np.isin(found.tag, hot)
+        windows = found.nearest, found.farthest, found.is_hot(hot)
         yield np.hstack([suffix, before]), parcels.records(_ORIGIN, *place, *windows, 0)
 
 
@@ -159,8 +187,8 @@ def _candidates(
     """
     pending, count = [], 0
     for anchors in find_anchors(data, offsets, length):
-        anchors = anchors.select(_among(anchors.tag, shared))
-        is_hot = _among(anchors.tag, hot)
+        anchors = anchors.select(shared.take(np.searchsorted(shared, anchors.tag), mode="clip") == anchors.tag)
+        is_hot = anchors.is_hot(hot)
         crowded = anchors.select(is_hot)
         windows = crowded.farthest - crowded.nearest + 1
         starts = ranges(crowded.position - crowded.farthest, windows)
@@ -176,12 +204,6 @@ def _candidates(
         yield Anchors(*map(np.concatenate, zip(*pending)))
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
-
-
 def _without_copies(surroundings: np.ndarray, origins: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Keep only the earliest of a run's identical suffixes, so that no group of copies crowds a range.
 
@@ -205,12 +227,12 @@ def _routing_keys(surroundings: np.ndarray, origins: np.ndarray, length: int) ->
     return as_strings(surroundings[:, :length] * (np.arange(length) < decisive[:, None]))
 
 
-def _front_coded_parts(length: int, splitters: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _front_coded_parts(length: int, chosen: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for run in batch.to_pylist():
             origins = parcels.unpack(run["origins"], _ORIGIN)
             surroundings = np.frombuffer(parcels.decompress(run["surroundings"]), np.uint8).reshape(len(origins), -1)
-            destinations = np.searchsorted(splitters.value, _routing_keys(surroundings, origins, length), "right")
+            destinations = chosen.value.of(_routing_keys(surroundings, origins, length))
             parts = []
             for destination, rows in parcels.by_destination(destinations):
                 part = origins.take(rows)

@@ -130,7 +130,7 @@ def _tokenized_blocks(
 
 
 def _frequency_table(blocks: DataFrame, end_id: int) -> bytes:
-    """Only one row per id of the vocabulary reaches the driver."""
+    """Only one row per id of the vocabulary is collected."""
     pairs = blocks.select(F.inline(F.arrays_zip("symbols", "counts")))
     symbols, totals = (column.to_numpy() for column in pairs.groupBy("symbols").sum("counts").toArrow().columns)
     counts = np.zeros(symbols.max(initial=end_id) + 1, np.int64)
@@ -139,7 +139,7 @@ def _frequency_table(blocks: DataFrame, end_id: int) -> bytes:
 
 
 def _range_starts(blocks: DataFrame) -> dict[int, int]:
-    """The ids before each sorted range. Only one row per range reaches the driver."""
+    """The ids before each sorted range. Only one row per range is collected."""
     sizes = dict(sorted(blocks.groupBy("range").sum("n_tokens").collect()))
     return dict(zip(sizes, accumulate(sizes.values(), initial=0)))
 

@@ -61,7 +61,8 @@ def with_word_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def replies_by_block(replies: DataFrame, name: str) -> DataFrame:
     """Each block's parcels in the order of their senders. Together they are no larger than the block."""
-    return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("sender", "parcel")))["parcel"].alias(name))
+    in_order = F.sort_array(F.collect_list(F.struct("sender", "parcel")))
+    return replies.groupBy("block").agg(in_order["parcel"].alias(name))
 
 
 def read_blocks(batch: pa.RecordBatch) -> Iterator[Block]:

@@ -12,7 +12,7 @@ from raincheck.operators.frames import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, sha256
 from tests.support import in_order, rows_of
 
-TRICKY = ["the", "re", "ing", "'", "s", "ll", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", ".", ",", "7", "é", "À"]
+TRICKY = ["the", "re", "ing", "'", "s", "ll", *" \n\t\x1c\x85\xa0　.,7éÀ"]
 TEXTS = st.lists(st.sampled_from([*TRICKY, "東京", "🙂"]) | st.characters(max_codepoint=0x58F)).map("".join)
 
 

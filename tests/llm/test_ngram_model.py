@@ -67,7 +67,8 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, tmp_pa
     model = train_ngram_model(documents(spark, [(n, chatter(n)) for n in range(200)]), str(tmp_path))
     words = chatter("held out", 300).split()
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, len(words))))]
-    (_, base, fluent), (_, _, shuffled) = rows_of(score_documents(documents(spark, rows), model), "doc_id", "base_score", "score")
+    scores = score_documents(documents(spark, rows), model)
+    (_, base, fluent), (_, _, shuffled) = rows_of(scores, "doc_id", "base_score", "score")
     assert fluent > base > shuffled
 
 

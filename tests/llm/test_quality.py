@@ -47,12 +47,14 @@ def test_the_content_view_teaches_the_metadata_view_a_source_that_has_no_label(s
 
 
 def test_odd_rows_and_odd_labels(spark, odd_docs):
-    labels = labels_of(spark, [(1, None, None), (4, 1, 0), (4, 0, 0), (6, 1, None), (7, 1, 7), (None, 0, 1), (99, 0, 1)])
+    rows = [(1, None, None), (4, 1, 0), (4, 0, 0), (6, 1, None), (7, 1, 7), (None, 0, 1), (99, 0, 1)]
+    labels = labels_of(spark, rows)
     kept = keep_good_documents(odd_docs, labels, CoTraining(rounds=1))
     assert (kept.columns, kept.count()) == (odd_docs.columns, len(ODD_ROWS))
 
 
 def test_without_labels_everything_is_kept_and_without_rows_nothing_is_scored(spark):
     settings, no_labels = CoTraining(rounds=1), labels_of(spark, [])
-    assert rows_of(score_quality(documents(spark, [(1, "text")]), no_labels, settings)) == [(1, 0.5, 0.5, 0.5, 0.5, True)]
+    undecided = (1, 0.5, 0.5, 0.5, 0.5, True)
+    assert rows_of(score_quality(documents(spark, [(1, "text")]), no_labels, settings)) == [undecided]
     assert rows_of(score_quality(documents(spark, []), no_labels, settings)) == []

@@ -58,7 +58,8 @@ def test_parcels_deliver_each_value_to_its_destination(numbers):
 @pytest.mark.parametrize("radius", [0, 3, 7])
 def test_bk_tree_finds_exactly_the_pairs_within_the_radius(radius):
     chance = np.random.default_rng(radius)
-    values = np.unique(np.concatenate([chance.integers(0, 2**14, 500), chance.integers(-(2**63), 2**63 - 1, 300), [0, -1]]))
+    crowded, scattered = chance.integers(0, 2**14, 500), chance.integers(-(2**63), 2**63 - 1, 300)
+    values = np.unique(np.concatenate([crowded, scattered, [0, -1]]))
     probes = chance.permutation(values)[:600] ^ 1
     found = [pair for batch in BKTree.build(values).search(probes, radius) for pair in zip(*batch)]
     distances = np.bitwise_count((probes[:, None] ^ values).view(np.uint64))

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from raincheck.llm import queries
+from raincheck.llm import queries, suffix_dedup
 from raincheck.llm.suffix_dedup import remove_repeated_substrings
 from tests.llm.corpora import ODD_ROWS, documents, prose, sha256
 from tests.support import in_order, rows_of
@@ -46,14 +46,16 @@ def test_odd_rows(odd_docs):
     assert removals(odd_docs) == in_order(plain_removals(ODD_ROWS))
 
 
-@pytest.mark.parametrize("length, range_size", [(50, 64), (17, 300), (255, 40)])
-def test_hot_passages_and_periodic_texts_over_many_runs_and_ranges(spark, as_if_large, length, range_size):
+@pytest.mark.parametrize("length, range_size, splitters", [(50, 64, 1000), (17, 300, 3), (255, 40, 10)])
+def test_hot_passages_and_periodic_texts_in_many_ranges(spark, as_if_large, monkeypatch, length, range_size, splitters):
+    monkeypatch.setattr(suffix_dedup, "_MAX_SPLITTERS", splitters)
     chance, hot = random.Random(length), prose("hot", length // 3)
     periodic = ["ab" * length, "\0" * (length + 9), "é" * length]
     rows = []
     for doc_id in chance.sample(range(1000), 150):
         random_bits = "".join(chance.choices("01", k=60))
-        parts = [prose(doc_id, 3), hot[chance.randrange(9) :], random_bits, chance.choice(periodic)[chance.randrange(20) :]]
+        repeating = chance.choice(periodic)[chance.randrange(20) :]
+        parts = [prose(doc_id, 3), hot[chance.randrange(9) :], random_bits, repeating]
         rows.append((doc_id, "".join(chance.sample(parts, 3))))
     result = removals(documents(spark, rows, partitions=5), length=length, range_size=range_size)
     assert result == in_order(plain_removals(rows, length))

@@ -17,7 +17,7 @@ from raincheck.llm.tokenizing import text_encoder
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import in_order, rows_of
 
-TRICKY = ["The", "'s", "'", " ", "\n", "\x0b", "\x1c", "\xa0", "\xad", ".", ",", "7", "\u0301", "Σ", "İ", "<|endoftext|>"]
+TRICKY = ["The", "'s", "<|endoftext|>", *"' \n\x0b\x1c\xa0\xad.,7́Σİ"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(min_codepoint=0xBF, max_codepoint=0x100)).map("".join)
 
 
@@ -65,7 +65,8 @@ def test_odd_rows_round_trip_in_order_of_id(spark, odd_docs, tmp_path, tokenizer
 
 
 def test_a_stretch_is_read_alone_and_damage_is_reported(spark, tmp_path, tokenizer_file):
-    write_token_files(documents(spark, [(n, prose(n, 200)) for n in range(60)]), str(tmp_path), tokenizer_file, 2, 20_000)
+    docs = documents(spark, [(n, prose(n, 200)) for n in range(60)])
+    write_token_files(docs, str(tmp_path), tokenizer_file, 2, block_bytes=20_000)
     whole = rows_of(read_token_files(spark, str(tmp_path)))
     assert rows_of(read_token_files(spark, str(tmp_path), whole[25][1], whole[40][1])) == whole[25:40]
 
