@@ -238,7 +238,7 @@ def _parser() -> ArgumentParser:
     selecting.add_argument("--category-pattern", default=DEFAULT_SELECTION.category_pattern)
     selecting.add_argument("--line-limit", type=int, help="trial run: read only the first lines of each export")
     selecting.add_argument(
-        "--chunk-size", type=int, default=DEFAULT_SELECTION.chunk_size, help="the limit on reviews is a multiple of this"
+        "--chunk-size", type=int, default=DEFAULT_SELECTION.chunk_size, help="reviews are limited in steps of this"
     )
     showing.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     showing.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead")

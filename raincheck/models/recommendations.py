@@ -125,7 +125,7 @@ def held_out_errors(star: Star) -> DataFrame:
         copies = F.when((F.col("liking_prior") == prior) & (tenth == half), F.col("copies"))
         return F.sqrt(F.sum(copies * F.col("error") ** 2) / F.sum(copies))
 
-    rows = ({"liking_prior": prior, "tuning_rmse": rmse(prior, 0), "test_rmse": rmse(prior, 1)} for prior in LIKING_PRIORS)
+    rows = ({"liking_prior": n, "tuning_rmse": rmse(n, 0), "test_rmse": rmse(n, 1)} for n in LIKING_PRIORS)
     return errors.agg(one_row_each(rows))
 
 

@@ -102,8 +102,9 @@ def _has_mistyped_text(fields: Fields) -> Column:
     mistyped = F.lit(False)
     for name, kind in fields.items():
         if kind.sql_type == "string":
-            value, found = F.col(f"_record.`{name}`"), F.schema_of_variant(F.from_json("line", f"`{name}` variant")[name])
-            mistyped |= F.when(value.rlike(_LIKE_OTHER_JSON), ~kind.accepts(found, value).eqNullSafe(True)).otherwise(False)
+            value, variant = F.col(f"_record.`{name}`"), F.from_json("line", f"`{name}` variant")[name]
+            is_accepted = kind.accepts(F.schema_of_variant(variant), value).eqNullSafe(True)
+            mistyped |= F.when(value.rlike(_LIKE_OTHER_JSON), ~is_accepted).otherwise(False)
     return mistyped
 
 

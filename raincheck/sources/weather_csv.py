@@ -57,11 +57,13 @@ def write_series(rows: DataFrame, path: str) -> None:
 def _parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per header and record of whole files, with the named fields and what ``fault`` it shows."""
     text = F.concat(F.regexp_replace("line", r"\A\uFEFF?[\r\n]*+", ""), F.lit("\n"))
-    files = with_costly_column(files.withColumn("line", text), "records", F.regexp_extract_all("line", F.lit(_NEXT_RECORD), 0))
+    files = files.withColumn("line", text)
+    files = with_costly_column(files, "records", F.regexp_extract_all("line", F.lit(_NEXT_RECORD), 0))
     header = F.transform(_split(_without_line_end(F.get("records", 0))), _header_name)
     places = (F.array_position(header, name).cast("int").alias(name) for name in columns)
     is_whole = F.octet_length(F.array_join("records", "")) == F.octet_length("line")
-    files = with_costly_column(files, "layout", F.struct(*places, F.size(header).alias("width"), is_whole.alias("is_whole")))
+    shape = F.size(header).alias("width"), is_whole.alias("is_whole")
+    files = with_costly_column(files, "layout", F.struct(*places, *shape))
 
     records = files.select("file_name", "_split", "layout", F.posexplode_outer("records").alias("_place", "record"))
     records = with_costly_column(records, "fields", _split(_without_line_end(F.col("record"))))
@@ -76,7 +78,8 @@ def _parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     if "line_no" in values:
         fault = fault.when(~is_header & values["line_no"].isNull(), "a line without a number")
     named = (value.alias(name) for name, value in {**values, "is_header": is_header, "fault": fault}.items())
-    return records.where(~_without_line_end(F.col("record")).eqNullSafe("")).select("file_name", "_split", "_place", *named)
+    is_empty = _without_line_end(F.col("record")).eqNullSafe("") & ~is_header
+    return records.where(~is_empty).select("file_name", "_split", "_place", *named)
 
 
 def _without_line_end(record: Column) -> Column:

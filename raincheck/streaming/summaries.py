@@ -29,7 +29,7 @@ class LiveWeatherReport:
         """Follow a stream of raw reviews, with the businesses and weather of ``staged``."""
         lines = fact_lines(reviews, staged.businesses.select("business_id").distinct(), staged.in_range(), settings)
         days = with_period(lines).withColumns({"full_date": F.col("date"), "is_weekend": is_weekend("date")})
-        described = beside_weather(days, snapshot(staged.weather))
+        described = beside_weather(days, snapshot(staged.weather)).select("*", temp_range())
         winners = new_winners(described.select("review_id", "line_no", "rating", "period", *self._group))
         return start(winners, self._store, self.root, settings)
 

@@ -98,7 +98,7 @@ def apply_deliveries(
         lambda: _record_counts(warehouse, added, tag),
         lambda: _quarantine_backlog(warehouse, _of_source(_EXPORT, refused), added.dim_restaurant, tag),
         lambda: updates.quarantine_delivery(warehouse, delivered, _of_source(_DELIVERY, refused)),
-        lambda: warehouse.quarantine("business_lines").append(malformed_lines(businesses), updates.delivery_tag(businesses)),
+        lambda: _quarantine_businesses(warehouse, businesses),
     )
     concurrently(
         warehouse.spark,
@@ -180,6 +180,10 @@ def _record_counts(warehouse: Warehouse, added: Star, tag: str) -> None:
     warehouse.side_table("refresh_log").append(rows, tag)
 
 
+def _quarantine_businesses(warehouse: Warehouse, lines: DataFrame) -> None:
+    warehouse.quarantine("business_lines").append(malformed_lines(lines), updates.delivery_tag(lines))
+
+
 def _quarantine_backlog(warehouse: Warehouse, refused: DataFrame, new_restaurants: DataFrame, tag: str) -> None:
     """Only the lines of new restaurants are news; the others were quarantined when theirs was stored."""
     lines = lookup(refused, new_restaurants.select("business_id"), ["business_id"], "left_semi")

@@ -78,7 +78,7 @@ TABLES = {
 EXPECTED = {
     "union_review_batches": (
         "source line_no file_name",
-        [*(("reviews", n, None) for n in range(1, 9)), *(("review_lines", *line) for line in [(1, "x"), (2, "y"), (6, "y")])],
+        [("reviews", n, None) for n in range(1, 9)] + [("review_lines", *line) for line in zip((1, 2, 6), "xyy")],
     ),
     "build_local_weather_facts": (
         "review_id city station_id max_temp_c had_precipitation temp_range",
@@ -176,7 +176,13 @@ EXPECTED = {
     ),
     "rating_by_precipitation_status": (
         "",
-        [("dry", 1, 1, 5.0), ("wet", 2, 2, 3.5), ("trace", 1, 1, 1.0), ("unreadable", 1, 1, 2.0), ("no_row", 362, 1, 3.0)],
+        [
+            ("dry", 1, 1, 5.0),
+            ("wet", 2, 2, 3.5),
+            ("trace", 1, 1, 1.0),
+            ("unreadable", 1, 1, 2.0),
+            ("no_row", 362, 1, 3.0),
+        ],
     ),
     "review_volume_by_weather": (
         "",

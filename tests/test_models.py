@@ -112,7 +112,7 @@ def test_low_ratings_are_predicted_and_the_stored_model_scores_alike(spark, medi
 def test_strangers_get_a_probability_however_little_was_learned(spark, ratings):
     def facts(owner, values):
         day = {"date_key": 1, "precipitation_mm": 0.0, "had_precipitation": False, "is_weekend": False}
-        ids = {"user_id": F.lit(owner), "business_id": F.lit(owner)}
+        ids = {"user_id": F.lit(owner), "business_id": F.lit(owner), "full_date": F.lit(date(2020, 1, 1))}
         rows = [{"date_key": 1, "review_id": str(number), "rating": value} for number, value in enumerate(values)]
         return star_of(spark, dim_date=[day], fact_reviews=rows).facts_with_days().withColumns(ids)
 
@@ -163,7 +163,8 @@ def test_corrections_grow_smoothly_with_the_examples_and_ignore_a_faulty_reading
         lows = [0.0, 9.0, 0.0, *np.random.default_rng(0).integers(0, 10, days).astype(float)][:days]
         highs = [None if day == 1 else -9999.0 if faulty and day == 60 else low + 10 for day, low in enumerate(lows)]
         rows = [("s", date(2020, 1, 1) + timedelta(day), lows[day], highs[day], 0.0) for day in range(days)]
-        return estimate_missing_highs(small_frame(spark, rows, STATION_WEATHER), input_frame(spark, "stations", [])).first()[-1]
+        weather = small_frame(spark, rows, STATION_WEATHER)
+        return estimate_missing_highs(weather, input_frame(spark, "stations", [])).first().estimate_c
 
     few, ninety_nine, hundred_and_one = map(estimate, (11, 100, 102))
     assert 12 < few < ninety_nine == pytest.approx(19, abs=0.6)

@@ -69,5 +69,6 @@ def test_every_reviewer_gets_only_new_restaurants(spark, awkward_data):
 def test_the_likings_of_regulars_beat_the_baseline_on_held_out_ratings(spark, medium_data, tmp_path):
     suggested = recommend_to_regulars(spark, medium_data, output=tmp_path)
     assert not suggested.where("liked_category IS NOT NULL").isEmpty()
-    errors = {row.liking_prior: row for row in StoredTable(spark, tmp_path / "recommendation_accuracy").read().collect()}
+    accuracy = StoredTable(spark, tmp_path / "recommendation_accuracy").read()
+    errors = {row.liking_prior: row for row in accuracy.collect()}
     assert min(errors.values(), key=lambda row: row.tuning_rmse).test_rmse < errors[math.inf].test_rmse

@@ -45,7 +45,9 @@ def test_a_refresh_survives_a_crash_and_the_same_deliveries_again(spark, warehou
     # The deliveries are made up, and some of their lines are cut off on purpose.
     reviews = [review("new", "zoe", "b5", 2, "2020-03-08"), review("r11", "abe", "b1", 3, "2020-03-01"), "{cut"]
     deliveries = refresh.Deliveries(
-        delivery(spark, [business("b5"), "{cut"], BUSINESS_FIELDS), delivery(spark, reviews, REVIEW_FIELDS), later_weather
+        delivery(spark, [business("b5"), "{cut"], BUSINESS_FIELDS),
+        delivery(spark, reviews, REVIEW_FIELDS),
+        later_weather,
     )
 
     def run():
@@ -64,7 +66,8 @@ def test_a_refresh_survives_a_crash_and_the_same_deliveries_again(spark, warehou
         (11, "r11", 20200228, 4, 5, 1.0, "backlog"),
         (12, "new", 20200308, 4, 6, 2.0, "delivery"),
     ]
-    reasons = [rows_of(warehouse.quarantine(name).read(), "reason") for name in ("reviews", "review_lines", "business_lines")]
+    quarantines = map(warehouse.quarantine, ("reviews", "review_lines", "business_lines"))
+    reasons = [rows_of(table.read(), "reason") for table in quarantines]
     assert reasons == [[], [("malformed",), ("repeated_id",)], [("malformed",)]]
 
 
@@ -80,9 +83,10 @@ def test_monthly_ratings_follow_an_input_that_grows(spark, medium_data, tmp_path
     output = tmp_path / "output"
     pq.write_table(pq.read_table(f"{medium_data}/reviews.parquet").filter(early), tmp_path / "reviews.parquet")
     updating.refresh_monthly_ratings(spark, str(tmp_path), output)
-    assert_matches_sql(updating.refresh_monthly_ratings(spark, medium_data, output), medium_data, "refresh_monthly_ratings")
+    grown = updating.refresh_monthly_ratings(spark, medium_data, output)
+    assert_matches_sql(grown, medium_data, "refresh_monthly_ratings")
     summary = files_under(output / "monthly_ratings")
-    assert_matches_sql(updating.refresh_monthly_ratings(spark, medium_data, output), medium_data, "refresh_monthly_ratings")
+    assert rows_of(updating.refresh_monthly_ratings(spark, medium_data, output)) == rows_of(grown)
     assert files_under(output / "monthly_ratings") == summary
 
 
