@@ -149,7 +149,7 @@ def _sightings(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _shared(buckets: int, hot_occurrences: int, group: pa.Table) -> Columns:
-    sightings = parcels.unpack_all(group["parcel"].to_pylist(), _SIGHTING)
+    sightings = parcels.gather(group, _SIGHTING)
     sightings = sightings.take(sort_order(sightings["tag"]))
     bounds = run_offsets(sightings["tag"])
     shared = np.flatnonzero(sightings["is_shared"] | np.repeat(np.diff(bounds) > 1, np.diff(bounds)))
@@ -161,7 +161,7 @@ def _shared(buckets: int, hot_occurrences: int, group: pa.Table) -> Columns:
 
 
 def _tags(group: pa.Table) -> Columns:
-    shared = parcels.unpack_all(group["parcel"].to_pylist(), _SHARED)
+    shared = parcels.gather(group, _SHARED)
     (doc_ids, tags), _ = distinct_rows(shared["doc_id"], shared["tag"])
     bounds = run_offsets(doc_ids)
     return doc_ids[bounds[:-1]], as_lists(tags, bounds)

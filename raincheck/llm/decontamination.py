@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import as_lists, chunks, distinct_rows, flatten, mix, offsets_of, ranges, run_offsets
-from raincheck.llm.runtime import Columns, Scratch, map_batches, stored
+from raincheck.llm.runtime import Columns, Scratch, map_batches, per_document, stored
 from raincheck.llm.structures.alignment import MATCH, align
 from raincheck.llm.words import find_words, hash_words, is_letter
-from raincheck.operators.joins import lookup
+from raincheck.operators.joins import lookup, measure
 
 _CHUNK_BYTES = 1 << 19
 _WORD_SLOTS = 1 << 18
@@ -89,14 +89,14 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id"))
     totals = F.count("*").alias("n_items"), closest.alias("item_id"), F.max("similarity").alias("similarity")
     leaks = find_leaks(docs, benchmark, criteria).groupBy("doc_id").agg(*totals)
-    judged = docs.select("doc_id").join(leaks, "doc_id", "left").fillna(0, ["n_items", "similarity"])
+    judged = docs.select("doc_id").join(per_document(leaks), "doc_id", "left").fillna(0, ["n_items", "similarity"])
     return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "similarity")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    leaks = find_leaks(docs, benchmark, criteria)
-    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
+    leaked, is_small = measure(find_leaks(docs, benchmark, criteria).select("doc_id").distinct())
+    return docs.join(F.broadcast(leaked) if is_small else per_document(leaked), docs.doc_id == leaked.doc_id, "anti")
 
 
 def _keyed_texts(rows: DataFrame, key: str) -> DataFrame:

@@ -16,7 +16,7 @@ and ``model.json``, which is written last.
 import json
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -78,6 +78,10 @@ class NgramModel(NamedTuple):
         """The record of an n-gram's word ids, and of further numbers."""
         return np.dtype([(name, self.id_type) for name in [*(f"word{n}" for n in range(self.order)), *more]])
 
+    def answer_layout(self) -> np.dtype:
+        """The record of the share codes of an n-gram's prefixes from two words on, and its contexts' backoff codes."""
+        return np.dtype([(f"{kind}{n}", "u1") for kind in ("share", "backoff") for n in range(1, self.order)])
+
     def trie_file(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard:08d}.trie"
 
@@ -218,7 +222,7 @@ def _build_tries(blocks: DataFrame, frequent: DataFrame, model: NgramModel) -> D
             yield parcels.scatter(prefixes.value.trace(ngrams)[0] % model.shards, counted)
 
     # Every shard gets a file, so that a missing one is always an error.
-    empty = blocks.sparkSession.range(model.shards).select("id", F.lit(parcels.compress(b"")))
+    empty = blocks.sparkSession.range(model.shards).select("id", F.lit(parcels.EMPTY))
     counts = map_batches(blocks, count, "shard long, parcel binary").union(empty)
     built = map_groups(counts, ["shard"], partial(_build_trie, model, prefixes), _SHARDS)
     return run_phase(built, f"{model.folder}/shards")
@@ -226,7 +230,7 @@ def _build_tries(blocks: DataFrame, frequent: DataFrame, model: NgramModel) -> D
 
 def _build_trie(model: NgramModel, prefixes: Broadcast, group: pa.Table) -> Columns:
     """Write one shard's trie. Returns its size, and how many unsplit children each split prefix has in it."""
-    received = parcels.unpack_all(group["parcel"].to_pylist(), model.layout("count"))
+    received = parcels.gather(group, model.layout("count"))
     ngrams, places = distinct_rows(*(received[name] for name in model.layout().names))
     running = offsets_of(np.bincount(places, received["count"]).astype(np.int64))
     del received, places
@@ -281,17 +285,15 @@ def _ask(model: NgramModel, prefixes: Broadcast, batches: Iterator[pa.RecordBatc
 
 
 def _answer(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each n-gram, the shares of its prefixes from two words on, then the backoffs of its contexts."""
     for chunk in chunks(batches, _QUESTION_BYTES, "parcel"):
-        for shard, rows in parcels.by_destination(chunk["shard"].to_numpy()):
-            questions = [parcels.unpack(parcel, model.layout()) for parcel in chunk["parcel"].take(rows).to_pylist()]
-            asked = np.frombuffer(b"".join(questions), model.layout())
+        for start, stop in pairwise(run_offsets(chunk["shard"].to_numpy())):
+            shard = chunk["shard"][start].as_py()
+            asked, offsets = parcels.unpack_runs(chunk["parcel"][start:stop].to_pylist(), model.layout())
             ngrams, places = distinct_rows(*(asked[name] for name in asked.dtype.names))
             levels = ngram_trie.from_buffer(memoryview(task_files.memory_map(model.trie_file(shard))))
             shares, backoffs = ngram_trie.walk(levels, ngrams)
-            codes = np.vstack([shares[1:], backoffs[:-1]]).take(places, axis=1)
-            answers = np.split(codes, offsets_of(list(map(len, questions)))[1:-1], axis=1)
-            yield chunk["block"].take(rows), [shard] * len(rows), [parcels.compress(part.ravel()) for part in answers]
+            codes = parcels.records(model.answer_layout(), *shares[1:], *backoffs[:-1])
+            yield chunk["block"][start:stop], chunk["shard"][start:stop], parcels.pack_runs(codes.take(places), offsets)
 
 
 def _score(model: NgramModel, prefixes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -315,10 +317,9 @@ def _weights(
 ) -> list[np.ndarray]:
     """The share and backoff codes of a block's distinct n-grams, with a row for each length of context."""
     keys, split = prefixes.trace(ngrams)
-    height = 2 * (model.order - 1)
-    received = [np.frombuffer(parcels.decompress(answer), np.uint8).reshape(height, -1) for answer in answers]
-    codes = np.empty((height, len(keys)), np.uint8)
-    codes[:, sort_order(keys % model.shards)] = np.hstack(received)
+    received, _ = parcels.unpack_runs(answers, model.answer_layout())
+    codes = np.empty((received.itemsize, len(keys)), np.uint8)
+    codes[:, sort_order(keys % model.shards)] = received.view(np.uint8).reshape(len(keys), -1).T
     shares, backoffs = np.split(codes, 2)
     for depth, (rows, places) in enumerate(split[:-1]):
         backoffs[depth, rows] = quantise(prefixes.values["backoff"][places])

@@ -1,17 +1,22 @@
-"""Shuffling records of a few bytes each as one compressed row per sender and destination.
+"""Shuffling records of a few bytes each as one row per sender and destination.
 
-A Spark row for every suffix or n-gram would cost many times the record itself.
+A Spark row for every suffix or n-gram would cost many times the record itself. A parcel is compressed
+unless it is tiny, as most are once destinations outnumber a sender's records. So at worst, this costs
+about what a row per record does.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 
-from raincheck.llm.arrays import run_offsets, sort_order
+from raincheck.llm.arrays import offsets_of, run_offsets, sort_order
 
 _CODEC = "zstd"
-_SIZE_BYTES = 4
+_MIN_COMPRESSED_BYTES = 256
+# A parcel starts with its size before compression, or with zero if it is not compressed.
+_HEADER_BYTES = 4
+EMPTY = bytes(_HEADER_BYTES)
 
 
 def records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
@@ -22,42 +27,58 @@ def records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return result
 
 
-def compress(data: np.ndarray | bytes) -> bytes:
-    """Compress bytes so that :func:`decompress` needs nothing else."""
-    return len(data).to_bytes(_SIZE_BYTES, "little") + pa.compress(data, _CODEC, asbytes=True)
+def pack_runs(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """A parcel of the numbers or records between each two neighbouring offsets."""
+    content, bounds = memoryview(np.ascontiguousarray(values).view(np.uint8)), (offsets * values.itemsize).tolist()
+    return [_packed(content[start:stop], values.itemsize) for start, stop in zip(bounds, bounds[1:])]
 
 
-def decompress(parcel: bytes) -> bytes:
-    """Undo :func:`compress`."""
-    size = int.from_bytes(parcel[:_SIZE_BYTES], "little")
-    return pa.decompress(memoryview(parcel)[_SIZE_BYTES:], size, _CODEC, asbytes=True)
+def unpack_runs(parcels: Iterable[bytes], layout: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`pack_runs`: the values of all parcels, and the offsets of the parcels among them."""
+    width = np.dtype(layout).itemsize
+    contents = [_unpacked(parcel, width) for parcel in parcels]
+    return np.frombuffer(b"".join(contents), layout), offsets_of(list(map(len, contents))) // width
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress numbers or records. Like bytes of all of them are laid side by side, which compresses best."""
-    return compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.ravel())
+    """One parcel of all the values."""
+    return pack_runs(values, np.array([0, len(values)]))[0]
 
 
 def unpack(parcel: bytes, layout: np.dtype | type) -> np.ndarray:
     """Undo :func:`pack`."""
-    planes = np.frombuffer(decompress(parcel), np.uint8).reshape(np.dtype(layout).itemsize, -1)
-    return planes.T.ravel().view(layout)
+    return unpack_runs([parcel], layout)[0]
 
 
-def unpack_all(parcels: Iterable[bytes], layout: np.dtype | type) -> np.ndarray:
-    """The content of several parcels, concatenated."""
-    return np.frombuffer(b"".join(unpack(parcel, layout) for parcel in parcels), layout)
-
-
-def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each destination in ascending order, with the numbers of its rows in their own order."""
+def by_destination(destinations: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The destinations, ascending; the stable order of rows by destination; and the offsets of each in it."""
     order = sort_order(destinations)
-    bounds = run_offsets(destinations[order]).tolist()
-    for start, stop in zip(bounds, bounds[1:]):
-        yield int(destinations[order[start]]), order[start:stop]
+    offsets = run_offsets(destinations[order])
+    return destinations[order[offsets[:-1]]].tolist(), order, offsets
 
 
-def scatter(destinations: np.ndarray, values: np.ndarray) -> tuple[Sequence[int], Sequence[bytes]]:
+def scatter(destinations: np.ndarray, values: np.ndarray) -> tuple[list[int], list[bytes]]:
     """The destinations in ascending order, and a parcel of the values for each."""
-    parcels = {destination: pack(values.take(rows)) for destination, rows in by_destination(destinations)}
-    return list(parcels), list(parcels.values())
+    distinct, order, offsets = by_destination(destinations)
+    return distinct, pack_runs(values.take(order), offsets)
+
+
+def gather(group: pa.Table, layout: np.dtype) -> np.ndarray:
+    """The values in the ``parcel`` column of one destination's rows."""
+    return unpack_runs(group["parcel"].to_pylist(), layout)[0]
+
+
+def _packed(content: memoryview, width: int) -> bytes:
+    """Like bytes of all the values are laid side by side, which compresses best."""
+    if len(content) < _MIN_COMPRESSED_BYTES:
+        return EMPTY + content
+    planes = np.frombuffer(content, np.uint8).reshape(-1, width).T.ravel()
+    return len(content).to_bytes(_HEADER_BYTES, "little") + pa.compress(planes, _CODEC, asbytes=True)
+
+
+def _unpacked(parcel: bytes, width: int) -> bytes | np.ndarray:
+    if parcel.startswith(EMPTY):
+        return parcel[_HEADER_BYTES:]
+    size = int.from_bytes(parcel[:_HEADER_BYTES], "little")
+    planes = pa.decompress(memoryview(parcel)[_HEADER_BYTES:], size, _CODEC, asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(width, -1).T.ravel()

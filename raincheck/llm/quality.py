@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import flatten
 from raincheck.llm.quality_views import Linear, content_view, family_of, fit_logistic, metadata_view, terms_of
-from raincheck.llm.runtime import Columns, Scratch, map_batches, stored, text_bytes
+from raincheck.llm.runtime import Columns, Scratch, map_batches, per_document, stored, text_bytes
 from raincheck.operators.dedupe import first_per_key
 from raincheck.operators.frames import one_row_each
 from raincheck.operators.ordering import top_per_group
@@ -84,7 +84,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
         labelled = _once_each(views.join(F.broadcast(sample), "doc_id"), sample.columns)
         learner = _Learner(labelled.toArrow().sort_by("doc_id"), widths)
 
-        unlabelled = scratch.store(views.join(known, "doc_id", "left_anti"))
+        unlabelled = scratch.store(views.join(per_document(known), "doc_id", "left_anti"))
         classifiers = learner.fit()
         for number in range(1, settings.rounds + 1):
             quotas = {label: number * settings.per_round * learner.class_shares(label) for label in _LABELS}
@@ -96,7 +96,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
     """The rows, with all their columns, but for the ids that :func:`score_quality` rejects."""
-    rejected = score_quality(docs, labels, settings).where(~F.col("keep"))
+    rejected = per_document(score_quality(docs, labels, settings).where(~F.col("keep")))
     return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
 
 

@@ -56,6 +56,14 @@ def parts_of(amount: int, part: int) -> int:
     return max(1, math.ceil(amount / part))
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a table of a small row per document for joining to the texts: shuffled at any size, and not sorted.
+
+    Left alone, Spark would broadcast it by the size of its files, which is a twentieth of that in memory.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
     """Send a vocabulary or table of fixed size to the executors, which then need no access to the file."""
     return spark.sparkContext.broadcast(Location(spark, existing(spark, path)).read_bytes())

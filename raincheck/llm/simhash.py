@@ -18,7 +18,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raincheck.llm.runtime import Columns, Scratch, id_and_bytes, map_batches, map_groups, parts_of, stored
+from raincheck.llm.runtime import (
+    Columns,
+    Scratch,
+    id_and_bytes,
+    map_batches,
+    map_groups,
+    parts_of,
+    per_document,
+    stored,
+)
 from raincheck.llm.structures.bk_tree import BKTree
 from raincheck.operators.components import connected_components
 from raincheck.operators.joins import lookup
@@ -62,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     Of rows that repeat such an id, one stays.
     """
     groups = near_duplicate_groups(docs, **settings)
-    firsts = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    firsts = docs.join(per_document(groups.where("doc_id = component_id").select("doc_id")), "doc_id", "left_semi")
     rows = firsts.select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     return rows.withColumn("place", place).where("place = 1").select([F.col("row")[c].alias(c) for c in docs.columns])

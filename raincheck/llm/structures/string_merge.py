@@ -7,8 +7,6 @@ from array import array
 
 import numpy as np
 
-from raincheck.llm.arrays import offsets_of
-
 # In place of a common prefix, this makes an exhausted run lose every game.
 _EXHAUSTED = -1
 
@@ -25,26 +23,26 @@ def common_prefixes(rows: np.ndarray) -> np.ndarray:
     return differs.argmax(axis=1)
 
 
-def front_code(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted rows as their common prefix lengths and the concatenated bytes that follow those prefixes."""
+def front_code(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted runs between bounds, as the common prefix lengths within each and the bytes after those prefixes."""
     shared = common_prefixes(rows)
+    shared[bounds[:-1]] = 0
     return shared, rows[np.arange(rows.shape[1]) >= shared[:, None]]
 
 
-def merge_runs(run_lengths: list[int], shared: np.ndarray, tails: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge front-coded runs, none empty, laid end to end: the strings' order, and its common prefix lengths.
+def merge_runs(bounds: np.ndarray, shared: np.ndarray, tails: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge front-coded runs between bounds, none empty: the strings' order, and its common prefix lengths.
 
     Each node holds the loser of its game and the prefix that it shares with the winner. On the path of the
     string that was just put out, all those prefixes are shared with that string. So the longer prefix wins
     unseen, and a tie is compared from its end on. A known prefix is never read, nor even decoded.
     """
-    runs = len(run_lengths)
-    bounds = offsets_of(run_lengths)
+    runs = len(bounds) - 1
     tail_ends = np.cumsum(width - shared.astype(np.int64)).tolist()
     next_shared = np.roll(shared.astype(np.int64), -1)
     next_shared[bounds[1:] - 1] = _EXHAUSTED
     next_shared = next_shared.tolist()
-    first_node = np.repeat((np.arange(runs) + runs) // 2, run_lengths).tolist()
+    first_node = np.repeat((np.arange(runs) + runs) // 2, np.diff(bounds)).tolist()
     number = int.from_bytes
 
     def play(one: int, other: int, known: int) -> tuple[int, int, int]:

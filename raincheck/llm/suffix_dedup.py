@@ -34,13 +34,24 @@ from raincheck.llm.arrays import (
     as_lists,
     chunks,
     flatten,
+    offsets_of,
     opens_run,
     ranges,
     run_offsets,
     sort_order,
 )
 from raincheck.llm.expressions import bind
-from raincheck.llm.runtime import Columns, Scratch, id_and_bytes, map_batches, map_groups, parts_of, stored, total
+from raincheck.llm.runtime import (
+    Columns,
+    Scratch,
+    id_and_bytes,
+    map_batches,
+    map_groups,
+    parts_of,
+    per_document,
+    stored,
+    total,
+)
 from raincheck.llm.structures.string_merge import as_strings, common_prefixes, front_code, merge_runs
 from raincheck.llm.words import hash_words
 
@@ -88,7 +99,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, range_size: in
         raise ValueError("the length of a repeated string is from 16 to 255 bytes")
     texts = id_and_bytes(docs).withColumn("text_hash", F.hash("text"))
     spans = _repeated_spans(texts.where(F.col("doc_id").isNotNull()), length, range_size)
-    marked = texts.join(spans, ["doc_id", "text_hash"], "left")
+    marked = texts.join(per_document(spans), ["doc_id", "text_hash"], "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     kept = bind(F.col("text"), lambda text: _without(text, F.col("spans")))
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
@@ -109,7 +120,7 @@ def _repeated_spans(texts: DataFrame, length: int, range_size: int) -> DataFrame
     with Scratch() as scratch:
         tags, hot = shared_anchors(texts.drop("text_hash"), length, buckets, range_size, scratch)
         sort = partial(_sorted_runs, length, range_size, buckets, broadcast(hot))
-        runs = scratch.store(map_batches(texts.join(tags, "doc_id"), sort, _RUNS))
+        runs = scratch.store(map_batches(texts.join(tags.hint("merge"), "doc_id"), sort, _RUNS))
 
         cut = partial(_front_coded_parts, length, broadcast(_Ranges.sample(runs, length, range_size)))
         parts = map_batches(runs.select("surroundings", "origins"), cut, _PARTS)
@@ -152,7 +163,7 @@ def _sorted_runs(
             sampled = slice(zlib.crc32(surroundings[-1]) % stride, None, stride)
             samples = _routing_keys(surroundings[sampled], origins[sampled], length).tolist()
             addressed = list(zip(*parcels.scatter(document_bucket(marks["doc_id"], buckets), marks)))
-            run = len(origins), samples, parcels.compress(surroundings.ravel()), parcels.pack(origins), addressed
+            run = len(origins), samples, parcels.pack(surroundings.ravel()), parcels.pack(origins), addressed
             yield [[value] for value in run]
 
 
@@ -231,23 +242,24 @@ def _front_coded_parts(length: int, chosen: Broadcast, batches: Iterator[pa.Reco
     for batch in batches:
         for run in batch.to_pylist():
             origins = parcels.unpack(run["origins"], _ORIGIN)
-            surroundings = np.frombuffer(parcels.decompress(run["surroundings"]), np.uint8).reshape(len(origins), -1)
-            destinations = chosen.value.of(_routing_keys(surroundings, origins, length))
-            parts = []
-            for destination, rows in parcels.by_destination(destinations):
-                part = origins.take(rows)
-                part["shared"], tails = front_code(surroundings[rows, :length])
-                preceding = surroundings[rows, length:].ravel()
-                parts.append((destination, parcels.compress(tails), parcels.compress(preceding), parcels.pack(part)))
-            yield tuple(zip(*parts))
+            surroundings = parcels.unpack(run["surroundings"], np.uint8).reshape(len(origins), -1)
+            keys = _routing_keys(surroundings, origins, length)
+            destinations, order, bounds = parcels.by_destination(chosen.value.of(keys))
+            origins, preceding = origins.take(order), surroundings[order, length:]
+            origins["shared"], tails = front_code(surroundings[order, :length], bounds)
+            yield (
+                destinations,
+                parcels.pack_runs(tails, offsets_of(length - origins["shared"])[bounds]),
+                parcels.pack_runs(preceding.ravel(), bounds * preceding.shape[1]),
+                parcels.pack_runs(origins, bounds),
+            )
 
 
 def _merge_range(length: int, buckets: int, parts: pa.Table) -> Columns:
-    runs = [parcels.unpack(parcel, _ORIGIN) for parcel in parts["origins"].to_pylist()]
-    tails, preceding = (b"".join(map(parcels.decompress, parts[name].to_pylist())) for name in ("tails", "preceding"))
-    origins = np.concatenate(runs)
-    order, common = merge_runs([len(run) for run in runs], origins["shared"], tails, length)
-    preceding = np.frombuffer(preceding, np.uint8).reshape(len(order), -1)[order]
+    origins, bounds = parcels.unpack_runs(parts["origins"].to_pylist(), _ORIGIN)
+    tails, preceding = (parcels.unpack_runs(parts[name].to_pylist(), np.uint8)[0] for name in ("tails", "preceding"))
+    order, common = merge_runs(bounds, origins["shared"], tails.tobytes(), length)
+    preceding = preceding.reshape(len(order), -1)[order]
     marks = _later_windows(origins.take(order), common, preceding, length)
     return parcels.scatter(document_bucket(marks["doc_id"], buckets), marks)
 
@@ -274,7 +286,7 @@ def _later_windows(origins: np.ndarray, common: np.ndarray, preceding: np.ndarra
 
 
 def _spans(group: pa.Table) -> Columns:
-    marks = parcels.unpack_all(group["parcel"].to_pylist(), _MARK)
+    marks = parcels.gather(group, _MARK)
     marks = marks.take(sort_order(marks["doc_id"], marks["text_hash"], marks["position"] - marks["lead"]))
     opens_text = opens_run(marks["doc_id"], marks["text_hash"])
     text = np.cumsum(opens_text) - 1

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.llm import parcels
-from raincheck.llm.arrays import as_binary, chunks, flatten, offsets_of
+from raincheck.llm.arrays import as_binary, chunks, flatten, offsets_of, sort_order
 from raincheck.llm.runtime import Columns, map_batches, map_cogroups, map_groups
 from raincheck.llm.words import find_words, hash_words, is_space, lower_ascii
 
@@ -68,7 +68,7 @@ def replies_by_block(replies: DataFrame, name: str) -> DataFrame:
 def read_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
     """The blocks in a batch of :func:`with_word_ids`."""
     for row in batch.select(["block", "doc_ids", "lengths", "tokens", "entries"]).to_pylist():
-        entries, tokens = parcels.unpack_all(row["entries"], _ENTRY), parcels.unpack(row["tokens"], np.int32)
+        entries, tokens = parcels.unpack_runs(row["entries"], _ENTRY)[0], parcels.unpack(row["tokens"], np.int32)
         offsets = offsets_of(row["lengths"])
         yield Block(row["block"], row["doc_ids"], offsets, tokens, entries["word_id"].copy(), entries["count"].copy())
 
@@ -80,28 +80,25 @@ def _split(buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) ->
         letters, starts = flatten(words)
         stream = as_binary(letters, np.insert(starts, bounds[:-1], starts[bounds[:-1]])).dictionary_encode()
         distinct, tokens = stream.dictionary, stream.indices.to_numpy()
-        counts = np.bincount(tokens)
-
-        requests, places, taken = [], np.empty(len(distinct), np.int32), 0
-        for bucket, rows in parcels.by_destination(hash_words(distinct) % buckets):
-            spellings, ends = flatten(distinct.take(rows))
-            uses = parcels.records(_USE, np.diff(ends), counts[rows])
-            requests.append((bucket, parcels.compress(spellings), parcels.pack(uses)))
-            places[rows] = np.arange(taken, taken + len(rows))
-            taken += len(rows)
+
+        homes, order, requested = parcels.by_destination(hash_words(distinct) % buckets)
+        spellings, ends = flatten(distinct.take(order))
+        uses = parcels.records(_USE, np.diff(ends), np.bincount(tokens)[order])
+        requests = list(zip(homes, parcels.pack_runs(spellings, ends[requested]), parcels.pack_runs(uses, requested)))
+        places = sort_order(order).astype(np.int32)
         yield [chunk["doc_id"].to_pylist()], [np.diff(bounds) + 1], [parcels.pack(places[tokens])], [requests]
 
 
-def _requested(requests: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:
-    """The words of all requests, and each request's uses."""
-    uses = [parcels.unpack(parcel, _USE) for parcel in requests["uses"].to_pylist()]
-    spellings = np.frombuffer(b"".join(map(parcels.decompress, requests["spellings"].to_pylist())), np.uint8)
-    return as_binary(spellings, offsets_of(np.concatenate([part["length"] for part in uses]))), uses
+def _requested(requests: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of all requests, how often their blocks use them, and the offsets of the requests."""
+    uses, offsets = parcels.unpack_runs(requests["uses"].to_pylist(), _USE)
+    spellings, _ = parcels.unpack_runs(requests["spellings"].to_pylist(), np.uint8)
+    return as_binary(spellings, offsets_of(uses["length"])), uses["count"].copy(), offsets
 
 
 def _count(buckets: int, requests: pa.Table) -> Columns:
-    words, uses = _requested(requests)
-    counted = pa.table({"word": words, "count": np.concatenate([part["count"] for part in uses])})
+    words, counts, _ = _requested(requests)
+    counted = pa.table({"word": words, "count": counts})
     totals = counted.group_by("word", use_threads=False).aggregate([("count", "sum")])
     ranked = totals.sort_by([("count_sum", "descending"), ("word", "ascending")])
     bucket = np.full(len(ranked), requests["bucket"][0].as_py())
@@ -112,8 +109,8 @@ def _count(buckets: int, requests: pa.Table) -> Columns:
 def _look_up(requests: pa.Table, vocabulary: pa.Table) -> Columns:
     if not len(requests):
         return [], [], []
-    words, uses = _requested(requests)
+    words, _, offsets = _requested(requests)
     places = pc.index_in(words, vocabulary["word"].combine_chunks())
     found = (vocabulary[name].take(places).fill_null(0).to_numpy() for name in _ENTRY.names)
-    entries = np.split(parcels.records(_ENTRY, *found), offsets_of(list(map(len, uses)))[1:-1])
-    return requests["block"].to_numpy(), requests["bucket"].to_numpy(), list(map(parcels.pack, entries))
+    entries = parcels.pack_runs(parcels.records(_ENTRY, *found), offsets)
+    return requests["block"].to_numpy(), requests["bucket"].to_numpy(), entries

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from raincheck.llm import parcels
-from raincheck.llm.arrays import chunks, flatten, sort_order
+from raincheck.llm.arrays import chunks, flatten, offsets_of, sort_order
 from raincheck.llm.structures.alignment import GAP, MATCH, MISMATCH, align
 from raincheck.llm.structures.bk_tree import BKTree
 from raincheck.llm.structures.elias_fano import EliasFano
@@ -48,7 +48,7 @@ def test_words_are_found_per_text_and_hashed_by_all_their_bytes(texts):
 
 
 @unhurried
-@given(st.lists(LONGS))
+@given(st.lists(LONGS) | st.lists(LONGS, min_size=100))
 def test_parcels_deliver_each_value_to_its_destination(numbers):
     values = np.array(numbers, np.int64)
     for destination, parcel in zip(*parcels.scatter(values % 3, values)):
@@ -75,9 +75,9 @@ def test_bk_tree_children_are_keyed_by_their_distance_to_the_parent():
 @given(st.lists(st.lists(st.text("\0ab", min_size=5, max_size=5), min_size=1), min_size=1, max_size=9))
 def test_loser_tree_merges_front_coded_runs_and_their_common_prefixes(texts):
     runs = [sorted(text.encode() for text in run) for run in texts]
-    shared, tails = zip(*(front_code(np.frombuffer(b"".join(run), np.uint8).reshape(-1, 5)) for run in runs))
-    order, common = merge_runs(list(map(len, runs)), np.concatenate(shared), b"".join(tails), 5)
-    strings = sum(runs, [])
+    strings, bounds = sum(runs, []), offsets_of(list(map(len, runs)))
+    shared, tails = front_code(np.frombuffer(b"".join(strings), np.uint8).reshape(-1, 5), bounds)
+    order, common = merge_runs(bounds, shared, tails.tobytes(), 5)
     merged = [strings[place] for place in order]
     assert sorted(order) == list(range(len(strings))) and merged == sorted(strings)
     assert common.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *merged], merged)]
