@@ -1,6 +1,7 @@
 """The general operators, against plain Spark or plain Python."""
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -113,7 +114,8 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
 
 
 def test_aggregates_are_computed_if_the_observed_ones_never_arrive(spark, monkeypatch):
-    monkeypatch.setattr("raincheck.operators.checkpoints._OBSERVATION_WAIT_SECONDS", -1)
+    monkeypatch.setattr("raincheck.operators.checkpoints._OBSERVATION_WAIT_SECONDS", 0.1)
+    monkeypatch.setattr("pyspark.sql.Observation.get", property(lambda _: time.sleep(60)))
     assert observing(snapshot, spark.range(4), total=F.sum("id"))[1] == {"total": 6}
 
 
