@@ -73,7 +73,7 @@ def read_export(spark: SparkSession, path: str, fields: Fields, numbered: bool =
 
 
 def parse_export(spark: SparkSession, path: str, fields: Fields, numbered: bool, limit: int | None = None) -> Export:
-    """:func:`read_export`, which for a trial run stops after ``limit`` records if their order is the files'."""
+    """:func:`read_export`, which for a trial run stops after ``limit`` lines unless they are ``numbered``."""
     if numbered:
         lines = scan_lines(spark, path).where(~is_blank("line"))
     else:

@@ -115,7 +115,7 @@ def test_a_trial_run_stops_reading_at_its_limit(spark, tmp_path):
     (tmp_path / "b.jsonl").write_text("\n".join([*REVIEWS[2:9], "{cut off"]))
     (tmp_path / "c.jsonl.gz").write_text("not even compressed")
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
-        head = parse_export(spark, tmp_path, REVIEW_FIELDS, numbered=False, limit=6).rows
+        head = parse_export(spark, tmp_path, REVIEW_FIELDS, numbered=False, limit=7).rows
     assert rows_of(head, "line_no", "review_id") == [(1, "r01"), *((n + 1, f"r0{n}") for n in range(2, 7))]
 
 
