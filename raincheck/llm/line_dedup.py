@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.llm.expressions import bind, lines_of, lower_ascii, strip_ascii
-from raincheck.llm.runtime import Scratch, stored
+from raincheck.llm.runtime import Scratch, per_document, stored
 from raincheck.session import shuffle_partitions
 
 _KEY = ["hash_high", "hash_low"]
@@ -51,7 +51,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     ``text`` is the kept lines joined by line feeds, which is empty if there are none or it was null.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
-    joined = rows.join(bitmaps, ["doc_id", "text_hash"], "left").withColumn("lines", lines_of(F.col("document.text")))
+    joined = rows.join(per_document(bitmaps), ["doc_id", "text_hash"], "left")
+    joined = joined.withColumn("lines", lines_of(F.col("document.text")))
     kept = F.when(F.col("keep").isNull(), F.col("lines")).otherwise(_kept(F.col("lines"), F.col("keep")))
     return joined.withColumn("kept", kept).select(
         "doc_id",
