@@ -76,7 +76,10 @@ class Load:
 
     def _reviews_read(self) -> int | None:
         """The number of raw reviews, if the digest has to count them anyway."""
-        return None if self.load_id or self.selection.line_limit is not None else rows_digested(self._digests[-1])
+        if self.load_id:
+            return None
+        count = rows_digested(self._digests[-1])
+        return min(count, self.selection.review_line_limit or count)
 
     @cached_property
     def staged(self) -> Staged:
