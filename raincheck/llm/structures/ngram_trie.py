@@ -30,7 +30,10 @@ def quantise(weights: np.ndarray) -> np.ndarray:
 
 
 class Level(NamedTuple):
-    """``shares`` are the nodes' discounted probabilities; ``backoffs`` what each leaves to a shorter context."""
+    """``shares`` are the nodes' discounted probabilities; ``backoffs`` what each leaves to a shorter context.
+
+    A level whose nodes all leave everything, as the last one's do, stores no backoffs.
+    """
 
     pointers: EliasFano
     words: EliasFano
@@ -44,7 +47,8 @@ class Level(NamedTuple):
         gaps = np.diff(words.astype(np.int64), prepend=0)
         eldest = pointers[:-1][children > 0]
         gaps[eldest] = words[eldest]
-        return cls(EliasFano.encode(pointers), EliasFano.encode(offsets_of(gaps)), shares.tobytes(), backoffs.tobytes())
+        weights = shares.tobytes(), backoffs.tobytes() if (backoffs != ONE).any() else b""
+        return cls(EliasFano.encode(pointers), EliasFano.encode(offsets_of(gaps)), *weights)
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The child of each parent for a word, or -1. The pairs are in ascending order."""
@@ -92,5 +96,6 @@ def walk(levels: Sequence[Level], ngrams: Sequence[np.ndarray]) -> tuple[np.ndar
         nodes = level.find(nodes[opens], words[opens])[np.cumsum(opens) - 1]
         rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
         shares[depth, rows] = np.frombuffer(level.shares, np.uint8)[nodes]
-        backoffs[depth, rows] = np.frombuffer(level.backoffs, np.uint8)[nodes]
+        if len(level.backoffs):
+            backoffs[depth, rows] = np.frombuffer(level.backoffs, np.uint8)[nodes]
     return shares, backoffs
