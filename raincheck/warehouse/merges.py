@@ -8,7 +8,6 @@ from raincheck.operators.changes import find_changes, keep_changed, with_stored_
 from raincheck.operators.checkpoints import counting, materialize, snapshot
 from raincheck.operators.dedupe import last_per_key
 from raincheck.operators.frames import fingerprint, row_hash
-from raincheck.operators.joins import rows_with_keys
 from raincheck.plans.reviews import line_defect, usable_reviews
 from raincheck.plans.weather import MEASURES, STATION_DAY, dated
 from raincheck.reports import extremes_of_totals, rating_extremes, rating_totals, summary_of_totals
