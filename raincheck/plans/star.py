@@ -55,11 +55,11 @@ class Star(NamedTuple):
 
     def joined(self, *, restaurant: Sequence[str] = (), user: Sequence[str] = ()) -> DataFrame:
         """Each fact beside its day and the named columns of its restaurant and its user."""
-        rows = self.fact_reviews
         wanted = (self.dim_user, "user_key", user), (self.dim_restaurant, "restaurant_key", restaurant)
-        for members, key, columns in wanted:
-            if columns:
-                rows = lookup(rows, members.select(key, *columns), [key], sample_from=self.fact_reviews)
+        tables = {key: members.select(key, *columns) for members, key, columns in wanted if columns}
+        rows = self.fact_reviews
+        for key, members in zip(tables, for_each(rows.sparkSession, tables.values(), measure)):
+            rows = lookup(rows, members, [key], sample_from=self.fact_reviews)
         return self.with_days(rows)
 
     def summary(self) -> DataFrame:

@@ -20,7 +20,8 @@ from raincheck.operators.checkpoints import observing, snapshot
 from raincheck.operators.frames import digest, with_costly_column
 from raincheck.sources.lines import number_lines, read_lines, scan_first_lines, scan_lines, with_place
 
-_LIKE_OTHER_JSON = r'\A(?:[\[{]|(?:true|false|"?[-+]?(?:NaN|Infinity|INF)"?|-?\d[-+.\deE]*+)\z)'
+# How an object, a list, a boolean or a number looks once Spark has turned it into text.
+_LIKE_OTHER_JSON = r'\A(?:[\[{]|(?:true|false|"?[-+]?(?:NaN|Infinity|INF)"?|-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?)\z)'
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,8 @@ def parse_export(spark: SparkSession, path: str, fields: Fields, numbered: bool,
     schema = _schema({"line_no": INTEGER, **fields} if numbered else fields)
     parsed = _with_record(lines, schema, non_finite=True)
     faulty = F.col("_record.line_no" if numbered else "_record").isNull() | _has_mistyped_text(fields)
-    records = parsed.select(*origin, "_record.*", faulty.alias("faulty"), is_blank("line").alias("blank")).drop("_seal")
+    blank = F.col("_record").isNull() & is_blank("line")
+    records = parsed.select(*origin, "_record.*", faulty.alias("faulty"), blank.alias("blank")).drop("_seal")
 
     bad_file, columns = F.when(F.col("faulty") & ~F.col("blank"), F.col("file_name")), ["line_no", *fields]
     also = {"digest": digest(columns)} if numbered else {}

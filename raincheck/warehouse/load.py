@@ -14,7 +14,7 @@ from raincheck.operators.frames import digests, rows_digested, short_hash
 from raincheck.operators.joins import Measured
 from raincheck.plans.businesses import first_listings
 from raincheck.plans.reviews import REVIEW_COLUMNS, is_complete
-from raincheck.plans.schema import DIMENSIONS, FACT_REVIEWS, TABLES, TableSpec
+from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, DIMENSIONS, FACT_REVIEWS, TABLES, TableSpec
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.star import Staged, Star, dimension, fact_reviews, stage
 from raincheck.plans.weather import repeated_lines
@@ -110,7 +110,10 @@ class Load:
         if not pending:
             return
         star, reviews_read = concurrently(self.spark, lambda: self._model(pending), self._reviews_read)
-        side_tables = self._side_tables(star, self._validate(star, reviews_read))
+        counts, side_tables = concurrently(
+            self.spark, lambda: self._validate(star, reviews_read), lambda: self._quarantines(star)
+        )
+        side_tables[self.warehouse.side_table("stage_counts")] = counts
         if len(pending) == len(TABLES):
             # A reset that was stopped may have left some.
             self.warehouse.drop_side_tables()
@@ -137,9 +140,12 @@ class Load:
         def built_or_kept(spec: TableSpec) -> DataFrame | Measured:
             return dimension(staged, spec) if spec in pending else self.warehouse[spec].read()
 
-        dimensions = for_each(self.spark, DIMENSIONS, built_or_kept)
-        tables = (members.table if isinstance(members, Measured) else members for members in dimensions)
-        return Star(*tables, fact_reviews(staged, *dimensions[1:]))
+        def members_and_facts() -> list[DataFrame | Measured]:
+            members = for_each(self.spark, (DIM_RESTAURANT, DIM_USER), built_or_kept)
+            return [*members, fact_reviews(staged, *members)]
+
+        days, others = concurrently(self.spark, lambda: built_or_kept(DIM_DATE), members_and_facts)
+        return Star(*(rows.table if isinstance(rows, Measured) else rows for rows in (days, *others)))
 
     def _validate(self, star: Star, reviews_read: int | None) -> DataFrame:
         """Refuse an empty stage or a broken constraint; return the stage counts."""
@@ -157,13 +163,12 @@ class Load:
             raise LoadRefused("; ".join(broken))
         return self.spark.createDataFrame(counts)
 
-    def _side_tables(self, star: Star, counts: DataFrame) -> dict[StoredTable, DataFrame]:
+    def _quarantines(self, star: Star) -> dict[StoredTable, DataFrame]:
         quarantine = self.warehouse.quarantine
         return {
             quarantine("weather"): repeated_lines(self.inputs.temperature, self.inputs.precipitation),
             quarantine("businesses"): refused_businesses(self.staged.businesses),
             quarantine("reviews"): refused_reviews(self.staged, star.fact_reviews),
-            self.warehouse.side_table("stage_counts"): counts,
         }
 
     def _store(self, writes: dict[StoredTable, DataFrame]) -> None:
