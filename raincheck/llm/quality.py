@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import flatten
-from raincheck.llm.quality_views import Linear, content_view, family_of, fit_logistic, metadata_view, terms_of
+from raincheck.llm.quality_views import FEATURE, Linear, content_view, family_of, fit_logistic, metadata_view, terms_of
 from raincheck.llm.runtime import Columns, Scratch, map_batches, per_document, stored, text_bytes
 from raincheck.operators.dedupe import first_per_key
 from raincheck.operators.frames import one_row_each
@@ -82,7 +82,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
             "metadata": len(metadata_view([], [0] * (len(settings.sizes) + 1))),
         }
         labelled = _once_each(views.join(F.broadcast(sample), "doc_id"), sample.columns)
-        learner = _Learner(labelled.toArrow().sort_by("doc_id"), widths)
+        learner = _Learner(labelled.toArrow(), widths)
 
         unlabelled = scratch.store(views.join(per_document(known), "doc_id", "left_anti"))
         classifiers = learner.fit()
@@ -105,9 +105,10 @@ class _Learner:
 
     def __init__(self, labelled: pa.Table, widths: Mapping[str, int]):
         self._widths = widths
-        self._features = {view: self._matrix(labelled, view) for view in widths}
-        self._labels = {label: labelled[label].fill_null(-1).to_numpy() for label in _LABELS}
-        self._calibrates = labelled["calibrates"].to_numpy().astype(bool)
+        order = np.argsort(labelled["doc_id"].to_numpy())
+        self._features = {view: self._matrix(labelled, view)[order] for view in widths}
+        self._labels = {label: labelled[label].fill_null(-1).to_numpy()[order] for label in _LABELS}
+        self._calibrates = labelled["calibrates"].to_numpy().astype(bool)[order]
 
     def class_shares(self, label: str) -> np.ndarray:
         counts = np.array([(self._labels[label] == value).sum() + 1 for value in (0, 1)])
@@ -135,7 +136,7 @@ class _Learner:
 
 
 def _features(views: pa.Array) -> np.ndarray:
-    return flatten(views)[0].view(np.float32)
+    return flatten(views)[0].view(FEATURE)
 
 
 def _agreed_labels(labels: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Three significant digits are plenty, and keep the stored views and the collected sample small.
+FEATURE = np.float16
+
 _PUNCTUATION_CLASSES = (".,", "!?", "'\"()-:;", "#$%&*+<=>^_|~")
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", *_PUNCTUATION_CLASSES)
 _CLASS_OF_BYTE = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)], float)
@@ -19,6 +22,7 @@ _STEADYING_WORDS = 5
 _WORD_PRESENT = 0.3
 _CATEGORY_SLOTS = 64
 _NEWTON_STEPS = 50
+_BLOCK_ROWS = 512
 
 
 def terms_of(text: bytes) -> set[bytes]:
@@ -46,7 +50,7 @@ def content_view(text: bytes, lexicon: Mapping[bytes, int]) -> np.ndarray:
     shares = np.concatenate([kinds / (len(text) + 6 * _STEADYING_WORDS), np.array(repeats) / steadied])
     present = np.zeros(len(lexicon))
     present[[lexicon[term] for term in lexicon.keys() & terms_of(text)]] = _WORD_PRESENT
-    return np.concatenate([shares, np.sqrt(shares), present], dtype=np.float32)
+    return np.concatenate([shares, np.sqrt(shares), present], dtype=FEATURE)
 
 
 def metadata_view(categories: Sequence[str | None], sizes: Sequence[float | None]) -> np.ndarray:
@@ -55,7 +59,7 @@ def metadata_view(categories: Sequence[str | None], sizes: Sequence[float | None
     for column, value in enumerate(categories):
         slots[zlib.crc32(repr((column, value)).encode()) % _CATEGORY_SLOTS] += 1
     scaled = [math.log1p(size) if size and 0 < size < math.inf else 0.0 for size in sizes]
-    return np.concatenate([slots, scaled], dtype=np.float32)
+    return np.concatenate([slots, scaled], dtype=FEATURE)
 
 
 class Linear(NamedTuple):
@@ -65,7 +69,8 @@ class Linear(NamedTuple):
     intercept: float
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights + self.intercept
+        # Unlike a matrix product, this makes no double-precision copy of the features.
+        return np.einsum("ij,j->i", features, self.weights) + self.intercept
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "Linear":
         """Platt scaling on held-out rows. The fewer they are, the less it changes."""
@@ -78,25 +83,31 @@ class Linear(NamedTuple):
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, offset: np.ndarray | float = 0.0) -> Linear:
     """Ridge logistic regression by Newton's method with step halving. Without rows, all weights are zero."""
     centre = features.sum(axis=0, dtype=float) / max(len(features), 1)
-    design = np.column_stack([features - centre, np.ones(len(features))])
 
-    def loss(candidate: np.ndarray) -> float:
-        odds = design @ candidate + offset
-        return np.sum(np.logaddexp(0, odds) - labels * odds) + penalty * candidate @ candidate / 2
+    def model(candidate: np.ndarray) -> Linear:
+        return Linear(candidate[:-1], candidate[-1] - centre @ candidate[:-1])
+
+    def assess(candidate: np.ndarray) -> tuple[float, np.ndarray]:
+        odds = model(candidate)(features) + offset
+        return np.sum(np.logaddexp(0, odds) - labels * odds) + penalty * candidate @ candidate / 2, probability(odds)
 
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(len(centre) + 1)
+    loss, chance = assess(weights)
     for _ in range(_NEWTON_STEPS):
-        chance = probability(design @ weights + offset)
-        gradient = design.T @ (chance - labels) + penalty * weights
-        scaled = design * np.sqrt(chance * (1 - chance))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
-        if gradient @ step < 1e-4:
+        gradient, curvature = penalty * weights, penalty * np.eye(len(weights))
+        for start in range(0, len(features), _BLOCK_ROWS):
+            rows = slice(start, start + _BLOCK_ROWS)
+            design = np.column_stack([features[rows] - centre, np.ones(len(features[rows]))])
+            gradient += design.T @ (chance[rows] - labels[rows])
+            design *= np.sqrt(chance[rows] * (1 - chance[rows]))[:, None]
+            curvature += design.T @ design
+        step = np.linalg.solve(curvature, gradient)
+        if gradient @ step < 1e-2:
             break
-        before = loss(weights)
-        while loss(weights - step) > before:
+        while (trial := assess(weights - step))[0] > loss:
             step /= 2
-        weights -= step
-    return Linear(weights[:-1], weights[-1] - centre @ weights[:-1])
+        weights, (loss, chance) = weights - step, trial
+    return model(weights)
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
