@@ -30,6 +30,7 @@ _LABELS = tuple(_UNWANTED)
 _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
 _PENALTIES = {"content": 0.02, "metadata": 10.0}
 _CALIBRATION_FOLDS = 4
+_RANKING_PIECES = 256
 # The G statistic that chance gives about one word in two thousand.
 _MIN_EVIDENCE = 12.0
 # Junk shows mostly in statistics of the text, and abuse only in its words.
@@ -244,7 +245,10 @@ def _pseudo_labels(
     offers = _log_odds(unlabelled, classifiers).select("doc_id", one_row_each(offer(*key) for key in classifiers))
     confident = offers.where((F.col("certainty") >= margin) & (F.col("objection") < margin))
     lesson, most = ["label", "pupil", "value"], math.ceil(max(map(max, quotas.values())))
-    ranked = top_per_group(confident, lesson, [F.desc("certainty"), F.xxhash64("doc_id")], most)
+    # Every task offers its best, so they are ranked in pieces first; no task then reads an offer from each.
+    order, piece = [F.desc("certainty"), F.xxhash64("doc_id")], F.spark_partition_id() % _RANKING_PIECES
+    finalists = top_per_group(confident.withColumn("piece", piece), [*lesson, "piece"], order, most)
+    ranked = top_per_group(finalists, lesson, order, most)
     chosen = ranked.where(F.col("position") <= F.col("quota")).select("doc_id", *lesson)
     taught = _once_each(unlabelled.join(F.broadcast(chosen), "doc_id"), chosen.columns)
     return taught.toArrow().sort_by("doc_id")
