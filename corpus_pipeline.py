@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, de-duplicate, decontaminate and encode.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given, whatever their names. In every
+stage a null text counts as empty, a long one is processed whole, and no rows in means no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,19 @@ from raincheck.llm.runtime import Scratch, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, co-trained from ``labels``, takes for junk or for toxic."""
+    """Drop what the classifier, co-trained from ``labels``, takes for junk or for toxic.
+
+    An even chance keeps a row. Rows that share an id go if one of them is rejected; rows without one stay.
+    """
     return quality.keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate lines and bring ``n_chars`` up to date. Every row stays, even if none of its text does."""
+    """Cut boilerplate lines and bring ``n_chars`` up to date.
+
+    Every row stays, even if none of its text does, and one that loses no line keeps its nulls. Rows that
+    share an id count as one document; rows without one are not changed.
+    """
     cut = line_dedup.drop_repeated_lines(docs, min_length=20, min_documents=3)
     columns = {name: F.col("document")[name] for name in docs.columns}
     for name, value in {"text": F.col("text"), "n_chars": F.length("text")}.items():
@@ -29,17 +37,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes of word trigrams link within three bits."""
+    """Keep the first document of each group whose SimHashes of word trigrams link within three bits.
+
+    All empty texts are one group. Of rows that repeat an id at most one stays, and rows without one go.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of an item of ``benchmark``."""
+    """Drop the documents that hold a copy of an item of ``benchmark``.
+
+    Rows that share an id go together; rows without one stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, the byte-level ``ids``, and the SHA-256 of the text that they decode to."""
+    """``doc_id``, ``n_tokens``, the byte-level ``ids``, and the SHA-256 of the text that they decode to.
+
+    There is one row for each given one, also if it is repeated or has no id.
+    """
     encoded = byte_bpe.encode_documents(docs, tokenizer_file(BYTE_BPE_RANKS), with_decoded=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
