@@ -5,8 +5,8 @@ import corpus_pipeline
 from raincheck.llm import queries
 from raincheck.llm.runtime import stored
 from tests.llm import test_line_dedup, test_simhash
-from tests.llm.corpora import sha256
-from tests.support import rows_of
+from tests.llm.corpora import ODD_ROWS, sha256
+from tests.support import in_order, rows_of
 
 
 def stage_by_stage(spark, docs, data):
@@ -48,6 +48,11 @@ def test_each_filter_keeps_clashing_columns_as_they_are(spark, odd_docs, small_d
     assert {value for row in rows_of(kept.drop("doc_id", "text")) for value in row} == {"extra"}
 
 
+def test_the_last_stage_encodes_every_odd_row(spark, odd_docs, small_data):
+    encoded = corpus_pipeline.encode_tokens(spark, odd_docs, small_data)
+    assert rows_of(encoded, "doc_id", "decoded_sha256") == in_order((d, sha256(text or "")) for d, text in ODD_ROWS)
+
+
 def test_empty_tables(spark, small_data, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{small_data}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")

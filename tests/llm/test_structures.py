@@ -16,7 +16,7 @@ from raincheck.llm.structures.bk_tree import BKTree
 from raincheck.llm.structures.elias_fano import EliasFano
 from raincheck.llm.structures.rans import Coder, scaled_frequencies
 from raincheck.llm.structures.string_merge import front_code, merge_runs
-from raincheck.llm.words import find_words, hash_words, is_space
+from raincheck.llm.words import CachedEncoder, find_words, hash_words, is_space
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(-2, 2)
 unhurried = settings(deadline=None, database=None)
@@ -47,6 +47,15 @@ def test_words_are_found_per_text_and_hashed_by_all_their_bytes(texts):
     assert len(set(hashes)) == len(set(found)) == len(set(zip(found, hashes)))
 
 
+def test_a_full_word_cache_forgets_its_newest_words_and_stays_right(monkeypatch):
+    monkeypatch.setattr("raincheck.llm.words._CACHE_BYTES", 300)
+    asked = []
+    encoder = CachedEncoder(lambda word: asked.append(word) or [len(word)])
+    for _ in range(2):
+        assert encoder.encode(pa.array(["a bb ccc dddd bb"]))[0].tolist() == [1, 3, 4, 5, 3]
+    assert asked == ["a", " bb", " ccc", " dddd", " ccc", " dddd"]
+
+
 @unhurried
 @given(st.lists(LONGS) | st.lists(LONGS, min_size=100))
 def test_parcels_deliver_each_value_to_its_destination(numbers):
