@@ -160,8 +160,8 @@ def _pages(docs: DataFrame, settings: CoTraining) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes(), categories.alias("categories"), sizes.alias("sizes"))
 
 
-def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> dict[bytes, int]:
-    """The words that point most clearly to each unwanted class, with their places among the features.
+def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> dict[str, int]:
+    """The words and stems that point most clearly to each unwanted class, with their places among the features.
 
     A family of copies counts once, or else all the words of a much-copied text would look telling.
     """
@@ -169,10 +169,10 @@ def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> dict[bytes, int]:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             texts = batch["text"].to_pylist()
-            terms = [b" ".join(terms_of(text)) for text in texts]
+            terms = [" ".join(terms_of(text)) for text in texts]
             yield list(map(family_of, texts)), batch["doc_id"], terms, *(batch[label] for label in _LABELS)
 
-    examples = map_batches(labelled_texts, split, "family long, doc_id long, terms binary, quality int, toxic int")
+    examples = map_batches(labelled_texts, split, "family long, doc_id long, terms string, quality int, toxic int")
     examples = scratch.store(first_per_key(examples, ["family"], "doc_id"))
     classes = {(label, value): F.count_if(F.col(label) == value) for label, value in product(_LABELS, (0, 1))}
     totals = dict(zip(classes, examples.agg(*classes.values()).first()))
@@ -185,13 +185,13 @@ def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> dict[bytes, int]:
         statistic = 2 * (_log_likelihood(*having) + _log_likelihood(*lacking) - _log_likelihood(*sizes))
         return F.when(having[1] * sizes[0] > having[0] * sizes[1], statistic)
 
-    words = examples.select(F.explode(F.split(F.col("terms").cast("string"), " ")).alias("term"), *_LABELS)
+    words = examples.select(F.explode(F.split("terms", " ")).alias("term"), *_LABELS)
     weighed = words.groupBy("term").agg(*(evidence(label).alias(label) for label in _LABELS))
     by_label = ({"label": label, "evidence": F.col(label), "room": room} for label, room in _LEXICON_WORDS.items())
-    scored = weighed.select(F.col("term").cast("binary"), one_row_each(by_label))
+    scored = weighed.select("term", one_row_each(by_label))
     scored = scored.where(F.col("evidence") >= _MIN_EVIDENCE)
     ranked = top_per_group(scored, ["label"], [F.desc("evidence"), "term"], max(_LEXICON_WORDS.values()))
-    chosen = sorted({bytes(row.term) for row in ranked.where("position <= room").collect()})
+    chosen = sorted({row.term for row in ranked.where("position <= room").collect()})
     return {term: place for place, term in enumerate(chosen)}
 
 
@@ -202,7 +202,7 @@ def _log_likelihood(negative: Column, positive: Column) -> Column:
     return weighted_log(negative) + weighted_log(positive) - weighted_log(negative + positive)
 
 
-def _views(lexicon: Mapping[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _views(lexicon: Mapping[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         content = [content_view(text.as_py(), lexicon) for text in batch["text"]]
         metadata = list(map(metadata_view, batch["categories"].to_pylist(), batch["sizes"].to_pylist()))

@@ -20,14 +20,19 @@ _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 _STEADYING_WORDS = 5
 # A small value makes the weight of a single word dearer than that of a statistic of the whole text.
 _WORD_PRESENT = 0.3
+_STEM_LENGTHS = (4, 6, 8)
 _CATEGORY_SLOTS = 64
 _NEWTON_STEPS = 50
 _BLOCK_ROWS = 512
 
 
-def terms_of(text: bytes) -> set[bytes]:
-    """The distinct lower-cased words of a text, without ASCII punctuation."""
-    return set(text.lower().translate(_WITHOUT_PUNCTUATION).split())
+def terms_of(text: bytes) -> set[str]:
+    """The distinct lower-cased words of a text, without ASCII punctuation, and their stems, which end in a hyphen.
+
+    Stems let the inflections and compounds of a word count together, where each is too rare to be learnt alone.
+    """
+    words = set(text.translate(_WITHOUT_PUNCTUATION).decode(errors="replace").lower().split())
+    return words | {word[:length] + "-" for length in _STEM_LENGTHS for word in words if len(word) > length}
 
 
 def family_of(text: bytes) -> int:
@@ -36,8 +41,8 @@ def family_of(text: bytes) -> int:
     return min(map(zlib.crc32, map(b" ".join, zip(words, words[1:], words[2:]))), default=zlib.crc32(text))
 
 
-def content_view(text: bytes, lexicon: Mapping[bytes, int]) -> np.ndarray:
-    """What a text says: its kinds of characters, its repetition, and which words of the lexicon it has."""
+def content_view(text: bytes, lexicon: Mapping[str, int]) -> np.ndarray:
+    """What a text says: its kinds of characters, its repetition, and which terms of the lexicon it has."""
     words = text.lower().split()
     counts = Counter(words)
     steadied = len(words) + _STEADYING_WORDS

@@ -46,6 +46,15 @@ def test_the_content_view_teaches_the_metadata_view_a_source_that_has_no_label(s
     assert min(taught[:300]) > 0.9
 
 
+def test_forms_of_an_insult_that_no_label_shows_are_known_by_their_stem(spark):
+    # The insult is made up for the test. No two documents have the same form of it.
+    insults = {n: f" Grümpf{prose(-n, 1)}{n}!" for n in range(0, 600, 5)}
+    docs = documents(spark, [(n, f"{prose(n, 60)}{insults.get(n, f' Ü{prose(-n, 1)}{n}!')}") for n in range(600)])
+    labels = labels_of(spark, [(n, 1, int(n in insults)) for n in range(400)])
+    rejected = score_quality(docs, labels, CoTraining(rounds=1)).where("NOT keep")
+    assert rows_of(rejected, "doc_id") == list(zip(insults))
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs):
     rows = [(1, None, None), (4, 1, 0), (4, 0, 0), (6, 1, None), (7, 1, 7), (None, 0, 1), (99, 0, 1)]
     labels = labels_of(spark, rows)
