@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from raincheck.llm.arrays import as_lists, chunks, distinct_rows, flatten, mix, offsets_of, ranges, run_offsets
 from raincheck.llm.runtime import Columns, Scratch, map_batches, per_document, stored
 from raincheck.llm.structures.alignment import MATCH, align
-from raincheck.llm.words import find_words, hash_words, is_letter
+from raincheck.llm.words import hash_words, unicode_words
 from raincheck.operators.joins import lookup, measure
 
 _CHUNK_BYTES = 1 << 19
@@ -60,9 +60,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     Returns ``doc_id``, ``item_id``, ``score``, ``similarity`` (1 for the whole item, unchanged) and the words
     of the document that it covers, from ``start`` up to ``stop``. Of equally good places the first counts.
 
-    Words are runs of letters and digits, in any case. Items with the same words count as the one with the
-    smallest id, and items with fewer words than a seed, null ones included, match nothing. Rows that share
-    a ``doc_id`` count as one document, and rows without one are not searched.
+    Words are runs of letters and digits, in any case and script, and every ideograph starts one. Items with
+    the same words count as the one with the smallest id, and items with fewer words than a seed, null ones
+    included, match nothing. Rows that share a ``doc_id`` count as one document, and rows without one are
+    not searched.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
     texts = _keyed_texts(docs.where(F.col("doc_id").isNotNull()), "doc_id")
@@ -106,12 +107,7 @@ def _keyed_texts(rows: DataFrame, key: str) -> DataFrame:
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the lower-cased words of texts, and the offsets of the texts among them."""
-    data, offsets = flatten(pc.utf8_lower(texts))
-    in_word = is_letter(data) | (data - ord("0") < 10) | (data >= 0x80)
-    # These lead bytes start the signs of Latin-1, and typographic punctuation and symbols.
-    for lead, size in ((0xC2, 2), (0xE2, 3)):
-        in_word[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
-    words, bounds = find_words(data, offsets, in_word)
+    words, bounds = unicode_words(pc.utf8_lower(texts))
     return hash_words(words), bounds
 
 

@@ -1,5 +1,6 @@
 """Finding, hashing and encoding the words of many texts at once."""
 
+import unicodedata
 from array import array
 from collections.abc import Callable, Sequence
 
@@ -40,6 +41,26 @@ def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tu
     return as_binary(letters, bounds), np.searchsorted(np.flatnonzero(opens), offsets)
 
 
+def unicode_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """:func:`find_words` for the letters, marks and digits of any script, in texts of valid UTF-8.
+
+    Chinese and Japanese have no spaces between words, so every ideograph starts a new one.
+    """
+    data, offsets = flatten(texts)
+    wide = np.flatnonzero(data >= 0x80)
+    bounds = np.append(np.flatnonzero(data[wide] >= 0xC0), len(wide))
+    encoded = as_binary(data[wide], bounds).dictionary_encode()
+    characters, which = [spelling.decode() for spelling in encoded.dictionary.tolist()], encoded.indices.to_numpy()
+    is_wordlike = np.array([unicodedata.category(character)[0] in "LMN" for character in characters], bool)
+    is_ideograph = np.array([unicodedata.name(character, "").startswith("CJK") for character in characters], bool)
+
+    in_word = is_letter(data) | (data - ord("0") < 10)
+    in_word[wide] = np.repeat(is_wordlike[which], np.diff(bounds))
+    cuts = np.sort(np.concatenate([offsets, wide[bounds[:-1][is_ideograph[which]]]]))
+    words, words_before = find_words(data, cuts, in_word)
+    return words, words_before[np.searchsorted(cuts, offsets)]
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of all the bytes of each word."""
     data, offsets = flatten(words)

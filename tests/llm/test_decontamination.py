@@ -1,3 +1,4 @@
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -47,6 +48,23 @@ def test_edited_copies_are_found_and_scored(spark):
     ]
 
 
+def test_copies_are_found_in_a_script_without_spaces_and_behind_any_punctuation(spark):
+    def ideographs(seed, count):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5A00), k=count)))
+
+    # All these texts are made up for the test.
+    unspaced, spaced = ideographs("item", 40), prose("item", 20)
+    copies = {
+        1: unspaced,
+        2: f"{unspaced[:9]}，{unspaced[9:20]}鼎{unspaced[21:]}。",
+        3: unspaced[::-1],
+        4: " " + spaced.replace(" ", "🙂", 10).replace(" ", "、"),
+    }
+    rows = [(doc_id, ideographs(doc_id, 300) + text + ideographs(doc_id + 9, 30)) for doc_id, text in copies.items()]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(8, unspaced), (9, spaced)]))
+    assert rows_of(leaks, "doc_id", "item_id", "score", "start") == [(1, 8, 80, 300), (2, 8, 77, 300), (4, 9, 40, 300)]
+
+
 def test_an_item_in_a_third_of_the_documents_is_found_but_a_shared_template_is_not(spark, as_if_large):
     template = prose("template", 14)
     items = [(number, f"{template} {prose(f'item {number}', 20)}") for number in range(30)]

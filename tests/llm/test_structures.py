@@ -6,6 +6,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -16,7 +17,7 @@ from raincheck.llm.structures.bk_tree import BKTree
 from raincheck.llm.structures.elias_fano import EliasFano
 from raincheck.llm.structures.rans import Coder, scaled_frequencies
 from raincheck.llm.structures.string_merge import front_code, merge_runs
-from raincheck.llm.words import CachedEncoder, find_words, hash_words, is_space
+from raincheck.llm.words import CachedEncoder, find_words, hash_words, is_space, unicode_words
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(-2, 2)
 unhurried = settings(deadline=None, database=None)
@@ -47,6 +48,15 @@ def test_words_are_found_per_text_and_hashed_by_all_their_bytes(texts):
     assert len(set(hashes)) == len(set(found)) == len(set(zip(found, hashes)))
 
 
+@unhurried
+@given(st.lists(st.text("a7 _é\u0301«—я،東京の、。🙂𠀀", max_size=20)))
+def test_words_of_any_script_are_those_that_a_pattern_finds(texts):
+    words, bounds = unicode_words(pa.array(texts, pa.string()))
+    found = [word.decode() for word in words.to_pylist()]
+    pattern = regex.compile(r"[\pL\pM\pN](?:(?!\p{Ideographic})[\pL\pM\pN])*")
+    assert [found[a:b] for a, b in zip(bounds, bounds[1:])] == list(map(pattern.findall, texts))
+
+
 def test_a_full_word_cache_forgets_its_newest_words_and_stays_right(monkeypatch):
     monkeypatch.setattr("raincheck.llm.words._CACHE_BYTES", 300)
     asked = []
