@@ -1,10 +1,11 @@
 """Near-duplicate groups from SimHash fingerprints, linked by searching BK-trees.
 
 Copies collapse into one fingerprint first. The distinct fingerprints are dealt to shards by parts of their
-bits, such that any two within the radius share a shard (Manku, Jain and Das Sarma, 2007). A shard becomes
-one tree of bounded size, or several if it is crowded, and each tree goes to the probes of its shard: by
-broadcast while the trees measure within the broadcast limit, and through a shuffle beyond it. A search
-returns a spanning forest of what it found, never all pairs.
+bits, such that any two within the radius share a shard (Manku, Jain and Das Sarma, 2007). A shard that near
+copies overfill is dealt again in the same way, by the bits that vary in it. A shard then becomes one tree
+of bounded size, or a few, and each tree goes to the probes of its shard: by broadcast while the trees
+measure within the broadcast limit, and through a shuffle beyond it. A search returns a spanning forest of
+what it found, never all pairs.
 """
 
 import math
@@ -30,12 +31,15 @@ from raincheck.llm.runtime import (
 )
 from raincheck.llm.structures.bk_tree import BKTree
 from raincheck.operators.components import connected_components
-from raincheck.operators.joins import lookup
+from raincheck.operators.frames import union_all
+from raincheck.operators.joins import lookup, measure
 
 _SEED = 42
 _BITS = 64
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 _BYTE_PLACES = 256 * np.arange(8)
+# Dealing a shard again copies it once per mask, so it is considered only beyond so many trees per mask.
+_TREES_PER_MASK = 8
 
 
 def near_duplicate_groups(
@@ -89,16 +93,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 def link_fingerprints(nodes: DataFrame, radius: int, tree_size: int, scratch: Scratch) -> DataFrame:
     """Edges ``(a, b)`` that connect the distinct fingerprints in ``node`` as all pairs within the radius would."""
-    shards = parts_of(nodes.count(), tree_size)
-    homes = (
-        F.pmod(F.xxhash64(F.col("node").bitwiseAND(mask)), F.lit(shards)) + table * shards
-        for table, mask in enumerate(_routing_masks(radius, shards))
-    )
-    dealt = nodes.select("node", F.explode(F.array(*homes)).alias("shard"))
-    crowded = dealt.groupBy("shard").agg(F.ceil(F.count("*") / (2 * tree_size)).alias("pieces")).where("pieces > 1")
-    piece = F.pmod(F.xxhash64("node", "shard"), F.coalesce("pieces", F.lit(1)))
-    dealt = lookup(dealt, crowded, ["shard"], "left", sample_from=dealt).select("shard", piece.alias("piece"), "node")
-
+    piece = F.pmod(F.xxhash64("node", "shard"), "pieces").alias("piece")
+    dealt = deal_to_shards(nodes, radius, tree_size, scratch).select("shard", piece, "node")
     schema = "shard long, piece long, values array<long>, edges array<int>"
     trees = scratch.store(map_groups(dealt, ["shard", "piece"], _grow_tree, schema))
     earlier_pieces = F.explode(F.sequence(F.lit(0).cast("long"), "piece"))
@@ -107,6 +103,52 @@ def link_fingerprints(nodes: DataFrame, radius: int, tree_size: int, scratch: Sc
     return map_batches(searches, partial(_search_trees, radius), "a long, b long").distinct()
 
 
+def deal_to_shards(nodes: DataFrame, radius: int, tree_size: int, scratch: Scratch) -> DataFrame:
+    """Each distinct ``node`` with every ``shard`` that it goes to, and the ``pieces`` that this one is cut into.
+
+    Any two nodes within the radius share a shard.
+    """
+    shards = parts_of(nodes.count(), tree_size)
+    homes = (
+        F.pmod(F.xxhash64(F.col("node").bitwiseAND(mask)), F.lit(shards)) + table * shards
+        for table, mask in enumerate(_routing_masks(radius, shards))
+    )
+    dealt, settled = nodes.select("node", F.explode(F.array(*homes)).alias("shard")), []
+    pieces = F.ceil(F.count("*") / (2 * tree_size)).alias("pieces")
+    is_overfull = F.col("pieces") > _TREES_PER_MASK * (radius + 1)
+    while True:
+        crowded = measure(dealt.groupBy("shard").agg(pieces).where("pieces > 1"))
+        sized = lookup(dealt, crowded, ["shard"], "left", sample_from=dealt).fillna(1, ["pieces"])
+        if crowded.table.where(is_overfull).isEmpty():
+            return union_all([*settled, sized])
+        marked = lookup(sized, _finer_masks(sized.where(is_overfull), radius), ["shard"], "left", sample_from=dealt)
+        settled.append(marked.where("masks IS NULL").drop("masks"))
+        copies = marked.withColumn("mask", F.explode("masks"))
+        part = F.pmod(F.xxhash64("shard", F.col("node").bitwiseAND(F.col("mask"))), 2 * F.col("pieces"))
+        dealt = scratch.store(copies.select("node", F.xxhash64("shard", "mask", part).alias("shard")))
+
+
+def _finer_masks(dealt: DataFrame, radius: int) -> DataFrame:
+    """``radius + 1`` disjoint ``masks`` that share a shard's varying bits, for each shard where they save searches.
+
+    A fingerprint searches half its shard's trees. Afterwards it searches one tree per mask, and as many
+    more as hold the fingerprints that still agree with it under a mask.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ones, size = np.array(row["ones"], float), row["size"]
+            agreement = 1 - ones * (size - ones) / math.comb(size, 2)
+            blocks = [np.argsort(agreement, kind="stable")[block :: radius + 1] for block in range(radius + 1)]
+            searches = row["pieces"] / 2
+            if sum(1 + searches * agreement[bits].prod() for bits in blocks) < searches:
+                yield [row["shard"]], [[np.bitwise_or.reduce(1 << bits) for bits in blocks]]
+
+    ones = F.array(*(F.sum(F.getbit("node", F.lit(bit))) for bit in range(_BITS))).alias("ones")
+    profiles = dealt.groupBy("shard", "pieces").agg(F.count("*").alias("size"), ones)
+    return map_batches(profiles, choose, "shard long, masks array<long>")
+
+
 def _routing_masks(radius: int, shards: int) -> list[int]:
     """Masks such that fingerprints within the radius agree under one of them.
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -6,7 +7,7 @@ import xxhash
 
 from raincheck.llm import queries
 from raincheck.llm.runtime import Scratch
-from raincheck.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from raincheck.llm.simhash import deal_to_shards, drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from raincheck.operators.frames import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import in_order, rows_of
@@ -70,6 +71,36 @@ def test_crowded_shards_and_long_chains_lose_no_link(spark, as_if_large, radius)
     assert components(nodes, edges) == components(nodes, near_pairs(nodes, radius))
 
 
+def sharing_every_fourth_bit(count, varying):
+    """Short chains of fingerprints that all fall into one shard, and differ only in so many of their other bits."""
+    chance = random.Random(varying)
+    flips = [-(2**63), *(1 << bit for bit in range(63) if bit % 4)][:varying]
+    nodes = []
+    for number in range(count):
+        start = nodes[-1] if number % 5 else sum(flip for flip in flips if chance.random() < 0.5)
+        nodes.append(start ^ sum(chance.sample(flips, chance.choice([2, 3, 4]))))
+    return set(nodes)
+
+
+@pytest.mark.parametrize("varying", [48, 15])
+def test_an_overfull_shard_is_dealt_again_until_small_and_no_near_pair_is_parted(spark, varying):
+    nodes, homes = sharing_every_fourth_bit(1500, varying), defaultdict(set)
+    with Scratch() as scratch:
+        dealt = rows_of(deal_to_shards(small_frame(spark, zip(nodes), "node long"), 3, 1, scratch), "node", "shard")
+    for node, shard in dealt:
+        homes[node].add(shard)
+    assert all(homes[a] & homes[b] for a, b in near_pairs(nodes, 3))
+    assert max(Counter(shard for _, shard in dealt).values()) <= 64
+
+
+@pytest.mark.parametrize("varying", [48, 8])
+def test_an_overfull_shard_loses_no_link_whether_or_not_it_can_be_thinned(spark, as_if_large, varying):
+    nodes = sharing_every_fourth_bit(300, varying)
+    with Scratch() as scratch:
+        edges = rows_of(link_fingerprints(small_frame(spark, zip(nodes), "node long"), 3, 2, scratch))
+    assert components(nodes, edges) == components(nodes, near_pairs(nodes, 3))
+
+
 def test_one_row_of_each_group_stays(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
