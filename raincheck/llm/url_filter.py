@@ -21,7 +21,7 @@ _JUDGED = """page_id long, host string, path string, rule string, verdict string
 
 
 class Rule(NamedTuple):
-    """A verdict for a host and its subdomains, on the paths that start with ``path``."""
+    """A verdict for a host, with A to Z in any case, and its subdomains, on the paths that start with ``path``."""
 
     verdict: str
     host: str
@@ -120,7 +120,7 @@ class _Judge:
         self._separators = _Separators()
         self._rules_by_host = defaultdict(list)
         for rule in rules:
-            self._rules_by_host[rule.host].append(rule)
+            self._rules_by_host[rule.host.encode().lower().decode()].append(rule)
         self._most_labels = max((host.count(".") + 1 for host in self._rules_by_host), default=0)
         self._automaton = ahocorasick.Automaton()
         for term in [*vocabulary.soft, *vocabulary.strict]:

@@ -58,6 +58,11 @@ def test_equally_long_rules_block_and_an_empty_vocabulary_allows(spark):
         judged(spark, urls, rules=[Rule("deny", "net")])
 
 
+def test_a_rule_fits_however_its_host_is_capitalised(spark):
+    rules = [Rule("block", "Shop.Example")]
+    assert judged(spark, ["x://www.shop.EXAMPLE/a"], "rule", "verdict", rules=rules) == [("Shop.Example/", "block")]
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     pages = small_frame(spark, [(None, "x://a"), (1, "x://b"), (1, "x://b")], "page_id long, url string")
     assert rows_of(judge_urls(pages), "page_id", "host") == [(None, "a"), (1, "b"), (1, "b")]
