@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 
 from raincheck.errors import MissingTable, RaincheckError
 from raincheck.operators.checkpoints import observing
-from raincheck.operators.dedupe import last_per_key
 from raincheck.sources.filesystem import Location, literal
 
 _VERSIONS_PER_TIER = 8
@@ -115,7 +114,7 @@ class StoredTable:
         return self._write(rows, "replace", tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> "StoredTable":
-        """Add rows by column name, creating the table if need be."""
+        """Add rows by column name, creating the table if need be. Their keys must be new."""
         return self._write(rows, "append", tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> "StoredTable":
@@ -194,14 +193,13 @@ class StoredTable:
         return rows.select(*stored.names)
 
     def _merged(self, versions: Sequence[_Version]) -> DataFrame:
-        first_upsert = next((place for place, version in enumerate(versions) if place and version.overrides), None)
-        if first_upsert is None:
-            return self._scan(versions).drop("version")
-        older, newer = self._scan(versions[:first_upsert]), self._scan(versions[first_upsert:])
-        untouched = older.join(newer.select(*self.key), self.key, "left_anti")
-        if len(versions) - first_upsert > 1:
-            newer = last_per_key(newer, self.key, "version")
-        return newer.unionByName(untouched).drop("version")
+        """The rows that no later upsert overrides. Unlike an aggregation, this lets any filter reach the files."""
+        rows = self._scan(versions)
+        if upserts := [version for version in versions[1:] if version.overrides]:
+            later = self._scan(upserts)
+            same_key = (rows[name] == later[name] for name in self.key)
+            rows = rows.join(later, [*same_key, rows["version"] < later["version"]], "left_anti")
+        return rows.drop("version")
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         schema = StructType.fromJson(self._known.schema).add("version", "string")

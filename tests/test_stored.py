@@ -10,7 +10,7 @@ from raincheck.errors import MissingTable
 from raincheck.operators.frames import small_frame
 from raincheck.sources.filesystem import Location
 from raincheck.sources.stored import StoredTable, due_for_merging, quarantine_table
-from tests.support import files_under, interrupted_at, rows_of
+from tests.support import files_under, interrupted_at, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -31,6 +31,13 @@ def test_writes_apply_in_order(spark, table, things):
     assert reopened.highest() == 5
 
 
+def test_a_filter_on_any_column_reaches_the_files_and_brings_no_overridden_row_back(table, things):
+    table.replace(things((1, "a"), (2, "a"))).upsert(things((1, "b"), (3, "a"))).append(things((4, "a")))
+    found = table.upsert(things((3, "c"))).read().where("name = 'a'")
+    assert "EqualTo(name,a)" in physical_plan(found) and "Aggregate" not in physical_plan(found)
+    assert rows_of(found) == [(2, "a"), (4, "a")]
+
+
 def test_a_tag_is_written_once(table, things):
     table.append(things((1, "a")), "first").append(things((1, "a")), "first").compact()
     assert rows_of(table.append(things((1, "a")), "first").read()) == [(1, "a")]
