@@ -11,7 +11,7 @@ from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, FACT_REVIEWS
 from raincheck.plans.star import Staged, dimension, keyed, weather_calendar
 from raincheck.session import concurrently
 from raincheck.sources.filesystem import Location
-from raincheck.streaming.reviews import fact_lines, new_winners, take_winners
+from raincheck.streaming.reviews import displaced_periods, fact_lines, in_periods, new_winners, take_winners
 from raincheck.streaming.runner import CATCH_UP, StreamSettings, batch_tag, checkpoint_folder, start
 from raincheck.warehouse.store import Warehouse
 from raincheck.warehouse.updates import with_stored_users
@@ -38,24 +38,26 @@ def prepare_warehouse(warehouse: Warehouse, staged: Staged) -> None:
 def start_fact_load(reviews: DataFrame, warehouse: Warehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Load a stream of raw reviews into a prepared warehouse: new users first, then their facts.
 
-    A line that displaces a stored one takes over its ``review_fact_key``, so keys never change.
+    A line that displaces a stored one takes over its ``review_fact_key``, so keys never change. The
+    state remembers the days of a review's lines, and the stored one is looked for only among those.
     """
     _require_own_facts(warehouse)
     table = warehouse[FACT_REVIEWS]
     restaurants = warehouse[DIM_RESTAURANT].read().select("business_id", "restaurant_key")
     first, last = warehouse[DIM_DATE].read().agg(F.min("date_key"), F.max("date_key")).first()
     day = date_key("date")
-    lines = fact_lines(reviews, restaurants, day.between(first or 0, last or 0), settings).withColumn("date_key", day)
+    lines = fact_lines(reviews, restaurants, day.between(first or 0, last or 0), settings).withColumn("period", day)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         winners, any_replaces = take_winners(batch)
         tag = batch_tag(batch_id)
         if table.holds(tag):
             return
-        facts = with_stored_users(warehouse, winners)
+        facts = with_stored_users(warehouse, winners.drop("periods").withColumnRenamed("period", "date_key"))
         new = FACT_REVIEWS.shape(keyed(facts.where(~F.col("replaces")), FACT_REVIEWS, table.highest()))
         if any_replaces:
-            replacing = with_stored_row(facts.where("replaces"), table.read(), ["review_id"])
+            stored = in_periods(table, displaced_periods(winners), "date_key")
+            replacing = with_stored_row(facts.where("replaces"), stored, ["review_id"])
             replacing = replacing.withColumn("review_fact_key", F.col("before.review_fact_key"))
             table.upsert(new.unionByName(FACT_REVIEWS.shape(replacing)), tag)
         else:

@@ -31,7 +31,7 @@ def new_winners(lines: DataFrame) -> DataFrame:
     """The lines that, in their batch, become the lowest ``line_no`` seen for their ``review_id``.
 
     ``replaces`` marks those that displace a winner of an earlier batch, which takes lines arriving out
-    of order. Lines :func:`with_period` also get ``periods``, in one of which the displaced line lies.
+    of order. Lines with a ``period`` also get ``periods``, in one of which the displaced line lies.
 
     The winners are kept in Spark's state store, so a batch costs lookups for its own ids and no scan of
     the past. In a stream, ``current_timestamp`` is one value per batch, kept across replays.
@@ -86,8 +86,8 @@ class RunningSummary:
             )
             return
         # The ledger is written last, so that a replay still finds the displaced lines in it.
-        wanted = winners.where("replaces").select(F.explode("periods").alias("period"), "review_id")
-        displaced = materialize(rows_with_keys(_in_periods(self.ledger, wanted), wanted))
+        wanted = displaced_periods(winners)
+        displaced = materialize(rows_with_keys(in_periods(self.ledger, wanted), wanted))
         self._fold(lines, tag, displaced)
         vacated = displaced.select(*self.ledger.key).join(lines, self.ledger.key, "left_anti")
         self.ledger.upsert(_by_period(union_all([lines, vacated])), tag)
@@ -98,7 +98,7 @@ class RunningSummary:
         key, totals = self.table.key, self._counted(lines)
         if self.table.exists():
             totals = materialize(totals)
-            before = rows_with_keys(_in_periods(self.table, totals), totals.select(*key))
+            before = rows_with_keys(in_periods(self.table, totals), totals.select(*key))
             if displaced is not None:
                 before = before.join(displaced, key, "left_anti").unionByName(self._recounted(displaced))
             measures = [name for name in totals.columns if name not in key]
@@ -111,16 +111,21 @@ class RunningSummary:
 
     def _recounted(self, displaced: DataFrame) -> DataFrame:
         """The totals that the groups of some counted lines have without them."""
-        key, ledger = self.table.key, _in_periods(self.ledger, displaced)
+        key, ledger = self.table.key, in_periods(self.ledger, displaced)
         touched = materialize(displaced.select(*key).dropna().distinct())
         members = lookup(ledger, touched, key, "left_semi", sample_from=ledger)
         return touched.join(self._counted(members.join(displaced, "review_id", "left_anti")), key, "left")
 
 
-def _in_periods(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """A table's folders for the periods of some rows. The calendar bounds how many those are."""
+def displaced_periods(winners: DataFrame) -> DataFrame:
+    """Each ``review_id`` whose stored line is displaced, with every ``period`` in which that line may lie."""
+    return winners.where("replaces").select(F.explode("periods").alias("period"), "review_id")
+
+
+def in_periods(table: StoredTable, rows: DataFrame, column: str = "period") -> DataFrame:
+    """The part of a table whose ``column`` is a period of some rows. The calendar bounds how many those are."""
     periods = [row.period for row in rows.select("period").distinct().collect()]
-    return table.read().where(F.col("period").isin(periods))
+    return table.read().where(F.col(column).isin(periods))
 
 
 def _by_period(rows: DataFrame) -> DataFrame:
