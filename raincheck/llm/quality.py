@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import flatten
-from raincheck.llm.quality_views import FEATURE, Linear, content_view, family_of, fit_logistic, metadata_view, terms_of
+from raincheck.llm.quality_views import (
+    FEATURE,
+    Lexicon,
+    Linear,
+    content_view,
+    family_of,
+    fit_logistic,
+    metadata_view,
+    terms_of,
+)
 from raincheck.llm.runtime import Columns, Scratch, map_batches, per_document, stored, text_bytes
 from raincheck.operators.dedupe import first_per_key
 from raincheck.operators.frames import one_row_each
@@ -160,8 +169,8 @@ def _pages(docs: DataFrame, settings: CoTraining) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes(), categories.alias("categories"), sizes.alias("sizes"))
 
 
-def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> dict[str, int]:
-    """The words and stems that point most clearly to each unwanted class, with their places among the features.
+def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> Lexicon:
+    """The words and stems that point most clearly to each unwanted class.
 
     A family of copies counts once, or else all the words of a much-copied text would look telling.
     """
@@ -191,8 +200,7 @@ def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> dict[str, int]:
     scored = weighed.select("term", one_row_each(by_label))
     scored = scored.where(F.col("evidence") >= _MIN_EVIDENCE)
     ranked = top_per_group(scored, ["label"], [F.desc("evidence"), "term"], max(_LEXICON_WORDS.values()))
-    chosen = sorted({row.term for row in ranked.where("position <= room").collect()})
-    return {term: place for place, term in enumerate(chosen)}
+    return Lexicon(row.term for row in ranked.where("position <= room").collect())
 
 
 def _log_likelihood(negative: Column, positive: Column) -> Column:
@@ -202,7 +210,7 @@ def _log_likelihood(negative: Column, positive: Column) -> Column:
     return weighted_log(negative) + weighted_log(positive) - weighted_log(negative + positive)
 
 
-def _views(lexicon: Mapping[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _views(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         content = [content_view(text.as_py(), lexicon) for text in batch["text"]]
         metadata = list(map(metadata_view, batch["categories"].to_pylist(), batch["sizes"].to_pylist()))

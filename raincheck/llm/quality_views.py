@@ -4,7 +4,7 @@ import math
 import string
 import zlib
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +31,31 @@ def terms_of(text: bytes) -> set[str]:
 
     Stems let the inflections and compounds of a word count together, where each is too rare to be learnt alone.
     """
-    words = set(text.translate(_WITHOUT_PUNCTUATION).decode(errors="replace").lower().split())
+    return _with_stems(_distinct_words(text))
+
+
+class Lexicon:
+    """Some of the :func:`terms_of` texts, each with its place among the features."""
+
+    def __init__(self, terms: Iterable[str]):
+        self._places = {term: place for place, term in enumerate(sorted(set(terms)))}
+        self._beginnings = {term[: min(_STEM_LENGTHS)] for term in self._places}
+
+    def __len__(self) -> int:
+        return len(self._places)
+
+    def places_in(self, text: bytes) -> list[int]:
+        """The places of the terms that a text has. Only words that begin like a term need to be stemmed."""
+        shortest, beginnings = min(_STEM_LENGTHS), self._beginnings
+        words = {word for word in _distinct_words(text) if word[:shortest] in beginnings}
+        return [self._places[term] for term in self._places.keys() & _with_stems(words)]
+
+
+def _distinct_words(text: bytes) -> set[str]:
+    return set(text.translate(_WITHOUT_PUNCTUATION).decode(errors="replace").lower().split())
+
+
+def _with_stems(words: set[str]) -> set[str]:
     return words | {word[:length] + "-" for length in _STEM_LENGTHS for word in words if len(word) > length}
 
 
@@ -41,7 +65,7 @@ def family_of(text: bytes) -> int:
     return min(map(zlib.crc32, map(b" ".join, zip(words, words[1:], words[2:]))), default=zlib.crc32(text))
 
 
-def content_view(text: bytes, lexicon: Mapping[str, int]) -> np.ndarray:
+def content_view(text: bytes, lexicon: Lexicon) -> np.ndarray:
     """What a text says: its kinds of characters, its repetition, and which terms of the lexicon it has."""
     words = text.lower().split()
     counts = Counter(words)
@@ -54,7 +78,7 @@ def content_view(text: bytes, lexicon: Mapping[str, int]) -> np.ndarray:
     ]
     shares = np.concatenate([kinds / (len(text) + 6 * _STEADYING_WORDS), np.array(repeats) / steadied])
     present = np.zeros(len(lexicon))
-    present[[lexicon[term] for term in lexicon.keys() & terms_of(text)]] = _WORD_PRESENT
+    present[lexicon.places_in(text)] = _WORD_PRESENT
     return np.concatenate([shares, np.sqrt(shares), present], dtype=FEATURE)
 
 
