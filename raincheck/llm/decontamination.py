@@ -5,7 +5,7 @@
    Rarity comes from the words, not from how often the n-gram occurs, so an item that has leaked into a
    million documents is found as surely as one that has leaked into one.
 3. A Bloom filter of the seeds, of bounded size, picks the passages of the corpus that may hold one. Only
-   those are shuffled, and joined to the items by seed.
+   those are shuffled, and joined by seed to the items, however many share it.
 4. Smith-Waterman alignment scores each passage against each of its items.
 """
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import as_lists, chunks, distinct_rows, flatten, mix, offsets_of, ranges, run_offsets
@@ -37,8 +37,7 @@ class Criteria(NamedTuple):
     """What makes a seed, and what makes a copy.
 
     A seed has from ``min_seed_words`` to ``max_seed_words`` words, and ends as soon as they carry
-    ``seed_bits`` of surprise. One that more than ``max_seed_items`` different items have is a template, and
-    serves only for items that have no rarer seed.
+    ``seed_bits`` of surprise.
 
     An alignment gains 2 for an equal word and loses 1 for a changed, added or missing one, so half its score
     is its worth in copied words. It is a copy if it is worth ``passage_words``. So is one worth
@@ -48,7 +47,6 @@ class Criteria(NamedTuple):
     min_seed_words: int = 3
     max_seed_words: int = 6
     seed_bits: float = 30.0
-    max_seed_items: int = 16
     passage_words: int = 13
     min_similarity: float = 0.4
     min_words: int = 8
@@ -71,13 +69,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
         items = map_batches(_keyed_texts(benchmark, "item_id"), _item_words, "item_id long, item array<long>")
         items = items.groupBy("item").agg(F.min("item_id").alias("item_id"))
         items = scratch.store(items.withColumn("item_key", F.xxhash64("item")))
-        seeds = scratch.store(_seeds(items, broadcast(_surprise(texts)), criteria, scratch))
+        seeds = scratch.store(_seeds(items, broadcast(_surprise(texts)), criteria))
 
         scan = partial(_passages, broadcast(_seed_filter(seeds)), criteria)
         schema = "doc_id long, offset long, passage array<int>, seeds array<long>"
         passages = scratch.store(map_batches(texts, scan, schema).withColumn("key", F.monotonically_increasing_id()))
-        hits = passages.select("key", F.explode("seeds").alias("seed"))
-        pairs = lookup(hits, seeds.drop("item_words"), ["seed"], sample_from=hits).select("key", "item_key").distinct()
+        pairs = _pairs(passages.select("key", F.explode("seeds").alias("seed")), seeds, scratch)
         candidates = lookup(passages.drop("seeds").join(pairs, "key"), items, ["item_key"])
 
         schema = "doc_id long, item_id long, item_words long, score long, start long, stop long"
@@ -140,7 +137,7 @@ def _surprise(texts: DataFrame) -> np.ndarray:
     return -np.log2(counts / counts.sum())
 
 
-def _seeds(items: DataFrame, surprise: Broadcast, criteria: Criteria, scratch: Scratch) -> DataFrame:
+def _seeds(items: DataFrame, surprise: Broadcast, criteria: Criteria) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             words, bounds = flatten(batch["item"])
@@ -156,11 +153,19 @@ def _seeds(items: DataFrame, surprise: Broadcast, criteria: Criteria, scratch: S
                 yield hashes[start[ends]].view(np.int64), batch["item_key"].take(item[ends]), lengths[item[ends]]
                 start, item = start[~ends], item[~ends]
 
-    seeds = scratch.store(map_batches(items, choose, "seed long, item_key long, item_words long").distinct())
-    templates = seeds.groupBy("seed").count().where(F.col("count") > criteria.max_seed_items)
-    counted = lookup(seeds, templates, ["seed"], "left", sample_from=seeds).fillna(0, ["count"])
-    rarest = counted.withColumn("fewest", F.min("count").over(Window.partitionBy("item_key")))
-    return rarest.where(F.col("count") == F.col("fewest")).select(*seeds.columns)
+    return map_batches(items, choose, "seed long, item_key long, item_words long").distinct()
+
+
+def _pairs(hits: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each passage's ``key`` with the ``item_key`` of every item that has one of its seeds.
+
+    Seeds with the same owners count as one, so a stretch that many items share leads to each of them once
+    rather than once for each of its words.
+    """
+    owners = measure(seeds.groupBy("seed").agg(F.bit_xor("item_key").alias("owners")))
+    members = lookup(seeds, owners, ["seed"], sample_from=seeds).select("owners", "item_key").distinct()
+    met = scratch.store(lookup(hits, owners, ["seed"], sample_from=hits).select("key", "owners").distinct())
+    return lookup(met, members, ["owners"], sample_from=met).select("key", "item_key").distinct()
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:

@@ -2,6 +2,7 @@ import random
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from raincheck.llm import queries
 from raincheck.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
@@ -65,12 +66,30 @@ def test_copies_are_found_in_a_script_without_spaces_and_behind_any_punctuation(
     assert rows_of(leaks, "doc_id", "item_id", "score", "start") == [(1, 8, 80, 300), (2, 8, 77, 300), (4, 9, 40, 300)]
 
 
-def test_an_item_in_a_third_of_the_documents_is_found_but_a_shared_template_is_not(spark, as_if_large):
-    template = prose("template", 14)
+def leaks_with_a_template(spark, words):
+    """Thirty items open alike. A third of the documents hold item 7, and the others only that opening."""
+    template = prose("template", words)
     items = [(number, f"{template} {prose(f'item {number}', 20)}") for number in range(30)]
     rows = [(n, f"{prose(n, 9)} {items[7][1] if n % 3 == 0 else template}") for n in range(600)]
-    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
-    assert rows_of(leaks, "doc_id", "item_id") == [(n, 7) for n in range(0, 600, 3)]
+    return find_leaks(documents(spark, rows), benchmark(spark, items))
+
+
+def test_an_item_in_a_third_of_the_documents_is_found_but_a_short_template_is_not(spark, as_if_large):
+    assert rows_of(leaks_with_a_template(spark, 12), "doc_id", "item_id") == [(n, 7) for n in range(0, 600, 3)]
+
+
+def test_a_template_long_enough_to_be_a_copy_counts_for_every_item_that_has_it(spark, as_if_large):
+    expected = [(n, item, 68 if (n % 3, item) == (0, 7) else 28) for n in range(600) for item in range(30)]
+    assert rows_of(leaks_with_a_template(spark, 14), "doc_id", "item_id", "score") == expected
+
+
+@pytest.mark.parametrize("questions", [17, 100])
+def test_a_reading_text_is_found_however_many_items_share_it(spark, questions):
+    reading = prose("reading", 200)
+    items = benchmark(spark, [(n, f"{reading} {prose(f'question {n}', 15)}") for n in range(questions)])
+    docs = documents(spark, [(1, f"{prose(1, 50)} {reading} {prose(-1, 50)}"), (2, prose(2, 300))])
+    assert rows_of(flag_contaminated(docs, items)) == [(1, True, questions, 0, 200 / 215), (2, False, 0, None, 0.0)]
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(2,)]
 
 
 def test_odd_rows_and_odd_items(spark, odd_docs):
