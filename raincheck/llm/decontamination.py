@@ -1,12 +1,10 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-1. The corpus's word counts say how surprising each word of the benchmark is.
-2. From each word of an item, the shortest n-gram that is too rare to occur by chance becomes a seed.
-   Rarity comes from the words, not from how often the n-gram occurs, so an item that has leaked into a
-   million documents is found as surely as one that has leaked into one.
-3. A Bloom filter of the seeds, of bounded size, picks the passages of the corpus that may hold one. Only
+1. Every three consecutive words of an item are a seed, however common they are in the corpus. So an item that
+   has leaked into a million documents, or is made of everyday words, is found as surely as any other.
+2. A Bloom filter of the seeds, of bounded size, picks the passages of the corpus that may hold one. Only
    those are shuffled, and joined by seed to the items, however many share it.
-4. Smith-Waterman alignment scores each passage against each of its items.
+3. Smith-Waterman alignment scores each passage against each of its items.
 """
 
 from collections.abc import Iterator
@@ -22,12 +20,11 @@ from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import as_lists, chunks, distinct_rows, flatten, mix, offsets_of, ranges, run_offsets
 from raincheck.llm.runtime import Columns, Scratch, map_batches, per_document, stored
-from raincheck.llm.structures.alignment import MATCH, align
+from raincheck.llm.structures.alignment import MATCH, align_all
 from raincheck.llm.words import hash_words, unicode_words
 from raincheck.operators.joins import lookup, measure
 
 _CHUNK_BYTES = 1 << 19
-_WORD_SLOTS = 1 << 18
 _FILTER_SLOTS_PER_SEED = 512
 _MAX_FILTER_SLOTS = 1 << 25
 _FILTER_SHIFTS = (0, 19, 38)
@@ -36,17 +33,14 @@ _FILTER_SHIFTS = (0, 19, 38)
 class Criteria(NamedTuple):
     """What makes a seed, and what makes a copy.
 
-    A seed has from ``min_seed_words`` to ``max_seed_words`` words, and ends as soon as they carry
-    ``seed_bits`` of surprise.
+    A seed is any ``seed_words`` consecutive words of an item. A copy is found if it keeps one intact.
 
     An alignment gains 2 for an equal word and loses 1 for a changed, added or missing one, so half its score
     is its worth in copied words. It is a copy if it is worth ``passage_words``. So is one worth
     ``min_similarity`` of its item and ``min_words`` as well, and the whole of a shorter item.
     """
 
-    min_seed_words: int = 3
-    max_seed_words: int = 6
-    seed_bits: float = 30.0
+    seed_words: int = 3
     passage_words: int = 13
     min_similarity: float = 0.4
     min_words: int = 8
@@ -69,7 +63,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
         items = map_batches(_keyed_texts(benchmark, "item_id"), _item_words, "item_id long, item array<long>")
         items = items.groupBy("item").agg(F.min("item_id").alias("item_id"))
         items = scratch.store(items.withColumn("item_key", F.xxhash64("item")))
-        seeds = scratch.store(_seeds(items, broadcast(_surprise(texts)), criteria))
+        seeds = scratch.store(_seeds(items, criteria))
 
         scan = partial(_passages, broadcast(_seed_filter(seeds)), criteria)
         schema = "doc_id long, offset long, passage array<int>, seeds array<long>"
@@ -108,12 +102,12 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(words), bounds
 
 
-def _ngrams(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each size, the hash of the n-gram that starts at each word with enough words after it."""
+def _ngrams(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the n-gram that starts at each word with enough words after it."""
     hashes = words
-    for size in range(1, longest + 1):
-        yield size, hashes
-        hashes = mix(hashes[:-1]) + words[size:]
+    for skip in range(1, size):
+        hashes = mix(hashes[:-1]) + words[skip:]
+    return hashes
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -122,38 +116,17 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield chunk["id"], as_lists(words.view(np.int64), bounds)
 
 
-def _surprise(texts: DataFrame) -> np.ndarray:
-    """The bits of surprise of a word by its slot, from the counts of all words in a table of fixed size."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(_WORD_SLOTS, np.int64)
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            np.add.at(counts, _words(chunk["text"])[0] % _WORD_SLOTS, 1)
-        yield np.flatnonzero(counts), counts[counts > 0]
-
-    totals = map_batches(texts, count, "slot int, count long").groupBy("slot").sum("count").toArrow()
-    counts = np.ones(_WORD_SLOTS)
-    counts[totals[0].to_numpy()] += totals[1].to_numpy()
-    return -np.log2(counts / counts.sum())
-
-
-def _seeds(items: DataFrame, surprise: Broadcast, criteria: Criteria) -> DataFrame:
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _seeds(items: DataFrame, criteria: Criteria) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             words, bounds = flatten(batch["item"])
-            words, lengths = words.view(np.uint64), np.diff(bounds)
-            bits = np.concatenate([[0], np.cumsum(surprise.value[words % _WORD_SLOTS])])
-            start, item = np.arange(len(words)), np.repeat(np.arange(len(lengths)), lengths)
-            for size, hashes in _ngrams(words, criteria.max_seed_words):
-                fits = start + size <= bounds[item + 1]
-                start, item = start[fits], item[fits]
-                is_longest = size == np.minimum(lengths[item], criteria.max_seed_words)
-                is_rare = bits[start + size] - bits[start] >= criteria.seed_bits
-                ends = (is_rare | is_longest) & (size >= criteria.min_seed_words)
-                yield hashes[start[ends]].view(np.int64), batch["item_key"].take(item[ends]), lengths[item[ends]]
-                start, item = start[~ends], item[~ends]
+            lengths = np.diff(bounds)
+            counts = np.maximum(lengths - criteria.seed_words + 1, 0)
+            item = np.repeat(np.arange(len(lengths)), counts)
+            hashes = _ngrams(words.view(np.uint64), criteria.seed_words)[ranges(bounds[:-1], counts)]
+            yield hashes.view(np.int64), batch["item_key"].take(item), lengths[item]
 
-    return map_batches(items, choose, "seed long, item_key long, item_words long").distinct()
+    return map_batches(items, cut, "seed long, item_key long, item_words long").distinct()
 
 
 def _pairs(hits: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
@@ -187,8 +160,7 @@ def _passages(seed_filter: Broadcast, criteria: Criteria, batches: Iterator[pa.R
     """The stretches of words that may hold seeds, each with one of equal length on either side."""
     for chunk in chunks(batches, _CHUNK_BYTES):
         words, bounds = _words(chunk["text"])
-        ngrams = (hashes for size, hashes in _ngrams(words, criteria.max_seed_words) if size >= criteria.min_seed_words)
-        position, seed, reach = map(np.concatenate, zip(*(_probe(seed_filter.value, hashes) for hashes in ngrams)))
+        position, seed, reach = _probe(seed_filter.value, _ngrams(words, criteria.seed_words))
         row = np.searchsorted(bounds, position, "right") - 1
         (row, reach, stretch, seed), _ = distinct_rows(row, reach, (position - bounds[row]) // reach, seed)
         groups = run_offsets(row, reach, stretch)
@@ -213,9 +185,9 @@ def _probe(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        pairs = zip(batch["item"], batch["passage"])
-        aligned = [align(item.values.to_numpy().astype(np.int32), words.values.to_numpy()) for item, words in pairs]
-        (score, start, stop), offset = np.array(aligned).T, batch["offset"].to_numpy()
+        (items, item_bounds), (words, bounds) = flatten(batch["item"]), flatten(batch["passage"])
+        aligned = align_all(np.split(items.astype(np.int32), item_bounds)[1:-1], np.split(words, bounds)[1:-1])
+        (score, start, stop), offset = aligned.T, batch["offset"].to_numpy()
         yield batch["doc_id"], batch["item_id"], batch["item"].value_lengths(), score, offset + start, offset + stop
 
 

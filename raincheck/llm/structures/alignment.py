@@ -1,5 +1,7 @@
 """Smith-Waterman local alignment of two sequences of words."""
 
+from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +9,7 @@ import numpy as np
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _UNIT = 1 << 32
+_BLOCK_CELLS = 1 << 14
 
 
 class Alignment(NamedTuple):
@@ -18,19 +21,52 @@ class Alignment(NamedTuple):
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
-    """Align a row of the table at a time, in memory linear in the passage.
+    """Align one item with one passage."""
+    return Alignment(*align_all([item], [passage])[0].tolist())
+
+
+def align_all(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.ndarray:
+    """The fields of an :class:`Alignment` for each item and its passage. Pairs of like size are aligned together."""
+
+    def size_of(pair: int) -> tuple[int, int]:
+        return len(passages[pair]).bit_length(), len(items[pair]).bit_length()
+
+    aligned = np.zeros((len(items), len(Alignment._fields)), np.int64)
+    order = sorted(range(len(items)), key=lambda pair: (size_of(pair), len(items[pair])))
+    for size, alike in groupby(order, size_of):
+        pairs, step = list(alike), max(_BLOCK_CELLS >> max(size), 1)
+        for first in range(0, len(pairs), step):
+            block = pairs[first : first + step]
+            aligned[block] = _align_block([items[pair] for pair in block], [passages[pair] for pair in block])
+    return aligned
+
+
+def _align_block(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.ndarray:
+    """Align a row of each pair's table at a time, in memory linear in the passages.
 
     A cell holds its score in the high bits and the column where its path began in the low ones. Gaps
     along a row all cost the same, so a running maximum over a sloped copy of the row resolves them.
+    Padding matches nothing, so no best path ends in it.
     """
-    fresh = np.arange(len(passage) + 1)
+    (item_words, in_item), (words, in_passage) = _padded(items), _padded(passages)
+    fresh = np.arange(words.shape[1] + 1)
     slope = fresh * (-GAP * _UNIT)
-    row, best = fresh, fresh.copy()
-    for word in item:
-        diagonal = row[:-1] + np.where(passage == word, MATCH * _UNIT, MISMATCH * _UNIT)
+    row = np.tile(fresh, (len(words), 1))
+    best = row.copy()
+    for word, is_word in zip(item_words.T[:, :, None], in_item.T[:, :, None]):
+        diagonal = row[:, :-1] + np.where((words == word) & in_passage & is_word, MATCH * _UNIT, MISMATCH * _UNIT)
         row = np.maximum(fresh, row + GAP * _UNIT)
-        np.maximum(row[1:], diagonal, out=row[1:])
-        row = np.maximum.accumulate(row + slope) - slope
+        np.maximum(row[:, 1:], diagonal, out=row[:, 1:])
+        row = np.maximum.accumulate(row + slope, axis=1) - slope
         np.maximum(best, row, out=best)
-    stop = int(np.argmax(best // _UNIT))
-    return Alignment(*divmod(int(best[stop]), _UNIT), stop)
+    stop = np.argmax(best // _UNIT, axis=1)
+    return np.column_stack([*np.divmod(best[np.arange(len(best)), stop], _UNIT), stop])
+
+
+def _padded(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences as the rows of a table, and which of its cells they fill."""
+    lengths, words = np.array(list(map(len, sequences))), np.concatenate(sequences)
+    filled = np.arange(lengths.max()) < lengths[:, None]
+    table = np.zeros(filled.shape, words.dtype)
+    table[filled] = words
+    return table, filled

@@ -1,11 +1,13 @@
 import random
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from raincheck.llm import queries
 from raincheck.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from raincheck.llm.structures.alignment import align, align_all
 from raincheck.operators.frames import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import rows_of
@@ -49,6 +51,21 @@ def test_edited_copies_are_found_and_scored(spark):
     ]
 
 
+def test_three_intact_words_lead_to_a_copy_however_common_they_are(spark):
+    item = prose("item", 24).split()
+    # The edits, and the documents that make each word common, are made up for the test.
+    edited = " ".join(word if place % 4 else "changed" for place, word in enumerate(item, 1))
+    rows = [(0, edited), *((n, f"{word} " * 1000) for n, word in enumerate(item, 1))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(9, " ".join(item))]))
+    assert rows_of(leaks, "doc_id", "item_id", "score", "start", "stop") == [(0, 9, 31, 0, 23)]
+
+
+def test_pairs_of_any_sizes_align_together_as_they_do_alone():
+    chance = np.random.default_rng(0)
+    items, passages = ([chance.integers(4, size=n) for n in chance.integers(most, size=600)] for most in (40, 300))
+    assert list(map(tuple, align_all(items, passages))) == list(map(align, items, passages))
+
+
 def test_copies_are_found_in_a_script_without_spaces_and_behind_any_punctuation(spark):
     def ideographs(seed, count):
         return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5A00), k=count)))
