@@ -42,8 +42,8 @@ _CALIBRATION_FOLDS = 4
 _RANKING_PIECES = 256
 # The G statistic that chance gives about one word in two thousand.
 _MIN_EVIDENCE = 12.0
-# Junk shows mostly in statistics of the text, and abuse only in its words.
-_LEXICON_WORDS = {"quality": 32, "toxic": 288}
+# How many terms get a feature each. Junk shows mostly in statistics of the text, and abuse only in its words.
+_OWN_FEATURES = {"quality": 32, "toxic": 288}
 
 Classifiers = Mapping[tuple[str, str], Linear]
 
@@ -170,8 +170,9 @@ def _pages(docs: DataFrame, settings: CoTraining) -> DataFrame:
 
 
 def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> Lexicon:
-    """The words and stems that point most clearly to each unwanted class.
+    """All words and stems of the labelled sample that point clearly to an unwanted class.
 
+    The clearest have a feature each, and the others share one with terms of about the same evidence.
     A family of copies counts once, or else all the words of a much-copied text would look telling.
     """
 
@@ -196,11 +197,15 @@ def _lexicon(labelled_texts: DataFrame, scratch: Scratch) -> Lexicon:
 
     words = examples.select(F.explode(F.split("terms", " ")).alias("term"), *_LABELS)
     weighed = words.groupBy("term").agg(*(evidence(label).alias(label) for label in _LABELS))
-    by_label = ({"label": label, "evidence": F.col(label), "room": room} for label, room in _LEXICON_WORDS.items())
-    scored = weighed.select("term", one_row_each(by_label))
-    scored = scored.where(F.col("evidence") >= _MIN_EVIDENCE)
-    ranked = top_per_group(scored, ["label"], [F.desc("evidence"), "term"], max(_LEXICON_WORDS.values()))
-    return Lexicon(row.term for row in ranked.where("position <= room").collect())
+    scored = weighed.select("term", one_row_each({"label": label, "evidence": F.col(label)} for label in _LABELS))
+    telling = scored.where(F.col("evidence") >= _MIN_EVIDENCE).toArrow()
+    telling = telling.sort_by([("evidence", "descending"), ("term", "ascending")])
+    own, pools = [], []
+    for label, room in _OWN_FEATURES.items():
+        ranked = telling["term"].filter(pc.equal(telling["label"], label)).to_pylist()
+        own += ranked[:room]
+        pools.append(ranked[room:])
+    return Lexicon(own, pools)
 
 
 def _log_likelihood(negative: Column, positive: Column) -> Column:

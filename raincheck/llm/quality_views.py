@@ -21,6 +21,7 @@ _STEADYING_WORDS = 5
 # A small value makes the weight of a single word dearer than that of a statistic of the whole text.
 _WORD_PRESENT = 0.3
 _STEM_LENGTHS = (4, 6, 8)
+_POOL_SLOTS = 64
 _CATEGORY_SLOTS = 64
 _NEWTON_STEPS = 50
 _BLOCK_ROWS = 512
@@ -35,14 +36,24 @@ def terms_of(text: bytes) -> set[str]:
 
 
 class Lexicon:
-    """Some of the :func:`terms_of` texts, each with its place among the features."""
+    """Some of the :func:`terms_of` texts, each with its place among the features.
 
-    def __init__(self, terms: Iterable[str]):
+    Each of ``terms`` has a place to itself. Each of ``pools`` may hold any number of further terms, and takes a
+    bounded number of places, which neighbours in its order share.
+    """
+
+    def __init__(self, terms: Iterable[str], pools: Iterable[Sequence[str]] = ()):
         self._places = {term: place for place, term in enumerate(sorted(set(terms)))}
+        self._width = len(self._places)
+        for pool in pools:
+            further = [term for term in pool if term not in self._places]
+            slots = min(len(further), _POOL_SLOTS)
+            self._places |= {term: self._width + rank * slots // len(further) for rank, term in enumerate(further)}
+            self._width += slots
         self._beginnings = {term[: min(_STEM_LENGTHS)] for term in self._places}
 
     def __len__(self) -> int:
-        return len(self._places)
+        return self._width
 
     def places_in(self, text: bytes) -> list[int]:
         """The places of the terms that a text has. Only words that begin like a term need to be stemmed."""

@@ -1,10 +1,12 @@
 import os
+import random
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from raincheck.llm import queries
 from raincheck.llm.quality import CoTraining, keep_good_documents, score_quality
+from raincheck.llm.quality_views import Lexicon
 from raincheck.operators.frames import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import rows_of
@@ -55,6 +57,26 @@ def test_forms_of_an_insult_that_no_label_shows_are_known_by_their_stem(spark):
     assert rows_of(rejected, "doc_id") == list(zip(insults))
 
 
+def test_an_insult_is_learnt_although_hundreds_of_others_are_clearer(spark):
+    # The insults are made up for the test.
+    common = [f"x{number}" for number in range(400)]
+    loud = {n: " ".join(random.Random(n).sample(common, len(common))) for n in range(0, 600, 5)}
+    quiet = dict.fromkeys(range(1, 600, 10), "grumpf")
+    insults = loud | quiet
+    docs = documents(spark, [(n, f"{prose(n, 60)} {insults.get(n, prose(f'kind {n}', 1))}") for n in range(600)])
+    labels = labels_of(spark, [(n, 1, int(n in insults)) for n in range(400)])
+    rejected = score_quality(docs, labels, CoTraining(rounds=0)).where("NOT keep")
+    assert rows_of(rejected, "doc_id") == sorted(zip(insults))
+
+
+def test_any_number_of_terms_have_a_place_among_few_features():
+    pools = [[f"{letter}{number}" for number in range(5000)] for letter in "ab"]
+    lexicon = Lexicon(["own"], pools)
+    assert all(lexicon.places_in(term.encode()) for pool in pools for term in pool)
+    places = [set(lexicon.places_in(" ".join(terms).encode())) for terms in (["own"], *pools)]
+    assert (places, len(lexicon)) == ([{0}, set(range(1, 65)), set(range(65, 129))], 129)
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs):
     rows = [(1, None, None), (4, 1, 0), (4, 0, 0), (6, 1, None), (7, 1, 7), (None, 0, 1), (99, 0, 1)]
     labels = labels_of(spark, rows)
