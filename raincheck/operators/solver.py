@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from raincheck.errors import RaincheckError
 from raincheck.operators.checkpoints import observing, rolling_snapshots, snapshot
 from raincheck.operators.frames import union_all
-from raincheck.operators.joins import SaltedJoin, measure
-from raincheck.session import for_each
+from raincheck.operators.joins import SaltedJoin, total_bytes
+from raincheck.session import broadcast_limit, for_each
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +42,7 @@ def solve(
     # Summing the state together with the product's terms joins them without a shuffle of its own.
     sums = [F.sum(name).alias(name) for name in (*state.columns, "product") if name != "item"]
     norm = step = None
-    with _multiplier(entries) as product_terms, rolling_snapshots(entries.sparkSession) as keep:
+    with _multiplier(entries, max_steps) as product_terms, rolling_snapshots(entries.sparkSession) as keep:
         for _ in range(max_steps):
             terms = product_terms(state.select("item", guess.alias("value")))
             state, seen = observing(keep, union_all([state, terms]).groupBy("item").agg(*sums), **progress)
@@ -58,16 +58,19 @@ def solve(
 
 
 @contextmanager
-def _multiplier(entries: DataFrame) -> Iterator[Transform]:
+def _multiplier(entries: DataFrame, max_steps: int) -> Iterator[Transform]:
     """A function from a vector ``(item, value)`` to the terms ``(item, product)`` of the matrix times it.
 
     All vectors over items have one size, as have those over groups, so each join is chosen once. The
-    entries stay where they are either way.
+    entries stay where they are either way. Every step has a new vector, which a broadcast gathers in
+    one process, so the vectors of all ``max_steps`` together have to be within the broadcast limit.
     """
     with ExitStack() as pins:
 
         def joiner(key: str) -> Transform:
-            if measure(entries.groupBy(key).agg(F.lit(0.0).alias("value"))).is_small:
+            zeros = entries.groupBy(key).agg(F.lit(0.0).alias("value"))
+            size = zeros.agg(total_bytes(zeros.schema)).first()[0] or 0
+            if size * max_steps <= broadcast_limit(entries.sparkSession):
                 return lambda vector: entries.join(F.broadcast(vector), key)
             return pins.enter_context(SaltedJoin(entries, [key]).pinned()).join
 
