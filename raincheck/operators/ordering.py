@@ -43,16 +43,27 @@ def number_ranges(
     return placed.withColumn(name, F.col("_place") + F.get(_constants(shifts), F.col("_range"))).drop(*places), seen
 
 
-def in_line_ranges(rows: DataFrame, source: DataFrame, source_rows: int) -> DataFrame:
+def in_line_ranges(
+    rows: DataFrame, source: DataFrame, source_rows: int, limits: Sequence[int] | None = None
+) -> DataFrame:
     """Partition rows into ranges of ``line_no`` whose limits come from the stored lines they were made of.
 
-    ``repartitionByRange`` would compute the rows a second time, just to sample them.
+    ``repartitionByRange`` would compute the rows a second time, just to sample them. A caller that has the
+    source's :func:`line_limits` saves a pass over it.
     """
-    parts = min(shuffle_partitions(rows.sparkSession), math.ceil(source_rows / _MIN_RANGE_ROWS))
-    if parts <= 1:
+    limits = line_limits(source, source_rows) if limits is None else limits
+    if not limits:
         return rows.repartition(1)
+    return rows.repartitionById(len(limits) + 1, count_below(limits, F.col("line_no")))
+
+
+def line_limits(source: DataFrame, source_rows: int) -> list[int]:
+    """The values of ``line_no`` that cut stored lines into about equal ranges; none if one range will do."""
+    parts = min(shuffle_partitions(source.sparkSession), math.ceil(source_rows / _MIN_RANGE_ROWS))
+    if parts <= 1:
+        return []
     limits = source.approxQuantile("line_no", [part / parts for part in range(1, parts)], 0.1 / parts)
-    return rows.repartitionById(parts, count_below([min(int(limit), 2**63 - 1) for limit in limits], F.col("line_no")))
+    return [min(int(limit), 2**63 - 1) for limit in limits]
 
 
 def count_below(ascending: Sequence[int], value: Column) -> Column:

@@ -1,12 +1,15 @@
 """Selecting and cleaning reviews."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.dates import timestamp_to_day
 from raincheck.functions.numbers import is_finite
+from raincheck.operators.checkpoints import observing, snapshot
 from raincheck.operators.dedupe import first_per_key, other_lines
-from raincheck.operators.frames import union_all, with_costly_column
+from raincheck.operators.frames import small_frame, union_all, with_costly_column
 from raincheck.operators.joins import lookup
 
 REVIEW_COLUMNS = ("line_no", "review_id", "user_id", "business_id", "stars", "date")
@@ -33,10 +36,22 @@ def with_day(reviews: DataFrame) -> DataFrame:
     return with_costly_column(reviews, "date", timestamp_to_day("date")).where(F.col("date").isNotNull())
 
 
-def select_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The reviews of these businesses that have a valid date, cut to the day. Repeats stay."""
-    ids = businesses.select("business_id").distinct()
-    return with_day(lookup(reviews, ids, ["business_id"], "left_semi", sample_from=reviews).select(*REVIEW_COLUMNS))
+def select_reviews(reviews: DataFrame, businesses: DataFrame, *carried: str) -> DataFrame:
+    """The reviews of these businesses that have a valid date, cut to the day. Repeats stay.
+
+    Each review takes along the ``carried`` columns of its business, which must have one value per id.
+    """
+    ids = businesses.select("business_id", *carried).distinct()
+    selected = lookup(reviews, ids, ["business_id"], "inner" if carried else "left_semi", sample_from=reviews)
+    return with_day(selected.select(*REVIEW_COLUMNS, *carried))
+
+
+def store_selected(selected: DataFrame, **aggregates: Column) -> tuple[DataFrame, DataFrame, dict[str, Any]]:
+    """Snapshot selected reviews. That pass also gives a frame of their first and last ``date``, and any aggregates."""
+    ends = {"first_day": F.unix_date(F.min("date")), "last_day": F.unix_date(F.max("date"))}
+    stored, seen = observing(snapshot, selected, **ends, **aggregates)
+    span = small_frame(selected.sparkSession, [[seen[end]] for end in ends], "date date")
+    return stored, span, {name: seen[name] for name in aggregates}
 
 
 def usable_reviews(reviews: DataFrame, *extra: str) -> DataFrame:

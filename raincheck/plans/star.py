@@ -1,7 +1,8 @@
 """Modelling one city's reviews and one weather series as a star schema."""
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from raincheck.functions.dates import calendar_attributes, date_key, day_of_key, days_between
 from raincheck.functions.text import flatten_list
 from raincheck.functions.weather import is_wet
-from raincheck.operators.checkpoints import counting, materialize, snapshot
+from raincheck.operators.checkpoints import counting, materialize
 from raincheck.operators.dedupe import first_per_key
 from raincheck.operators.frames import small_frame, union_all
 from raincheck.operators.joins import Measured, lookup, measure, total_bytes
-from raincheck.operators.ordering import first_lines, in_line_ranges, number_ranges, number_rows
+from raincheck.operators.ordering import first_lines, in_line_ranges, line_limits, number_ranges, number_rows
 from raincheck.plans.businesses import first_listings
-from raincheck.plans.reviews import is_complete, select_reviews
+from raincheck.plans.reviews import is_complete, select_reviews, store_selected
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS, TABLES, TableSpec
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.weather import clean_weather, dated
@@ -84,12 +85,21 @@ class _StarWithoutCalendar(Star):
         return beside_weather(dated_rows.withColumns(calendar_attributes("full_date")), self.dim_date)
 
 
+class Observed(NamedTuple):
+    """Counts taken while the staged rows were stored. ``review_span`` holds the reviews' first and last ``date``."""
+
+    weather_rows: int
+    review_span: DataFrame
+    reviews: int
+    in_range: int
+
+
 @dataclass(frozen=True)
 class Staged:
     """The inputs as read, and the cleaned weather, businesses and reviews selected from them.
 
-    ``weather_days`` is the weather's range, in days since 1970. ``stored_reviews`` is the number of
-    selected reviews if they are stored, and None if they are computed when read.
+    ``weather_days`` is the weather's range, in days since 1970. ``restaurants`` is the restaurant dimension
+    if the reviews carry its key. ``observed`` is None if the rows are not stored but computed when read.
     """
 
     inputs: Inputs
@@ -98,7 +108,8 @@ class Staged:
     businesses: DataFrame
     reviews: DataFrame
     weather_days: range
-    stored_reviews: int | None
+    restaurants: Measured | None = None
+    observed: Observed | None = None
 
     @property
     def weather_start(self) -> Column:
@@ -112,9 +123,13 @@ class Staged:
 
     def in_review_order(self, rows: DataFrame) -> DataFrame:
         """Rows made of the selected reviews, partitioned into ranges of their ``line_no``."""
-        if self.stored_reviews is None:
+        if self.observed is None:
             return rows.repartitionByRange("line_no")
-        return in_line_ranges(rows, self.reviews, self.stored_reviews)
+        return in_line_ranges(rows, self.reviews, self.observed.reviews, self._line_limits)
+
+    @cached_property
+    def _line_limits(self) -> list[int]:
+        return line_limits(self.reviews, self.observed.reviews)
 
     def in_range(self, day: str = "date") -> Column:
         """Whether a selected review's day lies in the overlap.
@@ -125,8 +140,13 @@ class Staged:
         return F.col(day).between(self.weather_start, self.weather_end).eqNullSafe(True)
 
 
-def stage(inputs: Inputs, selection: Selection = DEFAULT_SELECTION, reuse: bool = False) -> Staged:
-    """Clean and select. With ``reuse`` the selected rows are computed once for all later readers."""
+def stage(
+    inputs: Inputs, selection: Selection = DEFAULT_SELECTION, reuse: bool = False, number_restaurants: bool = False
+) -> Staged:
+    """Clean and select. With ``reuse`` the selected rows are computed once for all later readers.
+
+    With ``number_restaurants``, the join that selects the reviews also gives them their restaurant's key.
+    """
     inputs = inputs._replace(
         businesses=first_lines(inputs.businesses, selection.line_limit),
         reviews=first_lines(inputs.reviews, selection.review_line_limit),
@@ -134,26 +154,35 @@ def stage(inputs: Inputs, selection: Selection = DEFAULT_SELECTION, reuse: bool
     businesses = inputs.businesses.where(selection.matches())
     series = inputs.temperature, inputs.precipitation
 
-    def selected_reviews() -> tuple[DataFrame, int | None]:
-        rows = select_reviews(inputs.reviews, businesses)
-        return counting(snapshot, rows) if reuse else (rows, None)
+    def selected_reviews() -> tuple[DataFrame, Measured | None]:
+        if not number_restaurants:
+            return select_reviews(inputs.reviews, businesses), None
+        members = _numbered_restaurants(businesses)
+        return select_reviews(inputs.reviews, members.table, DIM_RESTAURANT.primary_key), members
 
     def weather_range() -> range:
         days = dated(union_all(rows.select("date") for rows in series))
         first, last = days.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
         return range(0) if first is None else range(first, last + 1)
 
-    def cleaned_weather() -> DataFrame:
-        return materialize(clean_weather(*series)) if reuse else clean_weather(*series)
+    def cleaned_weather() -> tuple[DataFrame, int | None]:
+        rows = clean_weather(*series)
+        return counting(materialize, rows) if reuse else (rows, None)
 
-    spark = businesses.sparkSession
-    (reviews, count), days, weather = concurrently(spark, selected_reviews, weather_range, cleaned_weather)
-    return Staged(inputs, selection, weather, businesses, reviews, days, count)
+    (reviews, restaurants), days, (weather, weather_rows) = concurrently(
+        businesses.sparkSession, selected_reviews, weather_range, cleaned_weather
+    )
+    staged = Staged(inputs, selection, weather, businesses, reviews, days, restaurants)
+    if not reuse:
+        return staged
+    reviews, span, seen = store_selected(reviews, count=F.count("*"), in_range=F.count_if(staged.in_range()))
+    return replace(staged, reviews=reviews, observed=Observed(weather_rows, span, seen["count"], seen["in_range"]))
 
 
 def date_overlap(staged: Staged) -> DataFrame:
     """One row: the ranges of the selected reviews and of the weather, and the days that both cover."""
-    bounds = staged.reviews.agg(
+    reviewed = staged.reviews if staged.observed is None else staged.observed.review_span
+    bounds = reviewed.agg(
         F.min("date").alias("review_start"),
         F.max("date").alias("review_end"),
         staged.weather_start.alias("weather_start"),
@@ -236,7 +265,10 @@ def fact_reviews(staged: Staged, dim_restaurant: DataFrame | Measured, dim_user:
 
     Keys are looked up first, so that choosing among repeats shuffles only numbers and needs no sort.
     """
-    lines = with_keys(fact_lines(staged), {DIM_RESTAURANT: dim_restaurant, DIM_USER: dim_user}, staged.reviews)
+    if staged.restaurants is None:
+        lines = with_keys(fact_lines(staged), {DIM_RESTAURANT: dim_restaurant, DIM_USER: dim_user}, staged.reviews)
+    else:
+        lines = with_keys(fact_lines(staged).drop(DIM_RESTAURANT.natural_key), {DIM_USER: dim_user}, staged.reviews)
     ranges = staged.in_review_order(first_per_key(lines, ["review_id"]))
     return number_ranges(ranges, ["line_no"], FACT_REVIEWS.primary_key)[0]
 
@@ -246,9 +278,15 @@ def dimension(staged: Staged, table: TableSpec) -> Measured:
     if table is DIM_DATE:
         return measure(dim_date(date_overlap(staged), staged.weather))
     if table is DIM_RESTAURANT:
-        ranges = restaurant_rows(staged.businesses).repartitionByRange("line_no")
-    else:
-        ranges = staged.in_review_order(user_rows(staged.reviews))
+        return staged.restaurants or _numbered_restaurants(staged.businesses)
+    return _numbered(staged.in_review_order(user_rows(staged.reviews)), table)
+
+
+def _numbered_restaurants(businesses: DataFrame) -> Measured:
+    return _numbered(restaurant_rows(businesses).repartitionByRange("line_no"), DIM_RESTAURANT)
+
+
+def _numbered(ranges: DataFrame, table: TableSpec) -> Measured:
     size = total_bytes(ranges.schema[name] for name in ("line_no", table.natural_key))
     members, seen = number_ranges(ranges, ["line_no"], table.primary_key, size=size)
     return Measured.of(members, seen["size"])

@@ -42,13 +42,16 @@ def _null_values(spec: TableSpec, rows: DataFrame) -> list[str]:
 def _key_faults(tables: dict[TableSpec, DataFrame], kind: str) -> list[str]:
     """Check one kind of key of all tables, and the references to it, in one pre-aggregated shuffle."""
 
-    def mentions(rows: DataFrame, spec: TableSpec, held: bool) -> DataFrame:
+    def mentions(spec: TableSpec, held: bool) -> dict[str, Column]:
         value = F.col(getattr(spec, kind)).cast("bigint" if kind == "primary_key" else "string")
-        return rows.select(F.lit(TABLES.index(spec)), value, F.lit(held)).toDF("table", "value", "held")
+        return {"table": F.lit(TABLES.index(spec)), "value": value, "held": F.lit(held)}
 
-    values = [mentions(rows, spec, held=True) for spec, rows in tables.items()]
+    values = [
+        rows.withColumns(mentions(spec, held=True)).select("table", "value", "held") for spec, rows in tables.items()
+    ]
     if kind == "primary_key":
-        values += [mentions(tables[FACT_REVIEWS], spec, held=False) for spec in FACT_REVIEWS.references]
+        references = one_row_each(mentions(spec, held=False) for spec in FACT_REVIEWS.references)
+        values.append(tables[FACT_REVIEWS].select(references))
     holders, referrers = F.col("holders"), F.col("referrers")
     totals = (
         union_all(values)

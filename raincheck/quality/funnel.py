@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.dates import timestamp_to_day
 from raincheck.operators.checkpoints import snapshot
-from raincheck.operators.frames import one_row_each, union_all
+from raincheck.operators.frames import one_row_each, small_frame, union_all
 from raincheck.operators.joins import lookup
 from raincheck.plans.reviews import REVIEW_COLUMNS, is_complete
 from raincheck.plans.star import Staged, Star
@@ -14,7 +14,8 @@ from raincheck.plans.star import Staged, Star
 def stage_counts(staged: Staged, star: Star, reviews_read: int | None = None) -> DataFrame:
     """The rows left after each of the twelve filter and build steps, and whether that is none.
 
-    A caller that knows ``reviews_read`` saves a pass over the raw reviews.
+    A caller that knows ``reviews_read`` saves a pass over the raw reviews. Rows that were counted while
+    they were staged are not read again either.
     """
     selection, everything = staged.selection, F.count("*")
     business_tests = {
@@ -23,12 +24,14 @@ def stage_counts(staged: Staged, star: Star, reviews_read: int | None = None) ->
         "in_city": F.count_if(selection.in_state() & selection.in_city()),
         "in_category": F.count_if(selection.matches()),
     }
-    known = {} if reviews_read is None else {"reviews_read": F.lit(reviews_read).cast("bigint")}
+    known = {} if reviews_read is None else {"reviews_read": reviews_read}
+    if seen := staged.observed:
+        known.update(weather_days=seen.weather_rows, reviews_selected=seen.reviews, reviews_in_range=seen.in_range)
     scans = [
         (staged.weather, {"weather_days": everything}),
         (staged.inputs.businesses, business_tests),
-        *([] if known else [(staged.inputs.reviews, {"reviews_read": everything})]),
-        (staged.reviews, {**known, "reviews_selected": everything, "reviews_in_range": F.count_if(staged.in_range())}),
+        (staged.inputs.reviews, {"reviews_read": everything}),
+        (staged.reviews, {"reviews_selected": everything, "reviews_in_range": F.count_if(staged.in_range())}),
         *((rows, {name: everything}) for name, rows in star._asdict().items()),
     ]
     order = [name for _, counts in scans for name in counts]
@@ -39,7 +42,10 @@ def stage_counts(staged: Staged, star: Star, reviews_read: int | None = None) ->
             )
         )
         for rows, counts in scans
+        if counts.keys() - known.keys()
     )
+    given = [(name, order.index(name) + 1, count) for name, count in known.items()]
+    counted = counted.union(small_frame(counted.sparkSession, given, "stage string, position int, row_count bigint"))
     return counted.withColumn("is_empty", F.col("row_count") == 0)
 
 

@@ -83,8 +83,9 @@ class Load:
 
     @cached_property
     def staged(self) -> Staged:
-        """The cleaned and selected inputs, computed once."""
-        return stage(self.inputs, self.selection, reuse=True)
+        """The cleaned and selected inputs, computed once. Restaurants that are stored already keep their keys."""
+        has_restaurants = self.warehouse[DIM_RESTAURANT].highest() > 0
+        return stage(self.inputs, self.selection, reuse=True, number_restaurants=not has_restaurants)
 
     def run(self) -> None:
         """Do whatever is left of the load."""
@@ -184,4 +185,5 @@ def refused_businesses(selected: DataFrame) -> DataFrame:
 def refused_reviews(staged: Staged, facts: DataFrame) -> DataFrame:
     """The selected review lines that are not among the facts' lines, each with its ``reason``."""
     reason = F.when(~staged.in_range(), "outside_range").when(~is_complete(), "missing_value")
-    return other_lines(staged.reviews, facts).withColumn("reason", reason.otherwise("repeated_id"))
+    refused = other_lines(staged.reviews.select(*REVIEW_COLUMNS), facts)
+    return refused.withColumn("reason", reason.otherwise("repeated_id"))

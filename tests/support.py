@@ -1,6 +1,7 @@
 """Helpers for comparing results and for interrupting writes."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from raincheck.jobs import sql
 from raincheck.operators.frames import small_frame
 from raincheck.plans.schema import TABLES
 from raincheck.plans.star import Star
+from raincheck.session import overridden
 from raincheck.sources.filesystem import Location
 from raincheck.sources.jsonl import parse_lines
 from raincheck.sources.tables import INPUT_SCHEMAS
@@ -85,6 +87,29 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that gets the physical plan of every frame that is computed inside the ``with`` block."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action):
+        def run(frame, *args, **kwargs):
+            plans.append(physical_plan(frame))
+            return action(frame, *args, **kwargs)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch, overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        for name in ("approxQuantile", "checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        yield plans
+
+
+def steps_like(plans, pattern):
+    return [step for plan in plans for step in plan.splitlines() if re.search(pattern, step)]
+
+
 def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

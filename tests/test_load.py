@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from raincheck.errors import EmptyLoad, LoadRefused, MalformedInput, MissingInput, MissingTable
 from raincheck.jobs import loading
+from raincheck.operators import ordering
 from raincheck.plans.businesses import select_businesses
+from raincheck.plans.reviews import REVIEW_COLUMNS
 from raincheck.plans.schema import DIM_USER, DIMENSIONS, FACT_REVIEWS, TABLES
 from raincheck.plans.selection import Selection
 from raincheck.plans.star import date_overlap, stage
@@ -19,7 +21,15 @@ from raincheck.reports import ratings
 from raincheck.sources.inputs import INPUT_TABLES
 from raincheck.warehouse.load import Load, StrictLoadRefused
 from raincheck.warehouse.store import Warehouse
-from tests.support import assert_same_rows, files_under, input_frame, interrupted_at, rows_of
+from tests.support import (
+    assert_same_rows,
+    executed_plans,
+    files_under,
+    input_frame,
+    interrupted_at,
+    rows_of,
+    steps_like,
+)
 
 
 def contents(warehouse):
@@ -30,6 +40,24 @@ def sent_twice(rows):
     return rows.union(rows.withColumn("line_no", F.col("line_no") + 100))
 
 
+@pytest.fixture
+def odd_inputs(spark, city_inputs):
+    # Made-up reviews with missing ids, stars and dates, and an id that repeats at another restaurant.
+    reviews = [
+        (1, "a", "u1", "b2", 5.0, "2020-03-01"),
+        (2, "a", "u2", "b1", 4.0, "2020-02-29"),
+        (3, None, "u1", "b1", 3.0, "2020-03-01"),
+        (4, "b", None, "b1", 3.0, "2020-03-01"),
+        (5, "c", "u1", None, 3.0, "2020-02-27"),
+        (6, "d", "u1", "b1", None, "2020-03-01"),
+        (7, "e", "u1", "b1", 3.0, None),
+        (8, "b", "u3", "b3", 2.0, "2020-03-02"),
+        (9, "f", "u1", "b1", 1.0, "9999-12-31"),
+    ]
+    rows = input_frame(spark, "reviews", [(*review, None, None) for review in reviews])
+    return city_inputs._replace(businesses=sent_twice(city_inputs.businesses), reviews=rows)
+
+
 def test_date_dimension(loaded_city):
     shown = ("date_key", "day_name", "is_weekend", "max_temp_c", "min_temp_c", "precipitation_mm", "had_precipitation")
     assert rows_of(loaded_city.star().dim_date, *shown) == [
@@ -105,6 +133,27 @@ def test_repeats_are_quarantined_and_change_nothing(spark, city_inputs, loaded_c
     }
 
 
+def test_a_large_load_of_odd_rows_takes_few_passes(spark, odd_inputs, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(ordering, "_MIN_RANGE_ROWS", 2)
+    warehouse = Warehouse(spark, tmp_path)
+    load = Load(warehouse, odd_inputs)
+    selected = Path(load.staged.reviews.inputFiles()[0]).parents[1].name
+    with executed_plans(spark) as plans:
+        load.run()
+
+    assert rows_of(warehouse.star().fact_reviews) == [(1, "a", 20200301, 2, 1, 5.0), (2, "b", 20200302, 3, 3, 2.0)]
+    counts = rows_of(warehouse.side_table("stage_counts").read(), "position", "row_count")
+    assert [count for _, count in counts] == [8, 16, 14, 10, 6, 9, 7, 6, 7, 3, 3, 2]
+    refused = warehouse.quarantine("reviews").read()
+    assert refused.columns == [*REVIEW_COLUMNS, "reason"]
+    incomplete = [(line, "missing_value") for line in (3, 4, 6)]
+    assert rows_of(refused, "line_no", "reason") == [(2, "repeated_id"), *incomplete, (9, "outside_range")]
+
+    # The selected reviews are read for range limits, users, hot users, facts and the quarantine.
+    assert len(steps_like(plans, f"FileScan .*{selected}")) == 5
+    assert not steps_like(plans, r"Join.* \[business_id#")
+
+
 @pytest.mark.parametrize("source", ["temperature", "precipitation", "businesses", "reviews"])
 def test_a_missing_file_is_named(spark, city_files, tmp_path, source):
     with pytest.raises(MissingInput, match="absent"):
@@ -218,3 +267,18 @@ def test_broken_constraints_are_all_found(loaded_city):
         "dim_user.user_key has 4 repeated values",
         "fact_reviews.rating is null in 2 rows",
     ]
+
+
+def test_one_scan_finds_the_orphans_of_all_dimensions(spark, loaded_city):
+    star = loaded_city.star()
+    keys = {"date_key": F.lit(1), "restaurant_key": F.lit(4), "user_key": F.when(F.col("rating") < 5, 9)}
+    with executed_plans(spark) as plans:
+        broken = broken_constraints(star._replace(fact_reviews=star.fact_reviews.withColumns(keys).checkpoint()))
+    assert sorted(broken) == [
+        "7 facts refer to a missing dim_user.user_key",
+        "9 facts refer to a missing dim_date.date_key",
+        "9 facts refer to a missing dim_restaurant.restaurant_key",
+        "fact_reviews.user_key is null in 2 rows",
+    ]
+    # Nulls, the primary key, the natural key and the foreign keys.
+    assert len(steps_like(plans, "Scan ExistingRDD")) == 4
