@@ -15,7 +15,7 @@ from raincheck.operators.checkpoints import counting, materialize, snapshot
 from raincheck.operators.dedupe import other_lines
 from raincheck.operators.frames import fingerprint, small_frame, union_all
 from raincheck.operators.joins import lookup
-from raincheck.plans.reviews import REVIEW_COLUMNS, select_reviews
+from raincheck.plans.reviews import REVIEW_COLUMNS, select_reviews, store_selected
 from raincheck.plans.schema import DIM_DATE, DIM_RESTAURANT, DIM_USER, FACT_REVIEWS, TABLES
 from raincheck.plans.selection import DEFAULT_SELECTION, Selection
 from raincheck.plans.star import Star, dim_date, keyed
@@ -77,8 +77,9 @@ def apply_deliveries(
     unchanged = stored.dim_restaurant.join(changes, "business_id", "left_anti")
     restaurants = snapshot(DIM_RESTAURANT.shape(changes).unionByName(unchanged))
 
-    backlog = snapshot(select_reviews(reviews, restaurants))
-    reviewed = union_all([backlog, select_reviews(delivered, restaurants)])
+    exported, export_span, _ = store_selected(select_reviews(reviews, restaurants, "restaurant_key"))
+    backlog = snapshot(_unsettled(exported, stored.fact_reviews))
+    reviewed = union_all([export_span, select_reviews(delivered, restaurants)])
     all_weather = _with_outer_days(weather, deliveries.weather)
     days = _missing_days(warehouse, reviewed, all_weather, all_weather)
     widened = stored._replace(dim_date=stored.dim_date.unionByName(days), dim_restaurant=restaurants)
@@ -139,6 +140,15 @@ def _recovered_facts(warehouse: Warehouse) -> StoredTable:
     return warehouse.side_table("recovered_facts", key=["review_fact_key"])
 
 
+def _unsettled(exported: DataFrame, facts: DataFrame) -> DataFrame:
+    """The export's lines that may still be appended or quarantined: their review is no fact of their restaurant.
+
+    A stored id at a new restaurant stays, to be refused. Both sides come straight from a shuffle, which lets
+    Spark split an id that repeats very often.
+    """
+    return exported.join(facts, ["review_id", "restaurant_key"], "left_anti").select(*REVIEW_COLUMNS)
+
+
 def _missing_days(warehouse: Warehouse, reviewed: DataFrame, covered: DataFrame, weather: DataFrame) -> DataFrame:
     """Date dimension rows for the days, not yet stored, that lie in the ranges of both frames of ``date``."""
     ends = F.min("date").alias("first"), F.max("date").alias("last")

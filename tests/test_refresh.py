@@ -12,10 +12,18 @@ from raincheck.plans.selection import Selection
 from raincheck.plans.weather import clean_weather
 from raincheck.reports.bands import balanced_limits, rating_by_limits
 from raincheck.sources.jsonl import BUSINESS_FIELDS, REVIEW_FIELDS
-from raincheck.warehouse import refresh
+from raincheck.warehouse import refresh, updates
 from raincheck.warehouse.store import Warehouse
-from tests.support import assert_matches_sql, delivery, files_under, interrupted_at, rows_of, second_opinion
-from tests.tiny_city import business, review
+from tests.support import (
+    assert_matches_sql,
+    delivery,
+    files_under,
+    input_frame,
+    interrupted_at,
+    rows_of,
+    second_opinion,
+)
+from tests.tiny_city import business, load, review
 
 
 @pytest.fixture
@@ -71,6 +79,38 @@ def test_a_refresh_survives_a_crash_and_the_same_deliveries_again(spark, warehou
     assert reasons == [[], [("malformed",), ("repeated_id",)], [("malformed",)]]
 
 
+def test_a_refresh_judges_only_unsettled_lines(spark, city_inputs, later_weather, tmp_path, as_if_large, monkeypatch):
+    # Made-up reviews with missing values and repeated ids. The business b5 is selected only by the refresh.
+    lines = [
+        (1, "a", "u1", "b1", 5.0, "2020-03-01"),
+        (2, "a", "u2", "b1", 4.0, "2020-03-09"),
+        (3, "a", "u2", "b5", 4.0, "2020-03-01"),
+        (4, None, "u1", "b1", 3.0, "2020-03-01"),
+        (5, None, "u1", "b5", 3.0, "2020-03-01"),
+        (6, "b", None, "b5", 3.0, "2020-03-02"),
+        (7, "b", "u3", "b5", 2.0, "2020-03-02"),
+        (8, "b", "u3", "b5", 1.0, "2020-03-02"),
+        (9, "c", "u1", None, 1.0, "2020-03-15"),
+    ]
+    export = input_frame(spark, "reviews", [(*line, None, None) for line in lines])
+    warehouse = load(spark, city_inputs._replace(reviews=export), tmp_path)
+    judged, judge = [], updates.judge_reviews
+    monkeypatch.setattr(updates, "judge_reviews", lambda star, rows: judged.append(rows) or judge(star, rows))
+    arrived = delivery(spark, [business("b5")], BUSINESS_FIELDS), delivery(spark, [], REVIEW_FIELDS), later_weather
+    refresh.apply_deliveries(warehouse, export, clean_weather(*city_inputs[:2]), refresh.Deliveries(*arrived))
+
+    assert rows_of(warehouse.star().fact_reviews) == [(1, "a", 20200301, 1, 1, 5.0), (2, "b", 20200302, 4, 3, 2.0)]
+    assert rows_of(warehouse.quarantine("reviews").read(), "line_no", "reason") == [
+        (2, "outside_range"),
+        (3, "already_stored"),
+        *((line, "missing_value") for line in (4, 5, 6)),
+        (8, "repeated_id"),
+    ]
+    # The second line is not judged again, but its day still widens the calendar.
+    assert rows_of(warehouse.star().dim_date, "date_key")[-1] == (20200309,)
+    assert rows_of(judged[0], "line_no.place") == [(line,) for line in range(3, 9)]
+
+
 def test_bands_of_equal_size_share_equal_limits(loaded_city):
     star = loaded_city.star()
     assert [balanced_limits(star, bands) for bands in (1, 2, 6)] == [[], [15.0], [5.0, 15.0, 25.0, 35.0]]
