@@ -164,10 +164,10 @@ def _compact(args: Namespace) -> None:
 
 
 def _retired(args: Namespace) -> None:
-    """List the folders of the four tables that are no longer read."""
+    """List the folders of the four tables, and of a load's pending facts, that are no longer read."""
     warehouse = _warehouse(args)
-    for table in TABLES:
-        for folder in warehouse[table].retired():
+    for table in (*(warehouse[spec] for spec in TABLES), warehouse.pending_facts()):
+        for folder in table.retired():
             print(folder)
 
 

resume_warehouse_load: reuse the stopped load's validated facts

Symptom: A load restarted after its dimensions selected, keyed, numbered and validated all facts a second time.
Evidence: On 1,320,800 reviews, the restart alone read 7,225,296 rows in 58 stages and shuffled 248 MB to store 461,813 facts.
Fix: Set the validated facts aside with the dimensions under the load's tag, and write the fact table from them if nothing else is unfinished; every load pays one more write of its facts, and the copy is retired afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 614 s, shuffle 2.17 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.71 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 327 -> 285 MB; at 6 GB of input CPU 2644 -> 1991 s, shuffle 16.91 -> 10.82 GB, spill 0.00 -> 0.00 GB, read 29.45 -> 23.11 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 731 -> 596 s, shuffle 1.58 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.22 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 218 -> 176 MB.

@@ -28,6 +28,8 @@ from raincheck.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+_QUARANTINES = ("weather", "businesses", "reviews")
+
 
 class StrictLoadRefused(LoadRefused):
     """A strict load met a violation. ``report`` counts the candidates and violations of each table."""
@@ -46,6 +48,8 @@ class Load:
     Every write is tagged with ``load_id``, by default a digest of the inputs and the selection. So a
     restarted load keeps the tables it had finished, a finished load does nothing, and tables built from
     different inputs are never mixed. Passing an id of your own saves the digest's pass over the inputs.
+
+    The validated facts are set aside with the dimensions, so a load that stops after those need not build them again.
     """
 
     def __init__(
@@ -108,22 +112,37 @@ class Load:
     def steps(self) -> Iterator[str]:
         """Do the load step by step, yielding ``dimensions`` and then ``facts`` as each is stored."""
         pending = [spec for spec in TABLES if self._is_pending(spec)]
+        waiting = self.warehouse.pending_facts()
         if not pending:
+            waiting.drop()
             return
+        facts = waiting.read() if self._only_facts_are_left(pending) else self._prepare(pending)
+        yield "dimensions"
+        self._store({self.warehouse[FACT_REVIEWS]: facts})
+        waiting.drop()
+        yield "facts"
+
+    def _only_facts_are_left(self, pending: list[TableSpec]) -> bool:
+        quarantines = map(self.warehouse.quarantine, _QUARANTINES)
+        side_tables = [self.warehouse.pending_facts(), self.warehouse.side_table("stage_counts"), *quarantines]
+        return pending == [FACT_REVIEWS] and all(table.holds(self.tag) for table in side_tables)
+
+    def _prepare(self, pending: list[TableSpec]) -> DataFrame:
+        """Build and validate the star, store everything but its fact table, and return the rows of that."""
         star, reviews_read = concurrently(self.spark, lambda: self._model(pending), self._reviews_read)
         counts, side_tables = concurrently(
             self.spark, lambda: self._validate(star, reviews_read), lambda: self._quarantines(star)
         )
+        facts = FACT_REVIEWS.shape(star.fact_reviews)
         side_tables[self.warehouse.side_table("stage_counts")] = counts
+        side_tables[self.warehouse.pending_facts()] = facts
         if len(pending) == len(TABLES):
             # A reset that was stopped may have left some.
             self.warehouse.drop_side_tables()
 
         dimensions = {self.warehouse[spec]: spec.shape(rows) for spec, rows in zip(DIMENSIONS, star)}
         self._store(dimensions | side_tables)
-        yield "dimensions"
-        self._store({self.warehouse[FACT_REVIEWS]: FACT_REVIEWS.shape(star.fact_reviews)})
-        yield "facts"
+        return facts
 
     def _is_pending(self, spec: TableSpec) -> bool:
         table = self.warehouse[spec]

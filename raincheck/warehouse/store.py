@@ -14,6 +14,7 @@ from raincheck.sources.stored import StoredTable, quarantine_table
 # What is kept beside the star and speaks of its rows, so that it must not outlive them.
 _SIDE_TABLES = (
     "stage_counts",
+    "pending_facts",
     "refresh_log",
     "added_days",
     "recovered_facts",
@@ -49,6 +50,10 @@ class Warehouse:
         """The rows of one source that were refused, by reason."""
         return quarantine_table(self.spark, self.location, name)
 
+    def pending_facts(self) -> StoredTable:
+        """The validated facts of a load that has not stored its fact table yet."""
+        return self.side_table("pending_facts")
+
     def star(self) -> Star:
         """Open all four tables. A missing one is an error that names it.
 

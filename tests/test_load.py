@@ -225,6 +225,32 @@ def test_a_crashed_load_resumes_and_a_finished_one_does_nothing(spark, city_inpu
     assert files_under(tmp_path) == everything
 
 
+def test_a_restart_after_the_dimensions_does_not_build_the_facts_again(spark, odd_inputs, tmp_path):
+    assert next(Load(Warehouse(spark, tmp_path), odd_inputs).steps()) == "dimensions"
+    warehouse = Warehouse(spark, tmp_path)
+    assert not warehouse[FACT_REVIEWS].exists()
+    with pytest.raises(LoadRefused, match="reset"):
+        Load(warehouse, odd_inputs._replace(reviews=odd_inputs.reviews.where("line_no > 1"))).run()
+    with executed_plans(spark) as plans:
+        Load(warehouse, odd_inputs).run()
+
+    assert rows_of(warehouse.star().fact_reviews) == [(1, "a", 20200301, 2, 1, 5.0), (2, "b", 20200302, 3, 3, 2.0)]
+    # The digest of the inputs, and a plain copy.
+    assert len(plans) == 2
+    assert "pending_facts" in plans[1] and not steps_like(plans[1:], "Join|Exchange")
+    assert not warehouse.pending_facts().exists() and len(warehouse.pending_facts().retired()) == 1
+
+
+@pytest.mark.parametrize("unfinished", ["pending_facts", "quarantine/reviews"])
+def test_a_restart_makes_up_for_an_unfinished_side_table(spark, city_inputs, loaded_city, tmp_path, unfinished):
+    with interrupted_at(unfinished):
+        Load(Warehouse(spark, tmp_path), city_inputs).run()
+    warehouse = Warehouse(spark, tmp_path)
+    Load(warehouse, city_inputs).run()
+    assert contents(warehouse) == contents(loaded_city)
+    assert rows_of(warehouse.quarantine("reviews").read(), "review_id") == [("r10",)]
+
+
 def test_other_inputs_need_a_reset_first(warehouse, city_inputs):
     other = Load(warehouse, city_inputs, Selection(category_pattern="pizza"))
     with pytest.raises(LoadRefused, match="reset"):
